@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import month_start
 from spendloom.functions.numbers import ratio, total, usd
 from spendloom.models.spend import CAMPAIGN, CAMPAIGN_DAY, campaign_days, campaign_spend
-from spendloom.operators.frames import with_computed
+from spendloom.operators.frames import computed_once
 from spendloom.sources.tables import read_ads
 
 
@@ -146,10 +146,12 @@ def spend_anomalies(
     count = F.size("baseline")
     lower, upper = F.shiftright(count - 1, 1), F.shiftright(count, 1)
     # Twice the median is a whole number of cents, which keeps the comparisons exact.
-    judged = with_computed(
-        _series(spark, data_dir).withColumn("earlier", earlier),
-        {"baseline": F.sort_array("earlier")},
-    ).withColumn("twice_median", F.get("baseline", lower) + F.get("baseline", upper))
+    judged = (
+        _series(spark, data_dir)
+        .withColumn("earlier", earlier)
+        .select("*", computed_once({"baseline": F.sort_array("earlier")}))
+        .withColumn("twice_median", F.get("baseline", lower) + F.get("baseline", upper))
+    )
     twice_spend, twice_median = F.col("spend_cents") * 2, F.col("twice_median")
     spike, drop = twice_spend > twice_median * factor, twice_spend * factor < twice_median
     flagged = judged.where((count >= min_baseline_days) & (twice_median > 0) & (spike | drop))

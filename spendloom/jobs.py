@@ -46,6 +46,7 @@ from spendloom.plans.audits import (
     plan_distribution,
     raw_column_profile,
     reporting_lag,
+    restatement_impact,
     watermark_audit,
 )
 from spendloom.plans.build import warehouse_build
@@ -64,7 +65,7 @@ from spendloom.plans.daily import (
     daily_refresh_restart,
 )
 from spendloom.plans.deliveries import csv_rejects, delivery_diff, header_drift, missing_deliveries
-from spendloom.plans.freshness import freshness_refresh_requests, source_freshness
+from spendloom.plans.freshness import freshness_refresh_requests, source_freshness, tenant_freshness
 from spendloom.plans.loads import load_customers, load_google_ads, load_meta_ads
 from spendloom.plans.quality import (
     cast_quarantine,
@@ -128,11 +129,13 @@ __all__ = [
     "dq_negative_spend",
     "cast_quarantine",
     "source_freshness",
+    "tenant_freshness",
     "freshness_refresh_requests",
     "load_metrics",
     "plan_distribution",
     "raw_column_profile",
     "layer_reconciliation",
+    "restatement_impact",
     "reporting_lag",
     "watermark_audit",
     "customer_table_drift",

@@ -9,8 +9,8 @@ Spark reduces all spend and customers to one row per calendar day. Only that ser
 does not depend on the size of the data, is fitted with NumPy.
 """
 
-from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -28,17 +28,12 @@ from spendloom.sources.tables import read_ads, read_channels, read_snapshots
 CARRY_OVERS = (0.0, 0.3, 0.5, 0.7, 0.85)
 # The spend at which half the greatest effect is reached, in multiples of the mean daily spend.
 HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0)
+SHAPES = list(product(CARRY_OVERS, HALF_SATURATIONS))
 MIN_DAYS = 56
 HOLDOUT_DAYS = 28
-RESAMPLES = 200
+RESAMPLES = 60
 BLOCK_DAYS = 14
 
-_SCHEMA = (
-    "platform string, day_count int, cents bigint, signups bigint, attributed_signups double,"
-    " attributed_low double, attributed_high double, carry_over double,"
-    " half_saturation_usd double, holdout_error double, baseline_holdout_error double"
-)
-
 
 def media_mix_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute signups to each channel's spend, allowing for carry-over, saturation and season.
@@ -64,7 +59,9 @@ def media_mix_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         for platform, spent, estimate in zip(PLATFORMS, cents.sum(axis=0), estimates)
     ]
     attributed = F.col("attributed_signups")
-    channels = literal_rows(spark, rows, _SCHEMA)
+    schema = "platform string, day_count int, cents bigint, signups bigint"
+    schema += "".join(f", {name} double" for name in Attribution._fields)
+    channels = literal_rows(spark, rows, schema)
     return channels.join(read_channels(spark, data_dir), "platform", "left").select(
         "platform",
         "channel_name",
@@ -102,63 +99,76 @@ def daily_series(spend: DataFrame, snapshots: DataFrame) -> DataFrame:
     return days.where(F.col("day") < snapshots.agg(F.to_date(F.max("run_ts"))).scalar())
 
 
-def attribute(joined: np.ndarray, spend: np.ndarray) -> list[tuple[float, ...]]:
-    """For daily signups and a days-by-channels spend matrix, each channel's estimates.
+class Attribution(NamedTuple):
+    """What is estimated for one channel."""
+
+    attributed_signups: float
+    attributed_low: float
+    attributed_high: float
+    carry_over: float
+    half_saturation_usd: float
+    holdout_error: float
+    baseline_holdout_error: float
 
-    They are the attributed signups with their low and high bound, the carry-over, the spend at
-    half saturation, and the holdout error with and without channels.
-    """
-    days, channels = spend.shape
-    fit = _best_fit(joined, spend)
-    expected = fit.design @ fit.weights
-    exposure = fit.design[:, :channels].sum(axis=0)
+
+def attribute(joined: np.ndarray, spend: np.ndarray) -> list[Attribution]:
+    """Each channel's estimates, from daily signups and a days-by-channels matrix of spend."""
+    days = len(joined)
+    model = _Model(spend)
+    fit = model.fit(joined)
 
     # Residuals are resampled in blocks, since those of neighbouring days are not independent.
+    # Each resample chooses its shapes anew, so the interval covers the doubt about them too.
     starts = np.random.default_rng(0).integers(days, size=(RESAMPLES, days // BLOCK_DAYS + 1, 1))
     picks = ((starts + np.arange(BLOCK_DAYS)) % days).reshape(RESAMPLES, -1)[:, :days]
-    refits = [_weights(fit.design, expected + (joined - expected)[p], channels) for p in picks]
-    low, high = np.quantile(np.array(refits)[:, :channels] * exposure, [0.05, 0.95], axis=0)
+    refits = [model.fit(fit.expected + (joined - fit.expected)[pick]).caused for pick in picks]
+    low, high = np.quantile(refits, [0.05, 0.95], axis=0)
 
-    errors = [_holdout_error(joined, media) for media in (spend, spend[:, :0])]
-    caused = fit.weights[:channels] * exposure
+    errors = model.holdout_error(joined), _Model(spend[:, :0]).holdout_error(joined)
     typical = spend.clip(min=0).mean(axis=0)
     return [
-        (caused[c], low[c], high[c], carry_over, half * typical[c], *errors)
-        for c, (carry_over, half) in enumerate(fit.shapes)
+        Attribution(fit.caused[c], low[c], high[c], carry_over, half * typical[c], *errors)
+        for c, (carry_over, half) in enumerate(SHAPES[choice] for choice in fit.choices)
     ]
 
 
-@dataclass(frozen=True)
-class _Fit:
-    shapes: list[tuple[float, float]]
-    design: np.ndarray
-    weights: np.ndarray
+class _Fit(NamedTuple):
     error: float
+    choices: list[int]
+    expected: np.ndarray
+    caused: np.ndarray
+
 
+class _Model:
+    """The regression terms of one spend history: the baseline, and every shape of every channel."""
 
-def _best_fit(joined: np.ndarray, spend: np.ndarray) -> _Fit:
-    """Try each channel's shapes in turn. ``joined`` may stop before ``spend`` does."""
-    days, channels = spend.shape
-    candidates = list(product(CARRY_OVERS, HALF_SATURATIONS))
-    responses = [{shape: _response(daily, *shape) for shape in candidates} for daily in spend.T]
-    baseline = _baseline_terms(days)
+    def __init__(self, spend: np.ndarray):
+        self.channels = spend.shape[1]
+        responses = [_response(daily, *shape) for daily in spend.T for shape in SHAPES]
+        self.terms = np.column_stack([*responses, _baseline_terms(len(spend))])
+        self.baseline = list(range(len(responses), self.terms.shape[1]))
 
-    def fit(shapes: list[tuple[float, float]]) -> _Fit:
-        design = np.column_stack([*(responses[c][s] for c, s in enumerate(shapes)), baseline])
-        known = design[: len(joined)]
-        weights = _weights(known, joined, channels)
-        return _Fit(shapes, design, weights, round(np.mean((known @ weights - joined) ** 2), 9))
+    def fit(self, joined: np.ndarray) -> _Fit:
+        """Choose each channel's shape in turn. ``joined`` may stop before the spend does."""
+        known = self.terms[: len(joined)]
+        gram, moments = known.T @ known, known.T @ joined
 
-    best = fit([candidates[0]] * channels)
-    for channel in [*range(channels)] * 2:
-        before, after = best.shapes[:channel], best.shapes[channel + 1 :]
-        best = min((fit([*before, shape, *after]) for shape in candidates), key=lambda f: f.error)
-    return best
+        def solve(choices: list[int]) -> _Fit:
+            media = [channel * len(SHAPES) + choice for channel, choice in enumerate(choices)]
+            weights = _least_squares(gram, moments, media, self.baseline)
+            expected = self.terms @ weights
+            error = round(np.mean((expected[: len(joined)] - joined) ** 2), 9)
+            return _Fit(error, choices, expected, weights[media] * self.terms[:, media].sum(axis=0))
 
+        best = solve([0] * self.channels)
+        for channel in [*range(self.channels)] * 2:
+            before, after = best.choices[:channel], best.choices[channel + 1 :]
+            best = min(solve([*before, choice, *after]) for choice in range(len(SHAPES)))
+        return best
 
-def _holdout_error(joined: np.ndarray, spend: np.ndarray) -> float:
-    fit = _best_fit(joined[:-HOLDOUT_DAYS], spend)
-    return np.abs(fit.design @ fit.weights - joined)[-HOLDOUT_DAYS:].mean()
+    def holdout_error(self, joined: np.ndarray) -> float:
+        """The mean absolute error on the last days when they are left out of the fit."""
+        return np.abs(self.fit(joined[:-HOLDOUT_DAYS]).expected - joined)[-HOLDOUT_DAYS:].mean()
 
 
 def _response(spend: np.ndarray, carry_over: float, half_saturation: float) -> np.ndarray:
@@ -177,12 +187,14 @@ def _baseline_terms(days: int) -> np.ndarray:
     return np.column_stack([*weekdays, years, years**2, *season])
 
 
-def _weights(design: np.ndarray, joined: np.ndarray, channels: int) -> np.ndarray:
-    """Least squares in which a channel that would lower signups is given no effect instead."""
-    free = np.ones(design.shape[1], dtype=bool)
-    while True:
-        weights = np.zeros(len(free))
-        weights[free] = np.linalg.lstsq(design[:, free], joined, rcond=None)[0]
-        if (weights[:channels] >= 0).all():
-            return weights
-        free[weights[:channels].argmin()] = False
+def _least_squares(
+    gram: np.ndarray, moments: np.ndarray, media: list[int], baseline: list[int]
+) -> np.ndarray:
+    """The weights of all terms. A channel that would lower signups is given no effect instead."""
+    used = media + baseline
+    weights = np.zeros(len(moments))
+    weights[used] = np.linalg.lstsq(gram[np.ix_(used, used)], moments[used], rcond=1e-12)[0]
+    if (weights[media] >= 0).all():
+        return weights
+    worst = min(media, key=weights.__getitem__)
+    return _least_squares(gram, moments, [term for term in media if term != worst], baseline)

@@ -8,7 +8,7 @@ domain, which tells public mail hosts from companies.
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from spendloom.models.customers import HISTORY
 from spendloom.operators.frames import literal_rows
 from spendloom.operators.joins import join_lookup
 from spendloom.sources.tables import read_snapshots
-from spendloom.storage.scratch import materialize
+from spendloom.storage.scratch import checkpoint, materialize
 
 FEATURES = ("rank", "age_months", "age_unknown", "domain_reach")
 MAX_AGE_MONTHS = 60
@@ -39,9 +39,9 @@ def upgrade_propensity(
     domains = _common_domains(states.where("at_cut"))
     states = join_lookup(states, domains, ["domain"], "left").fillna({"domain_reach": 0})
     model = _fit(states.where(F.isnotnull("label")))
-    scored = model.transform(states.where("at_cut").withColumn("features", _features()))
-    score = F.round(vector_to_array(F.col("probability"))[1], 9)
-    return scored.select("customer_id", "plan_tier", "upgraded", score.alias("score"))
+    terms = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)]
+    score = F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 9).alias("score")
+    return states.where("at_cut").select("customer_id", "plan_tier", "upgraded", score)
 
 
 def _states(snapshots: DataFrame, cut: datetime) -> DataFrame:
@@ -93,7 +93,7 @@ def _fit(examples: DataFrame) -> LogisticRegressionModel:
     )
     training = cells.unionByName(faint).repartition(1).sortWithinPartitions(*cells.columns)
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5)
-    return regression.fit(materialize(training).withColumn("features", _features()))
+    return regression.fit(checkpoint(training).withColumn("features", _features()))
 
 
 def _features() -> Column:

@@ -69,13 +69,12 @@ def _best_clustering(points: DataFrame, count: int, segments: int) -> KMeansMode
     K-means draws its start from each partition, so the points are put in an order that depends
     only on their values. The result is then the same however the input files are cut.
     """
+    # The default solver fails when there are fewer distinct points than segments.
+    settings = {"k": segments, "maxIter": 50, "tol": 0.01, "solver": "row"}
     tasks = count // CAMPAIGNS_PER_TASK + 1
     ordered = points.repartition(tasks, *CAMPAIGN).sortWithinPartitions(*CAMPAIGN).persist()
     try:
-        fits = [
-            partial(KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit, ordered)
-            for seed in range(STARTS)
-        ]
+        fits = [partial(KMeans(seed=seed, **settings).fit, ordered) for seed in range(STARTS)]
         models = in_parallel(points.sparkSession, *fits)
     finally:
         ordered.unpersist()

@@ -56,7 +56,8 @@ def run_watermarks(snapshots: DataFrame, stored: DataFrame | None = None) -> Dat
 
 def staged_customers(snapshots: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The staged table after these runs, starting from ``stored`` or from no table at all."""
-    return UPSERT.merge(typed_customers(snapshots), run_watermarks(snapshots, stored), stored)
+    admitted = UPSERT.admit(typed_customers(snapshots), run_watermarks(snapshots, stored))
+    return UPSERT.merge(admitted, stored)
 
 
 def customer_versions(

@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,8 +54,13 @@ def latest_campaign_dimension(spend: DataFrame) -> DataFrame:
 
 def daily_fact(spend: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One fact row per spend row, followed by the columns in ``keep``. Nothing is shuffled."""
+    return spend.select(*_fact_columns(), *keep)
+
+
+@cache
+def _fact_columns() -> tuple[Column | str, ...]:
     impressions, clicks, cents = map(F.col, MEASURES)
-    return spend.select(
+    return (
         surrogate_key(*CAMPAIGN_DAY).alias("spend_key"),
         campaign_key(),
         F.col("spend_date").alias("date_key"),
@@ -64,7 +70,6 @@ def daily_fact(spend: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "spend_usd",
         rounded_cpc(cents, clicks).alias("cpc_usd"),
         rounded_ctr(clicks, impressions).alias("ctr"),
-        *keep,
     )
 
 
@@ -87,19 +92,19 @@ def channel_mart(
 ) -> DataFrame:
     """One row per calendar day and platform, with the greatest value of each ``latest`` column.
 
-    The fact needs ``spend_cents``. It is summed per campaign first, which spreads a busy day
-    over all tasks, and is joined to the calendar and the labels only once it is that small.
-    It carries its platform, so it is not joined to the campaign dimension, where a renamed
-    campaign would double its spend.
+    The fact needs ``spend_cents``. For the distinct count Spark first sums it per campaign,
+    which spreads a busy day over all tasks. The calendar and the labels are joined only to the
+    daily totals. The fact carries its platform, so it is not joined to the campaign dimension,
+    where a renamed campaign would double its spend.
     """
-    grain = [*by, "date_key", "platform"]
-    figures = [F.sum(name).alias(name) for name in MEASURES]
-    figures += [F.max(name).alias(name) for name in latest]
+    campaigns = F.count_distinct("campaign_key") + F.max(F.isnull("campaign_key").cast("int"))
     days = (
-        fact.groupBy(*grain, "campaign_key")
-        .agg(*figures)
-        .groupBy(*grain)
-        .agg(F.count("*").alias("active_campaigns"), *figures)
+        fact.groupBy(*by, "date_key", "platform")
+        .agg(
+            campaigns.alias("active_campaigns"),
+            *[F.sum(name).alias(name) for name in MEASURES],
+            *[F.max(name).alias(name) for name in latest],
+        )
         .withColumn("total_spend_usd", usd("spend_cents", 14))
     )
     impressions, clicks, cents = map(F.col, MEASURES)

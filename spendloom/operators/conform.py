@@ -4,15 +4,15 @@ A value fails conversion when it is not null but its converted form is. Columns
 does not mention pass through unchanged.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.operators.frames import with_computed
+from spendloom.operators.frames import computed_once
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,10 @@ class Field:
     convert: Callable[[Column], Column] | None = None
 
 
-def conform(raw: DataFrame, fields: Sequence[Field], strict: bool = False) -> DataFrame:
+Fields = tuple[Field, ...]
+
+
+def conform(raw: DataFrame, fields: Fields, strict: bool = False) -> DataFrame:
     """The rows that convert, under their conformed names.
 
     Other rows are left out; with ``strict``, reading one fails the Spark job.
@@ -39,13 +42,13 @@ def conform(raw: DataFrame, fields: Sequence[Field], strict: bool = False) -> Da
     return _convert(raw, fields).where(keep).select(*_conformed_columns(raw, fields))
 
 
-def conform_flagged(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def conform_flagged(raw: DataFrame, fields: Fields) -> DataFrame:
     """All rows under their conformed names, with ``convertible`` false where a value failed."""
     convertible = (~_any_failed(fields)).alias("convertible")
     return _convert(raw, fields).select(*_conformed_columns(raw, fields), convertible)
 
 
-def unconvertible_rows(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def unconvertible_rows(raw: DataFrame, fields: Fields) -> DataFrame:
     """The rows that ``conform`` leaves out, with the mapped columns as one JSON ``record``."""
     names = [field.name for field in fields]
     at_fault = [F.when(_failed(field), field.name) for field in fields if field.convert]
@@ -60,7 +63,7 @@ def unconvertible_rows(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
-def failed_values(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def failed_values(raw: DataFrame, fields: Fields) -> DataFrame:
     """One row per failed value: the raw row, ``column_name``, and the value as text or number."""
 
     def failure(field: Field) -> Column:
@@ -78,8 +81,13 @@ def failed_values(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return failing.select(*raw.columns, F.inline(failures)).where("failed").drop("failed")
 
 
-def _convert(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    return with_computed(raw, {_value(f): f.convert(F.col(f.name)) for f in fields if f.convert})
+def _convert(raw: DataFrame, fields: Fields) -> DataFrame:
+    return raw.select("*", _conversions(fields))
+
+
+def _conformed_columns(raw: DataFrame, fields: Fields) -> list[Column | str]:
+    mapped = {field.name for field in fields}
+    return [*_renamed(fields), *(name for name in raw.columns if name not in mapped)]
 
 
 def _value(field: Field) -> str:
@@ -90,11 +98,17 @@ def _failed(field: Field) -> Column:
     return F.isnotnull(field.name) & F.isnull(_value(field))
 
 
-def _any_failed(fields: Sequence[Field]) -> Column:
+# Building these expressions takes hundreds of calls into the JVM, so each is built only once.
+@cache
+def _conversions(fields: Fields) -> Column:
+    return computed_once({_value(f): f.convert(F.col(f.name)) for f in fields if f.convert})
+
+
+@cache
+def _any_failed(fields: Fields) -> Column:
     return reduce(or_, [_failed(field) for field in fields if field.convert], F.lit(False))
 
 
-def _conformed_columns(raw: DataFrame, fields: Sequence[Field]) -> list[Column | str]:
-    mapped = {field.name for field in fields}
-    renamed = [F.col(_value(field)).alias(field.conformed) for field in fields]
-    return renamed + [name for name in raw.columns if name not in mapped]
+@cache
+def _renamed(fields: Fields) -> tuple[Column, ...]:
+    return tuple(F.col(_value(field)).alias(field.conformed) for field in fields)

@@ -17,14 +17,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+def computed_once(columns: Mapping[str, Column]) -> Column:
+    """Costly columns for a ``select``, each of which is then evaluated once per row.
 
-    After ``withColumns`` the optimizer copies an expression into every filter that uses it. It
+    The optimizer copies an ordinary column's expression into every filter that uses it. It
     cannot do so with the output of a generator, which still runs in generated code.
     """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
 
 
 def control_rows(rows: DataFrame, what: str) -> list[Row]:
@@ -32,7 +31,7 @@ def control_rows(rows: DataFrame, what: str) -> list[Row]:
 
     They never grow with the number of data rows. If there are too many the job fails.
     """
-    collected = rows.coalesce(1).take(MAX_CONTROL_ROWS + 1)
+    collected = rows.take(MAX_CONTROL_ROWS + 1)
     if len(collected) > MAX_CONTROL_ROWS:
         raise ValueError(f"more than {MAX_CONTROL_ROWS} {what}: divide the input between runs")
     return collected

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, StringType
 
-from spendloom.functions.numbers import total
-from spendloom.storage.scratch import materialize
+from spendloom.storage.scratch import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_ROWS = 500_000
@@ -16,16 +15,27 @@ MAX_HOT_KEYS = 10_000
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    prune_by: str | None = None,
 ) -> DataFrame:
     """Join rows to a lookup that has one row per key; ``how`` is an inner or left join type.
 
     The lookup is computed once and measured. If it is small it is broadcast and the rows stay
     where they are. Otherwise the rows are shuffled, except those of hot keys: these stay in
     place and meet a broadcast of their few lookup rows.
+
+    An inner join may name a time column of the key in ``prune_by``. Rows outside the lookup's
+    span of that column are then not even scanned.
     """
     on = list(on)
-    lookup, size = measured(lookup)
+    lookup = checkpoint(lookup)
+    span = [f"string({end}(`{prune_by}`))" for end in ("min", "max") if prune_by]
+    ((size, *bounds),) = lookup.selectExpr(_size_of(lookup), *span).collect()
+    if size and bounds:
+        rows = rows.where(F.col(prune_by).between(*bounds))
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how)
 
@@ -43,18 +53,20 @@ def join_lookup(
 
 
 def measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize the rows and, in the same pass, estimate the bytes they take in memory."""
-    observation = Observation()
-    row_bytes = sum((_value_bytes(column) for column in rows.schema), F.lit(16))
-    stored = materialize(rows.observe(observation, total(row_bytes).alias("bytes")))
-    return stored, observation.get["bytes"]
+    """Checkpoint the rows and estimate the bytes that they take in memory."""
+    rows = checkpoint(rows)
+    ((size,),) = rows.selectExpr(_size_of(rows)).collect()
+    return rows, size
 
 
-def _broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+def _size_of(rows: DataFrame) -> str:
+    variable = [
+        f"coalesce(octet_length(string(`{column.name}`)), 0)"
+        for column in rows.schema
+        if isinstance(column.dataType, (StringType, ArrayType))
+    ]
+    return f"coalesce(sum({' + '.join([str(16 * len(rows.columns)), *variable])}), 0)"
 
 
-def _value_bytes(column: StructField) -> Column | int:
-    if isinstance(column.dataType, (StringType, ArrayType)):
-        return F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0)) + 16
-    return 8
+def _broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows

@@ -45,7 +45,8 @@ class WatermarkUpsert:
         table, with a null stamp if there are no rows.
         """
         if stored is not None:
-            stamps = stack([stamps, stored.select(*self.scope, self.stamp)])
+            reached = stored.groupBy(*self.scope).agg(F.max(self.stamp).alias(self.stamp))
+            stamps = stack([stamps, reached])
         runs = stamps.groupBy(*self.scope, self.run).agg(F.max(self.stamp).alias("newest"))
         in_order = Window.partitionBy(*self.scope).orderBy(F.asc_nulls_first(self.run))
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -64,14 +65,15 @@ class WatermarkUpsert:
         marked = join_lookup(rows, watermarks, [*self.scope, self.run])
         return marked.withColumn("taken", F.col("creates") | newer).drop("creates")
 
-    def merge(
-        self, rows: DataFrame, watermarks: DataFrame, stored: DataFrame | None = None
-    ) -> DataFrame:
-        """The table after the runs. It gains any column that only the new rows have."""
+    def admit(self, rows: DataFrame, watermarks: DataFrame) -> DataFrame:
+        """The rows that get past their run's watermark."""
+        return self.judge(rows, watermarks).where("taken").select(*rows.columns)
+
+    def merge(self, admitted: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """The table after taking in admitted rows. It gains any column that only they have."""
         keys = [*self.scope, self.key]
-        taken = self.judge(rows, watermarks).where("taken").select(*rows.columns)
-        last_runs = taken.groupBy(*keys).agg(F.max(self.run).alias("_last_run"))
-        candidates = taken if stored is None else stack([stored, taken])
+        last_runs = admitted.groupBy(*keys).agg(F.max(self.run).alias("_last_run"))
+        candidates = admitted if stored is None else stack([stored, admitted])
         survives = F.isnull("_last_run") | (F.col(self.run) == F.col("_last_run"))
         merged = join_lookup(candidates, last_runs, keys, "left").where(survives)
         return merged.select(*candidates.columns).drop(self.run)

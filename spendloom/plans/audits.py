@@ -7,7 +7,13 @@ from spendloom.functions.dates import month_start
 from spendloom.functions.numbers import total, usd
 from spendloom.models import customers, star
 from spendloom.models.calendar import in_calendar
-from spendloom.models.spend import CAMPAIGN, dated_spend, flagged_spend
+from spendloom.models.spend import (
+    CAMPAIGN,
+    CAMPAIGN_DAY,
+    campaign_spend,
+    dated_spend,
+    flagged_spend,
+)
 from spendloom.operators.conform import conform_flagged
 from spendloom.operators.frames import literal_rows, stack
 from spendloom.operators.profile import profile_columns
@@ -85,6 +91,30 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of the mart's monthly spend has been superseded by later loads.
+
+    The mart adds up every load that reports a campaign day, although only the last one holds.
+    """
+    loads = (
+        campaign_spend(read_ads(spark, data_dir))
+        .groupBy(*CAMPAIGN_DAY, "_loaded_at")
+        .agg(total("spend_cents").alias("cents"))
+    )
+    days = loads.groupBy(*CAMPAIGN_DAY).agg(
+        F.count("*").alias("loads"),
+        F.sum("cents").alias("reported"),
+        F.max_by("cents", "_loaded_at").alias("final"),
+    )
+    return days.groupBy("platform", month_start("spend_date").alias("month_start")).agg(
+        F.count("*").alias("campaign_days"),
+        F.count_if(F.col("loads") > 1).alias("restated_days"),
+        usd(F.sum("reported")).alias("reported_spend_usd"),
+        usd(F.sum("final")).alias("final_spend_usd"),
+        usd(F.sum("reported") - F.sum("final")).alias("superseded_spend_usd"),
+    )
+
+
 def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many days late ad rows arrive, to choose how far back a backfill must reach.
 

@@ -6,15 +6,14 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.dates import stamp
 from spendloom.models.customers import typed_customers
 from spendloom.operators.frames import distinct_values, stack
 from spendloom.operators.upsert import WatermarkUpsert
-from spendloom.plans.increments import THROUGH, pending_increments
+from spendloom.plans.increments import beyond_progress, pending_increments
 from spendloom.sources import landing
 from spendloom.sources.feeds import CUSTOMERS
 from spendloom.sources.tables import read_lines
-from spendloom.storage.scratch import materialize
+from spendloom.storage.scratch import checkpoint, materialize
 from spendloom.storage.table import Table
 from spendloom.storage.warehouse import Warehouse
 
@@ -49,22 +48,24 @@ def customer_upsert_new_columns(
 
 
 def upsert_deliveries(lines: DataFrame, table: Table) -> None:
-    """Merge the deliveries that the table has not seen, a day at a time for all tenants."""
+    """Merge the deliveries that the table has not seen, a day at a time for all tenants.
+
+    The new lines are parsed and held against the watermarks once, before the first merge.
+    """
     lines = landing.of_feeds(lines, CUSTOMERS)
-    files = materialize(landing.list_files(lines))
+    is_new = beyond_progress("delivered_at", table)
+    files = checkpoint(landing.list_files(lines.where(is_new)))
+    rows = materialize(_read_delivered(lines.where(is_new), files))
+
+    # Deliveries are counted apart from their rows, since an empty one also creates a table.
+    stamps = stack([rows, files.select("tenant", "delivered_at")])
+    known = stack([table.read(), lines.where(~is_new).select("tenant")]) if table.exists() else None
+    admitted = UPSERT.admit(rows, UPSERT.watermarks(stamps, known))
+
     day_ends = files.groupBy(F.to_date("delivered_at")).agg(F.max("delivered_at").alias("end"))
     ends = distinct_values(day_ends, "end", "delivery days")
-    for new_lines, progress in pending_increments(lines, "delivered_at", ends, table):
-        done = table.progress(THROUGH)
-        merged_before = F.col("delivered_at") <= stamp(done) if done else F.lit(False)
-        due = F.col("delivered_at") <= stamp(progress[THROUGH]) if progress else F.lit(False)
-        new_files = files.where(due & ~merged_before)
-        rows = materialize(_read_delivered(new_lines, new_files))
-        stored = table.read_if_exists()
-        # Files stand in for deliveries without rows: an empty one also creates a tenant's table.
-        stamps = stack([rows, new_files.select("tenant", "delivered_at")])
-        known = stack([stored, files.where(merged_before).select("tenant")]) if done else None
-        table.replace(UPSERT.merge(rows, UPSERT.watermarks(stamps, known), stored), progress)
+    for day, progress in pending_increments(admitted, "delivered_at", ends, table):
+        table.replace(UPSERT.merge(day, table.read_if_exists()), progress)
 
 
 def column_name(header_name: str) -> str:

@@ -25,7 +25,7 @@ from spendloom.session import in_parallel
 from spendloom.sources import landing
 from spendloom.sources.feeds import AD_FEEDS, CUSTOMERS, FEEDS, Feed
 from spendloom.sources.tables import read_channels, read_lines
-from spendloom.storage.scratch import materialize
+from spendloom.storage.scratch import checkpoint
 from spendloom.storage.table import Version
 from spendloom.storage.warehouse import Warehouse
 
@@ -46,8 +46,8 @@ def daily_refresh(
 
     Calling it again with the same run time finishes that run, or changes nothing if it is done.
     """
-    job = DailyJob(read_lines(spark, data_dir), read_channels(spark, data_dir), warehouse_dir)
-    return job.start(run_time).finish().read(MART)
+    warehouse = _refreshed(spark, data_dir, warehouse_dir, run_time)
+    return warehouse.read(MODELS[MART].table).drop("tenant_folder")
 
 
 def daily_refresh_gate(
@@ -58,9 +58,7 @@ def daily_refresh_gate(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Run the daily job and report which of each tenant's tables passed, failed or were skipped."""
-    job = DailyJob(read_lines(spark, data_dir), read_channels(spark, data_dir), warehouse_dir)
-    job.start(run_time).finish()
-    return job.audit(STATUSES, run_time)
+    return _of_run(_refreshed(spark, data_dir, warehouse_dir, run_time).read(STATUSES), run_time)
 
 
 def daily_refresh_failures(
@@ -71,9 +69,8 @@ def daily_refresh_failures(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Run the daily job and list the checks that each tenant failed, to tell it what to fix."""
-    job = DailyJob(read_lines(spark, data_dir), read_channels(spark, data_dir), warehouse_dir)
-    job.start(run_time).finish()
-    return job.audit(CHECK_RESULTS, run_time).where("failures > 0").drop("status")
+    results = _refreshed(spark, data_dir, warehouse_dir, run_time).read(CHECK_RESULTS)
+    return _of_run(results, run_time).where("failures > 0").drop("status")
 
 
 def daily_refresh_restart(
@@ -136,7 +133,7 @@ class DailyJob:
         self.warehouse = Warehouse(spark, warehouse_dir and f"{warehouse_dir}/tenants")
         self.lines = lines
         self.channels = channels
-        self.files = materialize(landing.list_files(lines))
+        self.files = checkpoint(landing.list_files(lines))
         self.tenants = distinct_values(self.files, "tenant", "tenants")
 
     def start(self, run_time: datetime, delivered_through: date | None = None) -> "DailyRun":
@@ -156,11 +153,6 @@ class DailyJob:
         run_time = self.warehouse.table(STATUSES).progress("run_time")
         return run_time and datetime.fromisoformat(run_time)
 
-    def audit(self, table: str, run_time: datetime) -> DataFrame:
-        """What one run stored in an audit table."""
-        rows = self.warehouse.read(table).where(F.col("run") == _run_name(run_time))
-        return rows.drop("run", "run_time")
-
 
 class DailyRun:
     """One attempt at one run. It skips the tables that an earlier attempt finished."""
@@ -172,12 +164,11 @@ class DailyRun:
         self.channels = channels
         self.gate = gate
 
-    def finish(self) -> Gate:
+    def finish(self) -> None:
         """Build all tables, independent ones side by side, and store the run's results."""
         in_parallel(self.spark, self._spend_tables, self._customer_tables)
         self._record(CHECK_RESULTS, self.gate.check_results())
         self._record(STATUSES, self.gate.table_statuses())
-        return self.gate
 
     def stage_spend(self) -> None:
         """The first part of a run: load the ad feeds and stage their rows."""
@@ -250,7 +241,7 @@ class DailyRun:
         stored = self.gate.rows("stg_customers", "stg_customers")
         if stored is not None:
             upsert = customers.TENANT_UPSERT
-            rows = upsert.merge(rows, upsert.watermarks(rows, stored), stored)
+            rows = upsert.merge(upsert.admit(rows, upsert.watermarks(rows, stored)), stored)
         staged = rows.select("tenant", *CUSTOMERS.columns)
         self._publish_staged("stg_customers", staged, unconvertible_rows(raw, CUSTOMERS.fields))
 
@@ -290,5 +281,18 @@ class DailyRun:
         table.replace_partitions(rows, [run], {"run_time": str(run_time)})
 
 
+def _refreshed(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, run_time: datetime
+) -> Warehouse:
+    lines = read_lines(spark, data_dir, latest_suffices=True)
+    job = DailyJob(lines, read_channels(spark, data_dir), warehouse_dir)
+    job.start(run_time).finish()
+    return job.warehouse
+
+
+def _of_run(audit_rows: DataFrame, run_time: datetime) -> DataFrame:
+    return audit_rows.where(F.col("run") == _run_name(run_time)).drop("run", "run_time")
+
+
 def _run_name(run_time: datetime) -> str:
     return run_time.isoformat().replace(":", "")

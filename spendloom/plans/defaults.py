@@ -3,3 +3,4 @@
 from datetime import datetime
 
 RUN_TIME = datetime(2025, 4, 1, 6)
+CHECK_TIME = datetime(2025, 4, 2, 12)

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import hours_between, stamp
 from spendloom.operators.frames import stack
+from spendloom.plans.defaults import CHECK_TIME
 from spendloom.plans.quality import raw_tables
+from spendloom.sources import landing
 from spendloom.sources.feeds import FEEDS, Feed
-from spendloom.sources.tables import read_sources
+from spendloom.sources.tables import read_lines, read_sources
 
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, *, checked_at: datetime = datetime(2025, 4, 2, 12)
+    spark: SparkSession, data_dir: str, *, checked_at: datetime = CHECK_TIME
 ) -> DataFrame:
     """Check the age of each raw source's newest stamp against its warning and error limits."""
     tables = raw_tables(spark, data_dir)
@@ -29,6 +31,30 @@ def source_freshness(
     )
 
 
+def tenant_freshness(
+    spark: SparkSession, data_dir: str, *, checked_at: datetime = CHECK_TIME
+) -> DataFrame:
+    """Check the age of each tenant's last delivery with data, per feed, against the feed's limits.
+
+    A delivery that is only a header does not count, so an exporter that sends nothing shows up.
+    """
+    usable = landing.is_data_line() & (F.col("delivered_at") <= stamp(checked_at))
+
+    def of_feed(feed: Feed) -> Column:
+        newest = F.max(F.when(usable & (F.col("feed") == feed.name), F.col("delivered_at")))
+        age = hours_between(newest, stamp(checked_at))
+        return F.struct(
+            F.lit(feed.name).alias("feed"),
+            newest.alias("last_delivery"),
+            age.alias("age_hours"),
+            freshness_status(age, feed).alias("status"),
+        )
+
+    feeds = F.array(*map(of_feed, FEEDS)).alias("feeds")
+    tenants = read_lines(spark, data_dir).groupBy("tenant").agg(feeds)
+    return tenants.select("tenant", F.inline("feeds"))
+
+
 def freshness_refresh_requests(
     spark: SparkSession,
     data_dir: str,

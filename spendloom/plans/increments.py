@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import stamp
@@ -12,10 +12,10 @@ from spendloom.storage.table import Table
 THROUGH = "through"
 
 
-def after_progress(rows: DataFrame, column: str, table: Table) -> DataFrame:
-    """The rows later than everything the table has taken in."""
+def beyond_progress(column: str, table: Table) -> Column:
+    """True where a time column is later than everything the table has taken in."""
     done = table.progress(THROUGH)
-    return rows.where(F.col(column) > stamp(done)) if done else rows
+    return F.col(column) > stamp(done) if done else F.lit(True)
 
 
 def pending_increments(
@@ -31,8 +31,8 @@ def pending_increments(
     for end in ends:
         done = table.progress(THROUGH)
         if done is None or datetime.fromisoformat(done) < end:
-            increment = after_progress(rows, column, table).where(F.col(column) <= stamp(end))
-            yield increment, {THROUGH: str(end)}
+            due = beyond_progress(column, table) & (F.col(column) <= stamp(end))
+            yield rows.where(due), {THROUGH: str(end)}
 
 
 def even_ends(rows: DataFrame, column: str, count: int) -> list[datetime]:

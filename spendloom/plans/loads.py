@@ -23,7 +23,7 @@ def load_meta_ads(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Load each tenant's newest campaign export into a raw table stamped with the run time."""
-    return load_feed(read_lines(spark, data_dir), META, Warehouse(spark, warehouse_dir), run_time)
+    return load_feed(data_dir, META, Warehouse(spark, warehouse_dir), run_time)
 
 
 def load_google_ads(
@@ -34,7 +34,7 @@ def load_google_ads(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Load each tenant's newest ad-group export into a raw table stamped with the run time."""
-    return load_feed(read_lines(spark, data_dir), GOOGLE, Warehouse(spark, warehouse_dir), run_time)
+    return load_feed(data_dir, GOOGLE, Warehouse(spark, warehouse_dir), run_time)
 
 
 def load_customers(
@@ -45,14 +45,13 @@ def load_customers(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Load each tenant's newest customer export into a raw table, keeping the exporter's stamp."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    return load_feed(read_lines(spark, data_dir), CUSTOMERS, warehouse, run_time)
+    return load_feed(data_dir, CUSTOMERS, Warehouse(spark, warehouse_dir), run_time)
 
 
-def load_feed(lines: DataFrame, feed: Feed, warehouse: Warehouse, run_time: datetime) -> DataFrame:
+def load_feed(data_dir: str, feed: Feed, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Replace the feed's raw table, its quarantine of rejected lines and its load figures."""
     model = MODELS[feed.table]
-    lines = landing.of_feeds(lines, feed)
+    lines = landing.of_feeds(read_lines(warehouse.spark, data_dir, latest_suffices=True), feed)
     newest = landing.latest_delivery(landing.list_files(lines))
     records = landing.parse_records(landing.with_layout(lines, newest), feed)
 

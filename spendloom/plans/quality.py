@@ -19,6 +19,7 @@ from spendloom.operators.checks import AcceptedValues, NotNull, Relationship, Un
 from spendloom.operators.conform import failed_values
 from spendloom.operators.frames import stack
 from spendloom.sources.tables import read_ads, read_channels, read_snapshots, read_sources
+from spendloom.storage.scratch import checkpoint
 from spendloom.storage.warehouse import Warehouse
 
 REPORT = "audit.quality_report"
@@ -29,6 +30,7 @@ def quality_report(
 ) -> DataFrame:
     """Run all 36 checks on the raw, staged and reporting tables and count each one's failures."""
     tables = raw_tables(spark, data_dir) | _derived_tables(spark, data_dir)
+    tables["dim_campaign"] = checkpoint(tables["dim_campaign"].drop("campaign_name"))
     tables["agg_channel_performance"] = star.channel_mart(
         star.as_mart_detail(tables["stg_spend"]), tables["dim_date"], read_channels(spark, data_dir)
     )

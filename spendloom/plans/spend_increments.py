@@ -16,7 +16,7 @@ from spendloom.models import star
 from spendloom.models.calendar import date_dimension, in_calendar
 from spendloom.models.spend import CAMPAIGN_DAY, MEASURES, measure_totals, spend_rows, with_cents
 from spendloom.operators.frames import distinct_values, stack
-from spendloom.plans.increments import THROUGH, after_progress, even_ends, pending_increments
+from spendloom.plans.increments import THROUGH, beyond_progress, even_ends, pending_increments
 from spendloom.sources.tables import RawAds, read_ads, read_channels
 from spendloom.storage.table import Table
 from spendloom.storage.warehouse import Warehouse
@@ -106,11 +106,11 @@ def _catch_up(mart: Table, fact: Table, channels: DataFrame) -> None:
     if mart.exists() and mart.progress(THROUGH) == reached:
         return
     detail = with_cents(fact.read()).withColumnRenamed("_loaded_at", "last_loaded_at")
-    unseen = after_progress(detail, "last_loaded_at", mart).where(in_calendar(F.col("date_key")))
+    unseen = detail.where(beyond_progress("last_loaded_at", mart) & in_calendar(F.col("date_key")))
     days = distinct_values(unseen, "date_key", "calendar days")
     refresh_mart_days(mart, detail, days, channels, {THROUGH: reached}, ["last_loaded_at"])
 
 
 def _pending_ends(raw: RawAds, table: Table, increments: int) -> list[datetime]:
     stamps = stack(rows.select("_loaded_at") for rows in raw.values())
-    return even_ends(after_progress(stamps, "_loaded_at", table), "_loaded_at", increments)
+    return even_ends(stamps.where(beyond_progress("_loaded_at", table)), "_loaded_at", increments)

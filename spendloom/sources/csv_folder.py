@@ -5,23 +5,39 @@ The folder is laid out as::
     tenant=<tenant>/feed=<feed>/delivery=<YYYYMMDDTHHMMSS>/<file>.csv
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from spendloom.operators.frames import distinct_values
 from spendloom.operators.joins import join_lookup
 from spendloom.sources.landing import FILE
 from spendloom.storage.scratch import materialize
 
-_TEXT_SCHEMA = "value string, tenant string, feed string, delivery string"
+_FOLDERS = "tenant string, feed string, delivery string"
+_FILE_NAMES = "*.{csv,csv.gz}"
+
+
+def read_folder(spark: SparkSession, folder: str, latest_suffices: bool = False) -> DataFrame:
+    """The numbered lines of all files. With ``latest_suffices`` older deliveries may be left out."""
+    text = scan_text(spark.read, folder)
+    if latest_suffices:
+        # This source lists the files and, as their content is not selected, opens none.
+        files = spark.read.load(
+            folder, "binaryFile", f"path string, {_FOLDERS}", pathGlobFilter=_FILE_NAMES
+        )
+        latest = files.groupBy("tenant", "feed").agg(F.max("delivery").alias("delivery"))
+        text = text.where(F.col("delivery").isin(distinct_values(latest, "delivery", "deliveries")))
+    return number_lines(text)
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of all files, each with the byte offset of the split that holds it."""
-    text = reader.schema(_TEXT_SCHEMA).option("pathGlobFilter", "*.{csv,csv.gz}").text(folder)
+    text = reader.schema(f"value string, {_FOLDERS}").text(folder, pathGlobFilter=_FILE_NAMES)
     return text.select(
         "tenant",
         "feed",
+        "delivery",
         F.to_timestamp_ntz("delivery", F.lit("yyyyMMdd'T'HHmmss")).alias("delivered_at"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),

@@ -5,14 +5,14 @@ to the lines, so each line is parsed where it lies, however large its file.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.csv_text import parse_value, split_fields, unquote
-from spendloom.operators.frames import with_computed
+from spendloom.operators.frames import computed_once
 from spendloom.operators.joins import join_lookup
 from spendloom.sources.feeds import FEEDS, Feed
 
@@ -72,7 +72,8 @@ def with_layout(lines: DataFrame, files: DataFrame, optional: Sequence[str] = ()
             ),
         }
     )
-    return join_lookup(lines.where(is_data_line()), layouts.drop("header", "expected"), FILE)
+    layouts = layouts.drop("header", "expected")
+    return join_lookup(lines.where(is_data_line()), layouts, FILE, prune_by="delivered_at")
 
 
 def parse_records(laid_out: DataFrame, feed: Feed, optional: Sequence[str] = ()) -> DataFrame:
@@ -82,8 +83,27 @@ def parse_records(laid_out: DataFrame, feed: Feed, optional: Sequence[str] = ())
     if the line does not have the header's number of well-formed fields, ``value`` if a field
     breaks its declared type. ``optional`` gives column names to the optional positions.
     """
+    fields, texts, values, reason = _parsing_steps(feed, tuple(optional))
+    carried = [name for name in laid_out.columns if name not in ("width", "positions")]
+    parsed = of_feeds(laid_out, feed).select("*", fields).select("*", texts).select("*", values)
+    return parsed.select(*carried, *feed.columns, *optional, reason)
+
+
+def accepted(records: DataFrame) -> DataFrame:
+    """The records that were not rejected."""
+    return records.where(F.isnull("reason")).drop("reason", "line_text")
+
+
+def rejected(records: DataFrame) -> DataFrame:
+    """The rejected lines as they were delivered, with the reason."""
+    return records.where(F.isnotnull("reason")).select(*FILE, "line_no", "line_text", "reason")
+
+
+@cache
+def _parsing_steps(feed: Feed, optional: tuple[str, ...]) -> tuple[Column, ...]:
     types = {field.name: field.raw_type for field in feed.fields}
     types.update(dict.fromkeys(optional, "string"))
+    fields = {"_fields": split_fields(F.col("line_text"))}
     texts = {
         f"_text_{name}": unquote(F.get("_fields", F.get("positions", index)))
         for index, name in enumerate(types)
@@ -99,16 +119,4 @@ def parse_records(laid_out: DataFrame, feed: Feed, optional: Sequence[str] = ())
         .when(~F.array_size("_fields").eqNullSafe(F.col("width")), "shape")
         .when(reduce(or_, broken), "value")
     )
-    rows = with_computed(of_feeds(laid_out, feed), {"_fields": split_fields(F.col("line_text"))})
-    rows = with_computed(with_computed(rows, texts), values)
-    return rows.withColumn("reason", reason).drop("width", "positions", "_fields", *texts)
-
-
-def accepted(records: DataFrame) -> DataFrame:
-    """The records that were not rejected."""
-    return records.where(F.isnull("reason")).drop("reason", "line_text")
-
-
-def rejected(records: DataFrame) -> DataFrame:
-    """The rejected lines as they were delivered, with the reason."""
-    return records.where(F.isnotnull("reason")).select(*FILE, "line_no", "line_text", "reason")
+    return *map(computed_once, (fields, texts, values)), reason.alias("reason")

@@ -4,7 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.sources.csv_folder import number_lines, scan_text
+from spendloom.operators.checks import NotNull, Unique, require
+from spendloom.sources.csv_folder import read_folder
 from spendloom.sources.feeds import AD_FEEDS, CUSTOMERS, Feed
 from spendloom.storage.files import Folder
 
@@ -68,22 +69,26 @@ def read_sources(spark: SparkSession, data_dir: str) -> list[Source]:
     ]
 
 
-def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_lines(spark: SparkSession, data_dir: str, latest_suffices: bool = False) -> DataFrame:
     """The delivered CSV files, one row per line.
 
     They come from the folder ``landing`` if there is one, otherwise from a Parquet archive.
+    A caller that needs only the latest deliveries can say so and spare reading the others.
     """
     folder = f"{data_dir}/landing"
     if Folder(spark, folder).exists():
-        return number_lines(scan_text(spark.read, folder))
+        return read_folder(spark, folder, latest_suffices)
     return read_parquet(spark, f"{data_dir}/landing_lines.parquet", LINE_SCHEMA)
 
 
 def read_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report labels of each platform, from Parquet or from a hand-kept CSV file."""
     csv_path = f"{data_dir}/channel_mapping.csv"
-    if Folder(spark, csv_path).exists():
-        return spark.read.csv(
-            csv_path, CHANNEL_SCHEMA, header=True, escape='"', enforceSchema=False, mode="FAILFAST"
-        )
-    return read_parquet(spark, f"{data_dir}/channel_mapping.parquet", CHANNEL_SCHEMA)
+    if not Folder(spark, csv_path).exists():
+        return read_parquet(spark, f"{data_dir}/channel_mapping.parquet", CHANNEL_SCHEMA)
+    channels = spark.read.csv(
+        csv_path, CHANNEL_SCHEMA, header=True, escape='"', enforceSchema=False, mode="FAILFAST"
+    )
+    # A platform entered twice would double its rows in every report.
+    require(csv_path, [NotNull("platform"), Unique("platform")], {csv_path: channels})
+    return channels

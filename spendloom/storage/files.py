@@ -3,7 +3,13 @@
 from fnmatch import fnmatchcase
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write rows into a folder that must not exist yet. No reader needs a success marker."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, partitionBy=partition_by)
 
 
 class Folder:

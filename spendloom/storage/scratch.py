@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.storage.files import Folder
+from spendloom.storage.files import Folder, write_parquet
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -12,11 +12,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, _shared_root(spark)).temporary_child(f"spendloom-{purpose}")
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute a summary once and cut its lineage."""
+    context, root = rows.sparkSession.sparkContext, _shared_root(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back, which also cuts their lineage."""
+    """Like ``checkpoint``, for bulky rows: Parquet is smaller and is read column by column."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(path)
+    path = f"{scratch_folder(spark, 'rows')}/data"
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

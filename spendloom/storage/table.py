@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendloom.storage.files import Folder
+from spendloom.storage.files import Folder, write_parquet
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,10 @@ class Version:
                 f"rows divided by {draft.partition_by} cannot join a table"
                 f" divided by {self.partition_by}"
             )
-        known = {column["name"] for column in self.fields}
+        known = {column["name"]: column["type"] for column in self.fields}
+        for column in draft.fields:
+            if known.get(column["name"], column["type"]) != column["type"]:
+                raise ValueError(f"the column {column['name']} cannot become {column['type']}")
         added = [column for column in draft.fields if column["name"] not in known]
         return replace(self, fields=self.fields + added, folders=self.folders + draft.folders)
 
@@ -67,8 +70,22 @@ class Table:
 
     def current(self) -> Version | None:
         """The published state; None if the table was never written."""
-        names = self._versions.names("*.json")
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else None
+        return next(iter(self.recent_versions(1)), None)
+
+    def recent_versions(self, count: int) -> list[Version]:
+        """The last published states, newest first. Each can still be read."""
+        names = self._versions.names("*.json")[::-1][:count]
+        return [Version(**json.loads(self._versions.read_text(name))) for name in names]
+
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The writes that the last versions do not need, for a retention policy to clear.
+
+        Ask only while no job is writing the table, since a draft also counts as unused.
+        """
+        recent = self.recent_versions(max(keep_versions, 1))
+        needed = {folder.split("/")[0] for version in recent for folder in version.folders}
+        data = Folder(self.spark, f"{self.path}/data")
+        return [f"{data.path}/{name}" for name in data.names("write=*") if name not in needed]
 
     def exists(self) -> bool:
         """Whether the table was ever published, with or without rows."""
@@ -101,7 +118,7 @@ class Table:
         """Write rows without showing them to readers, so that they can be checked first."""
         folder = f"write=w{uuid4().hex}"
         target = f"{self.path}/data/{folder}"
-        rows.write.parquet(target, partitionBy=self.partition_by)
+        write_parquet(rows, target, self.partition_by)
         folders = [folder]
         if self.partition_by:
             partitions = Folder(self.spark, target).names(f"{self.partition_by}=*")

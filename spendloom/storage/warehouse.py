@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendloom.storage.files import Folder
 from spendloom.storage.scratch import scratch_folder
 from spendloom.storage.table import Table
 
@@ -30,6 +31,17 @@ class Warehouse:
         """Replace a table as a whole and return its stored rows."""
         return self.table(name).replace(rows).read()
 
+    def table_names(self) -> list[str]:
+        """The names of all published tables."""
+        folders = {layer: Folder(self.spark, f"{self.root}/{layer}").names() for layer in LAYERS}
+        names = [f"{layer}.{table}" for layer, tables in folders.items() for table in tables]
+        return [name for name in names if self.table(name).exists()]
+
+    def register_views(self) -> None:
+        """Offer every table to SQL, as it is now, under the name ``<layer>_<table>``."""
+        for name in self.table_names():
+            self.read(name).createOrReplaceTempView(name.replace(".", "_"))
+
     def stream_checkpoint(self, job: str) -> str:
         """Where a streaming job keeps its offsets and state: beside the tables it writes."""
         return f"{self.root}/streams/{job}"

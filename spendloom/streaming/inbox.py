@@ -18,7 +18,7 @@ from spendloom.plans.increments import even_ends
 from spendloom.session import in_parallel
 from spendloom.sources.feeds import AD_FEEDS
 from spendloom.sources.tables import RawAds, read_ads, require_input
-from spendloom.storage.files import Folder
+from spendloom.storage.files import Folder, write_parquet
 from spendloom.storage.scratch import scratch_folder
 from spendloom.storage.table import Table
 from spendloom.storage.warehouse import Warehouse
@@ -68,7 +68,7 @@ def replay(job: StreamingJob, tables: Mapping[str, DataFrame], wave: Column) ->
 
     def prepare(table: str) -> list[str]:
         waiting = f"{folder.path}/waiting/{table}"
-        tables[table].withColumn("wave", wave).write.parquet(waiting, partitionBy="wave")
+        write_parquet(tables[table].withColumn("wave", wave), waiting, partition_by="wave")
         Folder(spark, f"{folder.path}/inbox/{table}").create()
         return Folder(spark, waiting).names("wave=*")
 
@@ -80,7 +80,7 @@ def replay(job: StreamingJob, tables: Mapping[str, DataFrame], wave: Column) ->
             if f"wave={number}" in names:
                 folder.rename(f"waiting/{table}/wave={number}", arrival)
             elif not numbers:
-                tables[table].write.parquet(f"{folder.path}/{arrival}")
+                write_parquet(tables[table], f"{folder.path}/{arrival}")
         job(f"{folder.path}/inbox", warehouse).trigger(availableNow=True).start().awaitTermination()
     return warehouse
 
