@@ -39,14 +39,14 @@ def campaigns_per_period(sketches: DataFrame) -> DataFrame:
     """Merge daily sketches into periods. Unlike daily counts, they count a campaign once."""
     day = F.col("spend_date")
     periods = F.array(month_label(day), quarter_label(day), F.lit("all"))
+    # A union with itself makes a sketch forget the order of its rows, which would sway it.
+    merged = F.hll_union_agg("campaigns")
+    estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
     return (
         sketches.withColumn("period_label", F.explode(periods))
         .withColumn("platform", platform_and_all())
         .groupBy("period_label", "platform")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("campaigns")).alias("campaigns_estimate"),
-        )
+        .agg(F.sum("row_count").alias("row_count"), estimate.alias("campaigns_estimate"))
     )
 
 

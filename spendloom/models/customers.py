@@ -35,12 +35,6 @@ TENANT_UPSERT = replace(UPSERT, scope=("tenant",))
 TENANT_HISTORY = replace(HISTORY, keys=("tenant", "customer_id"))
 
 
-def latest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """The raw customer table as the latest run saw it."""
-    latest_run = snapshots.agg(F.max("run_ts")).scalar()
-    return snapshots.where(F.col("run_ts") == latest_run).drop("run_ts")
-
-
 def typed_customers(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The rows whose signup date is a real day or null."""
     return conform(raw, CUSTOMERS.fields, strict)

@@ -15,11 +15,11 @@ from spendloom.operators.checks import Relationship, check_report
 from spendloom.operators.frames import stack
 from spendloom.plans.customer_tables import merge_ends, record_history, stage_customers
 from spendloom.plans.defaults import RUN_TIME
-from spendloom.plans.quality import REPORT, raw_tables
+from spendloom.plans.quality import REPORT
 from spendloom.plans.spend_tables import stage_spend
 from spendloom.plans.views import conform_customers, spend_view
 from spendloom.session import in_parallel
-from spendloom.sources.tables import read_ads, read_channels, read_snapshots
+from spendloom.sources.tables import read_ads, read_channels, read_raw_tables, read_snapshots
 from spendloom.storage.warehouse import Warehouse
 
 # For each table that is built: the key that is counted and the spend that is summed, if any.
@@ -116,7 +116,7 @@ def _build(chosen: Collection[str], data_dir: str, warehouse: Warehouse) -> None
 
 
 def _check(chosen: Collection[str], data_dir: str, warehouse: Warehouse) -> None:
-    tables = raw_tables(warehouse.spark, data_dir)
+    tables = read_raw_tables(warehouse.spark, data_dir)
     checked = [*tables, *chosen]
     for name in ACCOUNTED:
         tables[name] = warehouse.table(MODELS[name].table).read_if_exists()

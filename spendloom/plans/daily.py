@@ -3,37 +3,18 @@
 Its tables lie under ``<warehouse>/tenants``. See ``gate`` for how failures are contained.
 """
 
-from collections.abc import Callable
 from datetime import date, datetime, time
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import stamp
-from spendloom.models import customers, star
-from spendloom.models.calendar import date_dimension
-from spendloom.models.catalog import CHANNELS, MODELS
-from spendloom.models.spend import STAGED_COLUMNS, spend_rows, unconvertible_spend, with_cents
-from spendloom.operators.checks import NoRows
-from spendloom.operators.conform import unconvertible_rows
-from spendloom.operators.frames import distinct_values, literal_rows
+from spendloom.models.catalog import MODELS
+from spendloom.plans.daily_run import CHECK_RESULTS, MART, STATUSES, DailyJob
 from spendloom.plans.defaults import RUN_TIME
-from spendloom.plans.gate import Gate
-from spendloom.plans.loads import raw_rows
-from spendloom.session import in_parallel
-from spendloom.sources import landing
-from spendloom.sources.feeds import AD_FEEDS, CUSTOMERS, FEEDS, Feed
 from spendloom.sources.tables import read_channels, read_lines
-from spendloom.storage.scratch import checkpoint
-from spendloom.storage.table import Version
 from spendloom.storage.warehouse import Warehouse
 
-MART = "agg_channel_performance"
-STATUSES = "audit.table_statuses"
-CHECK_RESULTS = "audit.check_results"
-TENANT = ["tenant"]
-
 
 def daily_refresh(
     spark: SparkSession,
@@ -87,6 +68,7 @@ def daily_refresh_restart(
     from storage alone, as it would be after a crash.
     """
     job = DailyJob(read_lines(spark, data_dir), read_channels(spark, data_dir), warehouse_dir)
+    # Before the first delivery, a run dated before any real one creates the empty tables.
     days = job.delivery_days() or [date.min]
     done = job.last_finished_run()
     for day in days:
@@ -125,162 +107,6 @@ def publication_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
-class DailyJob:
-    """The inputs and the warehouse that the runs of the daily job share."""
-
-    def __init__(self, lines: DataFrame, channels: DataFrame, warehouse_dir: str | None = None):
-        spark = lines.sparkSession
-        self.warehouse = Warehouse(spark, warehouse_dir and f"{warehouse_dir}/tenants")
-        self.lines = lines
-        self.channels = channels
-        self.files = checkpoint(landing.list_files(lines))
-        self.tenants = distinct_values(self.files, "tenant", "tenants")
-
-    def start(self, run_time: datetime, delivered_through: date | None = None) -> "DailyRun":
-        """Begin or resume a run over each feed's latest delivery, optionally up to a day."""
-        files = landing.of_feeds(self.files, *FEEDS)
-        if delivered_through:
-            files = files.where(F.to_date("delivered_at") <= F.lit(str(delivered_through)))
-        gate = Gate(self.warehouse, self.tenants, run_time)
-        return DailyRun(self.lines, landing.latest_delivery(files), self.channels, gate)
-
-    def delivery_days(self) -> list[date]:
-        """The days on which any tenant delivered."""
-        return distinct_values(self.files, F.to_date("delivered_at"), "delivery days")
-
-    def last_finished_run(self) -> datetime | None:
-        """The time of the last run that got to its end."""
-        run_time = self.warehouse.table(STATUSES).progress("run_time")
-        return run_time and datetime.fromisoformat(run_time)
-
-
-class DailyRun:
-    """One attempt at one run. It skips the tables that an earlier attempt finished."""
-
-    def __init__(self, lines: DataFrame, files: DataFrame, channels: DataFrame, gate: Gate):
-        self.spark = lines.sparkSession
-        self.files = files
-        self.lines = landing.with_layout(lines, files)
-        self.channels = channels
-        self.gate = gate
-
-    def finish(self) -> None:
-        """Build all tables, independent ones side by side, and store the run's results."""
-        in_parallel(self.spark, self._spend_tables, self._customer_tables)
-        self._record(CHECK_RESULTS, self.gate.check_results())
-        self._record(STATUSES, self.gate.table_statuses())
-
-    def stage_spend(self) -> None:
-        """The first part of a run: load the ad feeds and stage their rows."""
-        loads = {feed.table: partial(self._load, feed) for feed in AD_FEEDS}
-        self._build(**loads, dim_date=self._calendar)
-        self._build(stg_spend=self._staged_spend)
-
-    def _spend_tables(self) -> None:
-        _, channels = in_parallel(
-            self.spark, self.stage_spend, lambda: self.gate.warehouse.store(CHANNELS, self.channels)
-        )
-        if not (self.gate.finished("dim_campaign") and self.gate.finished("fct_daily_spend")):
-            self._star()
-        self._build(agg_channel_performance=partial(self._mart, channels))
-
-    def _customer_tables(self) -> None:
-        self._build(customers=partial(self._load, CUSTOMERS))
-        self._build(stg_customers=self._staged_customers, snap_customers=self._history)
-
-    def _build(self, **steps: Callable[[], None]) -> None:
-        pending = [step for name, step in steps.items() if not self.gate.finished(name)]
-        in_parallel(self.spark, *pending)
-
-    def _load(self, feed: Feed) -> None:
-        records = landing.parse_records(self.lines, feed)
-        draft, rejects = self._write(
-            feed.table, raw_rows(records, feed, self.gate.run_time), landing.rejected(records)
-        )
-        silent = self._tenants().join(landing.of_feeds(self.files, feed), "tenant", "left_anti")
-        checks = [NoRows("silent", "delivered"), NoRows("rejects", "no_rejected_lines")]
-        self.gate.publish(feed.table, draft, checks, {"silent": silent, "rejects": rejects})
-
-    def _calendar(self) -> None:
-        days = date_dimension(self.spark).withColumn(
-            "tenant", F.explode(F.lit(self.gate.tenants).cast("array<string>"))
-        )
-        self.gate.publish("dim_date", self.gate.draft("dim_date", days))
-
-    def _staged_spend(self) -> None:
-        raw = {feed: self.gate.rows(feed.table, "stg_spend") for feed in AD_FEEDS}
-        staged = spend_rows(raw).select("tenant", *STAGED_COLUMNS)
-        self._publish_staged("stg_spend", staged, unconvertible_spend(raw))
-
-    def _star(self) -> None:
-        spend = with_cents(self.gate.rows("stg_spend", "fct_daily_spend"))
-        campaigns, fact = in_parallel(
-            self.spark,
-            lambda: self.gate.draft("dim_campaign", star.campaign_dimension(spend, TENANT)),
-            lambda: self.gate.draft("fct_daily_spend", star.daily_fact(spend, TENANT)),
-        )
-        # The fact is checked against this run's dimension, even where that is not published.
-        parents = {
-            "dim_campaign": self.gate.read("dim_campaign", campaigns),
-            "dim_date": self.gate.read("dim_date"),
-        }
-        in_parallel(
-            self.spark,
-            lambda: self.gate.publish("dim_campaign", campaigns),
-            lambda: self.gate.publish("fct_daily_spend", fact, related=parents),
-        )
-
-    def _mart(self, channels: DataFrame) -> None:
-        fact = with_cents(self.gate.rows("fct_daily_spend", MART))
-        mart = star.channel_mart(fact, self.gate.rows("dim_date", MART), channels, TENANT)
-        self.gate.publish(MART, self.gate.draft(MART, mart))
-
-    def _staged_customers(self) -> None:
-        raw = self._customer_snapshot("stg_customers")
-        rows = customers.typed_customers(raw)
-        stored = self.gate.rows("stg_customers", "stg_customers")
-        if stored is not None:
-            upsert = customers.TENANT_UPSERT
-            rows = upsert.merge(upsert.admit(rows, upsert.watermarks(rows, stored)), stored)
-        staged = rows.select("tenant", *CUSTOMERS.columns)
-        self._publish_staged("stg_customers", staged, unconvertible_rows(raw, CUSTOMERS.fields))
-
-    def _history(self) -> None:
-        raw = self._customer_snapshot("snap_customers")
-        stored = self.gate.rows("snap_customers", "snap_customers")
-        still_open = None if stored is None else stored.where(F.isnull("valid_to"))
-        versions = customers.customer_versions(raw, still_open, customers.TENANT_HISTORY)
-        if stored is not None:
-            versions = versions.unionByName(stored.where(F.isnotnull("valid_to")))
-        self.gate.publish("snap_customers", self.gate.draft("snap_customers", versions))
-
-    def _customer_snapshot(self, building: str) -> DataFrame:
-        return self.gate.rows("customers", building).withColumn("run_ts", stamp(self.gate.run_time))
-
-    def _tenants(self) -> DataFrame:
-        return literal_rows(self.spark, [[name] for name in self.gate.tenants], "tenant string")
-
-    def _publish_staged(self, name: str, rows: DataFrame, unconvertible: DataFrame) -> None:
-        draft, set_aside = self._write(name, rows, unconvertible)
-        checks = [NoRows("set_aside", "convertible")]
-        self.gate.publish(name, draft, checks, {"set_aside": set_aside})
-
-    def _write(self, name: str, rows: DataFrame, bad_rows: DataFrame) -> tuple[Version, DataFrame]:
-        draft, set_aside = in_parallel(
-            self.spark,
-            lambda: self.gate.draft(name, rows),
-            lambda: self.gate.warehouse.store(MODELS[name].quarantine, bad_rows),
-        )
-        return draft, set_aside
-
-    def _record(self, name: str, rows: DataFrame) -> None:
-        run_time = self.gate.run_time
-        run = _run_name(run_time)
-        rows = rows.withColumns({"run_time": stamp(run_time), "run": F.lit(run)}).coalesce(1)
-        table = self.gate.warehouse.table(name, partition_by="run")
-        table.replace_partitions(rows, [run], {"run_time": str(run_time)})
-
-
 def _refreshed(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, run_time: datetime
 ) -> Warehouse:
@@ -291,8 +117,4 @@ def _refreshed(
 
 
 def _of_run(audit_rows: DataFrame, run_time: datetime) -> DataFrame:
-    return audit_rows.where(F.col("run") == _run_name(run_time)).drop("run", "run_time")
-
-
-def _run_name(run_time: datetime) -> str:
-    return run_time.isoformat().replace(":", "")
+    return audit_rows.where(F.col("run_time") == stamp(run_time)).drop("run", "run_time")

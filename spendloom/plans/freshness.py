@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import hours_between, stamp
 from spendloom.operators.frames import stack
 from spendloom.plans.defaults import CHECK_TIME
-from spendloom.plans.quality import raw_tables
 from spendloom.sources import landing
 from spendloom.sources.feeds import FEEDS, Feed
-from spendloom.sources.tables import read_lines, read_sources
+from spendloom.sources.tables import read_lines, read_raw_tables, read_sources
 
 
 def source_freshness(
     spark: SparkSession, data_dir: str, *, checked_at: datetime = CHECK_TIME
 ) -> DataFrame:
     """Check the age of each raw source's newest stamp against its warning and error limits."""
-    tables = raw_tables(spark, data_dir)
+    tables = read_raw_tables(spark, data_dir)
     age = hours_between(F.max("_loaded_at"), stamp(checked_at))
     return stack(
         tables[feed.table].agg(

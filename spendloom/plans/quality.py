@@ -13,12 +13,18 @@ from spendloom.functions.numbers import usd
 from spendloom.models import star
 from spendloom.models.calendar import date_dimension
 from spendloom.models.catalog import MODELS
-from spendloom.models.customers import latest_snapshot, staged_customers
+from spendloom.models.customers import staged_customers
 from spendloom.models.spend import STAGED_COLUMNS, raw_where, spend_rows
 from spendloom.operators.checks import AcceptedValues, NotNull, Relationship, Unique, check_report
 from spendloom.operators.conform import failed_values
 from spendloom.operators.frames import stack
-from spendloom.sources.tables import read_ads, read_channels, read_snapshots, read_sources
+from spendloom.sources.tables import (
+    read_ads,
+    read_channels,
+    read_raw_tables,
+    read_snapshots,
+    read_sources,
+)
 from spendloom.storage.scratch import checkpoint
 from spendloom.storage.warehouse import Warehouse
 
@@ -29,7 +35,7 @@ def quality_report(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Run all 36 checks on the raw, staged and reporting tables and count each one's failures."""
-    tables = raw_tables(spark, data_dir) | _derived_tables(spark, data_dir)
+    tables = read_raw_tables(spark, data_dir) | _derived_tables(spark, data_dir)
     tables["dim_campaign"] = checkpoint(tables["dim_campaign"].drop("campaign_name"))
     tables["agg_channel_performance"] = star.channel_mart(
         star.as_mart_detail(tables["stg_spend"]), tables["dim_date"], read_channels(spark, data_dir)
@@ -143,12 +149,6 @@ def cast_quarantine(
     return Warehouse(spark, warehouse_dir).store("quarantine.failed_values", failing)
 
 
-def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The three raw tables that have checks, by name."""
-    tables = {feed.table: rows for feed, rows in read_ads(spark, data_dir).items()}
-    return tables | {"customers": latest_snapshot(read_snapshots(spark, data_dir))}
-
-
 def _derived_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     spend = spend_rows(read_ads(spark, data_dir))
     return {

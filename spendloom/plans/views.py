@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.dates import stamp
-from spendloom.models.customers import latest_snapshot, typed_customers
+from spendloom.models.customers import typed_customers
 from spendloom.models.spend import STAGED_COLUMNS, spend_rows
 from spendloom.plans.defaults import RUN_TIME
 from spendloom.sources.feeds import GOOGLE, META, Feed
-from spendloom.sources.tables import read_ad_feed, read_snapshots
+from spendloom.sources.tables import read_ad_feed, read_latest_snapshot
 
 
 def conform_meta_spend(
@@ -30,7 +30,7 @@ def conform_customers(
     spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME, strict: bool = False
 ) -> DataFrame:
     """Present the latest customer snapshot with proper types, as the view ``bronze_customers``."""
-    rows = typed_customers(latest_snapshot(read_snapshots(spark, data_dir)), strict)
+    rows = typed_customers(read_latest_snapshot(spark, data_dir), strict)
     return _expose("bronze_customers", rows, run_time)
 
 
@@ -44,5 +44,6 @@ def spend_view(raw: DataFrame, feed: Feed, run_time: datetime, strict: bool = Fa
 
 
 def _expose(name: str, rows: DataFrame, run_time: datetime) -> DataFrame:
-    rows.withColumn("_bronze_loaded_at", stamp(run_time)).createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    view = rows.withColumn("_bronze_loaded_at", stamp(run_time))
+    view.createOrReplaceTempView(name)
+    return view

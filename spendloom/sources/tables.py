@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendloom.operators.checks import NotNull, Unique, require
 from spendloom.sources.csv_folder import read_folder
@@ -60,6 +61,19 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{SNAPSHOT_TABLE}.parquet", SNAPSHOT_SCHEMA)
 
 
+def read_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw customer table as the latest run saw it."""
+    snapshots = read_snapshots(spark, data_dir)
+    latest_run = snapshots.agg(F.max("run_ts")).scalar()
+    return snapshots.where(F.col("run_ts") == latest_run).drop("run_ts")
+
+
+def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The current raw table of every feed, by name."""
+    tables = {feed.table: rows for feed, rows in read_ads(spark, data_dir).items()}
+    return tables | {CUSTOMERS.table: read_latest_snapshot(spark, data_dir)}
+
+
 def read_sources(spark: SparkSession, data_dir: str) -> list[Source]:
     """The ad feeds and the customer snapshots."""
     ads = read_ads(spark, data_dir)

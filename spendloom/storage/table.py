@@ -154,3 +154,10 @@ class Table:
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> Table:
         """Add the rows."""
         return self.replace_partitions(rows, (), progress)
+
+    def compact(self) -> Table:
+        """Rewrite the table into well-sized files, keeping its layout and its job's progress."""
+        rows, version = self.read(), self.current()
+        layout = [version.partition_by] if version.partition_by else []
+        same_layout = Table(self.spark, self.path, version.partition_by)
+        return same_layout.replace(rows.hint("rebalance", *layout), version.progress)

@@ -8,31 +8,30 @@ from spendloom.models.customers import HISTORY, identified_customers, newest_cus
 from spendloom.plans.customer_tables import extend_history, history_table
 from spendloom.plans.increments import THROUGH
 from spendloom.sources.feeds import CUSTOMERS
-from spendloom.sources.tables import SNAPSHOT_SCHEMA, SNAPSHOT_TABLE, read_snapshots
+from spendloom.sources.tables import SNAPSHOT_SCHEMA, SNAPSHOT_TABLE
 from spendloom.storage.warehouse import Warehouse
-from spendloom.streaming.inbox import (
-    WAVES,
-    lacks_batch,
-    read_stream,
-    replay_in_order,
-    write_batches,
-)
+from spendloom.streaming.inbox import lacks_batch, read_stream, write_batches
+from spendloom.streaming.replay import WAVES, replay_snapshots
 
 LIVE_CUSTOMERS = "silver.live_customers"
 LIVE_HISTORY = "snapshots.live_customer_history"
 
 
-def stream_customer_upsert(spark: SparkSession, data_dir: str, *, waves: int = WAVES) -> DataFrame:
+def stream_customer_upsert(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, waves: int = WAVES
+) -> DataFrame:
     """Replay all snapshots through ``upsert_customers`` and return the table it keeps."""
-    tables = {SNAPSHOT_TABLE: read_snapshots(spark, data_dir)}
-    warehouse = replay_in_order(upsert_customers, tables, "run_ts", waves)
+    warehouse = Warehouse(spark, warehouse_dir)
+    replay_snapshots(upsert_customers, data_dir, warehouse, waves)
     return warehouse.read(LIVE_CUSTOMERS).drop("run_ts")
 
 
-def stream_customer_history(spark: SparkSession, data_dir: str, *, waves: int = WAVES) -> DataFrame:
+def stream_customer_history(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, waves: int = WAVES
+) -> DataFrame:
     """Replay all snapshots through ``track_customer_history`` and return the history it keeps."""
-    tables = {SNAPSHOT_TABLE: read_snapshots(spark, data_dir)}
-    warehouse = replay_in_order(track_customer_history, tables, "run_ts", waves)
+    warehouse = Warehouse(spark, warehouse_dir)
+    replay_snapshots(track_customer_history, data_dir, warehouse, waves)
     return warehouse.read(LIVE_HISTORY).select(*CUSTOMERS.columns, "valid_from", "valid_to")
 
 

@@ -1,30 +1,20 @@
-"""The inbox that streaming jobs watch, and a replay of archived tables through it.
+"""The inbox that streaming jobs watch, and what their sinks share.
 
-An inbox has one folder per input table, into which Parquet files are dropped. Each job here is
+An inbox has one folder per input table, into which Parquet files are dropped. A streaming job is
 a function of the inbox and the warehouse that returns an unstarted ``DataStreamWriter``, so the
 caller chooses the trigger.
 """
 
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from spendloom.functions.dates import stamp
-from spendloom.operators.frames import stack
-from spendloom.plans.increments import even_ends
-from spendloom.session import in_parallel
 from spendloom.sources.feeds import AD_FEEDS
-from spendloom.sources.tables import RawAds, read_ads, require_input
-from spendloom.storage.files import Folder, write_parquet
-from spendloom.storage.scratch import scratch_folder
+from spendloom.sources.tables import RawAds, require_input
 from spendloom.storage.table import Table
 from spendloom.storage.warehouse import Warehouse
 
-WAVES = 3
-
 StreamingJob = Callable[[str, Warehouse], DataStreamWriter]
 
 
@@ -55,46 +45,3 @@ def lacks_batch(table: Table, batch_id: int) -> bool:
     """
     applied = table.progress("batch")
     return applied is None or applied < batch_id
-
-
-def replay(job: StreamingJob, tables: Mapping[str, DataFrame], wave: Column) -> Warehouse:
-    """Deliver whole tables to a job in waves, and return the new warehouse that it filled.
-
-    ``wave`` numbers each row's wave from 0. The job runs until it has taken in a wave, stops,
-    and resumes from its checkpoint for the next.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    folder, warehouse = Folder(spark, scratch_folder(spark, "replay")), Warehouse(spark)
-
-    def prepare(table: str) -> list[str]:
-        waiting = f"{folder.path}/waiting/{table}"
-        write_parquet(tables[table].withColumn("wave", wave), waiting, partition_by="wave")
-        Folder(spark, f"{folder.path}/inbox/{table}").create()
-        return Folder(spark, waiting).names("wave=*")
-
-    prepared = dict(zip(tables, in_parallel(spark, *[partial(prepare, name) for name in tables])))
-    numbers = {int(name.removeprefix("wave=")) for names in prepared.values() for name in names}
-    for number in sorted(numbers) or [0]:
-        for table, names in prepared.items():
-            arrival = f"inbox/{table}/wave-{number}"
-            if f"wave={number}" in names:
-                folder.rename(f"waiting/{table}/wave={number}", arrival)
-            elif not numbers:
-                write_parquet(tables[table], f"{folder.path}/{arrival}")
-        job(f"{folder.path}/inbox", warehouse).trigger(availableNow=True).start().awaitTermination()
-    return warehouse
-
-
-def replay_in_order(
-    job: StreamingJob, tables: Mapping[str, DataFrame], column: str, waves: int
-) -> Warehouse:
-    """Replay tables in the order of a time column. Rows of one moment arrive together."""
-    ends = even_ends(stack(rows.select(column) for rows in tables.values()), column, waves)
-    wave = sum(((F.col(column) > stamp(end)).cast("int") for end in ends), F.lit(0))
-    return replay(job, tables, wave)
-
-
-def replay_ads(job: StreamingJob, spark: SparkSession, data_dir: str, waves: int) -> Warehouse:
-    """Replay all loads of all ad feeds in the order in which they were loaded."""
-    tables = {feed.table: rows for feed, rows in read_ads(spark, data_dir).items()}
-    return replay_in_order(job, tables, "_loaded_at", waves)

@@ -16,21 +16,28 @@ from spendloom.operators.frames import stack
 from spendloom.plans.freshness import freshness_status
 from spendloom.sources.feeds import AD_FEEDS, Feed
 from spendloom.storage.warehouse import Warehouse
-from spendloom.streaming.inbox import WAVES, ad_streams, replay_ads, write_batches
+from spendloom.streaming.inbox import ad_streams, write_batches
+from spendloom.streaming.replay import WAVES, replay_ads
 
 FEED_QUALITY = "audit.feed_quality"
 FEED_OUTAGES = "audit.feed_outages"
 STATE_PARTITIONS = 2
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, *, waves: int = WAVES) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, waves: int = WAVES
+) -> DataFrame:
     """Replay the ad feeds through ``monitor_quality`` and return its counts."""
-    return replay_ads(monitor_quality, spark, data_dir, waves).read(FEED_QUALITY)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return replay_ads(monitor_quality, data_dir, warehouse, waves).read(FEED_QUALITY)
 
 
-def stream_feed_outages(spark: SparkSession, data_dir: str, *, waves: int = WAVES) -> DataFrame:
+def stream_feed_outages(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, waves: int = WAVES
+) -> DataFrame:
     """Replay the ad feeds through ``monitor_outages`` and return the outages it found."""
-    return replay_ads(monitor_outages, spark, data_dir, waves).read(FEED_OUTAGES)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return replay_ads(monitor_outages, data_dir, warehouse, waves).read(FEED_OUTAGES)
 
 
 def monitor_quality(inbox: str, warehouse: Warehouse) -> DataStreamWriter:

@@ -8,13 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spendloom.functions.dates import month_start, stamp
 from spendloom.models import star
-from spendloom.models.spend import (
-    MEASURES,
-    STAGED_COLUMNS,
-    dated_spend,
-    flagged_spend,
-    spend_rows,
-)
+from spendloom.models.catalog import CHANNELS
+from spendloom.models.spend import MEASURES, STAGED_COLUMNS, dated_spend, flagged_spend, spend_rows
 from spendloom.operators.frames import distinct_values
 from spendloom.plans.spend_increments import refresh_mart_days
 from spendloom.session import in_parallel
@@ -24,15 +19,8 @@ from spendloom.sources.feeds import AD_FEEDS
 from spendloom.sources.tables import LINE_SCHEMA, read_channels, read_lines
 from spendloom.storage.files import Folder
 from spendloom.storage.warehouse import Warehouse
-from spendloom.streaming.inbox import (
-    WAVES,
-    ad_streams,
-    lacks_batch,
-    read_stream,
-    replay,
-    replay_ads,
-    write_batches,
-)
+from spendloom.streaming.inbox import ad_streams, lacks_batch, read_stream, write_batches
+from spendloom.streaming.replay import WAVES, replay, replay_ads
 
 DELIVERED_SPEND = "silver.delivered_spend"
 SET_ASIDE_LINES = "quarantine.delivered_spend"
@@ -43,23 +31,32 @@ LIVE_MART = "gold.live_channel_performance"
 _RAW_IDENTITY = ("campaign_id", "campaign_name", "raw_amount")
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, *, waves: int = WAVES) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, waves: int = WAVES
+) -> DataFrame:
     """Replay all delivered ad files through ``ingest_files`` and return the table it fills."""
     lines = landing.of_feeds(read_lines(spark, data_dir), *AD_FEEDS)
     wave = F.pmod(F.xxhash64(*landing.FILE), F.lit(waves))
-    return replay(ingest_files, {"landing_lines": lines}, wave).read(DELIVERED_SPEND)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return replay(ingest_files, {"landing_lines": lines}, wave, warehouse).read(DELIVERED_SPEND)
 
 
-def stream_spend_dedup(spark: SparkSession, data_dir: str, *, waves: int = WAVES) -> DataFrame:
+def stream_spend_dedup(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, waves: int = WAVES
+) -> DataFrame:
     """Replay the ad feeds through ``append_distinct_facts`` and return the fact it fills."""
-    fact = replay_ads(append_distinct_facts, spark, data_dir, waves).read(DISTINCT_FACT)
+    warehouse = Warehouse(spark, warehouse_dir)
+    fact = replay_ads(append_distinct_facts, data_dir, warehouse, waves).read(DISTINCT_FACT)
     return fact.drop(*_RAW_IDENTITY, "load_month")
 
 
-def stream_channel_mart(spark: SparkSession, data_dir: str, *, waves: int = WAVES) -> DataFrame:
+def stream_channel_mart(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, waves: int = WAVES
+) -> DataFrame:
     """Replay the ad feeds through ``maintain_mart`` and return the mart it keeps."""
-    job = partial(maintain_mart, channels=read_channels(spark, data_dir))
-    return replay_ads(job, spark, data_dir, waves).read(LIVE_MART)
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.table(CHANNELS).replace(read_channels(spark, data_dir))
+    return replay_ads(maintain_mart, data_dir, warehouse, waves).read(LIVE_MART)
 
 
 def ingest_files(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
@@ -133,17 +130,15 @@ def append_distinct_facts(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
     return write_batches(spend_rows(raw), warehouse, "append_distinct_facts", write)
 
 
-def maintain_mart(
-    inbox: str, warehouse: Warehouse, channels: DataFrame | None = None
-) -> DataStreamWriter:
+def maintain_mart(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the channel mart live. A row updates the day it reports on, however old that is.
 
     Exact campaign counts need each day's campaigns, so their subtotals are stored and the days
-    that a batch touches are recomputed from them. The labels default to those in the inbox.
+    that a batch touches are recomputed from them. The labels are the warehouse's stored ones.
     """
     subtotals = warehouse.table("silver.campaign_day_subtotals", partition_by="month")
     mart = warehouse.table(LIVE_MART)
-    labels = read_channels(warehouse.spark, inbox) if channels is None else channels
+    labels = warehouse.read(CHANNELS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         progress = {"batch": batch_id}

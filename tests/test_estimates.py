@@ -5,8 +5,8 @@ import pytest
 
 from spendloom import jobs
 from spendloom.definitions import sql_definition
-from tests.compare import run_sql
-from tests.inputs import ad, write_inputs
+from tests.compare import assert_same_rows, run_sql
+from tests.inputs import ad, read_table, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +42,15 @@ def test_distinct_campaigns_are_within_five_percent(spark, data_dir):
         assert estimated[period] == (row_count, pytest.approx(campaigns, rel=0.05, abs=2))
 
 
+def test_repeated_and_reordered_rows_change_no_campaign_estimate(spark, crowded_dir, inputs):
+    rows = read_table(crowded_dir, "meta_ads_spend")
+    repeated = inputs(meta_ads_spend=rows[::-1] + rows)
+    assert_same_rows(
+        jobs.approx_active_campaigns(spark, repeated).drop("row_count"),
+        jobs.approx_active_campaigns(spark, crowded_dir).drop("row_count"),
+    )
+
+
 def test_quantile_ranks_are_within_half_a_percent(spark, data_dir):
     estimated = keyed(jobs.approx_cpc_quantiles(spark, data_dir).collect())
     expected = exact("monthly_click_prices", data_dir)

@@ -7,12 +7,14 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from spendloom import jobs
+from spendloom.definitions import sql_definition
 from spendloom.operators import checks, frames
 from spendloom.operators.components import connected_components
 from spendloom.operators.frames import control_rows, literal_rows
 from spendloom.operators.joins import join_lookup
 from spendloom.operators.ranking import running_totals
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture(params=["small", "huge"])
@@ -33,6 +35,20 @@ def test_lookup_join_equals_a_plain_join(spark, either_size, how):
     assert_same_rows(join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "csv_rejects",
+        "stg_customers",
+        "customer_change_feed",
+        "gold_rebuild_with_quarantine",
+        "customer_identity_groups",
+    ],
+)
+def test_jobs_agree_when_lookups_are_too_large_to_broadcast(spark, hostile_dir, as_if_huge, name):
+    assert_matches_sql(getattr(jobs, name)(spark, hostile_dir), sql_definition(name), hostile_dir)
+
+
 def test_rows_of_a_hot_key_stay_spread_over_their_tasks(spark, as_if_huge):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

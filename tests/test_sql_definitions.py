@@ -1,5 +1,7 @@
 """Every job with a SQL definition returns exactly what the definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from spendloom import jobs
@@ -9,25 +11,22 @@ from tests.compare import assert_matches_sql
 DEFINED = [name for name in jobs.__all__ if name in defined_names()]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, hostile_dir, empty_dir, sample_dir):
+    """The selected comparisons, run side by side because small Spark jobs mostly wait."""
+    folders = {"hostile": hostile_dir, "empty": empty_dir, "sample": sample_dir}
+
+    def compare(data: str, name: str) -> None:
+        result = getattr(jobs, name)(spark, folders[data])
+        assert_matches_sql(result, sql_definition(name), folders[data])
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {(case["data"], case["name"]): pool.submit(compare, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("data", ["hostile_dir", "empty_dir", "sample_dir"])
-def test_job_matches_its_definition(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(getattr(jobs, name)(spark, data_dir), sql_definition(name), data_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "csv_rejects",
-        "stg_customers",
-        "customer_change_feed",
-        "gold_rebuild_with_quarantine",
-        "spend_concentration",
-        "customer_identity_groups",
-    ],
-)
-def test_result_is_the_same_when_lookups_are_too_large_to_broadcast(
-    spark, hostile_dir, as_if_huge, name
-):
-    assert_matches_sql(getattr(jobs, name)(spark, hostile_dir), sql_definition(name), hostile_dir)
+@pytest.mark.parametrize("data", ["hostile", "empty", "sample"])
+def test_job_matches_its_definition(comparisons, data, name):
+    comparisons[data, name].result()

@@ -69,6 +69,15 @@ def test_unused_folders_are_listed_but_kept(warehouse, rows):
     assert table.unused_folders(keep_versions=3) == []
 
 
+def test_compaction_keeps_rows_layout_and_progress(warehouse, rows):
+    for batch in range(3):
+        warehouse.table("gold.t", "part").append(rows(("a", batch)), {"batch": batch})
+    table = warehouse.table("gold.t").compact()
+    (file,) = table.read().inputFiles()
+    assert "part=a" in file and table.progress("batch") == 2
+    assert_same_rows(table.read(), [("a", 0), ("a", 1), ("a", 2)])
+
+
 def test_a_pointer_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     folder.create_text("1.json", "first")

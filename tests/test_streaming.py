@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spendloom.definitions import sql_definition
+from spendloom.models.catalog import CHANNELS
+from spendloom.sources.tables import read_channels
 from spendloom.streaming import customers, monitors, spend
 from tests.compare import assert_same_rows, run_sql
-from tests.inputs import CHANNELS, customer, delivery, read_table, write_csv_files, write_table
+from tests.inputs import customer, delivery, read_table, write_csv_files, write_table
 
 ADS = ["meta_ads_spend", "google_ads_spend"]
 SNAPSHOTS = ["customer_snapshots"]
@@ -67,7 +69,7 @@ def test_crashes_before_and_after_publishing_lose_and_double_nothing(
 ):
     job, table, sources, divide = CASES[name]
     inbox = tmp_path / "inbox"
-    write_table(inbox / "channel_mapping.parquet", "channel_mapping", CHANNELS)
+    warehouse.store(CHANNELS, read_channels(warehouse.spark, hostile_dir))
     arrivals = {source: divide(read_table(hostile_dir, source)) for source in sources}
 
     for number, crash in enumerate([None, crash_before_publishing, crash_after_publishing]):
@@ -83,6 +85,24 @@ def test_crashes_before_and_after_publishing_lose_and_double_nothing(
     assert_same_rows(warehouse.read(table).select([column for column, _ in columns]), expected)
 
 
+def test_an_interrupted_replay_resumes_and_the_live_job_carries_on(
+    spark, inputs, warehouse, crash_before_publishing
+):
+    data_dir = inputs(customer_snapshots=[customer(1, run) for run in (1, 2, 3)])
+    crash_before_publishing(customers.LIVE_CUSTOMERS, after_versions=1)
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        customers.stream_customer_upsert(spark, data_dir, warehouse_dir=warehouse.root)
+    for _ in range(2):
+        seeded = customers.stream_customer_upsert(spark, data_dir, warehouse_dir=warehouse.root)
+        assert_same_rows(seeded.select("plan_tier", "rows_seen"), [("free", 3)])
+
+    (source,), inbox = SNAPSHOTS, Path(warehouse.root, "inbox")
+    write_table(inbox / source / "today.parquet", source, [customer(1, 4, "growth")])
+    catch_up(customers.upsert_customers, inbox, warehouse)
+    live = warehouse.read(customers.LIVE_CUSTOMERS)
+    assert_same_rows(live.select("plan_tier", "rows_seen"), [("growth", 4)])
+
+
 def test_a_run_that_arrives_out_of_order_stops_the_history(tmp_path, warehouse):
     (source,) = SNAPSHOTS
     write_table(tmp_path / source / "newer.parquet", source, [customer(1, 5)])
