@@ -1,9 +1,10 @@
 """Estimate how many signups each channel's spend caused.
 
-Daily signups are explained as a baseline with trend, yearly season and weekday pattern, plus one
-term per channel. A channel's spend lingers for some days (carry-over) and each further dollar
-does less (saturation). See Jin et al., "Bayesian methods for media mix modeling with carryover
-and shape effects", 2017.
+Daily signups are a Poisson regression: a baseline with trend, yearly season and weekday pattern,
+lifted by each channel. A channel's spend lingers for some days (carry-over) and each further
+dollar does less (saturation). Because the lift multiplies, the channels can never be credited with
+more signups than there were. See Jin et al., "Bayesian methods for media mix modeling with
+carryover and shape effects", 2017.
 
 Spark reduces all spend and customers to one row per calendar day. Only that series, whose length
 does not depend on the size of the data, is fitted with NumPy.
@@ -29,6 +30,8 @@ CARRY_OVERS = (0.0, 0.3, 0.5, 0.7, 0.85)
 # The spend at which half the greatest effect is reached, in multiples of the mean daily spend.
 HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0)
 SHAPES = list(product(CARRY_OVERS, HALF_SATURATIONS))
+# A normal prior with deviation 1 on a channel's greatest lift, in logarithms.
+LIFT_PENALTY = 1.0
 MIN_DAYS = 56
 HOLDOUT_DAYS = 28
 RESAMPLES = 60
@@ -41,7 +44,7 @@ def media_mix_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per channel, with a 90% interval. ``signups`` counts all signups of the period. The
     holdout errors are the mean daily error on the last four weeks when they are left out of the
     fit, with and without the channels. If the channels do not lower it, or the interval reaches
-    0, the data shows no clear effect. With under eight weeks of data nothing is estimated.
+    0, the data shows no clear effect. It takes eight weeks of data to estimate anything.
     """
     series = daily_series(dated_spend(read_ads(spark, data_dir)), read_snapshots(spark, data_dir))
     days = sorted(control_rows(series, "calendar days"))
@@ -50,7 +53,7 @@ def media_mix_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = np.array([day.signups for day in days], dtype=float)
     cents = np.array([day.cents for day in days], dtype=np.int64).reshape(-1, len(PLATFORMS))
 
-    if len(days) >= MIN_DAYS:
+    if len(days) >= MIN_DAYS and joined.any():
         estimates = attribute(joined, cents / 100)
     else:
         estimates = [()] * len(PLATFORMS)
@@ -121,55 +124,73 @@ def attribute(joined: np.ndarray, spend: np.ndarray) -> list[Attribution]:
     # Each resample chooses its shapes anew, so the interval covers the doubt about them too.
     starts = np.random.default_rng(0).integers(days, size=(RESAMPLES, days // BLOCK_DAYS + 1, 1))
     picks = ((starts + np.arange(BLOCK_DAYS)) % days).reshape(RESAMPLES, -1)[:, :days]
-    refits = [model.fit(fit.expected + (joined - fit.expected)[pick]).caused for pick in picks]
+    noise = np.sqrt(fit.expected)
+    residuals = (joined - fit.expected) / noise
+    refits = [model.fit(fit.expected + noise * residuals[pick], fit).shares for pick in picks]
     low, high = np.quantile(refits, [0.05, 0.95], axis=0)
+    counts = (np.column_stack([fit.shares, low, high]) * joined.sum()).round(2)
 
     errors = model.holdout_error(joined), _Model(spend[:, :0]).holdout_error(joined)
     typical = spend.clip(min=0).mean(axis=0)
     return [
-        Attribution(fit.caused[c], low[c], high[c], carry_over, half * typical[c], *errors)
+        Attribution(*counts[c], carry_over, half * typical[c], *errors)
         for c, (carry_over, half) in enumerate(SHAPES[choice] for choice in fit.choices)
     ]
 
 
 class _Fit(NamedTuple):
-    error: float
     choices: list[int]
     expected: np.ndarray
-    caused: np.ndarray
+    shares: np.ndarray
 
 
 class _Model:
-    """The regression terms of one spend history: the baseline, and every shape of every channel."""
+    """The regression terms of one spend history: every shape of every channel, and the baseline."""
 
     def __init__(self, spend: np.ndarray):
         self.channels = spend.shape[1]
         responses = [_response(daily, *shape) for daily in spend.T for shape in SHAPES]
         self.terms = np.column_stack([*responses, _baseline_terms(len(spend))])
         self.baseline = list(range(len(responses), self.terms.shape[1]))
+        self.penalty = np.diag([LIFT_PENALTY] * len(responses) + [1e-3] * len(self.baseline))
 
-    def fit(self, joined: np.ndarray) -> _Fit:
-        """Choose each channel's shape in turn. ``joined`` may stop before the spend does."""
+    def fit(self, joined: np.ndarray, start: _Fit | None = None) -> _Fit:
+        """Fit by reweighted least squares. ``joined`` may stop before the spend does."""
         known = self.terms[: len(joined)]
-        gram, moments = known.T @ known, known.T @ joined
-
-        def solve(choices: list[int]) -> _Fit:
-            media = [channel * len(SHAPES) + choice for channel, choice in enumerate(choices)]
-            weights = _least_squares(gram, moments, media, self.baseline)
-            expected = self.terms @ weights
-            error = round(np.mean((expected[: len(joined)] - joined) ** 2), 9)
-            return _Fit(error, choices, expected, weights[media] * self.terms[:, media].sum(axis=0))
-
-        best = solve([0] * self.channels)
-        for channel in [*range(self.channels)] * 2:
-            before, after = best.choices[:channel], best.choices[channel + 1 :]
-            best = min(solve([*before, choice, *after]) for choice in range(len(SHAPES)))
-        return best
+        choices = start.choices if start else [0] * self.channels
+        expected = start.expected if start else (joined + joined.mean()) / 2
+        for _ in range(2 if start else 8):
+            mean = expected[: len(joined)]
+            gram = (known.T * mean) @ known + self.penalty
+            moments = known.T @ (mean * np.log(mean) + joined - mean)
+            choices = self._choose_shapes(gram, moments, choices)
+            weights = _least_squares(gram, moments, self._media(choices), self.baseline)
+            expected = np.exp((self.terms @ weights).clip(-30, 30))
+
+        media = self._media(choices)
+        lifts = self.terms[:, media] * weights[media]
+        lift = lifts.sum(axis=1).clip(min=1e-12)
+        # What would be lost without any spend is shared out in proportion to the lifts.
+        caused = (expected * -np.expm1(-lift) / lift) @ lifts
+        return _Fit(choices, expected, caused / expected.sum())
 
     def holdout_error(self, joined: np.ndarray) -> float:
         """The mean absolute error on the last days when they are left out of the fit."""
         return np.abs(self.fit(joined[:-HOLDOUT_DAYS]).expected - joined)[-HOLDOUT_DAYS:].mean()
 
+    def _choose_shapes(self, gram: np.ndarray, moments: np.ndarray, choices: list[int]) -> list[int]:
+        def explained(trial: list[int]) -> float:
+            weights = _least_squares(gram, moments, self._media(trial), self.baseline)
+            return round(weights @ moments, 6)
+
+        for channel in range(self.channels):
+            before, after = choices[:channel], choices[channel + 1 :]
+            choices = max(([*before, shape, *after] for shape in range(len(SHAPES))), key=explained)
+        return choices
+
+    def _media(self, choices: list[int]) -> list[int]:
+        return [channel * len(SHAPES) + choice for channel, choice in enumerate(choices)]
+
 
 def _response(spend: np.ndarray, carry_over: float, half_saturation: float) -> np.ndarray:
     spend = spend.clip(min=0)
@@ -193,7 +214,7 @@ def _least_squares(
     """The weights of all terms. A channel that would lower signups is given no effect instead."""
     used = media + baseline
     weights = np.zeros(len(moments))
-    weights[used] = np.linalg.lstsq(gram[np.ix_(used, used)], moments[used], rcond=1e-12)[0]
+    weights[used] = np.linalg.solve(gram[np.ix_(used, used)], moments[used])
     if (weights[media] >= 0).all():
         return weights
     worst = min(media, key=weights.__getitem__)

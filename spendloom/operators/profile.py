@@ -16,16 +16,12 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """
     types = dict.fromkeys([StringType(), *(column.dataType for column in rows.schema)])
     slots = {data_type: f"slot_{index}" for index, data_type in enumerate(types)}
+    empty = {kind: F.lit(None).cast(kind).alias(slot) for kind, slot in slots.items()}
     cells = [
         F.struct(
             F.lit(position).alias("position"),
             F.isnull(column.name).alias("is_null"),
-            *[
-                (F.col(column.name) if kind == column.dataType else F.lit(None))
-                .cast(kind)
-                .alias(slot)
-                for kind, slot in slots.items()
-            ],
+            *(empty | {column.dataType: F.col(column.name).alias(slots[column.dataType])}).values(),
         )
         for position, column in enumerate(rows.schema)
     ]

@@ -14,7 +14,7 @@ from spendloom.models.catalog import CHANNELS, MODELS
 from spendloom.models.spend import STAGED_COLUMNS, spend_rows, unconvertible_spend, with_cents
 from spendloom.operators.checks import NoRows
 from spendloom.operators.conform import unconvertible_rows
-from spendloom.operators.frames import distinct_values, literal_rows
+from spendloom.operators.frames import control_rows, distinct_values, literal_rows
 from spendloom.plans.gate import Gate
 from spendloom.plans.loads import raw_rows
 from spendloom.session import in_parallel
@@ -39,15 +39,18 @@ class DailyJob:
         self.lines = lines
         self.channels = channels
         self.files = checkpoint(landing.list_files(lines))
-        self.tenants = distinct_values(self.files, "tenant", "tenants")
+        onboarding = self.files.groupBy("tenant", "feed").agg(F.to_date(F.min("delivered_at")))
+        self.first_deliveries = control_rows(onboarding, "feeds of tenants")
 
-    def start(self, run_time: datetime, delivered_through: date | None = None) -> "DailyRun":
-        """Begin or resume a run over each feed's latest delivery, optionally up to a day."""
-        files = landing.of_feeds(self.files, *FEEDS)
-        if delivered_through:
-            files = files.where(F.to_date("delivered_at") <= F.lit(str(delivered_through)))
-        gate = Gate(self.warehouse, self.tenants, run_time)
-        return DailyRun(self.lines, landing.latest_delivery(files), self.channels, gate)
+    def start(self, run_time: datetime, delivered_through: date = date.max) -> "DailyRun":
+        """Begin or resume a run over each feed's latest delivery up to a day."""
+        files = landing.of_feeds(self.files, *FEEDS).where(
+            F.to_date("delivered_at") <= delivered_through.isoformat()
+        )
+        lines = landing.with_layout(self.lines, landing.latest_delivery(files))
+        delivered = {(t, feed) for t, feed, day in self.first_deliveries if day <= delivered_through}
+        tenants = sorted({row.tenant for row in self.first_deliveries})
+        return DailyRun(lines, delivered, self.channels, Gate(self.warehouse, tenants, run_time))
 
     def delivery_days(self) -> list[date]:
         """The days on which any tenant delivered."""
@@ -62,18 +65,19 @@ class DailyJob:
 class DailyRun:
     """One attempt at one run. It skips the tables that an earlier attempt finished."""
 
-    def __init__(self, lines: DataFrame, files: DataFrame, channels: DataFrame, gate: Gate):
+    def __init__(
+        self, lines: DataFrame, delivered: set[tuple[str, str]], channels: DataFrame, gate: Gate
+    ):
         self.spark = lines.sparkSession
-        self.files = files
-        self.lines = landing.with_layout(lines, files)
+        self.lines = lines
+        self.delivered = delivered
         self.channels = channels
         self.gate = gate
 
     def finish(self) -> None:
         """Build all tables, independent ones side by side, and store the run's results."""
         in_parallel(self.spark, self._spend_tables, self._customer_tables)
-        self._record(CHECK_RESULTS, self.gate.check_results())
-        self._record(STATUSES, self.gate.table_statuses())
+        self._record({CHECK_RESULTS: self.gate.check_results(), STATUSES: self.gate.table_statuses()})
 
     def stage_spend(self) -> None:
         """The first part of a run: load the ad feeds and stage their rows."""
@@ -102,7 +106,8 @@ class DailyRun:
         draft, rejects = self._write(
             feed.table, raw_rows(records, feed, self.gate.run_time), landing.rejected(records)
         )
-        silent = self._tenants().join(landing.of_feeds(self.files, feed), "tenant", "left_anti")
+        never_sent = [[t] for t in self.gate.tenants if (t, feed.name) not in self.delivered]
+        silent = literal_rows(self.spark, never_sent, "tenant string")
         checks = [NoRows("silent", "delivered"), NoRows("rejects", "no_rejected_lines")]
         self.gate.publish(feed.table, draft, checks, {"silent": silent, "rejects": rejects})
 
@@ -162,9 +167,6 @@ class DailyRun:
     def _customer_snapshot(self, building: str) -> DataFrame:
         return self.gate.rows("customers", building).withColumn("run_ts", stamp(self.gate.run_time))
 
-    def _tenants(self) -> DataFrame:
-        return literal_rows(self.spark, [[name] for name in self.gate.tenants], "tenant string")
-
     def _publish_staged(self, name: str, rows: DataFrame, unconvertible: DataFrame) -> None:
         draft, set_aside = self._write(name, rows, unconvertible)
         checks = [NoRows("set_aside", "convertible")]
@@ -178,9 +180,15 @@ class DailyRun:
         )
         return draft, set_aside
 
-    def _record(self, name: str, rows: DataFrame) -> None:
+    def _record(self, results: dict[str, DataFrame]) -> None:
+        """Store the run's audit rows. The last table to be published marks the run as finished."""
         run_time = self.gate.run_time
         run = run_time.isoformat().replace(":", "")
-        rows = rows.withColumns({"run_time": stamp(run_time), "run": F.lit(run)}).coalesce(1)
-        table = self.gate.warehouse.table(name, partition_by="run")
-        table.replace_partitions(rows, [run], {"run_time": str(run_time)})
+        tags = {"run_time": stamp(run_time), "run": F.lit(run)}
+        tables = [self.gate.warehouse.table(name, partition_by="run") for name in results]
+        writes = [
+            partial(table.draft, rows.withColumns(tags).coalesce(1))
+            for table, rows in zip(tables, results.values())
+        ]
+        for table, draft in zip(tables, in_parallel(self.spark, *writes)):
+            table.publish(draft, replacing=[run], progress={"run_time": str(run_time)})
