@@ -146,7 +146,7 @@ def spend_anomalies(
     count = F.size("baseline")
     lower, upper = F.shiftright(count - 1, 1), F.shiftright(count, 1)
     # Twice the median is a whole number of cents, which keeps the comparisons exact.
-    judged = (
+    compared = (
         _series(spark, data_dir)
         .withColumn("earlier", earlier)
         .select("*", computed_once({"baseline": F.sort_array("earlier")}))
@@ -154,7 +154,7 @@ def spend_anomalies(
     )
     twice_spend, twice_median = F.col("spend_cents") * 2, F.col("twice_median")
     spike, drop = twice_spend > twice_median * factor, twice_spend * factor < twice_median
-    flagged = judged.where((count >= min_baseline_days) & (twice_median > 0) & (spike | drop))
+    flagged = compared.where((count >= min_baseline_days) & (twice_median > 0) & (spike | drop))
     return flagged.select(
         *CAMPAIGN_DAY,
         usd("spend_cents").alias("spend_usd"),

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 
@@ -31,6 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if ``--fail-if`` matched, 2 for a wrong call."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("spendloom").setLevel(logging.INFO)
     command = options.pop("command")
     delivery = {name: options.pop(name, None) for name in ("output", "rows", "fail_if")}
     try:
@@ -101,5 +104,5 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         else:
             many = typing.get_origin(parameter.annotation) is tuple
             reading = {"type": getattr(kind, "fromisoformat", kind), "nargs": "+" if many else None}
-        flag = "--" + name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+        flag, shown = "--" + name.replace("_", "-"), "default: %(default)s"
+        command.add_argument(flag, default=parameter.default, help=shown, **reading)

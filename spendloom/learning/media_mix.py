@@ -163,7 +163,7 @@ class _Model:
             mean = expected[: len(joined)]
             gram = (known.T * mean) @ known + self.penalty
             moments = known.T @ (mean * np.log(mean) + joined - mean)
-            choices = self._choose_shapes(gram, moments, choices)
+            choices = self._best_shapes(gram, moments, choices)
             weights = _least_squares(gram, moments, self._media(choices), self.baseline)
             expected = np.exp((self.terms @ weights).clip(-30, 30))
 
@@ -178,7 +178,7 @@ class _Model:
         """The mean absolute error on the last days when they are left out of the fit."""
         return np.abs(self.fit(joined[:-HOLDOUT_DAYS]).expected - joined)[-HOLDOUT_DAYS:].mean()
 
-    def _choose_shapes(self, gram: np.ndarray, moments: np.ndarray, choices: list[int]) -> list[int]:
+    def _best_shapes(self, gram: np.ndarray, moments: np.ndarray, choices: list[int]) -> list[int]:
         def explained(trial: list[int]) -> float:
             weights = _least_squares(gram, moments, self._media(trial), self.baseline)
             return round(weights @ moments, 6)

@@ -33,7 +33,7 @@ def upgrade_propensity(
     """Score every customer who could upgrade at the ``cut``, learning only from runs up to it.
 
     The score is the chance of an upgrade by the next run. ``upgraded`` tells whether the
-    customer's last known tier is higher, so that the scores can be judged.
+    customer's last known tier is higher, so that the scores can be evaluated.
     """
     states = materialize(_states(read_snapshots(spark, data_dir), cut))
     domains = _common_domains(states.where("at_cut"))

@@ -7,7 +7,8 @@ SELECT *,
                ['report_date', 'ad_group_id', 'ad_group_name', 'imps', 'clks', 'cost_usd']
            ELSE ['customer_id', 'email', 'full_name', 'plan_tier', 'signup_date', '_loaded_at']
        END AS expected,
-       CASE WHEN line_text <> '' AND regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+')
+       CASE WHEN line_text <> ''
+             AND regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+')
             THEN [if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
                   FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
        END AS fields

@@ -59,7 +59,7 @@ class WatermarkUpsert:
             (F.row_number().over(in_order) == 1).alias("creates"),
         )
 
-    def judge(self, rows: DataFrame, watermarks: DataFrame) -> DataFrame:
+    def mark(self, rows: DataFrame, watermarks: DataFrame) -> DataFrame:
         """The rows with their run's ``watermark`` and whether it lets them be ``taken``."""
         newer = F.coalesce(F.col(self.stamp) > F.col("watermark"), F.lit(False))
         marked = join_lookup(rows, watermarks, [*self.scope, self.run])
@@ -67,7 +67,7 @@ class WatermarkUpsert:
 
     def admit(self, rows: DataFrame, watermarks: DataFrame) -> DataFrame:
         """The rows that get past their run's watermark."""
-        return self.judge(rows, watermarks).where("taken").select(*rows.columns)
+        return self.mark(rows, watermarks).where("taken").select(*rows.columns)
 
     def merge(self, admitted: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """The table after taking in admitted rows. It gains any column that only they have."""

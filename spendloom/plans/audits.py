@@ -151,7 +151,7 @@ def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the high watermark let through and silently dropped in each customer run."""
     snapshots = read_snapshots(spark, data_dir)
-    judged = customers.UPSERT.judge(
+    marked = customers.UPSERT.mark(
         conform_flagged(snapshots, CUSTOMERS.fields), customers.run_watermarks(snapshots)
     )
     fate = (
@@ -163,7 +163,7 @@ def watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fates = ["unconverted_rows", "taken_rows", "unstamped_rows", "equal_rows", "late_rows"]
     per_customer = (
-        judged.withColumn("fate", fate)
+        marked.withColumn("fate", fate)
         .groupBy("customer_id", "run_ts", "watermark")
         .agg(*[F.count_if(F.col("fate") == name).alias(name) for name in fates])
     )

@@ -48,7 +48,11 @@ class DailyJob:
             F.to_date("delivered_at") <= delivered_through.isoformat()
         )
         lines = landing.with_layout(self.lines, landing.latest_delivery(files))
-        delivered = {(t, feed) for t, feed, day in self.first_deliveries if day <= delivered_through}
+        delivered = {
+            (tenant, feed)
+            for tenant, feed, first_day in self.first_deliveries
+            if first_day <= delivered_through
+        }
         tenants = sorted({row.tenant for row in self.first_deliveries})
         return DailyRun(lines, delivered, self.channels, Gate(self.warehouse, tenants, run_time))
 
@@ -77,7 +81,7 @@ class DailyRun:
     def finish(self) -> None:
         """Build all tables, independent ones side by side, and store the run's results."""
         in_parallel(self.spark, self._spend_tables, self._customer_tables)
-        self._record({CHECK_RESULTS: self.gate.check_results(), STATUSES: self.gate.table_statuses()})
+        self._record_results()
 
     def stage_spend(self) -> None:
         """The first part of a run: load the ad feeds and stage their rows."""
@@ -180,8 +184,9 @@ class DailyRun:
         )
         return draft, set_aside
 
-    def _record(self, results: dict[str, DataFrame]) -> None:
-        """Store the run's audit rows. The last table to be published marks the run as finished."""
+    def _record_results(self) -> None:
+        """Store the run's audit rows. The statuses come last and mark the run as finished."""
+        results = {CHECK_RESULTS: self.gate.check_results(), STATUSES: self.gate.table_statuses()}
         run_time = self.gate.run_time
         run = run_time.isoformat().replace(":", "")
         tags = {"run_time": stamp(run_time), "run": F.lit(run)}

@@ -7,6 +7,7 @@ a restarted run knows what is finished.
 """
 
 import hashlib
+import logging
 import re
 from collections.abc import Sequence
 from datetime import datetime
@@ -20,6 +21,8 @@ from spendloom.operators.frames import control_rows, literal_rows
 from spendloom.storage.table import Table, Version
 from spendloom.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _PLAIN_TENANT = "[a-z][a-z0-9_]{0,63}"
 
 
@@ -98,6 +101,9 @@ class Gate:
             row_count, failures = found.get(tenant, (0, [0] * len(checks)))
             outcomes = [(c.column, c.name, count) for c, count in zip(checks, failures)]
             results[tenant] = {"row_count": row_count, "checks": outcomes}
+            if any(failures):
+                failed = [outcome for outcome in outcomes if outcome[-1]]
+                log.warning("%s failed for tenant %r: %s", name, tenant, failed)
 
         progress = {"run_time": str(self.run_time), "results": results}
         if model.layer == "raw":
@@ -144,6 +150,7 @@ class Gate:
         if built_at > self.run_time:
             raise ValueError(f"{name} is from the run of {built_at}, later than {self.run_time}")
         if built_at == self.run_time:
+            log.info("%s is already built for the run of %s", name, built_at)
             self._results[name] = version.progress["results"]
 
 

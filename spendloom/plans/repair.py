@@ -10,7 +10,14 @@ from spendloom.functions.numbers import total, usd
 from spendloom.models import star
 from spendloom.models.calendar import date_dimension, in_calendar
 from spendloom.models.catalog import MODELS
-from spendloom.models.spend import CAMPAIGN_DAY, dated_spend, raw_where, spend_rows, with_cents
+from spendloom.models.spend import (
+    CAMPAIGN_DAY,
+    MEASURES,
+    dated_spend,
+    raw_where,
+    spend_rows,
+    with_cents,
+)
 from spendloom.operators.checks import require
 from spendloom.operators.frames import stack
 from spendloom.operators.joins import join_lookup
@@ -42,9 +49,9 @@ def fact_backfill(
     stored = table.current()
     if stored is None:
         early = raw_where(raw, F.col("_loaded_at") < stamp(initial_cut))
-        table.replace(_by_day(star.daily_fact(spend_rows(early))))
+        table.replace(_fact_by_day(spend_rows(early)))
     elif stored.partition_by != table.partition_by:
-        table.replace(_by_day(table.read()))
+        table.replace(table.read().hint("rebalance", "date_key"))
     backfill_days(raw, table, first_day, last_day)
     return table.read()
 
@@ -54,7 +61,7 @@ def backfill_days(raw: RawAds, fact: Table, first_day: date, last_day: date) ->
     if last_day < first_day:
         raise ValueError(f"the range ends on {last_day}, before it begins on {first_day}")
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
-    fact.replace_partitions(_by_day(star.daily_fact(dated_spend(raw, first_day, last_day))), days)
+    fact.replace_partitions(_fact_by_day(dated_spend(raw, first_day, last_day)), days)
 
 
 def gold_rebuild_with_quarantine(
@@ -79,8 +86,8 @@ def gold_rebuild_with_quarantine(
 def rebuild_gold(warehouse: Warehouse, channels: DataFrame) -> None:
     """Rebuild dimensions, fact and mart. None is published unless the fact passes its checks."""
     spark = warehouse.spark
-    judged = with_outcome(warehouse.read("silver.stg_spend"))
-    sound = with_cents(judged.where("outcome = 'published'"))
+    labelled = with_outcome(warehouse.read("silver.stg_spend"))
+    sound = with_cents(labelled.where("outcome = 'published'"))
     tables = {name: warehouse.table(model.table) for name, model in MODELS.items()}
     drafts, rows = {}, {}
 
@@ -93,7 +100,7 @@ def rebuild_gold(warehouse: Warehouse, channels: DataFrame) -> None:
         lambda: draft(FACT.name, star.daily_fact(sound)),
         lambda: draft("dim_campaign", star.campaign_dimension(sound)),
         lambda: draft("dim_date", date_dimension(spark)),
-        lambda: warehouse.table(FACT.quarantine).replace(judged.where("outcome != 'published'")),
+        lambda: warehouse.table(FACT.quarantine).replace(labelled.where("outcome != 'published'")),
     )
     mart = star.channel_mart(with_cents(rows[FACT.name]), rows["dim_date"], channels)
     in_parallel(
@@ -121,6 +128,10 @@ def with_outcome(staged: DataFrame) -> DataFrame:
     )
 
 
-def _by_day(fact: DataFrame) -> DataFrame:
-    """Gather each day's rows into few files, while a very large day is split between tasks."""
-    return fact.hint("rebalance", "date_key")
+def _fact_by_day(spend: DataFrame) -> DataFrame:
+    """The fact with each day's rows in few tasks. Spark splits a day too large for one.
+
+    The rows are moved before they get their keys, which would triple their size.
+    """
+    narrow = spend.select(*CAMPAIGN_DAY, *MEASURES).hint("rebalance", "spend_date")
+    return star.daily_fact(narrow.withColumn("spend_usd", usd("spend_cents", 12)))

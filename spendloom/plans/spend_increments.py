@@ -4,19 +4,18 @@ Each table remembers the last load it took in. A job picks up the later loads, c
 ``increments`` parts, and after a stop resumes with the first part that is not stored.
 """
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.dates import among_days, month_start
+from spendloom.functions.dates import month_start
 from spendloom.functions.numbers import usd
 from spendloom.models import star
-from spendloom.models.calendar import date_dimension, in_calendar
 from spendloom.models.spend import CAMPAIGN_DAY, MEASURES, measure_totals, spend_rows, with_cents
 from spendloom.operators.frames import distinct_values, stack
-from spendloom.plans.increments import THROUGH, beyond_progress, even_ends, pending_increments
+from spendloom.plans.incremental_mart import IncrementalMart
+from spendloom.plans.increments import beyond_progress, even_ends, pending_increments
 from spendloom.sources.tables import RawAds, read_ads, read_channels
 from spendloom.storage.table import Table
 from spendloom.storage.warehouse import Warehouse
@@ -64,51 +63,21 @@ def merge_restatements(loads: DataFrame, table: Table, progress: dict) -> None:
 def mart_incremental_refresh(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, increments: int = 3
 ) -> DataFrame:
-    """Keep the channel mart current, recomputing only the days that new or late rows touch.
-
-    Fact and mart each record their own progress, so a stop between the two loses nothing.
-    """
-    raw, channels = read_ads(spark, data_dir), read_channels(spark, data_dir)
-    warehouse = Warehouse(spark, warehouse_dir)
-    fact = warehouse.table("gold.fct_spend_by_load", partition_by="month")
-    mart = warehouse.table("gold.channel_performance_by_load")
+    """Keep the channel mart current, recomputing only the days that new or late rows touch."""
+    raw = read_ads(spark, data_dir)
+    tables = IncrementalMart(
+        Warehouse(spark, warehouse_dir),
+        fact="gold.fct_spend_by_load",
+        mart="gold.channel_performance_by_load",
+        channels=read_channels(spark, data_dir),
+        latest=["_loaded_at"],
+    )
+    tables.catch_up()
     rows = star.daily_fact(spend_rows(raw), keep=["_loaded_at"])
-    rows = rows.withColumn("month", month_start("date_key"))
-    ends = _pending_ends(raw, fact, increments)
-    if fact.exists():
-        _catch_up(mart, fact, channels)
-    for loads, progress in pending_increments(rows, "_loaded_at", ends, fact):
-        fact.append(loads, progress)
-        _catch_up(mart, fact, channels)
-    return mart.read()
-
-
-def refresh_mart_days(
-    mart: Table,
-    detail: DataFrame,
-    days: Sequence[date],
-    channels: DataFrame,
-    progress: dict,
-    latest: Sequence[str] = (),
-) -> None:
-    """Recompute some days of a stored mart from detail rows that are divided by ``month``."""
-    months = {day.replace(day=1) for day in days}
-    touched = detail.where(among_days("month", months) & among_days("date_key", days))
-    rows = star.channel_mart(touched, date_dimension(mart.spark), channels, latest=latest)
-    stored = mart.read_if_exists()
-    if stored is not None:
-        rows = rows.unionByName(stored.where(~among_days("date_day", days)))
-    mart.replace(rows.repartition(1), progress)
-
-
-def _catch_up(mart: Table, fact: Table, channels: DataFrame) -> None:
-    reached = fact.progress(THROUGH)
-    if mart.exists() and mart.progress(THROUGH) == reached:
-        return
-    detail = with_cents(fact.read()).withColumnRenamed("_loaded_at", "last_loaded_at")
-    unseen = detail.where(beyond_progress("last_loaded_at", mart) & in_calendar(F.col("date_key")))
-    days = distinct_values(unseen, "date_key", "calendar days")
-    refresh_mart_days(mart, detail, days, channels, {THROUGH: reached}, ["last_loaded_at"])
+    ends = _pending_ends(raw, tables.fact, increments)
+    for loads, progress in pending_increments(rows, "_loaded_at", ends, tables.fact):
+        tables.add(loads, progress)
+    return tables.mart.read().withColumnRenamed("_loaded_at", "last_loaded_at")
 
 
 def _pending_ends(raw: RawAds, table: Table, increments: int) -> list[datetime]:

@@ -28,7 +28,8 @@ content AS (
                = count(DISTINCT (platform, campaign_id, campaign_name)) AS sound
     FROM seen JOIN (
         SELECT *, platform AS feed,
-               sum(spend_usd) OVER (PARTITION BY tenant, platform, delivered_at, spend_date) AS day_usd
+               sum(spend_usd) OVER (PARTITION BY tenant, platform, delivered_at, spend_date)
+                   AS day_usd
         FROM delivered_spend
     ) USING (tenant, feed, delivered_at)
     GROUP BY tenant, run_day

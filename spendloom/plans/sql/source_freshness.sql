@@ -1,6 +1,7 @@
 -- Each source's age at noon on 2 April 2025.
 SELECT source_name, max_loaded_at,
-       date_diff('microsecond', max_loaded_at, TIMESTAMP '2025-04-02 12:00:00') / 3.6e9 AS age_hours,
+       date_diff('microsecond', max_loaded_at, TIMESTAMP '2025-04-02 12:00:00') / 3.6e9
+           AS age_hours,
        CASE WHEN age_hours IS NULL OR age_hours > error_hours THEN 'error'
             WHEN age_hours > warn_hours THEN 'warn' ELSE 'pass' END AS status
 FROM (

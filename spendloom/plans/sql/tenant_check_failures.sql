@@ -9,7 +9,8 @@ feeds AS (
     FROM landing_lines
 ),
 faults(tenant, label) AS (
-    SELECT tenant, raw_table || ' * delivered' FROM feeds ANTI JOIN landing_lines USING (tenant, feed)
+    SELECT tenant, raw_table || ' * delivered'
+    FROM feeds ANTI JOIN landing_lines USING (tenant, feed)
     UNION ALL
     SELECT tenant, raw_table || ' * no_rejected_lines'
     FROM csv_records JOIN feeds USING (tenant, feed)
@@ -27,7 +28,9 @@ faults(tenant, label) AS (
     UNION ALL
     SELECT tenant, 'customers customer_id not_null' FROM load_customers WHERE customer_id IS NULL
     UNION ALL
-    SELECT tenant, 'stg_spend * convertible' FROM delivered_spend WHERE is_latest AND NOT convertible
+    SELECT tenant, 'stg_spend * convertible'
+    FROM delivered_spend
+    WHERE is_latest AND NOT convertible
     UNION ALL
     SELECT tenant, unnest([
         if(spend_usd IS NULL, 'stg_spend spend_usd not_null', NULL),
@@ -43,7 +46,8 @@ faults(tenant, label) AS (
     WHERE is_latest AND NOT convertible
     UNION ALL
     SELECT tenant, 'stg_customers ' || unnest([
-        if(email IS NULL, 'email not_null', NULL), if(plan_tier IS NULL, 'plan_tier not_null', NULL),
+        if(email IS NULL, 'email not_null', NULL),
+        if(plan_tier IS NULL, 'plan_tier not_null', NULL),
         if(plan_tier NOT IN ('free', 'starter', 'growth', 'enterprise'),
            'plan_tier accepted_values', NULL)])
     FROM accounts

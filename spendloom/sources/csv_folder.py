@@ -19,7 +19,7 @@ _FILE_NAMES = "*.{csv,csv.gz}"
 
 
 def read_folder(spark: SparkSession, folder: str, latest_suffices: bool = False) -> DataFrame:
-    """The numbered lines of all files. With ``latest_suffices`` older deliveries may be left out."""
+    """The numbered lines of all files. ``latest_suffices`` allows skipping older deliveries."""
     text = scan_text(spark.read, folder)
     if latest_suffices:
         # This source lists the files and, as their content is not selected, opens none.

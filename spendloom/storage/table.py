@@ -14,6 +14,7 @@ a time, and nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 
 from spendloom.storage.files import Folder, write_parquet
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -138,6 +141,7 @@ class Table:
         names = self._versions.names("*.json")
         number = int(names[-1].removesuffix(".json")) + 1 if names else 1
         self._versions.create_text(f"{number:010d}.json", json.dumps(asdict(version)))
+        log.info("published version %d of %s", number, self.path)
 
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> Table:
         """Replace the table as a whole."""

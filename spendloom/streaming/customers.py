@@ -70,5 +70,5 @@ def track_customer_history(inbox: str, warehouse: Warehouse) -> DataStreamWriter
         progress = {"batch": batch_id, THROUGH: str(last_run) if last_run else reached}
         extend_history(table, batch, HISTORY.versions, progress)
 
-    snapshots = read_stream(warehouse.spark, inbox, SNAPSHOT_TABLE, SNAPSHOT_SCHEMA)
-    return write_batches(snapshots, warehouse, "track_customer_history", write)
+    runs = read_stream(warehouse.spark, inbox, SNAPSHOT_TABLE, SNAPSHOT_SCHEMA, keep_together=True)
+    return write_batches(runs, warehouse, "track_customer_history", write)

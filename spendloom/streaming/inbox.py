@@ -1,27 +1,43 @@
 """The inbox that streaming jobs watch, and what their sinks share.
 
-An inbox has one folder per input table, into which Parquet files are dropped. A streaming job is
-a function of the inbox and the warehouse that returns an unstarted ``DataStreamWriter``, so the
-caller chooses the trigger.
+An inbox has a folder ``<table>.parquet`` for each input table, into which Parquet files are
+dropped. An input folder whose tables are folders can thus be streamed where it lies.
+
+A streaming job is a function of the inbox and the warehouse that returns an unstarted
+``DataStreamWriter``, so the caller chooses the trigger.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from spendloom.sources.feeds import AD_FEEDS
 from spendloom.sources.tables import RawAds, require_input
 from spendloom.storage.table import Table
 from spendloom.storage.warehouse import Warehouse
 
+MAX_BATCH_BYTES = 256 * 2**30
+
 StreamingJob = Callable[[str, Warehouse], DataStreamWriter]
 
 
-def read_stream(spark: SparkSession, inbox: str, table: str, schema: str) -> DataFrame:
-    """The rows of the files that arrive for a table."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.parquet(require_input(spark, f"{inbox}/{table}"))
+def file_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those over a week old."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
+def read_stream(
+    spark: SparkSession, inbox: str, table: str, schema: str, keep_together: bool = False
+) -> DataFrame:
+    """The rows of the files that arrive for a table.
+
+    A large backlog is cut into several batches, unless files that arrive together must stay so.
+    """
+    reader = file_reader(spark).schema(schema).option("recursiveFileLookup", True)
+    if not keep_together:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.parquet(require_input(spark, f"{inbox}/{table}.parquet"))
 
 
 def ad_streams(spark: SparkSession, inbox: str) -> RawAds:

@@ -35,7 +35,7 @@ def replay(
     waiting = dict(zip(tables, in_parallel(spark, *preparations)))
     for number in sorted(set().union(*waiting.values())) or [None]:
         for table in (name for name, waves in waiting.items() if number in waves):
-            inbox.rename(f"waiting/{table}/wave={number}", f"{table}/archive-{number}")
+            inbox.rename(f"waiting/{table}/wave={number}", f"{table}.parquet/archive-{number}")
         job(inbox.path, warehouse).trigger(availableNow=True).start().awaitTermination()
     return warehouse
 
@@ -63,7 +63,7 @@ def _waiting_waves(inbox: Folder, table: str, rows: DataFrame, wave: Column) ->
     spark = rows.sparkSession
     waiting = Folder(spark, f"{inbox.path}/waiting/{table}")
     if not waiting.exists():
-        Folder(spark, f"{inbox.path}/{table}").create()
+        Folder(spark, f"{inbox.path}/{table}.parquet").create()
         name = f"waiting/{table}-{uuid4().hex}"
         copy = Folder(spark, f"{inbox.path}/{name}")
         write_parquet(rows.withColumn("wave", wave), copy.path, partition_by="wave")

@@ -9,9 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from spendloom.functions.dates import month_start, stamp
 from spendloom.models import star
 from spendloom.models.catalog import CHANNELS
-from spendloom.models.spend import MEASURES, STAGED_COLUMNS, dated_spend, flagged_spend, spend_rows
-from spendloom.operators.frames import distinct_values
-from spendloom.plans.spend_increments import refresh_mart_days
+from spendloom.models.spend import STAGED_COLUMNS, dated_spend, flagged_spend, spend_rows
+from spendloom.plans.incremental_mart import IncrementalMart
 from spendloom.session import in_parallel
 from spendloom.sources import landing
 from spendloom.sources.csv_folder import number_lines, scan_text
@@ -19,7 +18,13 @@ from spendloom.sources.feeds import AD_FEEDS
 from spendloom.sources.tables import LINE_SCHEMA, read_channels, read_lines
 from spendloom.storage.files import Folder
 from spendloom.storage.warehouse import Warehouse
-from spendloom.streaming.inbox import ad_streams, lacks_batch, read_stream, write_batches
+from spendloom.streaming.inbox import (
+    ad_streams,
+    file_reader,
+    lacks_batch,
+    read_stream,
+    write_batches,
+)
 from spendloom.streaming.replay import WAVES, replay, replay_ads
 
 DELIVERED_SPEND = "silver.delivered_spend"
@@ -69,9 +74,9 @@ def ingest_files(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
     table, set_aside = warehouse.table(DELIVERED_SPEND), warehouse.table(SET_ASIDE_LINES)
     from_csv = Folder(spark, f"{inbox}/landing").exists()
     if from_csv:
-        stream = scan_text(spark.readStream, f"{inbox}/landing")
+        stream = scan_text(file_reader(spark), f"{inbox}/landing")
     else:
-        stream = read_stream(spark, inbox, "landing_lines", LINE_SCHEMA)
+        stream = read_stream(spark, inbox, "landing_lines", LINE_SCHEMA, keep_together=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch) if from_csv else batch
@@ -133,24 +138,16 @@ def append_distinct_facts(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
 def maintain_mart(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the channel mart live. A row updates the day it reports on, however old that is.
 
-    Exact campaign counts need each day's campaigns, so their subtotals are stored and the days
-    that a batch touches are recomputed from them. The labels are the warehouse's stored ones.
+    The channel labels are those stored in the warehouse when the job starts.
     """
-    subtotals = warehouse.table("silver.campaign_day_subtotals", partition_by="month")
-    mart = warehouse.table(LIVE_MART)
-    labels = warehouse.read(CHANNELS)
+    tables = IncrementalMart(warehouse, "silver.live_spend", LIVE_MART, warehouse.read(CHANNELS))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        progress = {"batch": batch_id}
-        if lacks_batch(subtotals, batch_id):
-            sums = batch.groupBy("date_key", "platform", "campaign_key").agg(
-                *[F.sum(name).alias(name) for name in MEASURES]
-            )
-            subtotals.append(sums.withColumn("month", month_start("date_key")), progress)
-        if lacks_batch(mart, batch_id):
-            days = distinct_values(batch, "date_key", "calendar days")
-            refresh_mart_days(mart, subtotals.read(), days, labels, progress)
+        if lacks_batch(tables.fact, batch_id):
+            tables.add(batch, {"batch": batch_id})
+        else:
+            tables.catch_up()
 
     detail = star.as_mart_detail(dated_spend(ad_streams(warehouse.spark, inbox)))
-    stream = detail.select("date_key", "platform", "campaign_key", *MEASURES)
-    return write_batches(stream, warehouse, "maintain_mart", write)
+    columns = ["date_key", "platform", "campaign_key", "impressions", "clicks", "spend_usd"]
+    return write_batches(detail.select(*columns), warehouse, "maintain_mart", write)

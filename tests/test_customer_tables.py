@@ -127,7 +127,7 @@ def test_new_columns_are_appended_and_never_dropped(spark, inputs, warehouse):
     wider = HEADERS["customers"] + ",sales_zone,Email"
     deliveries = [
         delivery("acme", "customers", 1, line(1, 1)),
-        delivery("acme", "customers", 2, line(2, 2) + ",west,x", line(3, 2) + ",east,", header=wider),
+        delivery("acme", "customers", 2, line(2, 2) + ",west,x", line(3, 2) + ",e,", header=wider),
         delivery("acme", "customers", 3, line(3, 3)),
     ]
     for lines in deliveries:

@@ -28,8 +28,8 @@ def tables(spark, warehouse) -> Warehouse:
 @pytest.fixture
 def refresh(spark, inputs, warehouse):
     def run(day: int, lines: list[tuple]):
-        data_dir = inputs(landing_lines=lines)
-        mart = jobs.daily_refresh(spark, data_dir, warehouse_dir=warehouse.root, run_time=march(day))
+        options = {"warehouse_dir": warehouse.root, "run_time": march(day)}
+        mart = jobs.daily_refresh(spark, inputs(landing_lines=lines), **options)
         return mart.select("tenant", "total_spend_usd")
 
     return run
@@ -41,7 +41,7 @@ def versions(tables: Warehouse, *names: str) -> list:
 
 def test_a_blocked_tenant_keeps_its_last_good_tables(refresh, tables):
     refresh(1, deliveries("acme", 1, 100) + deliveries("bolt", 1, 200))
-    mart = refresh(2, deliveries("acme", 2, 300, "unheard of") + deliveries("bolt", 2, -1, "growth"))
+    mart = refresh(2, deliveries("acme", 2, 300, "platinum") + deliveries("bolt", 2, -1, "growth"))
 
     assert_same_rows(mart, [("acme", 3), ("bolt", 2)])
     fact = tables.read("gold.fct_daily_spend")

@@ -69,7 +69,8 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark, either_size):
         merged = groups[a] | groups[b]
         groups.update(dict.fromkeys(merged, merged))
     found = defaultdict(list)
-    for node, component in connected_components(literal_rows(spark, links, "a long, b long")).collect():
+    graph = literal_rows(spark, links, "a bigint, b bigint")
+    for node, component in connected_components(graph).collect():
         found[component].append(node)
     expected = [sorted(group) for group in set(groups.values()) if len(group) > 1]
     assert sorted(map(sorted, found.values())) == sorted(expected)

@@ -112,7 +112,10 @@ def test_gold_is_rebuilt_from_staged_spend_alone(spark, inputs, empty_dir, wareh
 
 
 def test_gold_is_not_published_if_the_fact_fails_a_check(spark, inputs, warehouse, monkeypatch):
-    monkeypatch.setattr(repair, "with_outcome", lambda s: s.withColumn("outcome", F.lit("published")))
+    def let_everything_through(staged):
+        return staged.withColumn("outcome", F.lit("published"))
+
+    monkeypatch.setattr(repair, "with_outcome", let_everything_through)
     data_dir = inputs(meta_ads_spend=[ad("2025-03-01", amount=-5)])
     with pytest.raises(ChecksFailed, match="non_negative"):
         jobs.gold_rebuild_with_quarantine(spark, data_dir, warehouse_dir=warehouse.root)

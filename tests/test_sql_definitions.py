@@ -20,7 +20,8 @@ def comparisons(request, spark, hostile_dir, empty_dir, sample_dir):
         result = getattr(jobs, name)(spark, folders[data])
         assert_matches_sql(result, sql_definition(name), folders[data])
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(max_workers=6) as pool:
         yield {(case["data"], case["name"]): pool.submit(compare, **case) for case in cases}
         pool.shutdown(cancel_futures=True)

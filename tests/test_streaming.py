@@ -1,7 +1,9 @@
 """Streaming jobs give the same tables in any order of arrival and across crashes."""
 
+import os
 import random
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -59,6 +61,12 @@ CASES = {
 }
 
 
+def drop(inbox: Path, table: str, rows: list[tuple]) -> Path:
+    path = inbox / f"{table}.parquet" / f"{uuid4().hex}.parquet"
+    write_table(path, table, rows)
+    return path
+
+
 def catch_up(job, inbox: Path, warehouse) -> None:
     job(str(inbox), warehouse).trigger(availableNow=True).start().awaitTermination()
 
@@ -74,7 +82,7 @@ def test_crashes_before_and_after_publishing_lose_and_double_nothing(
 
     for number, crash in enumerate([None, crash_before_publishing, crash_after_publishing]):
         for source in sources:
-            write_table(inbox / source / f"{number}.parquet", source, arrivals[source][number])
+            drop(inbox, source, arrivals[source][number])
         if crash:
             crash(table)
             with pytest.raises(StreamingQueryException, match="Crash"):
@@ -97,7 +105,7 @@ def test_an_interrupted_replay_resumes_and_the_live_job_carries_on(
         assert_same_rows(seeded.select("plan_tier", "rows_seen"), [("free", 3)])
 
     (source,), inbox = SNAPSHOTS, Path(warehouse.root, "inbox")
-    write_table(inbox / source / "today.parquet", source, [customer(1, 4, "growth")])
+    drop(inbox, source, [customer(1, 4, "growth")])
     catch_up(customers.upsert_customers, inbox, warehouse)
     live = warehouse.read(customers.LIVE_CUSTOMERS)
     assert_same_rows(live.select("plan_tier", "rows_seen"), [("growth", 4)])
@@ -105,14 +113,23 @@ def test_an_interrupted_replay_resumes_and_the_live_job_carries_on(
 
 def test_a_run_that_arrives_out_of_order_stops_the_history(tmp_path, warehouse):
     (source,) = SNAPSHOTS
-    write_table(tmp_path / source / "newer.parquet", source, [customer(1, 5)])
+    drop(tmp_path, source, [customer(1, 5)])
     catch_up(customers.track_customer_history, tmp_path, warehouse)
-    write_table(tmp_path / source / "older.parquet", source, [customer(1, 4, "growth")])
+    drop(tmp_path, source, [customer(1, 4, "growth")])
     with pytest.raises(StreamingQueryException, match="arrived after"):
         catch_up(customers.track_customer_history, tmp_path, warehouse)
     assert warehouse.read(customers.LIVE_HISTORY).count() == 1
 
 
+def test_a_file_written_long_ago_is_not_ignored(tmp_path, warehouse):
+    (source,) = SNAPSHOTS
+    drop(tmp_path, source, [customer(1, 4)])
+    catch_up(customers.track_customer_history, tmp_path, warehouse)
+    os.utime(drop(tmp_path, source, [customer(2, 5)]), (1e9, 1e9))
+    catch_up(customers.track_customer_history, tmp_path, warehouse)
+    assert warehouse.read(customers.LIVE_HISTORY).count() == 2
+
+
 def test_real_csv_files_are_picked_up_as_they_land(tmp_path, warehouse):
     # The short line and the impossible day are made up to be set aside.
     for lines in (
