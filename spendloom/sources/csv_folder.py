@@ -15,6 +15,7 @@ from spendloom.sources.landing import FILE
 from spendloom.storage.scratch import materialize
 
 _FOLDERS = "tenant string, feed string, delivery string"
+_LISTING = f"path string, modificationTime timestamp, length bigint, content binary, {_FOLDERS}"
 _FILE_NAMES = "*.{csv,csv.gz}"
 
 
@@ -23,9 +24,7 @@ def read_folder(spark: SparkSession, folder: str, latest_suffices: bool = False)
     text = scan_text(spark.read, folder)
     if latest_suffices:
         # This source lists the files and, as their content is not selected, opens none.
-        files = spark.read.load(
-            folder, "binaryFile", f"path string, {_FOLDERS}", pathGlobFilter=_FILE_NAMES
-        )
+        files = spark.read.load(folder, "binaryFile", _LISTING, pathGlobFilter=_FILE_NAMES)
         latest = files.groupBy("tenant", "feed").agg(F.max("delivery").alias("delivery"))
         text = text.where(F.col("delivery").isin(distinct_values(latest, "delivery", "deliveries")))
     return number_lines(text)

@@ -58,6 +58,16 @@ def test_lines_of_real_files_keep_their_numbers_across_splits(spark, tmp_path):
     assert_same_rows(read_lines(session, str(tmp_path)), expected)
 
 
+def test_a_load_from_real_files_takes_each_tenants_latest_delivery(spark, tmp_path):
+    sent = [("acme", 1), ("acme", 2), ("acme", 3), ("bolt", 2)]
+    for tenant, day in sent:
+        write_csv_files(tmp_path / "landing", delivery(tenant, "meta", day, f"x,c1,N,1,1,{day}"))
+    raw = jobs.load_meta_ads(spark, str(tmp_path))
+    assert_same_rows(raw.select("tenant", "spend_cents"), [("acme", 3), ("bolt", 2)])
+    read = read_lines(spark, str(tmp_path), latest_suffices=True).select("delivered_at").distinct()
+    assert_same_rows(read, [(march(2, 5),), (march(3, 5),)])
+
+
 def test_channel_labels_may_be_kept_in_a_csv_file(spark, tmp_path):
     labels = tmp_path / "channel_mapping.csv"
     labels.write_text('platform,channel_name,channel_group\nmeta,"Feed, ""new""",\n')
