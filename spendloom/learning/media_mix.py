@@ -10,6 +10,7 @@ Spark reduces all spend and customers to one row per calendar day. Only that ser
 does not depend on the size of the data, is fitted with NumPy.
 """
 
+from functools import cache
 from itertools import product
 from typing import NamedTuple
 
@@ -26,16 +27,16 @@ from spendloom.sources.feeds import PLATFORMS
 from spendloom.sources.tables import read_ads, read_channels, read_snapshots
 
 # The share of a day's effect that is left the next day.
-CARRY_OVERS = (0.0, 0.3, 0.5, 0.7, 0.85)
+CARRY_OVERS = (0.0, 0.2, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 # The spend at which half the greatest effect is reached, in multiples of the mean daily spend.
-HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0)
+HALF_SATURATIONS = (0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 2.8, 4.0)
 SHAPES = list(product(CARRY_OVERS, HALF_SATURATIONS))
 # A normal prior with deviation 1 on a channel's greatest lift, in logarithms.
 LIFT_PENALTY = 1.0
 MIN_DAYS = 56
 HOLDOUT_DAYS = 28
-RESAMPLES = 60
-BLOCK_DAYS = 14
+REWEIGHTINGS = 8
+DRAWS = 500
 
 
 def media_mix_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,80 +117,89 @@ class Attribution(NamedTuple):
 
 def attribute(joined: np.ndarray, spend: np.ndarray) -> list[Attribution]:
     """Each channel's estimates, from daily signups and a days-by-channels matrix of spend."""
-    days = len(joined)
-    model = _Model(spend)
-    fit = model.fit(joined)
-
-    # Residuals are resampled in blocks, since those of neighbouring days are not independent.
-    # Each resample chooses its shapes anew, so the interval covers the doubt about them too.
-    starts = np.random.default_rng(0).integers(days, size=(RESAMPLES, days // BLOCK_DAYS + 1, 1))
-    picks = ((starts + np.arange(BLOCK_DAYS)) % days).reshape(RESAMPLES, -1)[:, :days]
-    noise = np.sqrt(fit.expected)
-    residuals = (joined - fit.expected) / noise
-    refits = [model.fit(fit.expected + noise * residuals[pick], fit).shares for pick in picks]
-    low, high = np.quantile(refits, [0.05, 0.95], axis=0)
-    counts = (np.column_stack([fit.shares, low, high]) * joined.sum()).round(2)
-
-    errors = model.holdout_error(joined), _Model(spend[:, :0]).holdout_error(joined)
+    fit = _Fit(joined, spend)
+    shares = np.quantile(fit.plausible_shares(), [0.5, 0.05, 0.95], axis=0)
+    counts = (shares * joined.sum()).round(2)
+    errors = [
+        np.abs(_Fit(joined[:-HOLDOUT_DAYS], media).expected - joined)[-HOLDOUT_DAYS:].mean()
+        for media in (spend, spend[:, :0])
+    ]
     typical = spend.clip(min=0).mean(axis=0)
     return [
-        Attribution(*counts[c], carry_over, half * typical[c], *errors)
-        for c, (carry_over, half) in enumerate(SHAPES[choice] for choice in fit.choices)
+        Attribution(*counts[:, channel], carry_over, half * typical[channel], *errors)
+        for channel, (carry_over, half) in enumerate(SHAPES[choice] for choice in fit.choices)
     ]
 
 
-class _Fit(NamedTuple):
-    choices: list[int]
-    expected: np.ndarray
-    shares: np.ndarray
-
+class _Fit:
+    """A fit by reweighted least squares that also picks each channel's shape.
 
-class _Model:
-    """The regression terms of one spend history: every shape of every channel, and the baseline."""
+    The terms are every shape of every channel, followed by the baseline. ``joined`` may stop
+    before the spend does; ``expected`` then goes on as a prediction.
+    """
 
-    def __init__(self, spend: np.ndarray):
-        self.channels = spend.shape[1]
+    def __init__(self, joined: np.ndarray, spend: np.ndarray):
         responses = [_response(daily, *shape) for daily in spend.T for shape in SHAPES]
+        self.joined = joined
         self.terms = np.column_stack([*responses, _baseline_terms(len(spend))])
         self.baseline = list(range(len(responses), self.terms.shape[1]))
-        self.penalty = np.diag([LIFT_PENALTY] * len(responses) + [1e-3] * len(self.baseline))
-
-    def fit(self, joined: np.ndarray, start: _Fit | None = None) -> _Fit:
-        """Fit by reweighted least squares. ``joined`` may stop before the spend does."""
+        self.choices = (0,) * spend.shape[1]
+        self.expected = (joined + max(joined.mean(), 0.01)) / 2
+        penalty = np.diag([LIFT_PENALTY] * len(responses) + [1e-3] * len(self.baseline))
         known = self.terms[: len(joined)]
-        choices = start.choices if start else [0] * self.channels
-        expected = start.expected if start else (joined + joined.mean()) / 2
-        for _ in range(2 if start else 8):
-            mean = expected[: len(joined)]
-            gram = (known.T * mean) @ known + self.penalty
-            moments = known.T @ (mean * np.log(mean) + joined - mean)
-            choices = self._best_shapes(gram, moments, choices)
-            weights = _least_squares(gram, moments, self._media(choices), self.baseline)
-            expected = np.exp((self.terms @ weights).clip(-30, 30))
-
-        media = self._media(choices)
-        lifts = self.terms[:, media] * weights[media]
-        lift = lifts.sum(axis=1).clip(min=1e-12)
-        # What would be lost without any spend is shared out in proportion to the lifts.
-        caused = (expected * -np.expm1(-lift) / lift) @ lifts
-        return _Fit(choices, expected, caused / expected.sum())
-
-    def holdout_error(self, joined: np.ndarray) -> float:
-        """The mean absolute error on the last days when they are left out of the fit."""
-        return np.abs(self.fit(joined[:-HOLDOUT_DAYS]).expected - joined)[-HOLDOUT_DAYS:].mean()
-
-    def _best_shapes(self, gram: np.ndarray, moments: np.ndarray, choices: list[int]) -> list[int]:
-        def explained(trial: list[int]) -> float:
-            weights = _least_squares(gram, moments, self._media(trial), self.baseline)
-            return round(weights @ moments, 6)
-
-        for channel in range(self.channels):
-            before, after = choices[:channel], choices[channel + 1 :]
-            choices = max(([*before, shape, *after] for shape in range(len(SHAPES))), key=explained)
-        return choices
-
-    def _media(self, choices: list[int]) -> list[int]:
-        return [channel * len(SHAPES) + choice for channel, choice in enumerate(choices)]
+        for _ in range(REWEIGHTINGS):
+            mean = self.expected[: len(joined)]
+            self.gram = (known.T * mean) @ known + penalty
+            self.moments = known.T @ (mean * np.log(mean) + joined - mean)
+            for channel in range(len(self.choices)):
+                self.choices = max(_alternatives(self.choices, channel), key=self._explained)
+            self.expected = self._predict(self._weights(self.choices))
+
+    def plausible_shares(self) -> list[np.ndarray]:
+        """Draws of each channel's share of all signups.
+
+        Quite different shapes often fit almost equally well, and that is most of the doubt. So
+        the shapes are drawn by their likelihood, and then the weights around their best values.
+        """
+        rng, dispersion = np.random.default_rng(0), self._dispersion()
+        explained, choices, draws = cache(self._explained), self.choices, []
+        for _ in range(DRAWS):
+            for channel in range(len(choices)):
+                options = _alternatives(choices, channel)
+                likelihood = np.array([explained(option) for option in options]) / (2 * dispersion)
+                choices = options[np.argmax(likelihood + rng.gumbel(size=len(options)))]
+            media, weights = _media_terms(choices), self._weights(choices)
+            used = media + self.baseline
+            root = np.linalg.cholesky(self.gram[np.ix_(used, used)] / dispersion)
+            weights[used] += np.linalg.solve(root.T, rng.normal(size=len(used)))
+            lifts = self.terms[:, media] * weights[media].clip(min=0)
+            lift = lifts.sum(axis=1).clip(min=1e-12)
+            # What would be lost without any spend is shared out in proportion to the lifts.
+            draws.append((self.expected * -np.expm1(-lift) / lift) @ lifts / self.expected.sum())
+        return draws
+
+    def _dispersion(self) -> float:
+        """How much more than Poisson noise is left, taken by week because days move together."""
+        weeks = np.arange(0, len(self.joined), 7)
+        seen, due = (np.add.reduceat(daily, weeks) for daily in (self.joined, self.expected))
+        return max(1.0, ((seen - due) ** 2).sum() / due.sum())
+
+    def _weights(self, choices: tuple[int, ...]) -> np.ndarray:
+        return _least_squares(self.gram, self.moments, _media_terms(choices), self.baseline)
+
+    def _explained(self, choices: tuple[int, ...]) -> float:
+        return round(self._weights(choices) @ self.moments, 6)
+
+    def _predict(self, weights: np.ndarray) -> np.ndarray:
+        return np.exp((self.terms @ weights).clip(-30, 30))
+
+
+def _media_terms(choices: tuple[int, ...]) -> list[int]:
+    return [channel * len(SHAPES) + choice for channel, choice in enumerate(choices)]
+
+
+def _alternatives(choices: tuple[int, ...], channel: int) -> list[tuple[int, ...]]:
+    return [(*choices[:channel], shape, *choices[channel + 1 :]) for shape in range(len(SHAPES))]
 
 
 def _response(spend: np.ndarray, carry_over: float, half_saturation: float) -> np.ndarray:

@@ -51,7 +51,7 @@ def fact_backfill(
         early = raw_where(raw, F.col("_loaded_at") < stamp(initial_cut))
         table.replace(_fact_by_day(spend_rows(early)))
     elif stored.partition_by != table.partition_by:
-        table.replace(table.read().hint("rebalance", "date_key"))
+        table.replace(_in_day_ranges(table.read(), "date_key"))
     backfill_days(raw, table, first_day, last_day)
     return table.read()
 
@@ -129,9 +129,17 @@ def with_outcome(staged: DataFrame) -> DataFrame:
 
 
 def _fact_by_day(spend: DataFrame) -> DataFrame:
-    """The fact with each day's rows in few tasks. Spark splits a day too large for one.
+    """The fact, ready to be written by day. Rows move before their keys triple their size."""
+    moved = _in_day_ranges(spend.select(*CAMPAIGN_DAY, *MEASURES), "spend_date")
+    return star.daily_fact(moved.withColumn("spend_usd", usd("spend_cents", 12)))
 
-    The rows are moved before they get their keys, which would triple their size.
+
+def _in_day_ranges(scanned: DataFrame, day: str) -> DataFrame:
+    """Give every task equally many rows of consecutive days.
+
+    An ordinary day then makes one file, and a huge day is cut by its rows' positions in the scan,
+    which are the same if a task has to be repeated.
     """
-    narrow = spend.select(*CAMPAIGN_DAY, *MEASURES).hint("rebalance", "spend_date")
-    return star.daily_fact(narrow.withColumn("spend_usd", usd("spend_cents", 12)))
+    tasks = int(scanned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = scanned.withColumn("position", F.monotonically_increasing_id())
+    return numbered.repartitionByRange(tasks, day, "position").drop("position")

@@ -4,7 +4,7 @@ import pytest
 
 from spendloom import jobs
 from spendloom.cli import main
-from tests.inputs import ad
+from tests.inputs import ad, customer, write_table
 
 
 @pytest.fixture(autouse=True)
@@ -32,6 +32,19 @@ def test_a_source_just_past_its_limit_sets_the_exit_status(inputs, time, status)
     assert main(["source_freshness", data_dir, "--checked-at", time, "--fail-if", stale]) == status
 
 
+def test_a_result_can_be_written_to_parquet(spark, inputs, tmp_path):
+    output = str(tmp_path / "result")
+    main(["load_metrics", inputs(meta_ads_spend=[ad(None)]), "--output", output])
+    assert spark.read.parquet(output).first().row_count == 1
+
+
+def test_a_stream_stops_when_it_has_caught_up(tmp_path, warehouse):
+    arrival = tmp_path / "customer_snapshots.parquet" / "first.parquet"
+    write_table(arrival, "customer_snapshots", [customer(1, 1), customer(1, 2)])
+    assert main(["stream", "upsert_customers", str(tmp_path), warehouse.root]) == 0
+    assert warehouse.read("silver.live_customers").first().rows_seen == 2
+
+
 def test_missing_input_is_reported_without_a_traceback(tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         main(["load_metrics", str(tmp_path)])

@@ -1,13 +1,14 @@
 """Tables change in one step and never lose a file."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
 from spendloom.operators.frames import literal_rows
 from spendloom.storage.files import Folder
-from spendloom.storage.scratch import materialize
+from spendloom.storage.scratch import materialize, scratch_folder
 from tests.compare import assert_same_rows
 
 
@@ -91,6 +92,12 @@ def test_reading_an_unbuilt_table_fails_clearly(warehouse):
         warehouse.read("gold.t")
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=cluster, conf={}), "rows")
+
+
 def test_scratch_files_go_to_the_configured_shared_folder(spark, rows):
     (file, *_) = materialize(rows(("a", 1))).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
