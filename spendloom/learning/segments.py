@@ -2,9 +2,9 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import is_weekend
@@ -18,6 +18,8 @@ MIN_DAYS = 14
 STARTS = 3
 CAMPAIGNS_PER_TASK = 100_000
 
+Centres = list[list[float]]
+
 
 def campaign_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) -> DataFrame:
     """Cluster the campaigns of all platforms by click rate, price and weekend share of spend.
@@ -32,13 +34,14 @@ def campaign_segments(spark: SparkSession, data_dir: str, *, segments: int = 5)
         return profiles.withColumn("segment_id", F.lit(0))
     # Rounding hides the last bits of a spread, which depend on the order of summation.
     scaled = [trait / (round(spread, 9) or 1.0) for trait, spread in zip(traits, spreads)]
-    points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
+    points = profiles.withColumn("point", F.array(*scaled))
 
-    model = _best_clustering(points, count, segments)
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    segment_id = numbers[F.col("prediction")].alias("segment_id")
-    return model.transform(points).select(*profiles.columns, segment_id)
+    candidates = _candidate_centres(points, count, segments)
+    # The cost that k-means reports counts a repeated task twice, so it is measured afresh.
+    costs = points.agg(*[F.avg(F.array_min(_distances(centres))) for centres in candidates]).first()
+    _, best = min(zip((round(cost, 9) for cost in costs), candidates))
+    nearest = F.array_position(_distances(best), F.array_min(_distances(best))) - 1
+    return points.select(*profiles.columns, nearest.cast("int").alias("segment_id"))
 
 
 def campaign_profiles(spend: DataFrame) -> DataFrame:
@@ -63,19 +66,29 @@ def campaign_profiles(spend: DataFrame) -> DataFrame:
     )
 
 
-def _best_clustering(points: DataFrame, count: int, segments: int) -> KMeansModel:
-    """The best of a few seeded starts.
+def _candidate_centres(points: DataFrame, count: int, segments: int) -> list[Centres]:
+    """The sorted centres that k-means reaches from each of a few seeded starts.
 
     K-means draws its start from each partition, so the points are put in an order that depends
     only on their values. The result is then the same however the input files are cut.
     """
+    ordered = (
+        points.repartition(count // CAMPAIGNS_PER_TASK + 1, *CAMPAIGN)
+        .sortWithinPartitions(*CAMPAIGN)
+        .select(array_to_vector(F.col("point")).alias("features"))
+        .persist()
+    )
     # The default solver fails when there are fewer distinct points than segments.
     settings = {"k": segments, "maxIter": 50, "tol": 0.01, "solver": "row"}
-    tasks = count // CAMPAIGNS_PER_TASK + 1
-    ordered = points.repartition(tasks, *CAMPAIGN).sortWithinPartitions(*CAMPAIGN).persist()
+    fits = [partial(KMeans(seed=seed, **settings).fit, ordered) for seed in range(STARTS)]
     try:
-        fits = [partial(KMeans(seed=seed, **settings).fit, ordered) for seed in range(STARTS)]
         models = in_parallel(points.sparkSession, *fits)
     finally:
         ordered.unpersist()
-    return min(models, key=lambda model: round(model.summary.trainingCost / count, 9))
+    return [sorted(centre.tolist() for centre in model.clusterCenters()) for model in models]
+
+
+def _distances(centres: Centres) -> Column:
+    """The squared distance from the row's ``point`` to each centre."""
+    squares = [[f"pow(point[{i}] - {x!r}D, 2)" for i, x in enumerate(centre)] for centre in centres]
+    return F.array(*[F.expr(" + ".join(terms)) for terms in squares])

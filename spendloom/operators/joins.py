@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from spendloom.storage.scratch import checkpoint
+from spendloom.storage.scratch import checkpoint, materialize
 
 BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_ROWS = 500_000
@@ -19,46 +19,52 @@ def join_lookup(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
+    *,
     prune_by: str | None = None,
+    reused: bool = False,
 ) -> DataFrame:
     """Join rows to a lookup that has one row per key; ``how`` is an inner or left join type.
 
     The lookup is computed once and measured. If it is small it is broadcast and the rows stay
-    where they are. Otherwise the rows are shuffled, except those of hot keys: these stay in
-    place and meet a broadcast of their few lookup rows.
+    where they are. Otherwise the rows are shuffled, except those of hot keys.
 
     An inner join may name a time column of the key in ``prune_by``. Rows outside the lookup's
-    span of that column are then not even scanned.
+    span of that column are then not even scanned. Set ``reused`` if several jobs will read the
+    result, so that a shuffle is not repeated for each.
     """
-    on = list(on)
     lookup = checkpoint(lookup)
     span = [f"string({end}(`{prune_by}`))" for end in ("min", "max") if prune_by]
     ((size, *bounds),) = lookup.selectExpr(_size_of(lookup), *span).collect()
     if size and bounds:
         rows = rows.where(F.col(prune_by).between(*bounds))
     if size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), on, how)
+        return rows.join(F.broadcast(lookup), list(on), how)
+    joined = _join_around_hot_keys(rows, lookup, list(on), how)
+    return materialize(joined) if reused else joined
 
+
+def measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint the rows and estimate the bytes that they take in memory."""
+    rows = checkpoint(rows)
+    ((size,),) = rows.selectExpr(_size_of(rows)).collect()
+    return rows, size
+
+
+def _join_around_hot_keys(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+    """A shuffle join in which the rows of hot keys stay put and meet their few lookup rows."""
     counts = rows.groupBy(*on).count().where(F.col("count") >= HOT_KEY_ROWS)
     hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    hot_keys, size = measured(hottest.select(*[F.col(key).alias(f"hot_{key}") for key in on]))
+    hot_keys, size = measured(hottest.select(*[F.col(key).alias(f"_hot_{key}") for key in on]))
     if size == 0:
         return rows.join(lookup, on, how)
 
-    is_hot = [F.col(key).eqNullSafe(F.col(f"hot_{key}")) for key in on]
+    is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in on]
     hot_keys = _broadcast_if_small(hot_keys, size)
     hot_lookup = _broadcast_if_small(*measured(lookup.join(hot_keys, is_hot, "left_semi")))
     hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_lookup, on, how)
     return rows.join(hot_keys, is_hot, "left_anti").join(lookup, on, how).unionByName(hot)
 
 
-def measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint the rows and estimate the bytes that they take in memory."""
-    rows = checkpoint(rows)
-    ((size,),) = rows.selectExpr(_size_of(rows)).collect()
-    return rows, size
-
-
 def _size_of(rows: DataFrame) -> str:
     variable = [
         f"coalesce(octet_length(string(`{column.name}`)), 0)"

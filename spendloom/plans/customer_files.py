@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.models.customers import typed_customers
-from spendloom.operators.frames import distinct_values, stack
+from spendloom.operators.frames import control_rows, distinct_values, stack
 from spendloom.operators.upsert import WatermarkUpsert
-from spendloom.plans.increments import beyond_progress, pending_increments
+from spendloom.plans.increments import THROUGH, beyond_progress, pending_increments
 from spendloom.sources import landing
 from spendloom.sources.feeds import CUSTOMERS
 from spendloom.sources.tables import read_lines
@@ -55,7 +55,8 @@ def upsert_deliveries(lines: DataFrame, table: Table) -> None:
     lines = landing.of_feeds(lines, CUSTOMERS)
     is_new = beyond_progress("delivered_at", table)
     files = checkpoint(landing.list_files(lines.where(is_new)))
-    rows = materialize(_read_delivered(lines.where(is_new), files))
+    first_sent = _added_header_names(files)
+    rows = materialize(_read_delivered(lines.where(is_new), files, list(first_sent)))
 
     # Deliveries are counted apart from their rows, since an empty one also creates a table.
     stamps = stack([rows, files.select("tenant", "delivered_at")])
@@ -65,7 +66,8 @@ def upsert_deliveries(lines: DataFrame, table: Table) -> None:
     day_ends = files.groupBy(F.to_date("delivered_at")).agg(F.max("delivered_at").alias("end"))
     ends = distinct_values(day_ends, "end", "delivery days")
     for day, progress in pending_increments(admitted, "delivered_at", ends, table):
-        table.replace(UPSERT.merge(day, table.read_if_exists()), progress)
+        not_yet = [column_name(name) for name, at in first_sent.items() if at > progress[THROUGH]]
+        table.replace(UPSERT.merge(day.drop(*not_yet), table.read_if_exists()), progress)
 
 
 def column_name(header_name: str) -> str:
@@ -81,9 +83,14 @@ def column_name(header_name: str) -> str:
     return f"extra_{re.sub(r'[^a-z0-9]+', '_', header_name.lower())}_{digest}"
 
 
-def _read_delivered(lines: DataFrame, files: DataFrame) -> DataFrame:
+def _added_header_names(files: DataFrame) -> dict[str, str]:
+    """The header names beyond the expected ones, each with the time it was first delivered."""
     unexpected = F.explode(F.array_except("header", F.lit(CUSTOMERS.columns)))
-    names = distinct_values(files, unexpected, "added columns")
+    first = files.withColumn("name", unexpected).groupBy("name").agg(F.min("delivered_at"))
+    return {name: str(at) for name, at in sorted(control_rows(first, "added columns"))}
+
+
+def _read_delivered(lines: DataFrame, files: DataFrame, names: list[str]) -> DataFrame:
     columns = [column_name(name) for name in names]
     records = landing.parse_records(landing.with_layout(lines, files, names), CUSTOMERS, columns)
     typed = typed_customers(landing.accepted(records))

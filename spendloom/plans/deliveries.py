@@ -11,6 +11,7 @@ from spendloom.sources import landing
 from spendloom.sources.feeds import AD_FEEDS, FEEDS
 from spendloom.sources.landing import DELIVERY
 from spendloom.sources.tables import read_lines
+from spendloom.storage.scratch import checkpoint
 from spendloom.storage.warehouse import Warehouse
 
 
@@ -50,7 +51,7 @@ def missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every feed is expected from every tenant on each day on which anything was delivered.
     """
-    deliveries = (
+    deliveries = checkpoint(
         read_lines(spark, data_dir)
         .groupBy(*DELIVERY)
         .agg(F.bool_or(landing.is_data_line()).alias("has_data"))
@@ -90,11 +91,12 @@ def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     gives all differences and no delivery is joined to another.
     """
     lines = landing.of_feeds(read_lines(spark, data_dir), *AD_FEEDS)
+    files = checkpoint(landing.list_files(lines))
     in_order = Window.partitionBy("tenant", "feed").orderBy("delivered_at")
-    sequence = successors(lines, "delivered_at", ["tenant", "feed"]).withColumn(
+    sequence = successors(files, "delivered_at", ["tenant", "feed"]).withColumn(
         "replaces", F.row_number().over(in_order) > 1
     )
-    laid_out = landing.with_layout(lines, landing.list_files(lines).join(sequence, list(DELIVERY)))
+    laid_out = landing.with_layout(lines, files.join(sequence, list(DELIVERY)))
     raw = {feed: landing.accepted(landing.parse_records(laid_out, feed)) for feed in AD_FEEDS}
     sides = F.array(
         F.struct(F.when(F.col("replaces"), F.col("delivered_at")), F.lit(1)),

@@ -50,8 +50,13 @@ def dq_null_rows(
     """List the staged spend rows that break a not-null check, and the columns at fault."""
     checks = MODELS["stg_spend"].checks_of(NotNull)
     at_fault = F.concat_ws(",", *[F.when(check.broken(), check.column) for check in checks])
+    # A staged null is a raw null, so complete rows are skipped before they are converted.
+    incomplete = {
+        feed: rows.where(" OR ".join(f"{name} IS NULL" for name in feed.columns))
+        for feed, rows in read_ads(spark, data_dir).items()
+    }
     failing = (
-        spend_rows(read_ads(spark, data_dir))
+        spend_rows(incomplete)
         .select(*STAGED_COLUMNS, at_fault.alias("null_columns"))
         .where("null_columns != ''")
     )

@@ -123,7 +123,7 @@ def with_outcome(staged: DataFrame) -> DataFrame:
     )
     repeated = staged.where(fault.isNull()).groupBy(*CAMPAIGN_DAY).count().where("count > 1")
     otherwise = F.when(F.isnotnull("count"), "repeated_key").otherwise("published")
-    return join_lookup(staged, repeated, CAMPAIGN_DAY, "left").select(
+    return join_lookup(staged, repeated, CAMPAIGN_DAY, "left", reused=True).select(
         *staged.columns, F.coalesce(fault, otherwise).alias("outcome")
     )
 

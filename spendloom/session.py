@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A table divided by day would otherwise be listed by one task per day.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # One run of the daily job compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every Column costs more than planning most jobs.

@@ -120,6 +120,16 @@ def test_an_older_run_that_turns_up_later_is_still_upserted(spark, inputs, wareh
     assert_same_rows(table.select("customer_id", "plan_tier"), [(1, "growth"), (2, "free")])
 
 
+def test_a_column_joins_the_table_on_the_day_it_is_first_sent(spark, inputs, warehouse):
+    wider = HEADERS["customers"] + ",sales_zone"
+    lines = delivery("acme", "customers", 1) + delivery("acme", "customers", 2, header=wider)
+    data_dir = inputs(landing_lines=lines)
+    jobs.customer_upsert_new_columns(spark, data_dir, warehouse_dir=warehouse.root)
+    table = warehouse.table("silver.delivered_customers")
+    second, first = (table.read(version).columns for version in table.recent_versions(9))
+    assert second == [*first, "sales_zone"]
+
+
 def test_new_columns_are_appended_and_never_dropped(spark, inputs, warehouse):
     def line(number: int, day: int) -> str:
         return f"{number},a@x.example,Ann,free,2024-05-01,2025-03-0{day}T04:00:00Z"
