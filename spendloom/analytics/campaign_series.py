@@ -1,14 +1,14 @@
 """Each campaign's spend as a daily series.
 
-Every report here starts from one row per campaign and calendar day. A campaign's window is thus
-no longer than the calendar, even if the campaign floods its feed.
+Every report here first reduces a campaign to at most one row per day. Its window is thus no longer
+than the calendar, even if it floods its feed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import month_start
-from spendloom.functions.numbers import ratio, total, usd
+from spendloom.functions.numbers import ratio, usd
 from spendloom.models.spend import CAMPAIGN, CAMPAIGN_DAY, campaign_days, campaign_spend
 from spendloom.operators.frames import computed_once
 from spendloom.sources.tables import read_ads
@@ -39,43 +39,39 @@ def campaign_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_active_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count exactly the campaigns that are new, and active per day, week and four weeks.
 
-    A campaign enters a trailing count after a gap longer than its span, and leaves a span after
-    the last day before such a gap. Running totals of these events give all counts without
-    copying a row into each window it belongs to.
+    A campaign's active days are packed as bits, 32 days to a block. A block and the one before it
+    fit in one 64-bit number, which answers every trailing window that ends in the block.
     """
-    spans = (1, 7, 28)
-    day = F.col("day_no")
-    gaps = _series(spark, data_dir).select(
-        "platform",
-        day,
-        (day - F.lag(day).over(_timeline())).alias("since"),
-        (F.lead(day).over(_timeline()) - day).alias("until"),
+    blocks = (
+        campaign_spend(read_ads(spark, data_dir))
+        .withColumn("day_no", F.unix_date("spend_date"))
+        .groupBy(*CAMPAIGN, F.expr("day_no - day_no % 32").alias("block"))
+        .agg(F.expr("bit_or(1L << (day_no % 32))").alias("days"))
     )
-
-    def longer(gap: str, span: int) -> Column:
-        return F.count_if(F.isnull(gap) | (F.col(gap) > span))
-
-    daily = gaps.groupBy("platform", day).agg(
-        F.count_if(F.isnull("since")).alias("new"),
-        *[longer("since", span).alias(f"enter_{span}") for span in spans],
-        *[longer("until", span).alias(f"leave_{span}") for span in spans],
+    days = F.col("days")
+    is_first = F.rank().over(Window.partitionBy(*CAMPAIGN).orderBy("block")) == 1
+    lowest_bit = days.bitwiseAND(-days)
+    as_this_block_and_as_previous = F.array(
+        F.struct("block", F.shiftleft(days, 32).alias("days"), "debut"),
+        F.struct((F.col("block") + 32).alias("block"), days, F.lit(0).alias("debut")),
+    )
+    pairs = (
+        blocks.withColumn("debut", F.when(is_first, lowest_bit).otherwise(0))
+        .select(*CAMPAIGN, F.inline(as_this_block_and_as_previous))
+        .groupBy(*CAMPAIGN, "block")
+        .agg(F.bit_or(days).alias("days"), F.bit_or("debut").alias("debut"))
     )
-    events = daily.withColumn("delay", F.explode(F.lit([0, *spans])))
 
-    def after(delay: int, column: str) -> Column:
-        return total(F.when(F.col("delay") == delay, F.col(column)))
+    def active(span: int) -> Column:
+        window = F.expr(f"(days << (31 - offset)) >>> {64 - span}")
+        return F.count_if(window != 0).alias(f"active_{span}d")
 
-    net = events.groupBy("platform", (day + F.col("delay")).alias("day_no")).agg(
-        after(0, "new").alias("new_campaigns"),
-        *[(after(0, f"enter_{n}") - after(n, f"leave_{n}")).alias(f"net_{n}") for n in spans],
+    return (
+        pairs.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(31))))
+        .groupBy("platform", F.date_from_unix_date(F.expr("block + offset")).alias("date_day"))
+        .agg(F.sum(F.bit_get("debut", "offset")).alias("new_campaigns"), *map(active, (1, 7, 28)))
+        .where("active_1d > 0")
     )
-    so_far = Window.partitionBy("platform").orderBy(day)
-    return net.select(
-        "platform",
-        F.date_from_unix_date(day).alias("date_day"),
-        "new_campaigns",
-        *[F.sum(f"net_{span}").over(so_far).alias(f"active_{span}d") for span in spans],
-    ).where("active_1d > 0")
 
 
 def campaign_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context, root = rows.sparkSession.sparkContext, _shared_root(rows.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
-    return rows.checkpoint()
+    # Fresh column identities let the summary be joined back to the rows it was made from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

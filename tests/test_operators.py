@@ -49,6 +49,13 @@ def test_jobs_agree_when_lookups_are_too_large_to_broadcast(spark, hostile_dir,
     assert_matches_sql(getattr(jobs, name)(spark, hostile_dir), sql_definition(name), hostile_dir)
 
 
+def test_rows_join_their_own_summaries_without_adaptive_execution(spark, hostile_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    drift = jobs.customer_table_drift(session, hostile_dir)
+    assert_matches_sql(drift, sql_definition("customer_table_drift"), hostile_dir)
+
+
 def test_rows_of_a_hot_key_stay_spread_over_their_tasks(spark, as_if_huge):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
