@@ -63,6 +63,7 @@ def rolling_active_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def active(span: int) -> Column:
+        # The left shift drops the later days and the right shift those before the window.
         window = F.expr(f"(days << (31 - offset)) >>> {64 - span}")
         return F.count_if(window != 0).alias(f"active_{span}d")
 

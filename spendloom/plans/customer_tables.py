@@ -15,6 +15,7 @@ from spendloom.functions.dates import stamp
 from spendloom.models import customers
 from spendloom.operators.conform import unconvertible_rows
 from spendloom.operators.frames import distinct_values
+from spendloom.operators.long_history import numbered_versions
 from spendloom.plans.increments import THROUGH, pending_increments
 from spendloom.session import in_parallel
 from spendloom.sources.feeds import CUSTOMERS
@@ -77,8 +78,8 @@ def customer_history_by_source_time(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild all customer history in the exporter's order, so late files fake no changes."""
-    history = customers.SOURCE_TIME_HISTORY
-    versions = history.numbered(history.versions(read_snapshots(spark, data_dir))).select(
+    snapshots = read_snapshots(spark, data_dir)
+    versions = numbered_versions(customers.SOURCE_TIME_HISTORY, snapshots).select(
         "customer_id",
         "version_no",
         "email",

@@ -1,5 +1,6 @@
 """Stream ad rows into the staged table, the fact and the mart."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,7 +69,7 @@ def ingest_files(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
     """Append the conformed rows of arriving ad files exactly once, and set bad lines aside.
 
     It watches the CSV files in ``<inbox>/landing`` if that folder exists, and otherwise the
-    archived lines in ``<inbox>/landing_lines``, where a file's lines must arrive together.
+    lines in ``<inbox>/landing_lines.parquet``, where a file's lines must arrive together.
     """
     spark = warehouse.spark
     table, set_aside = warehouse.table(DELIVERED_SPEND), warehouse.table(SET_ASIDE_LINES)
@@ -112,7 +113,7 @@ def append_distinct_facts(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
     }
     identity = [*_RAW_IDENTITY, "platform", "spend_date", "impressions", "clicks", "_loaded_at"]
 
-    def unseen(rows: DataFrame, first_load: str, last_load: str) -> DataFrame:
+    def unseen(rows: DataFrame, first_load: datetime, last_load: datetime) -> DataFrame:
         first, last = stamp(first_load), stamp(last_load)
         stored = (
             fact.read()

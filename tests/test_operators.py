@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from datetime import timedelta
 from itertools import accumulate
 
 import pytest
@@ -15,6 +16,7 @@ from spendloom.operators.frames import control_rows, literal_rows
 from spendloom.operators.joins import join_lookup
 from spendloom.operators.ranking import running_totals
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.inputs import customer, march
 
 
 @pytest.fixture(params=["small", "huge"])
@@ -83,6 +85,18 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark, either_size):
     assert sorted(map(sorted, found.values())) == sorted(expected)
 
 
+def test_history_of_a_key_with_a_stamp_on_every_row(spark, inputs, either_size):
+    rng = random.Random(6)
+    tiers = [rng.choice(["free", None]) if 300 < n < 600 else "free" for n in range(900)]
+    rows = [
+        customer(rng.choice([1, 1, n % 50]), 9, tier, stamp=march(9) - timedelta(0, n * 20))
+        for n, tier in enumerate(tiers)
+    ]
+    data_dir = inputs(customer_snapshots=rows)
+    history = jobs.customer_history_by_source_time(spark, data_dir)
+    assert_matches_sql(history, sql_definition("customer_history_by_source_time"), data_dir)
+
+
 def test_running_totals_carry_across_ranges_and_ties(spark, either_size):
     rng = random.Random(5)
     rows = [(rng.choice("aaab"), n, rng.choice([5, 5, rng.randrange(99)])) for n in range(3000)]
