@@ -25,6 +25,10 @@ class Folder:
         """Whether anything lies at this path."""
         return self._files.exists(self._root)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry of this name."""
+        return self._files.exists(self._child(name))
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder is absent."""
         if not self.exists():
@@ -52,8 +56,7 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not yet taken."""
-        target = self._child(new_name)
-        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+        if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
             raise FileExistsError(f"cannot create {self.path}/{new_name}: another writer has it")
 
     def create(self) -> None:

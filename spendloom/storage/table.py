@@ -70,6 +70,7 @@ class Table:
         self.path = path
         self.partition_by = partition_by
         self._versions = Folder(spark, f"{path}/versions")
+        self._seen = 0
 
     def current(self) -> Version | None:
         """The published state; None if the table was never written."""
@@ -77,8 +78,8 @@ class Table:
 
     def recent_versions(self, count: int) -> list[Version]:
         """The last published states, newest first. Each can still be read."""
-        names = self._versions.names("*.json")[::-1][:count]
-        return [Version(**json.loads(self._versions.read_text(name))) for name in names]
+        numbers = range(self._last_number(), 0, -1)[:count]
+        return [Version(**json.loads(self._versions.read_text(_pointer(n)))) for n in numbers]
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """The writes that the last versions do not need, for a retention policy to clear.
@@ -92,7 +93,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table was ever published, with or without rows."""
-        return bool(self._versions.names("*.json"))
+        return self._last_number() > 0
 
     def progress(self, name: str):
         """A value that the last writer stored with the rows; None if there is none."""
@@ -138,9 +139,8 @@ class Table:
         stored = None if replacing is None else self.current()
         version = stored.without(replacing).plus(draft) if stored else draft
         version = replace(version, progress={**version.progress, **(progress or {})})
-        names = self._versions.names("*.json")
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        self._versions.create_text(f"{number:010d}.json", json.dumps(asdict(version)))
+        number = self._last_number() + 1
+        self._versions.create_text(_pointer(number), json.dumps(asdict(version)))
         log.info("published version %d of %s", number, self.path)
 
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> Table:
@@ -165,3 +165,21 @@ class Table:
         layout = [version.partition_by] if version.partition_by else []
         same_layout = Table(self.spark, self.path, version.partition_by)
         return same_layout.replace(rows.hint("rebalance", *layout), version.progress)
+
+    def _last_number(self) -> int:
+        """The newest version's number, found in doubling steps.
+
+        Versions are numbered without gaps, and a long-running stream leaves too many to list.
+        """
+        number, step = self._seen, 1
+        while step:
+            if self._versions.has(_pointer(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        self._seen = number
+        return number
+
+
+def _pointer(number: int) -> str:
+    return f"{number:010d}.json"

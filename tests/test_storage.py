@@ -79,6 +79,14 @@ def test_compaction_keeps_rows_layout_and_progress(warehouse, rows):
     assert_same_rows(table.read(), [("a", 0), ("a", 1), ("a", 2)])
 
 
+def test_the_newest_of_many_versions_is_found(warehouse, rows):
+    writer = warehouse.table("gold.t")
+    draft = writer.draft(rows(("a", 1)))
+    for number in range(40):
+        writer.publish(draft, progress={"number": number})
+        assert warehouse.table("gold.t").progress("number") == number
+
+
 def test_a_pointer_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     folder.create_text("1.json", "first")
