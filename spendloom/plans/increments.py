@@ -12,9 +12,9 @@ from spendloom.storage.table import Table
 THROUGH = "through"
 
 
-def beyond_progress(column: str, table: Table) -> Column:
-    """True where a time column is later than everything the table has taken in."""
-    done = table.progress(THROUGH)
+def beyond_progress(column: str, table: Table, mark: str = THROUGH) -> Column:
+    """True where a time column is later than the mark that the table has reached."""
+    done = table.progress(mark)
     return F.col(column) > stamp(done) if done else F.lit(True)
 
 

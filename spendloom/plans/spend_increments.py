@@ -1,21 +1,28 @@
 """Keep spend tables current as loads arrive, touching only what the new rows affect.
 
-Each table remembers the last load it took in. A job picks up the later loads, cuts them into
-``increments`` parts, and after a stop resumes with the first part that is not stored.
+Each table remembers the last load it took in from every feed. A job picks up the later loads, cuts
+them into ``increments`` parts, and after a stop resumes with the first part that is not stored.
 """
 
-from datetime import datetime
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.dates import month_start
+from spendloom.functions.dates import month_start, stamp
 from spendloom.functions.numbers import usd
 from spendloom.models import star
-from spendloom.models.spend import CAMPAIGN_DAY, MEASURES, measure_totals, spend_rows, with_cents
-from spendloom.operators.frames import distinct_values, stack
+from spendloom.models.spend import (
+    CAMPAIGN_DAY,
+    MEASURES,
+    measure_totals,
+    raw_where,
+    spend_rows,
+    with_cents,
+)
+from spendloom.operators.frames import control_rows, distinct_values, stack
 from spendloom.plans.incremental_mart import IncrementalMart
-from spendloom.plans.increments import beyond_progress, even_ends, pending_increments
+from spendloom.plans.increments import beyond_progress, even_ends
 from spendloom.sources.tables import RawAds, read_ads, read_channels
 from spendloom.storage.table import Table
 from spendloom.storage.warehouse import Warehouse
@@ -27,10 +34,9 @@ def spend_restatement_merge(
     """Keep one row per campaign and day, letting a later load replace an earlier one's figures."""
     raw = read_ads(spark, data_dir)
     table = Warehouse(spark, warehouse_dir).table("silver.restated_spend", partition_by="month")
-    keyed = spend_rows(raw).where("campaign_id IS NOT NULL AND spend_date IS NOT NULL")
-    ends = _pending_ends(raw, table, increments)
-    for loads, progress in pending_increments(keyed, "_loaded_at", ends, table):
-        merge_restatements(loads, table, progress)
+    for loads, progress in _pending_loads(raw, table, increments):
+        keyed = spend_rows(loads).where("campaign_id IS NOT NULL AND spend_date IS NOT NULL")
+        merge_restatements(keyed, table, progress)
     return table.read().drop("month")
 
 
@@ -73,13 +79,28 @@ def mart_incremental_refresh(
         latest=["_loaded_at"],
     )
     tables.catch_up()
-    rows = star.daily_fact(spend_rows(raw), keep=["_loaded_at"])
-    ends = _pending_ends(raw, tables.fact, increments)
-    for loads, progress in pending_increments(rows, "_loaded_at", ends, tables.fact):
-        tables.add(loads, progress)
+    for loads, progress in _pending_loads(raw, tables.fact, increments):
+        tables.add(star.daily_fact(spend_rows(loads), keep=["_loaded_at"]), progress)
     return tables.mart.read().withColumnRenamed("_loaded_at", "last_loaded_at")
 
 
-def _pending_ends(raw: RawAds, table: Table, increments: int) -> list[datetime]:
-    stamps = stack(rows.select("_loaded_at") for rows in raw.values())
-    return even_ends(stamps.where(beyond_progress("_loaded_at", table)), "_loaded_at", increments)
+def _pending_loads(raw: RawAds, table: Table, increments: int) -> Iterator[tuple[RawAds, dict]]:
+    """Increments of unseen loads, each with the progress to store before asking for the next.
+
+    A feed's mark never passes its own newest load, so one that lags behind loses nothing.
+    """
+
+    def unseen() -> RawAds:
+        return {
+            feed: rows.where(beyond_progress("_loaded_at", table, feed.name))
+            for feed, rows in raw.items()
+        }
+
+    stamps = stack(rows.withColumn("feed", F.lit(feed.name)) for feed, rows in unseen().items())
+    newest = control_rows(stamps.groupBy("feed").agg(F.max("_loaded_at")), "feeds")
+    if not newest and not table.exists():
+        yield raw, {}
+    marks = {feed.name: table.progress(feed.name) or "" for feed in raw}
+    for end in even_ends(stamps, "_loaded_at", increments):
+        marks = marks | {feed: max(marks[feed], str(min(end, last))) for feed, last in newest}
+        yield raw_where(unseen(), F.col("_loaded_at") <= stamp(end)), marks

@@ -70,6 +70,17 @@ def test_an_interrupted_job_resumes_and_a_repeat_adds_nothing(
         assert_matches_sql(result, sql_definition(name), hostile_dir)
 
 
+@pytest.mark.parametrize("job", [jobs.spend_restatement_merge, jobs.mart_incremental_refresh])
+def test_a_feed_that_lags_behind_the_other_loses_no_load(spark, inputs, warehouse, job):
+    ahead = [ad("2025-03-01", amount=1.0, loaded=march(9))]
+    lagging = [ad(f"2025-03-0{day}", loaded=march(day + 1)) for day in (1, 2, 3)]
+    for arrived in (lagging[:1], lagging, lagging):
+        data_dir = inputs(meta_ads_spend=arrived, google_ads_spend=ahead)
+        stored = job(spark, data_dir, warehouse_dir=warehouse.root)
+    assert_same_rows(stored, job(spark, data_dir, increments=1))
+    assert stored.count() == 4
+
+
 def test_a_restatement_rewrites_only_its_month(spark, inputs, warehouse):
     def merge(*rows):
         data_dir = inputs(meta_ads_spend=list(rows))
