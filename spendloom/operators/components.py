@@ -6,16 +6,11 @@ so even a single long chain takes only logarithmically many steps. See Bögeholz
 "In-database connected component analysis", ICDE 2020.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.operators.joins import join_lookup, measured
-from spendloom.storage.scratch import materialize
-
-# Contraction stops once the remaining links are measured to be this small: about a million.
-REMAINDER_BYTES = 32 * 2**20
+from spendloom.operators.joins import join_lookup, join_measured, measured
+from spendloom.storage.scratch import checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,17 +18,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after an arbitrary one of its nodes.
     """
-    links, size = measured(_simplified(links))
     steps = []
-    while size > REMAINDER_BYTES:
-        moves = materialize(_moves(links, seed=len(steps)))
+    while True:
+        links = checkpoint(_simplified(links))
+        if links.isEmpty():
+            break
+        moves, size = measured(_moves(links, seed=len(steps)))
         for end in ("a", "b"):
-            moved = join_lookup(links, moves.withColumnRenamed("node", end), [end])
+            moved = join_measured(links, moves.toDF(end, "target"), size, [end])
             links = moved.drop(end).withColumnRenamed("target", end)
-        links, size = measured(_simplified(links))
         steps.append(moves)
 
-    components = _solve_remainder(links)
+    components = (steps.pop() if steps else links).toDF("node", "component")
     for moves in reversed(steps):
         found = join_lookup(moves, components.toDF("target", "component"), ["target"], "left")
         components = found.select("node", F.coalesce("component", "target").alias("component"))
@@ -52,22 +48,3 @@ def _moves(links: DataFrame, seed: int) -> DataFrame:
     preferred = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), preferred.alias("target"))
     return ends.groupBy("node").agg(F.min_by("target", priority("target")).alias("target"))
-
-
-def _solve_remainder(links: DataFrame) -> DataFrame:
-    def solve(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        ends = np.concatenate([table["a"].to_numpy(), table["b"].to_numpy()])
-        nodes, positions = np.unique(ends, return_inverse=True)
-        a, b = np.split(positions, 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return links.coalesce(1).mapInArrow(solve, "node bigint, component bigint")

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from spendloom.storage.scratch import checkpoint, materialize
 
-BROADCAST_BYTES = 64 * 2**20
-HOT_KEY_ROWS = 500_000
+BROADCAST_BYTES = 16 * 2**20
+HOT_KEY_ROWS = 100_000
 # With this many keys taken out, no other key can hold over a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
@@ -22,6 +22,7 @@ def join_lookup(
     *,
     prune_by: str | None = None,
     reused: bool = False,
+    rows_per_key: str | None = None,
 ) -> DataFrame:
     """Join rows to a lookup that has one row per key; ``how`` is an inner or left join type.
 
@@ -30,17 +31,16 @@ def join_lookup(
 
     An inner join may name a time column of the key in ``prune_by``. Rows outside the lookup's
     span of that column are then not even scanned. Set ``reused`` if several jobs will read the
-    result, so that a shuffle is not repeated for each.
+    result, so that a shuffle is not repeated for each. If a column of the lookup already counts
+    the rows of each key, name it in ``rows_per_key`` to spare the scan that finds hot keys.
     """
     lookup = checkpoint(lookup)
     span = [f"string({end}(`{prune_by}`))" for end in ("min", "max") if prune_by]
     ((size, *bounds),) = lookup.selectExpr(_size_of(lookup), *span).collect()
     if size and bounds:
         rows = rows.where(F.col(prune_by).between(*bounds))
-    if size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), list(on), how)
-    joined = _join_around_hot_keys(rows, lookup, list(on), how)
-    return materialize(joined) if reused else joined
+    joined = join_measured(rows, lookup, size, on, how, rows_per_key)
+    return materialize(joined) if reused and size > BROADCAST_BYTES else joined
 
 
 def measured(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -50,11 +50,28 @@ def measured(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows, size
 
 
-def _join_around_hot_keys(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+def join_measured(
+    rows: DataFrame,
+    lookup: DataFrame,
+    size: int,
+    on: Sequence[str],
+    how: str = "inner",
+    rows_per_key: str | None = None,
+) -> DataFrame:
+    """``join_lookup`` for a lookup and its size as ``measured`` returned them."""
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    counts = lookup.select(*on, rows_per_key) if rows_per_key else rows.groupBy(*on).count()
+    return _join_around_hot_keys(rows, lookup, list(on), how, counts)
+
+
+def _join_around_hot_keys(
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, counts: DataFrame
+) -> DataFrame:
     """A shuffle join in which the rows of hot keys stay put and meet their few lookup rows."""
-    counts = rows.groupBy(*on).count().where(F.col("count") >= HOT_KEY_ROWS)
-    hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    hot_keys, size = measured(hottest.select(*[F.col(key).alias(f"_hot_{key}") for key in on]))
+    counts = counts.toDF(*[f"_hot_{key}" for key in on], "count")
+    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"))
+    hot_keys, size = measured(hottest.limit(MAX_HOT_KEYS).drop("count"))
     if size == 0:
         return rows.join(lookup, on, how)
 
@@ -69,7 +86,7 @@ def _size_of(rows: DataFrame) -> str:
     variable = [
         f"coalesce(octet_length(string(`{column.name}`)), 0)"
         for column in rows.schema
-        if isinstance(column.dataType, (StringType, ArrayType))
+        if isinstance(column.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
     ]
     return f"coalesce(sum({' + '.join([str(16 * len(rows.columns)), *variable])}), 0)"
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from spendloom.operators import components, joins, long_history
+from spendloom.operators import joins, long_history
 from spendloom.session import build_session
 from spendloom.storage.table import Table
 from spendloom.storage.warehouse import Warehouse
@@ -34,6 +34,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -64,7 +66,6 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 200)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
-    monkeypatch.setattr(components, "REMAINDER_BYTES", 320)
     monkeypatch.setattr(long_history, "MOMENTS_PER_TASK", 3)
 
 
