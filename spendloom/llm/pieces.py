@@ -8,8 +8,10 @@ pass of an Aho-Corasick automaton fills that table, and the ids are read off it
 
 import codecs
 import math
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
 from functools import cache, lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -23,21 +25,29 @@ from spendloom.llm.batches import (
     bounded_slices,
     flat_bytes,
     flat_lists,
+    offsets_of,
+    ranges,
     text_slices,
 )
 from spendloom.llm.corpus import unused_name, whole_text
 from spendloom.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
 BATCH_BYTES = 4 * 2**20
-CACHED_ENTRIES = 2**18
+REMEMBERED_STRETCHES = 2**19
+REMEMBERED_PAIRS = 2**18
+LOCKSTEP_DEPTH = 48
+NO_PIECE = -1
+# Texts and pieces hold a plain space in its place, so the mark is free to divide stretches.
+BORDER = SPACE_MARK
 
 
 def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Add the token ``ids`` of each text, without begin or end ids. An empty text has none."""
+    encoder = _per_worker(documents, model)
 
     @F.arrow_udf("array<int>")
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return Encoder(model).encode_all(batches)
+        return encoder().encode_all(batches)
 
     return documents.withColumn("ids", piece_ids(_normalized(model)))
 
@@ -61,11 +71,12 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
 
 def round_trip(documents: DataFrame, model: PieceModel) -> DataFrame:
     """``encode`` and then ``decode``, without sending the ids to the JVM and back in between."""
+    encoder = _per_worker(documents, model)
 
     @F.arrow_udf("ids array<int>, decoded string")
     def piece_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = Decoder(model)
-        for ids in Encoder(model).encode_all(batches):
+        for ids in encoder().encode_all(batches):
             yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
 
     both = unused_name(documents, "round_trip")
@@ -80,29 +91,45 @@ def _normalized(model: PieceModel) -> Column:
     return F.when(whole_text() == "", "").otherwise(F.concat(F.lit(" "), text))
 
 
+def _per_worker(rows: DataFrame, model: PieceModel) -> Callable[[], "Encoder"]:
+    """One encoder for each Python worker, which keeps a broadcast value from task to task."""
+    shared = rows.sparkSession.sparkContext.broadcast({"model": vars(model)})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(PieceModel(**shared.value["model"]))
+        return shared.value["encoder"]
+
+    return encoder
+
+
 class Encoder:
     """Encodes normalized texts. Each distinct stretch that no piece can leave is encoded once."""
 
     def __init__(self, model: PieceModel):
         entries = list(enumerate(zip(model.pieces, model.kinds)))
-        self._ids = {piece: n for n, (piece, kind) in entries if kind == NORMAL}
-        self._byte_ids = {_byte_of(piece): n for n, (piece, kind) in entries if kind == BYTE}
-        self._scores = {piece: model.scores[n] for piece, n in self._ids.items()}
-        self._automaton = ahocorasick.Automaton()
-        for piece in self._ids:
-            if len(piece) > 1:
-                self._automaton.add_word(piece, piece)
+        ids = {piece: n for n, (piece, kind) in entries if kind == NORMAL}
+        byte_ids = {_byte_of(piece): n for n, (piece, kind) in entries if kind == BYTE}
+        self._pieces, self._merges = model.pieces, cache(self._merges)
+        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._compatible)
+        self._scores = {piece: model.scores[n] for piece, n in ids.items()}
+        self._byte_ids = np.array([byte_ids[byte] for byte in range(256)], np.int32)
+        self._lengths = np.array([*map(len, model.pieces), 1])
+        self._character_ids = np.full(sys.maxunicode + 1, NO_PIECE, np.int32)
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for piece, n in ids.items():
+            if len(piece) == 1:
+                self._character_ids[ord(piece)] = n
+            else:
+                self._automaton.add_word(piece, n)
         self._automaton.make_automaton()
 
         # Two bytes are joined if the second continues a character or some piece holds both.
-        data, offsets = flat_bytes(pa.array(list(self._ids), pa.string()))
-        inner = np.setdiff1d(np.arange(len(data)), offsets)
+        data, offsets = flat_bytes(pa.array(list(ids), pa.string()))
+        inner = np.delete(np.arange(len(data)), offsets[:-1])
         self._joined = np.zeros((256, 256), bool)
         self._joined[:, 0x80:0xC0] = self._joined[data[inner - 1], data[inner]] = True
-
-        self._merges = cache(self._merges)
-        self._compatible = lru_cache(CACHED_ENTRIES)(self._compatible)
-        self._stretch_ids = lru_cache(CACHED_ENTRIES)(self._stretch_ids)
+        self._forget()
 
     def encode_all(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """The id lists of all texts, a few megabytes of text at a time."""
@@ -114,46 +141,87 @@ class Encoder:
         """The list of ids of each text."""
         data, offsets = flat_bytes(texts)
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self._joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[1:-1] = ~self._joined.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         stretches = binary_array(data, cuts).dictionary_encode()
-        distinct = stretches.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(self._stretch_ids, distinct)), pa.list_(pa.int32()))
-        encoded = encoded.take(stretches.indices)
+
+        if len(self._seen) > REMEMBERED_STRETCHES:
+            self._forget()
+        places = pc.index_in(stretches.dictionary, self._seen).fill_null(-1).to_numpy().copy()
+        unseen = stretches.dictionary.filter(places < 0)
+        places[places < 0] = len(self._seen) + np.arange(len(unseen))
+        self._seen = pa.concat_arrays([self._seen, unseen])
+        self._encoded = pa.concat_arrays([self._encoded, self._encode_stretches(unseen)])
+
+        encoded = self._encoded.take(places).take(stretches.indices)
         bounds = encoded.offsets.take(np.searchsorted(cuts, offsets))
         return pa.ListArray.from_arrays(bounds, encoded.values)
 
-    def last_tokens(self, text: str) -> list[str]:
-        """The prefix table: entry ``n`` is the last token of the encoding of ``text[:n]``."""
-        last = ["", *text]
-        compatible, settled = self._compatible, -1
-        for end, piece in self._automaton.iter(text) if len(self._automaton) else ():
-            if end != settled and compatible(last[end + 1 - len(piece)], piece):
-                last[end + 1], settled = piece, end
-        return last
-
-    def _stretch_ids(self, text: str) -> tuple[int, ...]:
-        last, end, backwards = self.last_tokens(text), len(text), []
-        while end:
-            token = last[end]
-            if token in self._ids:
-                backwards.append(self._ids[token])
-            else:
-                backwards.extend(self._byte_ids[byte] for byte in reversed(token.encode()))
-            end -= len(token)
-        return tuple(backwards[::-1])
+    def last_tokens(self, text: str) -> np.ndarray:
+        """The prefix table: for each character, the last token of the prefix that it ends.
 
-    def _compatible(self, left: str, right: str) -> bool:
-        """Whether ``left + right`` is encoded as these two tokens.
+        ``BORDER`` must come first, and starts a new prefix wherever else it stands.
+        """
+        characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        last = self._character_ids[characters].astype(np.int64)
+        matches = self._automaton.iter(text) if self._automaton else ()
+        ends, pieces = np.fromiter(chain.from_iterable(matches), np.int32).reshape(-1, 2).T
+        borders = np.flatnonzero(characters == ord(BORDER))
+        depths = np.minimum(ranges(0, np.diff(borders, append=len(text))), LOCKSTEP_DEPTH)
+        depths = depths.astype(np.uint8)[ends]
+        bounds = offsets_of(np.bincount(depths, minlength=LOCKSTEP_DEPTH + 1))
+        *shallow, deep = np.split(np.argsort(depths, kind="stable"), bounds[1:-1])
+        befores, size = ends - self._lengths[pieces], len(self._pieces)
+
+        # Prefixes of one length do not depend on each other. The few long ones go one by one.
+        for level in shallow:
+            pairs = pa.array(last[befores[level]] * size + pieces[level]).dictionary_encode()
+            verdicts = np.fromiter(map(self._compatible, pairs.dictionary.to_numpy().tolist()), bool)
+            accepted = level[verdicts[pairs.indices.to_numpy()]]
+            last[ends[accepted]] = pieces[accepted]
+        for match in deep:
+            if self._compatible(last.item(befores[match]) * size + pieces.item(match)):
+                last[ends[match]] = pieces[match]
+        return last.astype(np.int32)
+
+    def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
+        """Fill one table for all stretches, and walk back from all their ends in step."""
+        texts = stretches.cast(pa.string())
+        last = self.last_tokens(BORDER + BORDER.join(texts.to_numpy(zero_copy_only=False)))
+        borders = offsets_of(pc.utf8_length(texts).to_numpy() + 1)
+        ends_token, at, floor = np.zeros(len(last), bool), borders[1:] - 1, borders[:-1]
+        while len(at):
+            ends_token[at] = True
+            at = at - self._lengths[last[at]]
+            at, floor = at[at > floor], floor[at > floor]
+        ends = np.flatnonzero(ends_token)
+
+        # A character that is no piece gives way to the ids of its bytes.
+        data, _ = flat_bytes(stretches)
+        byte_starts = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        unknown, counts = last[ends] == NO_PIECE, np.ones(len(ends), np.int64)
+        characters = ends[unknown] - np.searchsorted(borders, ends[unknown])
+        counts[unknown] = byte_starts[characters + 1] - byte_starts[characters]
+        ids = np.repeat(last[ends], counts)
+        ids[ids == NO_PIECE] = self._byte_ids[data[ranges(byte_starts[characters], counts[unknown])]]
+        bounds = offsets_of(counts)[np.searchsorted(ends, borders)]
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+
+    def _forget(self) -> None:
+        self._seen, self._encoded = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def _compatible(self, pair: int) -> bool:
+        """Whether two tokens, given as one number, are the encoding of their joined text.
 
         Their own merges are replayed, best first and of equals the leftmost, to see whether a
         merge across the border would ever come first.
         """
+        left, right = pair // len(self._pieces), self._pieces[pair % len(self._pieces)]
         rights = self._merges(right)
-        if not left or rights[-1][1] != right:
+        if left == NO_PIECE or rights[-1][1] != right:
             return rights[-1][1] == right
-        lefts, score, never = self._merges(left), self._scores.get, -math.inf
+        lefts, score, never = self._merges(self._pieces[left]), self._scores.get, -math.inf
         i = j = 0
         while True:
             left_next, _, tail = lefts[i]
@@ -190,8 +258,7 @@ class Decoder:
                 return bytes([_byte_of(piece)])
             return {CONTROL: "", UNKNOWN: model.unknown_text}.get(kind, piece).encode()
 
-        self._surfaces = list(map(surface, model.pieces, model.kinds))
-        self._table = pa.array(self._surfaces, pa.binary())
+        self._table = pa.array(map(surface, model.pieces, model.kinds), pa.binary())
         kinds = np.array(model.kinds)
         self._is_control = kinds == CONTROL
         spaced = np.array([piece.startswith(" ") for piece in model.pieces])
