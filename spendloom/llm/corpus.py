@@ -34,6 +34,12 @@ def content_key(content: Column) -> Column:
     return F.coalesce(digest, F.lit(b""))
 
 
+def row_key() -> Column:
+    """The ``content_key`` of a document's id and text together. Only repeated rows share it."""
+    doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    return content_key(F.concat(doc_id, F.lit(":"), whole_text()))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even if the body uses it inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

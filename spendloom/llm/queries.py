@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from spendloom.llm import mixing, packing, pii
 from spendloom.llm.corpus import read_table, whole_text
+from spendloom.llm.embeddings import embedding_components
+from spendloom.llm.passages import find_passages, remove_passages
 from spendloom.llm.piece_model import load_model
 from spendloom.llm.pieces import round_trip
 from spendloom.llm.quality import judge_quality
 from spendloom.llm.repeats import remove_repeats
 from spendloom.llm.simhash import simhash_components
+from spendloom.llm.toxicity import score_toxicity, train_toxicity
 from spendloom.storage.scratch import materialize, scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -45,6 +48,20 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the passages that it repeats from earlier documents, and what it lost."""
+    documents = read_table(spark, data_dir, "documents")
+    cleaned = remove_passages(documents, find_passages(documents))
+    n_words = F.aggregate("removed.n_words", F.lit(0).cast("long"), lambda total, n: total + n)
+    return cleaned.select(
+        "doc_id",
+        F.size("removed").cast("long").alias("n_passages"),
+        n_words.alias("n_removed_words"),
+        F.sort_array(F.array_distinct(F.flatten("removed.source_ids"))).alias("source_doc_ids"),
+        "text",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's statistics, whether it is kept, and the learned rule that speaks against it."""
     documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -54,6 +71,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text with a network that has not seen the labels of a fifth of the ids."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    network = train_toxicity(documents, labels.where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(documents, network).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's fingerprint in hexadecimal, and the least id among its near copies."""
     return simhash_components(read_table(spark, data_dir, "documents")).select(
@@ -93,3 +121,8 @@ def packed_sequences(
     )
     path = output_dir or f"{scratch_folder(spark, 'sequences')}/data"
     return packing.write_sequences(sequences, path)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.95, and the least id among its near copies."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from spendloom.llm.batches import flat_bytes, offsets_of, ranges, text_slices, word_bounds
-from spendloom.llm.corpus import content_key, join_by_key, unused_name, whole_text, words
+from spendloom.llm.corpus import join_by_key, row_key, unused_name, whole_text, words
 from spendloom.llm.neighbours import with_components
 from spendloom.llm.pigeonhole import hamming_links
 from spendloom.storage.scratch import materialize
@@ -49,7 +49,7 @@ def simhash_components(
     distinct fingerprint once.
     """
     node = fingerprint(whole_text(), shingle_words)
-    rows = materialize(documents.select("doc_id", _row_key().alias("key"), node.alias("node")))
+    rows = materialize(documents.select("doc_id", row_key().alias("key"), node.alias("node")))
     links = hamming_links(materialize(rows.select("node").distinct()), max_distance)
     return with_components(rows, "doc_id", links).withColumnRenamed("node", "fingerprint")
 
@@ -68,18 +68,13 @@ def drop_near_copies(
     verdicts = ranked.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
     exceptions = materialize(verdicts.where("NOT stays OR count > 1"))
 
-    kept = join_by_key(documents, _row_key(), exceptions.select("key"), "left_anti")
+    kept = join_by_key(documents, row_key(), exceptions.select("key"), "left_anti")
     repeated = exceptions.where("stays").select("key")
     if repeated.isEmpty():
         return kept
     key = unused_name(documents, "key")
-    repeats = join_by_key(documents, _row_key(), repeated, "left_semi")
-    return kept.union(repeats.withColumn(key, _row_key()).dropDuplicates([key]).drop(key))
-
-
-def _row_key() -> Column:
-    doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    return content_key(F.concat(doc_id, F.lit(":"), whole_text()))
+    repeats = join_by_key(documents, row_key(), repeated, "left_semi")
+    return kept.union(repeats.withColumn(key, row_key()).dropDuplicates([key]).drop(key))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
