@@ -61,14 +61,35 @@ def join_measured(
     """``join_lookup`` for a lookup and its size as ``measured`` returned them."""
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
-    counts = lookup.select(*on, rows_per_key) if rows_per_key else rows.groupBy(*on).count()
-    return _join_around_hot_keys(rows, lookup, list(on), how, counts)
+    return _join_around_hot_keys(rows, lookup, list(on), how, rows_per_key)
+
+
+def join_large(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    rows_per_key: str | None = None,
+    bulky: bool = False,
+) -> DataFrame:
+    """``join_lookup`` by shuffle, for a lookup that grows in step with the rows.
+
+    For an inner join of ``bulky`` rows, the lookup's keys alone are measured. If they can be
+    broadcast, rows without a partner are dropped before the shuffle.
+    """
+    lookup = checkpoint(lookup)
+    keys = lookup.select(*on)
+    if bulky and keys.selectExpr(_size_of(keys)).first()[0] <= BROADCAST_BYTES:
+        rows = rows.join(F.broadcast(keys), list(on), "left_semi")
+    return _join_around_hot_keys(rows, lookup, list(on), how, rows_per_key)
 
 
 def _join_around_hot_keys(
-    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, counts: DataFrame
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, rows_per_key: str | None
 ) -> DataFrame:
     """A shuffle join in which the rows of hot keys stay put and meet their few lookup rows."""
+    counts = lookup.select(*on, rows_per_key) if rows_per_key else rows.groupBy(*on).count()
     counts = counts.toDF(*[f"_hot_{key}" for key in on], "count")
     hottest = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"))
     hot_keys, size = measured(hottest.limit(MAX_HOT_KEYS).drop("count"))
