@@ -28,7 +28,7 @@ from spendloom.llm.corpus import join_by_key, row_key, unused_name, whole_text
 from spendloom.llm.hashing import SpanHasher, minimizer_runs, minimizers
 from spendloom.llm.spans import splice, with_run_numbers
 from spendloom.operators.frames import stack
-from spendloom.operators.joins import join_lookup
+from spendloom.operators.joins import join_large
 from spendloom.storage.scratch import materialize
 
 BATCH_BYTES = 2**19
@@ -85,7 +85,7 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
     covered = found.groupBy("doc_id").agg(F.collect_list(F.array("word_start", "word_end")))
     open_places = contested.toDF("doc_id", "contested").where(F.size("contested") > 1)
     open_places = open_places.join(covered.toDF("doc_id", "covered"), "doc_id", "left")
-    windows = join_lookup(texts.drop("key"), open_places, ["doc_id"]).mapInArrow(
+    windows = join_large(texts.drop("key"), open_places, ["doc_id"], bulky=True).mapInArrow(
         partial(_window_seeds, rules), _SEED_SCHEMA
     )
     hidden = _matched_with_first(materialize(windows))
@@ -118,7 +118,7 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 def _matched_with_first(seeds: DataFrame) -> DataFrame:
     """The occurrences of seeds that several documents hold, each beside the seed's first one."""
     shared = seeds.groupBy("seed").count().where("count > 1")
-    seeds = materialize(join_lookup(seeds, shared, ["seed"], "left_semi", rows_per_key="count"))
+    seeds = materialize(join_large(seeds, shared, ["seed"], "left_semi", rows_per_key="count"))
     firsts = seeds.groupBy("seed").agg(
         F.min(F.struct("doc_id", "position")).alias("first"),
         F.max("doc_id").alias("last_id"),
@@ -127,7 +127,7 @@ def _matched_with_first(seeds: DataFrame) -> DataFrame:
     firsts = firsts.where("first.doc_id < last_id").selectExpr(
         "seed", "first.doc_id AS source_id", "first.position AS source_position", "holders"
     )
-    return join_lookup(seeds, firsts, ["seed"], rows_per_key="holders").drop("seed")
+    return join_large(seeds, firsts, ["seed"], rows_per_key="holders").drop("seed")
 
 
 def _aligned(texts: DataFrame, matches: DataFrame, rules: PassageRules, length: int) -> DataFrame:
@@ -147,11 +147,12 @@ def _aligned(texts: DataFrame, matches: DataFrame, rules: PassageRules, length:
     as_source = chained.groupBy(F.col("source").alias("at")).agg(F.count("*").alias("uses"))
     wanted = stack([as_target, as_source]).groupBy("at.doc_id")
     wanted = wanted.agg(F.collect_list(F.struct("at", "source", "anchors", "uses")).alias("wanted"))
-    excerpts = join_lookup(texts, wanted, ["doc_id"]).mapInArrow(_excerpts, _EXCERPT_SCHEMA)
-    excerpts = materialize(excerpts).select("request.*", "key", "offset", "content")
+    requested = join_large(texts, wanted, ["doc_id"], bulky=True)
+    excerpts = materialize(requested.mapInArrow(_excerpts, _EXCERPT_SCHEMA))
+    excerpts = excerpts.select("request.*", "key", "offset", "content")
     sources = excerpts.where("uses > 0").selectExpr("at AS source", "uses", "content AS original")
     targets = excerpts.where("uses IS NULL").drop("uses")
-    both = join_lookup(targets, sources.distinct(), ["source"], rows_per_key="uses")
+    both = join_large(targets, sources.distinct(), ["source"], rows_per_key="uses")
     return _map_rows(both, partial(_passage_rows, rules), _PASSAGE_SCHEMA).distinct()
 
 
