@@ -4,11 +4,12 @@ All statistics are column expressions over a single row, so no word is ever shuf
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.corpus import WORD, content_key, join_by_key, let, whole_text, words
+from spendloom.llm.corpus import SPACE, WORD, content_key, join_by_key, let, whole_text, words
 from spendloom.llm.decision_list import DecisionList, learn_decision_list
 from spendloom.operators.frames import computed_once
 from spendloom.operators.joins import join_lookup
@@ -52,7 +53,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         "n_repeat_words": _repeated_words(F.col("words")),
         "n_lines": F.size("lines"),
         "n_capitals": _characters_in(text, r"\p{Lu}"),
-        "n_letters": _characters_in(characters, r"\p{L}"),
+        "n_letters": F.length(characters) - F.regexp_count(text, F.lit(rf"[^\p{{L}}{SPACE}]")),
     }
     counted = documents.select("doc_id", computed_once(parts)).select(
         "doc_id",
@@ -105,20 +106,41 @@ def _characters_in(text: Column, character_class: str) -> Column:
 
 
 def _repeated_words(all_words: Column) -> Column:
-    """Sort the windows so that equal ones are neighbours, and count the places that they cover."""
+    """Count the places that repeated windows cover.
+
+    Hashes, which sort quickly, narrow the windows down to a few suspects. Those are then spelled
+    out and compared exactly.
+    """
     count = F.size(all_words) - (REPEAT_WINDOW - 1)
-    windows = F.arrays_zip(*[F.slice(all_words, n + 1, count) for n in range(REPEAT_WINDOW)])
-    placed = F.arrays_zip(windows.alias("words"), F.sequence(F.lit(1), count).alias("place"))
-
-    def covered(ordered: Column) -> Column:
-        neighbours = F.arrays_zip(ordered.alias("a"), F.slice(ordered, 2, count).alias("b"))
-        twins = F.filter(neighbours, lambda pair: pair["a"]["words"] == pair["b"]["words"])
-        places = F.transform(
-            twins,
-            lambda pair: F.array(
-                *[pair[side]["place"] + n for side in "ab" for n in range(REPEAT_WINDOW)]
-            ),
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
-
-    return F.when(count > 1, let(F.sort_array(placed), covered)).otherwise(0)
+
+    def window(place: Column) -> list[Column]:
+        return [all_words[place + n] for n in range(REPEAT_WINDOW)]
+
+    def hashed(place: Column) -> Column:
+        return F.shiftleft(F.hash(*window(place)).cast("long"), 32) + place
+
+    def spelled(entry: Column) -> Column:
+        place = entry.bitwiseAND(2**31 - 1).cast("int")
+        return F.concat_ws(" ", *window(place), place)
+
+    def covered(entry: Column) -> Column:
+        place = F.substring_index(entry, " ", -1).cast("int")
+        return F.sequence(place, place + (REPEAT_WINDOW - 1))
+
+    hashes = F.transform(F.sequence(F.lit(0), count - 1), hashed)
+    suspects = F.transform(_with_twins(hashes, lambda entry: F.shiftright(entry, 32)), spelled)
+    repeated = _with_twins(suspects, lambda entry: F.substring_index(entry, " ", REPEAT_WINDOW))
+    places = F.array_distinct(F.flatten(F.transform(repeated, covered)))
+    return F.when(count > 1, F.size(places)).otherwise(0)
+
+
+def _with_twins(entries: Column, prefix: Callable[[Column], Column]) -> Column:
+    """The entries that share their prefix with another, which sorting makes their neighbour."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, n: Column) -> Column:
+            return prefix(entry).isin(*[prefix(F.get(ordered, n + step)) for step in (-1, 1)])
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), twins)
