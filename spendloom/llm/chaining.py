@@ -145,7 +145,7 @@ def align(
     return found
 
 
-def _extend(target: Sequence, source: Sequence, t: int, s: int, cost: float) -> tuple[int, int, int]:
+def _extend(target: Sequence, source: Sequence, t: int, s: int, cost: float) -> tuple[int, ...]:
     """Where the best alignment that starts at ``t`` and ``s`` ends, and its number of edits.
 
     Its score is the words of the target that it covers less the cost of its edits. For each number

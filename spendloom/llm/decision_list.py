@@ -161,7 +161,7 @@ def _prune(examples: DataFrame, rule: Rule, min_support: int, min_precision: flo
     beginnings = [rule[:length] for length in range(1, len(rule) + 1)]
     bad, held = F.col("bad"), ~F.col("grows")
     kinds = (bad & held, ~bad & held, bad, ~bad)
-    counts = [F.struct(*[F.count_if(_covers(part) & kind) for kind in kinds]) for part in beginnings]
+    counts = [F.struct(*[F.count_if(_covers(it) & kind) for kind in kinds]) for it in beginnings]
     counted = dict(zip(beginnings, examples.agg(*counts).first()))
 
     def is_reliable(part: Rule) -> bool:

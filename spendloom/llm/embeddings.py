@@ -152,7 +152,8 @@ def _verify(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         visited = np.repeat(np.arange(len(batch)), np.diff(offsets)) * len(known) + cells
         forest, links = Forest(nodes), np.zeros(len(batch), np.int64)
         for start, middle, end in zip(starts, middles, ends):
-            member, visitor = np.nonzero(vectors[start:middle] @ vectors[middle:end].T >= min_cosine)
+            cosines = vectors[start:middle] @ vectors[middle:end].T
+            member, visitor = np.nonzero(cosines >= min_cosine)
             member, visitor = member + start, visitor + middle
             return_visits = visited[offsets[start] : offsets[middle]]
             mutual = np.isin(member * len(known) + homes[visitor], return_visits)

@@ -122,7 +122,7 @@ def _summed(hashes: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _holders(inputs: Inputs) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of a text and the hash of one of its distinct words, and of those words' n-grams."""
+    """Each text beside the hash of each of its distinct words, and of those words' n-grams."""
     per_text = np.diff(inputs.window_offsets)
     owners = np.repeat(np.arange(len(per_text)), per_text)
     pairs = np.sort(owners[:, None] << 32 | inputs.windows, axis=None)

@@ -82,13 +82,13 @@ def pack(tokenized: DataFrame, layout: Layout, shards: int) -> DataFrame:
     """
     length = layout.length
     starts = F.sequence(F.lit(0), F.size("ids") - 1, F.lit(length))
-    cut = F.transform(
-        starts,
-        lambda start: F.struct(start.alias("start"), F.slice("ids", start + 1, length).alias("ids")),
+    cut = tokenized.select("doc_id", "ids", F.explode(F.when(F.size("ids") > 0, starts)))
+    parts = cut.toDF("doc_id", "ids", "start").select(
+        F.col("doc_id").cast("long"),
+        "start",
+        F.slice("ids", F.col("start") + 1, length).alias("ids"),
+        F.pmod(F.xxhash64("doc_id", "start"), shards).cast("int").alias("shard"),
     )
-    parts = tokenized.select(
-        F.col("doc_id").cast("long"), F.inline(F.when(F.size("ids") > 0, cut))
-    ).withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), shards).cast("int"))
     order = ["shard", F.size("ids").desc(), "doc_id", "start", "ids"]
     ordered = parts.repartition(shards, "shard").sortWithinPartitions(*order)
     return ordered.mapInArrow(partial(_pack_shards, layout), SEQUENCE_SCHEMA)

@@ -177,8 +177,8 @@ class Encoder:
         # Prefixes of one length do not depend on each other. The few long ones go one by one.
         for level in shallow:
             pairs = pa.array(last[befores[level]] * size + pieces[level]).dictionary_encode()
-            verdicts = np.fromiter(map(self._compatible, pairs.dictionary.to_numpy().tolist()), bool)
-            accepted = level[verdicts[pairs.indices.to_numpy()]]
+            verdicts = map(self._compatible, pairs.dictionary.to_numpy().tolist())
+            accepted = level[np.fromiter(verdicts, bool)[pairs.indices.to_numpy()]]
             last[ends[accepted]] = pieces[accepted]
         for match in deep:
             if self._compatible(last.item(befores[match]) * size + pieces.item(match)):
@@ -204,7 +204,8 @@ class Encoder:
         characters = ends[unknown] - np.searchsorted(borders, ends[unknown])
         counts[unknown] = byte_starts[characters + 1] - byte_starts[characters]
         ids = np.repeat(last[ends], counts)
-        ids[ids == NO_PIECE] = self._byte_ids[data[ranges(byte_starts[characters], counts[unknown])]]
+        their_bytes = data[ranges(byte_starts[characters], counts[unknown])]
+        ids[ids == NO_PIECE] = self._byte_ids[their_bytes]
         bounds = offsets_of(counts)[np.searchsorted(ends, borders)]
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 

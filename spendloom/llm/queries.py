@@ -84,9 +84,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's fingerprint in hexadecimal, and the least id among its near copies."""
-    return simhash_components(read_table(spark, data_dir, "documents")).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    groups = simhash_components(read_table(spark, data_dir, "documents"))
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

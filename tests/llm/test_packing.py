@@ -21,7 +21,8 @@ def written_parts(path, layout: packing.Layout) -> Counter:
     """Every segment in the files as its id, offset and ids, once the layout has been checked."""
     parts = Counter()
     for batch in pq.read_table(path).to_batches():
-        for row, ids, positions, bounds in zip(batch.to_pylist(), *packing.as_matrices(batch, layout)):
+        matrices = packing.as_matrices(batch, layout)
+        for row, ids, positions, bounds in zip(batch.to_pylist(), *matrices):
             assert (bounds[0], bounds[-1]) == (0, row["n_tokens"])
             assert (ids[bounds[-1] :] == layout.pad_id).all() and not positions[bounds[-1] :].any()
             for *place, start, end in zip(row["doc_ids"], row["doc_offsets"], bounds, bounds[1:]):

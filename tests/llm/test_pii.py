@@ -42,8 +42,8 @@ def test_known_formats_agree_with_a_plain_search(spark, tmp_path):
     rng = random.Random(3)
     parts = [
         *("a@b.example", "_x@y.z", "@", "10.0.0.1", "256.1.1.1", "0001.002.3.0255", "+1 (555) 010"),
-        *("4111 1111 1111 1111", "4111111111111112", "4222222222222", "0", "12", "-", ".", " ", "+"),
-        *("é", "\U0001f680", "\n", "word", "٣"),
+        *("4111 1111 1111 1111", "4111111111111112", "4222222222222", "0", "12", "-", ".", " "),
+        *("+", "é", "\U0001f680", "\n", "word", "٣"),
     ]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(1500)]
     rows = [*enumerate(texts, 1000), *odd_rows()]
@@ -87,7 +87,7 @@ def test_trust_spreads_from_seeds_through_patterns_to_new_formats(spark):
 
 def test_redaction_replaces_spans_and_leaves_everything_else(spark):
     cases = {f"write to p{n}@mail.example.": "write to [EMAIL]." for n in range(12)}
-    cases["\U0001f680é write to KEY-0042-X now, 10.0.0.1"] = "\U0001f680é write to [IDENTIFIER] now, [IP]"
+    cases["😀é write to KEY-0042-X now, 10.0.0.1"] = "😀é write to [IDENTIFIER] now, [IP]"
     cases["é 10.0.0.1@mail.example é"] = "é [EMAIL] é"
     cases["Version 2.0.1-beta, 1999"] = "Version 2.0.1-beta, 1999"
     redacted = pii.redact(documents(spark, [*enumerate(cases), *odd_rows()]))

@@ -90,7 +90,7 @@ def test_accuracy_on_the_held_out_part_of_the_sample(spark, sample_dir):
     scores = queries.toxicity_scores(spark, sample_dir).collect()
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in scores)
     clean, toxic = (
-        np.mean([row.predicted for row in scores if row.held_out and labels.get(row.doc_id) == mark])
+        np.mean([it.predicted for it in scores if it.held_out and labels.get(it.doc_id) == mark])
         for mark in (0, 1)
     )
     assert clean < 0.1 and toxic > 0.6
