@@ -33,6 +33,9 @@ HALF_SATURATIONS = (0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 2.8, 4.0)
 SHAPES = list(product(CARRY_OVERS, HALF_SATURATIONS))
 # A normal prior with deviation 1 on a channel's greatest lift, in logarithms.
 LIFT_PENALTY = 1.0
+# The season is always fitted. This prior makes a short series widen the interval instead.
+SEASON_PENALTY = 1.0
+CYCLES_PER_YEAR = (1, 2)
 MIN_DAYS = 56
 HOLDOUT_DAYS = 28
 REWEIGHTINGS = 8
@@ -45,7 +48,8 @@ def media_mix_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per channel, with a 90% interval. ``signups`` counts all signups of the period. The
     holdout errors are the mean daily error on the last four weeks when they are left out of the
     fit, with and without the channels. If the channels do not lower it, or the interval reaches
-    0, the data shows no clear effect. It takes eight weeks of data to estimate anything.
+    0, the data shows no clear effect. It takes eight weeks of data to estimate anything, and
+    ``no_estimate_because`` says what was lacking.
     """
     series = daily_series(dated_spend(read_ads(spark, data_dir)), read_snapshots(spark, data_dir))
     days = sorted(control_rows(series, "calendar days"))
@@ -54,16 +58,14 @@ def media_mix_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = np.array([day.signups for day in days], dtype=float)
     cents = np.array([day.cents for day in days], dtype=np.int64).reshape(-1, len(PLATFORMS))
 
-    if len(days) >= MIN_DAYS and joined.any():
-        estimates = attribute(joined, cents / 100)
-    else:
-        estimates = [()] * len(PLATFORMS)
+    lack = shortfall(joined)
+    estimates = [()] * len(PLATFORMS) if lack else attribute(joined, cents / 100)
     rows = [
-        (platform, len(days), int(spent), int(joined.sum()), *estimate)
+        (platform, len(days), int(spent), int(joined.sum()), lack, *estimate)
         for platform, spent, estimate in zip(PLATFORMS, cents.sum(axis=0), estimates)
     ]
     attributed = F.col("attributed_signups")
-    schema = "platform string, day_count int, cents bigint, signups bigint"
+    schema = "platform string, day_count int, cents bigint, signups bigint, lack string"
     schema += "".join(f", {name} double" for name in Attribution._fields)
     channels = literal_rows(spark, rows, schema)
     return channels.join(read_channels(spark, data_dir), "platform", "left").select(
@@ -82,6 +84,7 @@ def media_mix_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         "half_saturation_usd",
         "holdout_error",
         "baseline_holdout_error",
+        F.col("lack").alias("no_estimate_because"),
     )
 
 
@@ -115,6 +118,13 @@ class Attribution(NamedTuple):
     baseline_holdout_error: float
 
 
+def shortfall(joined: np.ndarray) -> str | None:
+    """Why nothing can be estimated from a series of daily signups, if that is so."""
+    if len(joined) < MIN_DAYS:
+        return f"fewer than {MIN_DAYS} days"
+    return None if joined.any() else "no signups"
+
+
 def attribute(joined: np.ndarray, spend: np.ndarray) -> list[Attribution]:
     """Each channel's estimates, from daily signups and a days-by-channels matrix of spend."""
     fit = _Fit(joined, spend)
@@ -145,7 +155,9 @@ class _Fit:
         self.baseline = list(range(len(responses), self.terms.shape[1]))
         self.choices = (0,) * spend.shape[1]
         self.expected = (joined + max(joined.mean(), 0.01)) / 2
-        penalty = np.diag([LIFT_PENALTY] * len(responses) + [1e-3] * len(self.baseline))
+        season = [SEASON_PENALTY] * 2 * len(CYCLES_PER_YEAR)
+        free = [1e-3] * (len(self.baseline) - len(season))
+        penalty = np.diag([LIFT_PENALTY] * len(responses) + free + season)
         known = self.terms[: len(joined)]
         for _ in range(REWEIGHTINGS):
             mean = self.expected[: len(joined)]
@@ -213,8 +225,7 @@ def _baseline_terms(days: int) -> np.ndarray:
     day = np.arange(days)
     years = day / 365.25
     weekdays = [day % 7 == weekday for weekday in range(7)]
-    cycles = (1, 2) if days > 365 else ()
-    season = [wave(2 * np.pi * cycle * years) for cycle in cycles for wave in (np.sin, np.cos)]
+    season = [wave(2 * np.pi * n * years) for n in CYCLES_PER_YEAR for wave in (np.sin, np.cos)]
     return np.column_stack([*weekdays, years, years**2, *season])
 
 

@@ -4,7 +4,6 @@
 row carries its own time, a hot key has as many moments as rows, and its timeline must be cut.
 """
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,28 +11,15 @@ from spendloom.functions.dates import hours_between, stamp
 from spendloom.operators.history import History
 from spendloom.storage.scratch import materialize
 
-MOMENTS_PER_TASK = 1_000_000
-SLICES_PER_TASK = 4
+# A key has at most this many slices in an hour, and a slice only the moments of that short time.
+SLICES_PER_HOUR = 12
 
 
 def numbered_versions(history: History, rows: DataFrame) -> DataFrame:
     """The versions with their ``version_no``, for a history whose moments are timestamps."""
-    (moments,) = rows.agg(F.approx_count_distinct(history.at)).first()
-    if moments <= MOMENTS_PER_TASK:
-        return history.numbered(history.versions(rows))
-    return _stitched_versions(history, _in_time_slices(history.observations(rows), history.at))
-
-
-def _in_time_slices(observations: DataFrame, at: str) -> DataFrame:
-    """Number consecutive spans of time that each hold about equally many observations."""
-    tasks = int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = SLICES_PER_TASK * tasks
-    hours = hours_between(stamp("2000-01-01"), F.col(at))
-    timed = materialize(observations).withColumn("hours", hours)
-    slicer = QuantileDiscretizer(
-        numBuckets=count, inputCol="hours", outputCol="slice", relativeError=0.25 / count
-    )
-    return slicer.fit(timed).transform(timed).withColumn("slice", F.col("slice").cast("int"))
+    hours = hours_between(stamp("2000-01-01"), F.col(history.at))
+    sliced = history.observations(rows).withColumn("slice", F.floor(hours * SLICES_PER_HOUR))
+    return _stitched_versions(history, materialize(sliced))
 
 
 def _stitched_versions(history: History, sliced: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from spendloom.operators import joins, long_history
+from spendloom.operators import joins
 from spendloom.session import build_session
 from spendloom.storage.table import Table
 from spendloom.storage.warehouse import Warehouse
@@ -66,7 +66,6 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 200)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
-    monkeypatch.setattr(long_history, "MOMENTS_PER_TASK", 3)
 
 
 @pytest.fixture

@@ -165,3 +165,45 @@ def test_attribution_finds_the_effective_channel_in_raw_tables(spark, inputs):
     assert result.signups.tolist() == [joined.sum()] * 2
     assert result.attributed_signups["meta"] == pytest.approx(caused, rel=0.3)
     assert result.attributed_signups["google"] < 0.15 * caused
+
+
+@pytest.mark.parametrize("days", [200, 365, 366])
+def test_a_season_that_spend_follows_is_not_credited_to_it(days):
+    rng = np.random.default_rng(0)
+    season = np.exp(0.5 * np.sin(np.arange(days) * 2 * np.pi / 365.25))
+    spend = season[:, None] * rng.gamma(4, 25, size=(days, 2))
+    joined = rng.poisson(40 * season).astype(float)
+    assert [channel.attributed_low for channel in attribute(joined, spend)] == [0, 0]
+
+
+def test_each_market_gets_its_own_effective_channel(spark, inputs):
+    spend, joined, caused = simulated_market(400)
+    days = [date(2024, 1, 1) + timedelta(offset) for offset in range(400)]
+
+    def campaigns(first: int, amount) -> list[tuple]:
+        return [
+            ad(day.isoformat(), f"c{market}", amount(usd))
+            for market in (0, 1)
+            for day, usd in zip(days, spend[:, first ^ market])
+        ]
+
+    data_dir = inputs(
+        meta_ads_spend=campaigns(0, lambda usd: round(usd * 100)),
+        google_ads_spend=campaigns(1, float),
+    )
+    markets = [(market, name, f"c{market}") for market in (0, 1) for name in ("meta", "google")]
+    signups = [(market, day) for market in (0, 1, 2) for day in np.repeat(days, joined)]
+    signups = [(number, *signup) for number, signup in enumerate(signups)] * 2
+    tables = {
+        "campaign_markets": pd.DataFrame(markets, columns=["market_id", "platform", "campaign_id"]),
+        "market_signups": pd.DataFrame(signups, columns=["signup_id", "market_id", "signup_date"]),
+    }
+    for name, table in tables.items():
+        table.to_parquet(f"{data_dir}/{name}.parquet")
+
+    result = frame(jobs.market_attribution(spark, data_dir)).set_index(["market_id", "platform"])
+    assert result.sort_index().signups.tolist() == [joined.sum()] * 4 + [0, 0]
+    for market, effective, idle in [(0, "meta", "google"), (1, "google", "meta")]:
+        assert result.attributed_signups[market, effective] == pytest.approx(caused, rel=0.3)
+        assert result.attributed_signups[market, idle] < 0.15 * caused
+    assert result.no_estimate_because[2, "meta"] == "fewer than 56 days"

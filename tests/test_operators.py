@@ -13,7 +13,7 @@ from spendloom.definitions import sql_definition
 from spendloom.operators import checks, frames
 from spendloom.operators.components import connected_components
 from spendloom.operators.frames import control_rows, literal_rows
-from spendloom.operators.joins import join_lookup
+from spendloom.operators.joins import join_large, join_lookup
 from spendloom.operators.ranking import running_totals
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.inputs import customer, march
@@ -51,6 +51,13 @@ def test_jobs_agree_when_lookups_are_too_large_to_broadcast(spark, hostile_dir,
     assert_matches_sql(getattr(jobs, name)(spark, hostile_dir), sql_definition(name), hostile_dir)
 
 
+def test_a_large_join_that_knows_its_hot_keys_equals_a_plain_join(spark, either_size):
+    rows = skewed_rows(spark)
+    lookup = rows.where("key % 2 = 1").groupBy("key").count()
+    joined = join_large(rows, lookup, ["key"], rows_per_key="count", bulky=True)
+    assert_same_rows(joined, rows.join(lookup, "key"))
+
+
 def test_rows_join_their_own_summaries_without_adaptive_execution(spark, hostile_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
