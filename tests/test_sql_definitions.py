@@ -1,5 +1,6 @@
 """Every job with a SQL definition returns exactly what the definition says."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -12,11 +13,14 @@ DEFINED = [name for name in jobs.__all__ if name in defined_names()]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, hostile_dir, empty_dir, sample_dir):
+def comparisons(request, spark, hostile_dir, empty_dir):
     """The selected comparisons, run side by side because small Spark jobs mostly wait."""
-    folders = {"hostile": hostile_dir, "empty": empty_dir, "sample": sample_dir}
+    folders = {"hostile": hostile_dir, "empty": empty_dir}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = request.getfixturevalue("sample_dir")
 
     def compare(data: str, name: str) -> None:
+        assert data in folders, "set TEST_DATA_DIR to the folder that holds the samples"
         result = getattr(jobs, name)(spark, folders[data])
         assert_matches_sql(result, sql_definition(name), folders[data])
 
