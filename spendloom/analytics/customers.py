@@ -1,4 +1,4 @@
-"""Reports on customer history. Each derives the history from the raw snapshots in one pass."""
+"""Reports on customer history. What is not stored is derived from the snapshots in one pass."""
 
 from datetime import datetime
 
@@ -11,14 +11,25 @@ from spendloom.functions.tiers import TIERS, is_paying, tier_rank
 from spendloom.models.customers import CHANGE_CAPTURE, CONTACT_HISTORY, HISTORY, TIER_HISTORY
 from spendloom.operators.frames import stack
 from spendloom.sources.tables import read_snapshots
+from spendloom.storage.warehouse import Warehouse
 
+STORED_HISTORY = "snapshots.snap_customers"
 MOMENTS = (datetime(2025, 3, 20, 6), datetime(2025, 3, 25, 12), datetime(2025, 3, 28, 12))
 
 
-def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve every customer's open version, with their number of versions and first appearance."""
+def customers_current(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Serve every customer's open version, with their number of versions and first appearance.
+
+    Given a warehouse, it reads the history stored there instead of the snapshots.
+    """
+    if warehouse_dir:
+        versions = Warehouse(spark, warehouse_dir).read(STORED_HISTORY)
+    else:
+        versions = HISTORY.versions(read_snapshots(spark, data_dir))
     so_far = HISTORY.by_version
-    versions = HISTORY.versions(read_snapshots(spark, data_dir)).withColumns(
+    versions = versions.withColumns(
         {
             "version_count": F.count("*").over(so_far),
             "first_seen_at": F.min("valid_from").over(so_far),
@@ -36,13 +47,23 @@ def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_as_of(
-    spark: SparkSession, data_dir: str, *, moments: tuple[datetime, ...] = MOMENTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    moments: tuple[datetime, ...] = MOMENTS,
 ) -> DataFrame:
-    """Reconstruct every customer as the warehouse knew them at past moments."""
-    known = read_snapshots(spark, data_dir).where(F.col("run_ts") <= stamp(max(moments)))
+    """Reconstruct every customer as the warehouse knew them at past moments.
+
+    Given a warehouse, it reads the history stored there instead of the snapshots.
+    """
+    if warehouse_dir:
+        versions = Warehouse(spark, warehouse_dir).read(STORED_HISTORY)
+    else:
+        known = read_snapshots(spark, data_dir).where(F.col("run_ts") <= stamp(max(moments)))
+        versions = CONTACT_HISTORY.versions(known)
     return (
-        CONTACT_HISTORY.versions(known)
-        .withColumn("as_of", F.explode(F.array(*map(stamp, set(moments)))))
+        versions.withColumn("as_of", F.explode(F.array(*map(stamp, set(moments)))))
         .where("valid_from <= as_of AND (valid_to IS NULL OR valid_to > as_of)")
         .select("as_of", "customer_id", "email", "plan_tier", "valid_from")
     )

@@ -1,14 +1,22 @@
-"""The command line: one subcommand per job, ``stream`` for live jobs and ``sql`` for questions."""
+"""The command line: one subcommand per job, and commands that work on an existing warehouse."""
 
 import argparse
 import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom import jobs
+from spendloom.models.calendar import FIRST_DAY, LAST_DAY
+from spendloom.plans.build import INPUTS, read_inputs, refresh_downstream
+from spendloom.plans.daily import daily_job
+from spendloom.plans.defaults import now
+from spendloom.plans.increments import LateInput
+from spendloom.plans.quality import audit_warehouse
+from spendloom.plans.watch import refresh_stale_tenants
 from spendloom.session import build_session
 from spendloom.sources.tables import MissingInput, require_input
 from spendloom.storage.warehouse import Warehouse
@@ -38,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     delivery = {name: options.pop(name, None) for name in ("output", "rows", "fail_if")}
     try:
         result = command(build_session(), **options)
-    except MissingInput as error:
+    except (MissingInput, LateInput) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
     return 0 if result is None else _deliver(result, **delivery)
 
@@ -54,6 +62,20 @@ def _sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def _audit(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return audit_warehouse(Warehouse(spark, warehouse_dir))
+
+
+def _rebuild(spark: SparkSession, data_dir: str, warehouse_dir: str, changed: list) -> DataFrame:
+    inputs = read_inputs(spark, data_dir)
+    return refresh_downstream(Warehouse(spark, warehouse_dir), {n: inputs[n] for n in changed})
+
+
+def _watch(spark: SparkSession, data_dir: str, warehouse_dir: str, **options) -> DataFrame:
+    job = daily_job(spark, data_dir, warehouse_dir, calendar=options["calendar"])
+    return refresh_stale_tenants(job, options["checked_at"])
+
+
 def _deliver(result: DataFrame, output: str | None, rows: int, fail_if: str | None) -> int:
     if output:
         result.write.parquet(output)
@@ -90,6 +112,25 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("warehouse_dir")
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
+
+    audit = commands.add_parser("audit", parents=[delivery], help="Check the stored tables.")
+    audit.add_argument("warehouse_dir")
+    audit.set_defaults(command=_audit)
+
+    about = "Load changed inputs and rebuild the tables that depend on them."
+    rebuild = commands.add_parser("rebuild", parents=[delivery], help=about)
+    rebuild.add_argument("data_dir")
+    rebuild.add_argument("warehouse_dir")
+    rebuild.add_argument("--changed", nargs="+", choices=INPUTS, default=INPUTS)
+    rebuild.set_defaults(command=_rebuild)
+
+    about = "Run the daily job for the tenants whose loaded data is stale."
+    watch = commands.add_parser("watch", parents=[delivery], help=about)
+    watch.add_argument("data_dir")
+    watch.add_argument("warehouse_dir")
+    watch.add_argument("--checked-at", type=datetime.fromisoformat, help="default: the present")
+    watch.add_argument("--calendar", type=date.fromisoformat, nargs=2)
+    watch.set_defaults(command=_watch, calendar=(FIRST_DAY, LAST_DAY))
     return parser
 
 
@@ -104,5 +145,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         else:
             many = typing.get_origin(parameter.annotation) is tuple
             reading = {"type": getattr(kind, "fromisoformat", kind), "nargs": "+" if many else None}
-        flag, shown = "--" + name.replace("_", "-"), "default: %(default)s"
-        command.add_argument(flag, default=parameter.default, help=shown, **reading)
+        if name in ("run_time", "checked_at"):
+            reading |= {"default": now(), "help": "default: the present"}
+        else:
+            reading |= {"default": parameter.default, "help": "default: %(default)s"}
+        command.add_argument("--" + name.replace("_", "-"), **reading)

@@ -34,6 +34,7 @@ from spendloom.analytics.estimates import (
 from spendloom.analytics.identity import customer_identity_groups
 from spendloom.learning.click_rate import click_rate_prediction
 from spendloom.learning.forecast import campaign_spend_forecast
+from spendloom.learning.market_mix import market_attribution
 from spendloom.learning.media_mix import media_mix_attribution
 from spendloom.learning.plan_mix import plan_mix_projection
 from spendloom.learning.propensity import upgrade_propensity
@@ -60,8 +61,10 @@ from spendloom.plans.customer_tables import (
 )
 from spendloom.plans.daily import (
     daily_refresh,
+    daily_refresh_customers,
     daily_refresh_failures,
     daily_refresh_gate,
+    daily_refresh_load_log,
     daily_refresh_restart,
 )
 from spendloom.plans.deliveries import csv_rejects, delivery_diff, header_drift, missing_deliveries
@@ -86,6 +89,7 @@ from spendloom.plans.spend_tables import (
     stg_spend,
 )
 from spendloom.plans.views import conform_customers, conform_google_spend, conform_meta_spend
+from spendloom.plans.watch import warehouse_freshness_watch
 from spendloom.streaming.customers import stream_customer_history, stream_customer_upsert
 from spendloom.streaming.monitors import stream_feed_outages, stream_quality_monitor
 from spendloom.streaming.spend import stream_channel_mart, stream_file_ingest, stream_spend_dedup
@@ -95,6 +99,9 @@ __all__ = [
     "daily_refresh_gate",
     "daily_refresh_failures",
     "daily_refresh_restart",
+    "daily_refresh_customers",
+    "daily_refresh_load_log",
+    "warehouse_freshness_watch",
     "load_meta_ads",
     "load_google_ads",
     "load_customers",
@@ -171,6 +178,7 @@ __all__ = [
     "click_rate_prediction",
     "campaign_spend_forecast",
     "media_mix_attribution",
+    "market_attribution",
     "plan_mix_projection",
     "upgrade_propensity",
     "campaign_response_curves",

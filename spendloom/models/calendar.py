@@ -20,9 +20,17 @@ def date_dimension(
     spark: SparkSession, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """One row per day, both ends included. ``year`` is the calendar year, not the ISO year."""
-    offsets = spark.range((last_day - first_day).days + 1, numPartitions=1)
-    day = F.date_add(F.lit(first_day), F.col("id").cast("int"))
-    return offsets.select(day.alias("date_key")).select(
+    return calendar_of_each(spark.range(1, numPartitions=1).select(), first_day, last_day)
+
+
+def calendar_of_each(owners: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The ``date_dimension`` for each row, such as a tenant, after that row's own columns."""
+    if last_day < first_day:
+        raise ValueError(f"the calendar ends on {last_day}, before it begins on {first_day}")
+    offsets = F.explode(F.sequence(F.lit(0), F.lit((last_day - first_day).days)))
+    days = owners.withColumn("offset", offsets)
+    return days.withColumn("date_key", F.date_add(F.lit(first_day), "offset")).select(
+        *owners.columns,
         "date_key",
         F.col("date_key").alias("date_day"),
         F.year("date_key").alias("year"),

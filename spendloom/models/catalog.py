@@ -1,12 +1,16 @@
 """The warehouse's ten core tables: their layer, what they are built from, and their checks."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from spendloom.functions.tiers import TIERS
 from spendloom.operators.checks import AcceptedValues, Check, Holds, NotNull, Relationship, Unique
 from spendloom.sources.feeds import AD_FEEDS, PLATFORMS
+from spendloom.storage.table import Table
+from spendloom.storage.warehouse import Warehouse
 
-CHANNELS = "bronze.channel_mapping"
+LOOKUP = "channel_mapping"
+CHANNELS = f"bronze.{LOOKUP}"
 
 
 @dataclass(frozen=True)
@@ -17,6 +21,8 @@ class Model:
     name: str
     inputs: tuple[str, ...] = ()
     checks: tuple[Check, ...] = ()
+    lookups: tuple[str, ...] = ()
+    partition_by: str | None = None
 
     @property
     def table(self) -> str:
@@ -28,6 +34,10 @@ class Model:
         """The table that holds the rows set aside while it was built."""
         return f"quarantine.{self.name}"
 
+    def stored_in(self, warehouse: Warehouse) -> Table:
+        """Its table in the layout that every job which writes it must keep."""
+        return warehouse.table(self.table, self.partition_by)
+
     def checks_of(self, kind: type) -> list[Check]:
         """Its checks of one kind, in declared order."""
         return [check for check in self.checks if isinstance(check, kind)]
@@ -81,14 +91,27 @@ _DECLARED = (
             Holds("spend_usd", "spend_usd >= 0"),
             Holds("spend_usd", "spend_usd >= 0", name="non_negative"),
         ),
+        partition_by="date_key",
     ),
     Model(
         "gold",
         "agg_channel_performance",
         inputs=("fct_daily_spend", "dim_campaign", "dim_date"),
         checks=_required("date_day", "platform", "total_spend_usd"),
+        lookups=(LOOKUP,),
     ),
 )
 
 # Every table comes after those that it is built from or checked against.
 MODELS = {model.name: model for model in _DECLARED}
+
+
+def downstream_of(changed: Iterable[str]) -> set[str]:
+    """The changed tables and lookups, and every table that is built from them in any steps."""
+    stale = set(changed)
+    if unknown := stale - {*MODELS, LOOKUP}:
+        raise ValueError(f"no such table: {', '.join(sorted(unknown))}")
+    for model in _DECLARED:
+        if stale & {*model.inputs, *model.lookups}:
+            stale.add(model.name)
+    return stale

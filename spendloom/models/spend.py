@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.numbers import cents_of, ratio, total, usd
 from spendloom.models.calendar import FIRST_DAY, LAST_DAY
-from spendloom.operators.conform import conform, conform_flagged, unconvertible_rows
+from spendloom.operators.conform import conform, conform_explained, conform_flagged
 from spendloom.operators.frames import stack
 from spendloom.sources.tables import RawAds
 
@@ -46,12 +46,13 @@ def flagged_spend(raw: RawAds) -> DataFrame:
     )
 
 
-def unconvertible_spend(raw: RawAds) -> DataFrame:
-    """The raw rows that ``spend_rows`` leaves out, and the columns at fault."""
-    return stack(
-        unconvertible_rows(rows, feed.fields).withColumn("platform", F.lit(feed.name))
+def explained_spend(raw: RawAds) -> DataFrame:
+    """Every raw row as a staged one, with ``failed_columns`` and its ``record`` if it is not."""
+    stacked = stack(
+        conform_explained(rows, feed.fields).withColumn("platform", F.lit(feed.name))
         for feed, rows in raw.items()
     )
+    return stacked.withColumn("spend_usd", usd("spend_cents", 12)).drop("spend_cents")
 
 
 def with_cents(stored: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Data checks. Each can list what violates it, and a table's checks are counted together."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -65,10 +66,6 @@ class Unique:
         """The repeated values with their ``row_count``."""
         return _count_values(rows, self.column, by).where("row_count > 1")
 
-    def failures(self, rows: DataFrame, tables: Tables, by: Sequence[str]) -> DataFrame:
-        """Rows whose ``failures`` add up to the check's result."""
-        return self.violations(rows, by).select(*by, F.lit(1).alias("failures"))
-
 
 @dataclass(frozen=True)
 class Relationship:
@@ -89,10 +86,6 @@ class Relationship:
         parents = tables[self.parent].select(*keys).distinct()
         return _count_values(rows, self.column, by, sums).join(parents, keys, "left_anti")
 
-    def failures(self, rows: DataFrame, tables: Tables, by: Sequence[str]) -> DataFrame:
-        """Rows whose ``failures`` add up to the check's result."""
-        return self.violations(rows, tables, by).select(*by, F.col("row_count").alias("failures"))
-
 
 @dataclass(frozen=True)
 class NoRows:
@@ -102,52 +95,72 @@ class NoRows:
     name: str
     column: str = "*"
 
-    def failures(self, rows: DataFrame, tables: Tables, by: Sequence[str]) -> DataFrame:
-        """Rows whose ``failures`` add up to the check's result."""
-        return tables[self.table].select(*by, F.lit(1).alias("failures"))
-
 
 RowCheck = NotNull | AcceptedValues | Holds
 Check = RowCheck | Unique | Relationship | NoRows
 
 
 def count_failures(
-    rows: DataFrame, checks: Sequence[Check], tables: Tables, by: Sequence[str] = ()
+    rows: DataFrame,
+    checks: Sequence[Check],
+    tables: Tables,
+    by: Sequence[str] = (),
+    key: str | None = None,
+    amount: str | None = None,
 ) -> DataFrame:
     """One row per group: its ``row_count``, and an array with the ``failures`` of each check.
 
-    All row checks share one scan. ``tables`` holds the other tables that the checks name.
+    ``tables`` holds the other tables that the checks name. Row and relationship checks share one
+    scan, which can also sum a column as ``amount``. A unique column takes another, which also
+    gives the ``key_count`` if it is the ``key``.
     """
     slots = {f"check_{index}": check for index, check in enumerate(checks)}
-    flags = [F.lit(1).alias("row_count")]
-    others = []
-    for slot, check in slots.items():
-        if isinstance(check, RowCheck):
-            flags.append(check.broken().cast("int").alias(slot))
-        else:
-            others.append(check.failures(rows, tables, by).withColumnRenamed("failures", slot))
+
+    def of_kind(kind: type) -> dict[str, Check]:
+        return {slot: check for slot, check in slots.items() if isinstance(check, kind)}
+
+    summed = {"row_count": F.lit(1)} | ({"amount": F.col(amount)} if amount else {})
+    flags = summed | {slot: check.broken().cast("int") for slot, check in of_kind(RowCheck).items()}
+    parts = [_row_counts(rows, flags, of_kind(Relationship), tables, by)]
+    for column in sorted({key, *(check.column for check in of_kind(Unique).values())} - {None}):
+        repeated = (F.col("row_count") > 1).cast("int")
+        own = [slot for slot, check in of_kind(Unique).items() if check.column == column]
+        counts = [*map(repeated.alias, own), F.lit(int(column == key)).alias("key_count")]
+        parts.append(_count_values(rows, column, by).select(*by, *counts))
+    for slot, check in of_kind(NoRows).items():
+        parts.append(tables[check.table].select(*by, F.lit(1).alias(slot)))
+    figures = [total(name).alias(name) for name in [*summed, *(["key_count"] if key else [])]]
     failures = F.array(*[total(slot) for slot in slots]).cast("array<bigint>")
-    return (
-        stack([rows.select(*by, *flags), *others])
-        .groupBy(*by)
-        .agg(total("row_count").alias("row_count"), failures.alias("failures"))
-    )
+    return stack(parts).groupBy(*by).agg(*figures, failures.alias("failures"))
 
 
-def check_report(checks: Mapping[str, Sequence[Check]], tables: Tables) -> DataFrame:
+def check_report(
+    checks: Mapping[str, Sequence[Check]], tables: Tables, by: Sequence[str] = ()
+) -> DataFrame:
     """One row per check of every table, with its ``failures`` and ``pass`` or ``fail``."""
+    counted = stack(
+        count_failures(tables[name], own, tables, by).withColumn("table_name", F.lit(name))
+        for name, own in checks.items()
+        if own
+    )
+    return report_rows(counted, checks, by)
 
-    def table_report(name: str) -> DataFrame:
-        results = F.arrays_zip(
-            F.lit([check.column for check in checks[name]]).alias("column_name"),
-            F.lit([check.name for check in checks[name]]).alias("check_name"),
-            "failures",
-        )
-        counted = count_failures(tables[name], checks[name], tables)
-        return counted.select(F.lit(name).alias("table_name"), F.inline(results))
 
-    report = stack(table_report(name) for name in checks if checks[name])
-    return report.withColumn("status", verdict(F.col("failures")))
+def report_rows(
+    counted: DataFrame, checks: Mapping[str, Sequence[Check]], by: Sequence[str] = ()
+) -> DataFrame:
+    """The report for rows of ``count_failures`` that carry their ``table_name``."""
+    labels = {name: [[check.column, check.name] for check in own] for name, own in checks.items()}
+    labels = F.from_json(F.lit(json.dumps(labels)), "map<string, array<array<string>>>")
+    results = F.inline(F.arrays_zip(labels[F.col("table_name")].alias("label"), "failures"))
+    return counted.select(*by, "table_name", results).select(
+        *by,
+        "table_name",
+        F.col("label")[0].alias("column_name"),
+        F.col("label")[1].alias("check_name"),
+        "failures",
+        verdict(F.col("failures")).alias("status"),
+    )
 
 
 def verdict(failures: Column) -> Column:
@@ -163,6 +176,42 @@ def require(name: str, checks: Sequence[Check], tables: Tables) -> None:
         raise ChecksFailed(f"{name} failed {', '.join(failed)}")
 
 
+def _row_counts(
+    rows: DataFrame,
+    flags: Mapping[str, Column],
+    related: Mapping[str, Relationship],
+    tables: Tables,
+    by: Sequence[str],
+) -> DataFrame:
+    """Rows that add up to the flags' totals and to each relationship's orphans, from one scan."""
+    columns = list(dict.fromkeys(check.column for check in related.values()))
+    flagged = rows.select(*by, *columns, *[flag.alias(name) for name, flag in flags.items()])
+    if not related:
+        return flagged
+
+    # Each grouping set sums all rows, so the flags are taken from the first one only.
+    grouped_by = F.coalesce(*[F.when(F.grouping(column) == 0, column) for column in columns])
+    values = flagged.groupingSets([[*by, column] for column in columns], *by, *columns).agg(
+        grouped_by.alias("_column"), *[F.sum(name).alias(name) for name in flags]
+    )
+    values = values.withColumn("_value", F.coalesce(*[F.col(c).cast("string") for c in columns]))
+    keys = [*by, "_column", "_value"]
+    parents = stack(
+        tables[check.parent]
+        .select(*by, F.lit(check.column), F.col(check.column).cast("string"), F.lit(True))
+        .toDF(*keys, slot)
+        for slot, check in related.items()
+    )
+    parents = parents.groupBy(*keys).agg(*[F.max(slot).alias(slot) for slot in related])
+
+    def orphans(slot: str) -> Column:
+        checked = (F.col("_column") == related[slot].column) & F.isnotnull("_value")
+        return F.when(checked & F.isnull(slot), F.col("row_count")).alias(slot)
+
+    once = [F.when(F.col("_column") == columns[0], F.col(name)).alias(name) for name in flags]
+    return values.join(parents, keys, "left").select(*by, *once, *map(orphans, related))
+
+
 def _count_values(
     rows: DataFrame, column: str, by: Sequence[str], sums: Sequence[str] = ()
 ) -> DataFrame:

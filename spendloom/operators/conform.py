@@ -48,19 +48,18 @@ def conform_flagged(raw: DataFrame, fields: Fields) -> DataFrame:
     return _convert(raw, fields).select(*_conformed_columns(raw, fields), convertible)
 
 
+def conform_explained(raw: DataFrame, fields: Fields) -> DataFrame:
+    """All rows under their conformed names. Those that fail also have the columns of a fault."""
+    fault = [F.when(_any_failed(fields), part).alias(name) for name, part in _fault(fields).items()]
+    return _convert(raw, fields).select(*_conformed_columns(raw, fields), *fault)
+
+
 def unconvertible_rows(raw: DataFrame, fields: Fields) -> DataFrame:
     """The rows that ``conform`` leaves out, with the mapped columns as one JSON ``record``."""
     names = [field.name for field in fields]
-    at_fault = [F.when(_failed(field), field.name) for field in fields if field.convert]
-    return (
-        _convert(raw, fields)
-        .where(_any_failed(fields))
-        .select(
-            *[name for name in raw.columns if name not in names],
-            F.concat_ws(",", *at_fault).alias("failed_columns"),
-            F.to_json(F.struct(*names)).alias("record"),
-        )
-    )
+    others = [name for name in raw.columns if name not in names]
+    failing = _convert(raw, fields).where(_any_failed(fields))
+    return failing.select(*others, *[part.alias(name) for name, part in _fault(fields).items()])
 
 
 def failed_values(raw: DataFrame, fields: Fields) -> DataFrame:
@@ -109,6 +108,13 @@ def _any_failed(fields: Fields) -> Column:
     return reduce(or_, [_failed(field) for field in fields if field.convert], F.lit(False))
 
 
+@cache
+def _fault(fields: Fields) -> dict[str, Column]:
+    at_fault = [F.when(_failed(field), field.name) for field in fields if field.convert]
+    record = F.to_json(F.struct(*[field.name for field in fields]))
+    return {"failed_columns": F.concat_ws(",", *at_fault), "record": record}
+
+
 @cache
 def _renamed(fields: Fields) -> tuple[Column, ...]:
     return tuple(F.col(_value(field)).alias(field.conformed) for field in fields)

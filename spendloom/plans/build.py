@@ -1,25 +1,30 @@
 """Build the staged, history and reporting tables from the raw tables, and check them."""
 
-from collections.abc import Callable, Collection
-from datetime import datetime
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
+from datetime import date, datetime
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.numbers import total
 from spendloom.models import star
-from spendloom.models.calendar import date_dimension
-from spendloom.models.catalog import CHANNELS, MODELS
+from spendloom.models.calendar import FIRST_DAY, LAST_DAY, date_dimension
+from spendloom.models.catalog import CHANNELS, LOOKUP, MODELS, downstream_of
 from spendloom.models.spend import with_cents
-from spendloom.operators.checks import Relationship, check_report
+from spendloom.operators.checks import Relationship, count_failures, report_rows
 from spendloom.operators.frames import stack
 from spendloom.plans.customer_tables import merge_ends, record_history, stage_customers
 from spendloom.plans.defaults import RUN_TIME
 from spendloom.plans.quality import REPORT
-from spendloom.plans.spend_tables import stage_spend
+from spendloom.plans.spend_tables import fact_by_day, stage_spend
 from spendloom.plans.views import conform_customers, spend_view
 from spendloom.session import in_parallel
-from spendloom.sources.tables import read_ads, read_channels, read_raw_tables, read_snapshots
+from spendloom.sources.feeds import AD_FEEDS, CUSTOMERS, FEEDS
+from spendloom.sources.tables import latest_snapshot, read_ads, read_channels, read_snapshots
+from spendloom.storage.scratch import checkpoint
+from spendloom.storage.table import Version
 from spendloom.storage.warehouse import Warehouse
 
 # For each table that is built: the key that is counted and the spend that is summed, if any.
@@ -32,6 +37,10 @@ ACCOUNTED = {
     "fct_daily_spend": ("spend_key", "spend_usd"),
     "agg_channel_performance": (None, "total_spend_usd"),
 }
+INPUTS = (*(feed.table for feed in FEEDS), LOOKUP)
+
+# Rows by the names in ``INPUTS``. Those of ``customers`` are snapshots with their ``run_ts``.
+Inputs = Mapping[str, DataFrame]
 
 
 def warehouse_build(
@@ -41,20 +50,47 @@ def warehouse_build(
     warehouse_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     tables: tuple[str, ...] = tuple(ACCOUNTED),
+    calendar: tuple[date, date] = (FIRST_DAY, LAST_DAY),
 ) -> DataFrame:
     """Build and store all tables, or the chosen ones, and account for their rows, keys and spend.
 
     A chosen table is built from the stored tables before it; those not stored yet are built too.
     Failed checks are recorded but block nothing.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    chosen = _with_missing_inputs(tables, warehouse)
-    for feed, raw in read_ads(spark, data_dir).items():
-        spend_view(raw, feed, run_time)
+    warehouse, inputs = Warehouse(spark, warehouse_dir), read_inputs(spark, data_dir)
+    for feed in AD_FEEDS:
+        spend_view(inputs[feed.table], feed, run_time)
     conform_customers(spark, data_dir, run_time=run_time)
-    _build(chosen, data_dir, warehouse)
-    _check(chosen, data_dir, warehouse)
-    return stack(_account(name, warehouse) for name in chosen)
+    return _build_and_check(_with_missing_inputs(tables, warehouse), inputs, warehouse, calendar)
+
+
+def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """All inputs of a build."""
+    ads = {feed.table: rows for feed, rows in read_ads(spark, data_dir).items()}
+    snapshots, channels = read_snapshots(spark, data_dir), read_channels(spark, data_dir)
+    return ads | {CUSTOMERS.table: snapshots, LOOKUP: channels}
+
+
+def load_raw(warehouse: Warehouse, inputs: Inputs) -> None:
+    """Replace the raw tables of these inputs. That of the customers holds their latest run."""
+    raw = _raw_tables(inputs)
+    in_parallel(warehouse.spark, *[partial(warehouse.store, MODELS[n].table, raw[n]) for n in raw])
+
+
+def refresh_downstream(warehouse: Warehouse, changed: Inputs) -> DataFrame:
+    """Load changed inputs, then rebuild and check only the tables that depend on them.
+
+    Unchanged inputs are read from their stored tables, and a table that is not stored yet is built
+    too. Returns, for every table, whether it was ``refreshed``, its size, and the rows that it
+    gained and lost.
+    """
+    before = {name: MODELS[name].stored_in(warehouse).current() for name in ACCOUNTED}
+    stale = downstream_of(changed)
+    chosen = [name for name in ACCOUNTED if name in stale or before[name] is None]
+    load_raw(warehouse, changed)
+    if chosen:
+        _build_and_check(chosen, changed, warehouse, (FIRST_DAY, LAST_DAY))
+    return stack(_change(name, name in chosen, before[name], warehouse) for name in ACCOUNTED)
 
 
 def _with_missing_inputs(tables: Collection[str], warehouse: Warehouse) -> list[str]:
@@ -67,45 +103,60 @@ def _with_missing_inputs(tables: Collection[str], warehouse: Warehouse) -> list[
             chosen |= {
                 name
                 for name in needed & set(ACCOUNTED)
-                if not warehouse.table(MODELS[name].table).exists()
+                if not MODELS[name].stored_in(warehouse).exists()
             }
     return [name for name in ACCOUNTED if name in chosen]
 
 
-def _build(chosen: Collection[str], data_dir: str, warehouse: Warehouse) -> None:
+def _raw_tables(inputs: Inputs) -> dict[str, DataFrame]:
+    return {
+        name: latest_snapshot(rows) if name == CUSTOMERS.table else rows
+        for name, rows in inputs.items()
+        if name != LOOKUP
+    }
+
+
+def _build_and_check(
+    chosen: Collection[str], inputs: Inputs, warehouse: Warehouse, calendar: tuple[date, date]
+) -> DataFrame:
     spark = warehouse.spark
 
     def run(**steps: Callable[[], object]) -> None:
         in_parallel(spark, *[step for name, step in steps.items() if name in chosen])
 
-    def staged() -> DataFrame:
-        return with_cents(warehouse.read("silver.stg_spend"))
+    # A table is first read once it is built, and its files are then listed only once.
+    @cache
+    def stored(name: str) -> DataFrame:
+        return warehouse.read(MODELS[name].table)
+
+    def store(name: str, rows: DataFrame) -> None:
+        MODELS[name].stored_in(warehouse).replace(rows)
+
+    def stage() -> None:
+        raw = {f: inputs[f.table] if f.table in inputs else stored(f.table) for f in AD_FEEDS}
+        stage_spend(raw, warehouse)
 
     def mart() -> DataFrame:
-        return star.channel_mart(
-            with_cents(warehouse.read("gold.fct_daily_spend")),
-            warehouse.read("gold.dim_date"),
-            warehouse.store(CHANNELS, read_channels(spark, data_dir)),
-        )
+        if LOOKUP in inputs:
+            warehouse.table(CHANNELS).replace(inputs[LOOKUP])
+        fact = with_cents(stored("fct_daily_spend"))
+        return star.channel_mart(fact, stored("dim_date"), warehouse.read(CHANNELS))
 
-    def store(name: str, rows: DataFrame) -> None:
-        warehouse.table(MODELS[name].table).replace(rows)
+    def staged() -> DataFrame:
+        return with_cents(stored("stg_spend"))
 
     def spend_tables() -> None:
-        run(
-            stg_spend=lambda: stage_spend(read_ads(spark, data_dir), warehouse),
-            dim_date=lambda: store("dim_date", date_dimension(spark)),
-        )
+        run(stg_spend=stage, dim_date=lambda: store("dim_date", date_dimension(spark, *calendar)))
         run(
             dim_campaign=lambda: store("dim_campaign", star.campaign_dimension(staged())),
-            fct_daily_spend=lambda: store("fct_daily_spend", star.daily_fact(staged())),
+            fct_daily_spend=lambda: store("fct_daily_spend", fact_by_day(staged())),
         )
         run(agg_channel_performance=lambda: store("agg_channel_performance", mart()))
 
     def customer_tables() -> None:
         if not {"stg_customers", "snap_customers"} & set(chosen):
             return
-        snapshots = read_snapshots(spark, data_dir)
+        snapshots = inputs[CUSTOMERS.table]
         ends = merge_ends(snapshots)
         run(
             stg_customers=lambda: stage_customers(snapshots, ends, warehouse),
@@ -113,25 +164,51 @@ def _build(chosen: Collection[str], data_dir: str, warehouse: Warehouse) -> None
         )
 
     in_parallel(spark, spend_tables, customer_tables)
+    checked = _raw_tables(inputs) | {name: stored(name) for name in chosen}
+    return _check(checked, stored, warehouse).where(F.col("table_name").isin(*chosen))
+
 
+def _check(
+    checked: Mapping[str, DataFrame], stored: Callable[[str], DataFrame], warehouse: Warehouse
+) -> DataFrame:
+    """Store the tables' check results, and return their accounts. The same scans give both."""
+
+    def counted(name: str) -> DataFrame:
+        model, (key, spend) = MODELS[name], ACCOUNTED.get(name, (None, None))
+        parents = {check.parent: stored(check.parent) for check in model.checks_of(Relationship)}
+        counts = count_failures(checked[name], model.checks, parents, key=key, amount=spend)
+        return counts.selectExpr(
+            f"'{name}' AS table_name",
+            "row_count",
+            f"bigint({'key_count' if key else 'NULL'}) AS key_count",
+            f"CAST({'amount' if spend else 'NULL'} AS decimal(18,2)) AS spend_usd",
+            "failures",
+        )
 
-def _check(chosen: Collection[str], data_dir: str, warehouse: Warehouse) -> None:
-    tables = read_raw_tables(warehouse.spark, data_dir)
-    checked = [*tables, *chosen]
-    for name in ACCOUNTED:
-        tables[name] = warehouse.table(MODELS[name].table).read_if_exists()
-    report = check_report({name: MODELS[name].checks for name in checked}, tables)
+    figures = checkpoint(stack(map(counted, checked)))
+    report = report_rows(figures, {name: MODELS[name].checks for name in checked})
     earlier = warehouse.table(REPORT).read_if_exists()
     if earlier is not None:
-        report = report.unionByName(earlier.where(~F.col("table_name").isin(checked)))
-    warehouse.table(REPORT).replace(report)
-
-
-def _account(name: str, warehouse: Warehouse) -> DataFrame:
-    key, spend = ACCOUNTED[name]
-    return warehouse.read(MODELS[name].table).agg(
+        report = report.unionByName(earlier.where(~F.col("table_name").isin(*checked)))
+    warehouse.table(REPORT).replace(report.coalesce(1))
+    return figures.drop("failures")
+
+
+def _change(name: str, refreshed: bool, before: Version | None, warehouse: Warehouse) -> DataFrame:
+    """Compare a table with its earlier state. Files that both share are not read for that."""
+    table = MODELS[name].stored_in(warehouse)
+    after = table.current()
+    old, new = set(before.folders if before else ()), set(after.folders)
+    sides = [
+        table.read(replace(after, folders=sorted(folders))).drop("state").withColumn("sign", sign)
+        for folders, sign in ((new - old, F.lit(1)), (old - new, F.lit(-1)))
+    ]
+    surplus = stack(sides).groupBy(*sides[0].columns[:-1]).agg(F.sum("sign").alias("surplus"))
+    counted = [surplus.select("surplus"), table.read(after).select(F.lit(1).alias("stored"))]
+    return stack(counted).agg(
         F.lit(name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        (F.count_distinct(key) if key else F.lit(None)).cast("bigint").alias("key_count"),
-        (total(spend) if spend else F.lit(None)).cast("decimal(18,2)").alias("spend_usd"),
+        F.lit(refreshed).alias("refreshed"),
+        F.count("stored").alias("row_count"),
+        total(F.greatest(F.col("surplus"), F.lit(0))).alias("rows_added"),
+        total(F.greatest(-F.col("surplus"), F.lit(0))).alias("rows_removed"),
     )

@@ -2,22 +2,26 @@
 
 import hashlib
 import re
+from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.models.customers import typed_customers
 from spendloom.operators.frames import control_rows, distinct_values, stack
+from spendloom.operators.joins import join_lookup
 from spendloom.operators.upsert import WatermarkUpsert
-from spendloom.plans.increments import THROUGH, beyond_progress, pending_increments
+from spendloom.plans.increments import LateInput
 from spendloom.sources import landing
 from spendloom.sources.feeds import CUSTOMERS
 from spendloom.sources.tables import read_lines
 from spendloom.storage.scratch import checkpoint, materialize
-from spendloom.storage.table import Table
+from spendloom.storage.table import Table, Version
 from spendloom.storage.warehouse import Warehouse
 
 UPSERT = WatermarkUpsert("customer_id", run="delivered_at", stamp="_loaded_at", scope=("tenant",))
+_DELIVERY = ["tenant", "delivered_at"]
 
 # Columns that the job needs for itself while it reads and merges a delivery.
 _RESERVED = {
@@ -38,7 +42,7 @@ def customer_upsert_new_columns(
     The stored table keeps every such column as text. The result has those named in ``show``.
     """
     table = Warehouse(spark, warehouse_dir).table("silver.delivered_customers")
-    upsert_deliveries(read_lines(spark, data_dir), table)
+    upsert_deliveries(read_lines(spark, data_dir, CUSTOMERS), table)
     stored = table.read()
     appended = [
         F.col(name) if name in stored.columns else F.lit(None).cast("string").alias(name)
@@ -50,24 +54,45 @@ def customer_upsert_new_columns(
 def upsert_deliveries(lines: DataFrame, table: Table) -> None:
     """Merge the deliveries that the table has not seen, a day at a time for all tenants.
 
-    The new lines are parsed and held against the watermarks once, before the first merge.
+    A ledger that is published with the rows lists the deliveries applied, so a tenant that lags
+    behind the others loses nothing. One that falls behind its own last delivery, or adds to one,
+    fails the job. New lines are parsed and held against the watermarks once, before any merge.
     """
     lines = landing.of_feeds(lines, CUSTOMERS)
-    is_new = beyond_progress("delivered_at", table)
-    files = checkpoint(landing.list_files(lines.where(is_new)))
+    ledger = Table(table.spark, f"{table.path}/deliveries")
+    recorded = table.progress("deliveries")
+    applied = recorded and Version(**recorded)
+    sent = checkpoint(lines.groupBy(*_DELIVERY).agg(F.count("*").alias("line_count")))
+    new, known = sent, None
+    if applied:
+        new = _unapplied(sent, ledger.read(applied))
+        known = stack([table.read(), ledger.read(applied).select("tenant")])
+        lines = join_lookup(lines, new, _DELIVERY, "left_semi", prune_by="delivered_at")
+    files = checkpoint(landing.list_files(lines))
     first_sent = _added_header_names(files)
-    rows = materialize(_read_delivered(lines.where(is_new), files, list(first_sent)))
+    rows = materialize(_read_delivered(lines, files, list(first_sent)))
 
     # Deliveries are counted apart from their rows, since an empty one also creates a table.
-    stamps = stack([rows, files.select("tenant", "delivered_at")])
-    known = stack([table.read(), lines.where(~is_new).select("tenant")]) if table.exists() else None
-    admitted = UPSERT.admit(rows, UPSERT.watermarks(stamps, known))
-
-    day_ends = files.groupBy(F.to_date("delivered_at")).agg(F.max("delivered_at").alias("end"))
-    ends = distinct_values(day_ends, "end", "delivery days")
-    for day, progress in pending_increments(admitted, "delivered_at", ends, table):
-        not_yet = [column_name(name) for name, at in first_sent.items() if at > progress[THROUGH]]
-        table.replace(UPSERT.merge(day.drop(*not_yet), table.read_if_exists()), progress)
+    admitted = UPSERT.admit(rows, UPSERT.watermarks(stack([rows, new.select(_DELIVERY)]), known))
+    days = distinct_values(new, F.to_date("delivered_at"), "delivery days")
+    for day in days or ([] if table.exists() else [date.min]):
+        of_day = F.to_date("delivered_at") == day.isoformat()
+        entries = ledger.draft(new.where(of_day))
+        applied = applied.plus(entries) if applied else entries
+        not_yet = [column_name(name) for name, first_day in first_sent.items() if first_day > day]
+        merged = UPSERT.merge(admitted.where(of_day).drop(*not_yet), table.read_if_exists())
+        table.replace(merged, {"deliveries": asdict(applied)})
+
+
+def _unapplied(sent: DataFrame, applied: DataFrame) -> DataFrame:
+    new = checkpoint(sent.join(applied, sent.columns, "left_anti"))
+    reached = applied.groupBy("tenant").agg(F.max("delivered_at").alias("reached"))
+    if late := new.join(reached, "tenant").where("delivered_at <= reached").first():
+        raise LateInput(
+            f"the delivery of {late.delivered_at} by {late.tenant!r} is new or has changed, but its"
+            f" table has reached {late.reached}: send it again as a later delivery"
+        )
+    return new
 
 
 def column_name(header_name: str) -> str:
@@ -83,11 +108,11 @@ def column_name(header_name: str) -> str:
     return f"extra_{re.sub(r'[^a-z0-9]+', '_', header_name.lower())}_{digest}"
 
 
-def _added_header_names(files: DataFrame) -> dict[str, str]:
-    """The header names beyond the expected ones, each with the time it was first delivered."""
+def _added_header_names(files: DataFrame) -> dict[str, date]:
+    """The header names beyond the expected ones, each with the day it was first delivered."""
     unexpected = F.explode(F.array_except("header", F.lit(CUSTOMERS.columns)))
     first = files.withColumn("name", unexpected).groupBy("name").agg(F.min("delivered_at"))
-    return {name: str(at) for name, at in sorted(control_rows(first, "added columns"))}
+    return {name: at.date() for name, at in sorted(control_rows(first, "added columns"))}
 
 
 def _read_delivered(lines: DataFrame, files: DataFrame, names: list[str]) -> DataFrame:

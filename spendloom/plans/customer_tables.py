@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import stamp
 from spendloom.models import customers
 from spendloom.operators.conform import unconvertible_rows
-from spendloom.operators.frames import distinct_values
+from spendloom.operators.frames import control_rows, distinct_values
 from spendloom.operators.long_history import numbered_versions
 from spendloom.plans.increments import THROUGH, pending_increments
 from spendloom.session import in_parallel
@@ -102,15 +102,18 @@ def customer_upsert_latest(
     """Keep exactly one row per customer, the newest, even if runs repeat ids or arrive late."""
     snapshots = read_snapshots(spark, data_dir)
     table = Warehouse(spark, warehouse_dir).table("silver.customers_latest")
-    merged = table.progress("runs") or []
-    pending = [str(run) for run in _runs(snapshots) if str(run) not in merged]
+    # Merging a run again is harmless, so one whose size has changed is simply merged again.
+    merged = table.progress("run_sizes") or {}
+    counts = control_rows(snapshots.groupBy("run_ts").count().dropna(), "customer runs")
+    sizes = {str(run): count for run, count in sorted(counts)}
+    pending = [run for run, size in sizes.items() if merged.get(run) != size]
     for runs in _merges(pending, runs_per_merge) or ([] if table.exists() else [[]]):
         chosen = F.col("run_ts").isin([stamp(run) for run in runs])
         rows = customers.identified_customers(snapshots.where(chosen))
         if table.exists():
             rows = rows.unionByName(table.read())
-        merged += runs
-        table.replace(customers.newest_customers(rows), {"runs": merged})
+        merged |= {run: sizes[run] for run in runs}
+        table.replace(customers.newest_customers(rows), {"run_sizes": merged})
     return table.read()
 
 

@@ -9,9 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import stamp
+from spendloom.models.calendar import FIRST_DAY, LAST_DAY
 from spendloom.models.catalog import MODELS
-from spendloom.plans.daily_run import CHECK_RESULTS, MART, STATUSES, DailyJob
-from spendloom.plans.defaults import RUN_TIME
+from spendloom.operators.frames import stack
+from spendloom.plans.daily_run import (
+    CHECK_RESULTS,
+    LOAD_LOG,
+    MART,
+    RUN_FILES,
+    STATUSES,
+    DailyJob,
+    tenant_tables,
+)
+from spendloom.plans.defaults import RUN_TIME, now
+from spendloom.plans.increments import LateInput
+from spendloom.sources.feeds import CUSTOMERS
 from spendloom.sources.tables import read_channels, read_lines
 from spendloom.storage.warehouse import Warehouse
 
@@ -22,12 +34,13 @@ def daily_refresh(
     *,
     warehouse_dir: str | None = None,
     run_time: datetime = RUN_TIME,
+    calendar: tuple[date, date] = (FIRST_DAY, LAST_DAY),
 ) -> DataFrame:
     """Load, build and check every tenant's tables, and return the published channel marts.
 
     Calling it again with the same run time finishes that run, or changes nothing if it is done.
     """
-    warehouse = _refreshed(spark, data_dir, warehouse_dir, run_time)
+    warehouse = run_daily_job(spark, data_dir, warehouse_dir, run_time, calendar)
     return warehouse.read(MODELS[MART].table).drop("tenant_folder")
 
 
@@ -37,9 +50,11 @@ def daily_refresh_gate(
     *,
     warehouse_dir: str | None = None,
     run_time: datetime = RUN_TIME,
+    calendar: tuple[date, date] = (FIRST_DAY, LAST_DAY),
 ) -> DataFrame:
     """Run the daily job and report which of each tenant's tables passed, failed or were skipped."""
-    return _of_run(_refreshed(spark, data_dir, warehouse_dir, run_time).read(STATUSES), run_time)
+    warehouse = run_daily_job(spark, data_dir, warehouse_dir, run_time, calendar)
+    return _of_run(warehouse.read(STATUSES), run_time)
 
 
 def daily_refresh_failures(
@@ -48,9 +63,10 @@ def daily_refresh_failures(
     *,
     warehouse_dir: str | None = None,
     run_time: datetime = RUN_TIME,
+    calendar: tuple[date, date] = (FIRST_DAY, LAST_DAY),
 ) -> DataFrame:
     """Run the daily job and list the checks that each tenant failed, to tell it what to fix."""
-    results = _refreshed(spark, data_dir, warehouse_dir, run_time).read(CHECK_RESULTS)
+    results = run_daily_job(spark, data_dir, warehouse_dir, run_time, calendar).read(CHECK_RESULTS)
     return _of_run(results, run_time).where("failures > 0").drop("status")
 
 
@@ -61,24 +77,101 @@ def daily_refresh_restart(
     warehouse_dir: str | None = None,
     run_at: time = RUN_TIME.time(),
     rehearse_stop: bool = True,
+    calendar: tuple[date, date] = (FIRST_DAY, LAST_DAY),
 ) -> DataFrame:
     """Run the daily job for every delivery day not yet done, and sum up what each tenant sees.
 
     With ``rehearse_stop`` the last run is abandoned once spend is staged and then started again
     from storage alone, as it would be after a crash.
     """
-    job = DailyJob(read_lines(spark, data_dir), read_channels(spark, data_dir), warehouse_dir)
+    job = daily_job(spark, data_dir, warehouse_dir, calendar=calendar)
+    catch_up(job, run_at, rehearse_stop=rehearse_stop)
+    return publication_summary(job.warehouse)
+
+
+def daily_refresh_customers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_at: time = RUN_TIME.time(),
+    gate_customers: bool = False,
+) -> DataFrame:
+    """Run the daily job for every delivery day not yet done, and return the customer tables.
+
+    These are each tenant's staged customers and their history, told apart by ``table_name``.
+    Failed checks of the staged table are recorded, but hold it back only with ``gate_customers``.
+    """
+    job = daily_job(spark, data_dir, warehouse_dir, gate_customers=gate_customers)
+    catch_up(job, run_at)
+    tables = stack(
+        job.warehouse.read(MODELS[name].table).withColumns(
+            {"table_name": F.lit(name), "signup_date": F.col("signup_date").cast("string")}
+        )
+        for name in ("stg_customers", "snap_customers")
+    )
+    validity = ["valid_from", "valid_to", "version_id"]
+    return tables.select("tenant", "table_name", *CUSTOMERS.columns, *validity)
+
+
+def daily_refresh_load_log(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_at: time = RUN_TIME.time(),
+) -> DataFrame:
+    """Run the daily job for every delivery day not yet done, and list what each run loaded."""
+    job = daily_job(spark, data_dir, warehouse_dir)
+    catch_up(job, run_at)
+    log = job.warehouse.read(LOAD_LOG)
+    return log.select(F.col("run_time").alias("run_ts"), "*").drop("run", "run_time")
+
+
+def daily_job(spark: SparkSession, data_dir: str, warehouse_dir: str | None, **options) -> DailyJob:
+    """The daily job over all deliveries of an input folder, with the options of ``DailyJob``."""
+    lines, channels = read_lines(spark, data_dir), read_channels(spark, data_dir)
+    return DailyJob(lines, channels, tenant_tables(spark, warehouse_dir), **options)
+
+
+def run_daily_job(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    run_time: datetime | None = None,
+    calendar: tuple[date, date] = (FIRST_DAY, LAST_DAY),
+) -> Warehouse:
+    """Make or finish one run over the latest deliveries, by default at the present time.
+
+    Repeating a finished run after new files have landed is an error, as it would not read them.
+    """
+    run_time, warehouse = run_time or now(), tenant_tables(spark, warehouse_dir)
+    is_new = warehouse.table(RUN_FILES).progress("run_time") != str(run_time)
+    lines = read_lines(spark, data_dir, latest_suffices=is_new)
+    job = DailyJob(lines, read_channels(spark, data_dir), warehouse, calendar)
+    if job.last_finished_run() == run_time and job.has_unread_deliveries():
+        raise LateInput(f"files have landed since the run of {run_time}: pass a later run time")
+    job.start(run_time).finish()
+    return warehouse
+
+
+def catch_up(
+    job: DailyJob,
+    run_at: time = RUN_TIME.time(),
+    before: date = date.max,
+    rehearse_stop: bool = False,
+) -> None:
+    """Make the run of every delivery day that has none yet. Each sees its whole day's files."""
     # Before the first delivery, a run dated before any real one creates the empty tables.
-    days = job.delivery_days() or [date.min]
+    days = [day for day in job.delivery_days() or [date.min] if day < before]
     done = job.last_finished_run()
     for day in days:
-        run_time = datetime.combine(day, run_at)
+        run_time, day_end = datetime.combine(day, run_at), datetime.combine(day, time.max)
         if done and run_time <= done:
             continue
         if rehearse_stop and day == days[-1]:
-            job.start(run_time, delivered_through=day).stage_spend()
-        job.start(run_time, delivered_through=day).finish()
-    return publication_summary(job.warehouse)
+            job.start(run_time, delivered_through=day_end).stage_spend()
+        job.start(run_time, delivered_through=day_end).finish()
 
 
 def publication_summary(warehouse: Warehouse) -> DataFrame:
@@ -107,14 +200,5 @@ def publication_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _refreshed(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, run_time: datetime
-) -> Warehouse:
-    lines = read_lines(spark, data_dir, latest_suffices=True)
-    job = DailyJob(lines, read_channels(spark, data_dir), warehouse_dir)
-    job.start(run_time).finish()
-    return job.warehouse
-
-
 def _of_run(audit_rows: DataFrame, run_time: datetime) -> DataFrame:
     return audit_rows.where(F.col("run_time") == stamp(run_time)).drop("run", "run_time")

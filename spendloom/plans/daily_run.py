@@ -1,60 +1,99 @@
 """The steps of the daily job, in the order in which its tables depend on each other."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import stamp
 from spendloom.models import customers, star
-from spendloom.models.calendar import date_dimension
+from spendloom.models.calendar import FIRST_DAY, LAST_DAY, calendar_of_each
 from spendloom.models.catalog import CHANNELS, MODELS
-from spendloom.models.spend import STAGED_COLUMNS, spend_rows, unconvertible_spend, with_cents
+from spendloom.models.spend import STAGED_COLUMNS, explained_spend, with_cents
 from spendloom.operators.checks import NoRows
 from spendloom.operators.conform import unconvertible_rows
-from spendloom.operators.frames import control_rows, distinct_values, literal_rows
-from spendloom.plans.gate import Gate
-from spendloom.plans.loads import raw_rows
+from spendloom.operators.frames import control_rows, distinct_values, literal_rows, stack
+from spendloom.plans.gate import Gate, tenant_folder
+from spendloom.plans.loads import load_log, raw_or_rejected
+from spendloom.plans.spend_tables import UNCONVERTIBLE_COLUMNS
 from spendloom.session import in_parallel
 from spendloom.sources import landing
 from spendloom.sources.feeds import AD_FEEDS, CUSTOMERS, FEEDS, Feed
+from spendloom.sources.tables import MissingInput
 from spendloom.storage.scratch import checkpoint
-from spendloom.storage.table import Version
+from spendloom.storage.table import Table
 from spendloom.storage.warehouse import Warehouse
 
 MART = "agg_channel_performance"
 STATUSES = "audit.table_statuses"
 CHECK_RESULTS = "audit.check_results"
+LOAD_LOG = "audit.load_log"
+RUN_FILES = "audit.run_files"
 TENANT = ["tenant"]
+_CONVERTIBLE = [NoRows("set_aside", "convertible")]
+
+
+def run_label(run_time: datetime) -> str:
+    """The name of a run's partition in the audit tables."""
+    return run_time.isoformat().replace(":", "")
+
+
+def tenant_tables(spark: SparkSession, warehouse_dir: str | None) -> Warehouse:
+    """The part of a warehouse that the daily job keeps."""
+    return Warehouse(spark, warehouse_dir and f"{warehouse_dir}/tenants")
 
 
 class DailyJob:
-    """The inputs and the warehouse that the runs of the daily job share."""
+    """The inputs, settings and warehouse that the runs of the daily job share.
 
-    def __init__(self, lines: DataFrame, channels: DataFrame, warehouse_dir: str | None = None):
-        spark = lines.sparkSession
-        self.warehouse = Warehouse(spark, warehouse_dir and f"{warehouse_dir}/tenants")
+    Without ``gate_customers``, staged customers are published even if they fail their checks.
+    """
+
+    def __init__(
+        self,
+        lines: DataFrame,
+        channels: DataFrame,
+        warehouse: Warehouse,
+        calendar: tuple[date, date] = (FIRST_DAY, LAST_DAY),
+        gate_customers: bool = True,
+    ):
         self.lines = lines
         self.channels = channels
+        self.warehouse = warehouse
+        self.calendar = tuple(calendar)
+        self.gate_customers = gate_customers
         self.files = checkpoint(landing.list_files(lines))
-        onboarding = self.files.groupBy("tenant", "feed").agg(F.to_date(F.min("delivered_at")))
-        self.first_deliveries = control_rows(onboarding, "feeds of tenants")
-
-    def start(self, run_time: datetime, delivered_through: date = date.max) -> "DailyRun":
-        """Begin or resume a run over each feed's latest delivery up to a day."""
-        files = landing.of_feeds(self.files, *FEEDS).where(
-            F.to_date("delivered_at") <= delivered_through.isoformat()
-        )
-        lines = landing.with_layout(self.lines, landing.latest_delivery(files))
-        delivered = {
-            (tenant, feed)
-            for tenant, feed, first_day in self.first_deliveries
-            if first_day <= delivered_through
-        }
-        tenants = sorted({row.tenant for row in self.first_deliveries})
-        return DailyRun(lines, delivered, self.channels, Gate(self.warehouse, tenants, run_time))
+        self.tenants = distinct_values(self.files, "tenant", "tenants")
+
+    def start(
+        self,
+        run_time: datetime,
+        delivered_through: datetime = datetime.max,
+        tenants: Sequence[str] | None = None,
+    ) -> "DailyRun":
+        """Begin or resume a run, for all tenants or some, over the latest deliveries up to a time.
+
+        The choice of files is stored first. A resumed run keeps to it, whatever has landed since.
+        """
+        finished = self.last_finished_run()
+        if finished and finished > run_time:
+            raise ValueError(f"the last run was at {finished}, later than {run_time}")
+        chosen = self.warehouse.table(RUN_FILES)
+        if chosen.progress("run_time") != str(run_time):
+            files = self._latest_files(F.col("delivered_at") <= stamp(delivered_through))
+            if tenants is not None:
+                files = files.where(F.col("tenant").isin(list(tenants)))
+            names = self.tenants if tenants is None else sorted(tenants)
+            chosen.replace(files, {"run_time": str(run_time), "tenants": names})
+        elif finished != run_time and _has_others(chosen.read(), self.files):
+            raise MissingInput(f"files of the run of {run_time} are gone: start a later run")
+        return DailyRun(self, chosen, run_time)
+
+    def has_unread_deliveries(self) -> bool:
+        """Whether any tenant's latest files are not those that the last run read."""
+        return _has_others(self._latest_files(F.lit(True)), self.warehouse.read(RUN_FILES))
 
     def delivery_days(self) -> list[date]:
         """The days on which any tenant delivered."""
@@ -65,23 +104,29 @@ class DailyJob:
         run_time = self.warehouse.table(STATUSES).progress("run_time")
         return run_time and datetime.fromisoformat(run_time)
 
+    def _latest_files(self, among: Column) -> DataFrame:
+        return landing.latest_delivery(landing.of_feeds(self.files, *FEEDS).where(among))
+
+
+def _has_others(files: DataFrame, known: DataFrame) -> bool:
+    return not files.join(known, list(landing.FILE), "left_anti").isEmpty()
+
 
 class DailyRun:
     """One attempt at one run. It skips the tables that an earlier attempt finished."""
 
-    def __init__(
-        self, lines: DataFrame, delivered: set[tuple[str, str]], channels: DataFrame, gate: Gate
-    ):
-        self.spark = lines.sparkSession
-        self.lines = lines
-        self.delivered = delivered
-        self.channels = channels
-        self.gate = gate
+    def __init__(self, job: DailyJob, chosen: Table, run_time: datetime):
+        self.spark = job.warehouse.spark
+        self.job = job
+        self.files = chosen.read()
+        self.lines = landing.with_layout(job.lines, self.files)
+        self.gate = Gate(job.warehouse, chosen.progress("tenants"), run_time)
 
     def finish(self) -> None:
         """Build all tables, independent ones side by side, and store the run's results."""
-        in_parallel(self.spark, self._spend_tables, self._customer_tables)
-        self._record_results()
+        if self.job.last_finished_run() != self.gate.run_time:
+            in_parallel(self.spark, self._spend_tables, self._customer_tables)
+            self._record_results()
 
     def stage_spend(self) -> None:
         """The first part of a run: load the ad feeds and stage their rows."""
@@ -90,9 +135,8 @@ class DailyRun:
         self._build(stg_spend=self._staged_spend)
 
     def _spend_tables(self) -> None:
-        _, channels = in_parallel(
-            self.spark, self.stage_spend, lambda: self.gate.warehouse.store(CHANNELS, self.channels)
-        )
+        store_channels = partial(self.gate.warehouse.store, CHANNELS, self.job.channels)
+        _, channels = in_parallel(self.spark, self.stage_spend, store_channels)
         if not (self.gate.finished("dim_campaign") and self.gate.finished("fct_daily_spend")):
             self._star()
         self._build(agg_channel_performance=partial(self._mart, channels))
@@ -105,26 +149,39 @@ class DailyRun:
         pending = [step for name, step in steps.items() if not self.gate.finished(name)]
         in_parallel(self.spark, *pending)
 
+    def _tenants(self, names: Sequence[str]) -> DataFrame:
+        return literal_rows(self.spark, [[name] for name in names], "tenant string")
+
     def _load(self, feed: Feed) -> None:
-        records = landing.parse_records(self.lines, feed)
-        draft, rejects = self._write(
-            feed.table, raw_rows(records, feed, self.gate.run_time), landing.rejected(records)
-        )
-        never_sent = [[t] for t in self.gate.tenants if (t, feed.name) not in self.delivered]
-        silent = literal_rows(self.spark, never_sent, "tenant string")
+        rows, columns = raw_or_rejected(self.lines, feed, self.gate.run_time)
+        draft, others = self.gate.draft_where(feed.table, rows, F.isnull("reason"), columns)
+        rejects = self.gate.quarantine(feed.table, landing.rejected(others))
+        senders = landing.of_feeds(self.files, feed)
+        silent = self._tenants(self.gate.tenants).join(senders, "tenant", "left_anti")
         checks = [NoRows("silent", "delivered"), NoRows("rejects", "no_rejected_lines")]
-        self.gate.publish(feed.table, draft, checks, {"silent": silent, "rejects": rejects})
+        related = {"silent": silent, "rejects": rejects}
+        self.gate.publish(feed.table, draft, checks, related, blocking=False)
 
     def _calendar(self) -> None:
-        days = date_dimension(self.spark).withColumn(
-            "tenant", F.explode(F.lit(self.gate.tenants).cast("array<string>"))
-        )
-        self.gate.publish("dim_date", self.gate.draft("dim_date", days))
+        """Write the calendar only for the tenants that have none yet, or another one."""
+        stored, sound = self.gate.version("dim_date"), set()
+        if stored:
+            ends = F.min("date_key"), F.max("date_key")
+            spans = self.gate.read("dim_date", stored).groupBy("tenant").agg(*ends)
+            sound = {it[0] for it in control_rows(spans, "tenants") if it[1:] == self.job.calendar}
+        lacking = self._tenants([tenant for tenant in self.gate.tenants if tenant not in sound])
+        draft = self.gate.draft("dim_date", calendar_of_each(lacking, *self.job.calendar))
+        if stored:
+            draft = draft.plus(stored.only(map(tenant_folder, sound)))
+        self.gate.publish("dim_date", draft)
 
     def _staged_spend(self) -> None:
-        raw = {feed: self.gate.rows(feed.table, "stg_spend") for feed in AD_FEEDS}
-        staged = spend_rows(raw).select("tenant", *STAGED_COLUMNS)
-        self._publish_staged("stg_spend", staged, unconvertible_spend(raw))
+        rows = explained_spend({feed: self.gate.rows(feed.table, "stg_spend") for feed in AD_FEEDS})
+        columns = ["tenant", *STAGED_COLUMNS]
+        draft, others = self.gate.draft_where("stg_spend", rows, F.isnull("record"), columns)
+        faults = others.select("tenant", *UNCONVERTIBLE_COLUMNS)
+        set_aside = self.gate.quarantine("stg_spend", faults)
+        self.gate.publish("stg_spend", draft, _CONVERTIBLE, {"set_aside": set_aside})
 
     def _star(self) -> None:
         spend = with_cents(self.gate.rows("stg_spend", "fct_daily_spend"))
@@ -150,49 +207,45 @@ class DailyRun:
         self.gate.publish(MART, self.gate.draft(MART, mart))
 
     def _staged_customers(self) -> None:
-        raw = self._customer_snapshot("stg_customers")
-        rows = customers.typed_customers(raw)
-        stored = self.gate.rows("stg_customers", "stg_customers")
+        name = "stg_customers"
+        raw = self._customer_snapshot(name)
+        rows, stored = customers.typed_customers(raw), self.gate.rows(name, name)
         if stored is not None:
-            upsert = customers.TENANT_UPSERT
-            rows = upsert.merge(upsert.admit(rows, upsert.watermarks(rows, stored)), stored)
-        staged = rows.select("tenant", *CUSTOMERS.columns)
-        self._publish_staged("stg_customers", staged, unconvertible_rows(raw, CUSTOMERS.fields))
+            upsert, started = customers.TENANT_UPSERT, self._tenants(self.gate.published_for(name))
+            watermarks = upsert.watermarks(rows, stack([stored, started]))
+            rows = upsert.merge(upsert.admit(rows, watermarks), stored)
+        draft, set_aside = in_parallel(
+            self.spark,
+            lambda: self.gate.draft(name, rows.select("tenant", *CUSTOMERS.columns)),
+            lambda: self.gate.quarantine(name, unconvertible_rows(raw, CUSTOMERS.fields)),
+        )
+        related = {"set_aside": set_aside}
+        self.gate.publish(name, draft, _CONVERTIBLE, related, blocking=self.job.gate_customers)
 
     def _history(self) -> None:
-        raw = self._customer_snapshot("snap_customers")
-        stored = self.gate.rows("snap_customers", "snap_customers")
-        still_open = None if stored is None else stored.where(F.isnull("valid_to"))
+        """Rewrite the open versions. Those that close join the files of earlier closed ones."""
+        name = "snap_customers"
+        raw, still_open = self._customer_snapshot(name), self.gate.rows(name, name)
         versions = customers.customer_versions(raw, still_open, customers.TENANT_HISTORY)
-        if stored is not None:
-            versions = versions.unionByName(stored.where(F.isnotnull("valid_to")))
-        self.gate.publish("snap_customers", self.gate.draft("snap_customers", versions))
+        self.gate.publish(name, self.gate.draft(name, versions, final=F.isnotnull("valid_to")))
 
     def _customer_snapshot(self, building: str) -> DataFrame:
         return self.gate.rows("customers", building).withColumn("run_ts", stamp(self.gate.run_time))
 
-    def _publish_staged(self, name: str, rows: DataFrame, unconvertible: DataFrame) -> None:
-        draft, set_aside = self._write(name, rows, unconvertible)
-        checks = [NoRows("set_aside", "convertible")]
-        self.gate.publish(name, draft, checks, {"set_aside": set_aside})
-
-    def _write(self, name: str, rows: DataFrame, bad_rows: DataFrame) -> tuple[Version, DataFrame]:
-        draft, set_aside = in_parallel(
-            self.spark,
-            lambda: self.gate.draft(name, rows),
-            lambda: self.gate.warehouse.store(MODELS[name].quarantine, bad_rows),
-        )
-        return draft, set_aside
-
     def _record_results(self) -> None:
         """Store the run's audit rows. The statuses come last and mark the run as finished."""
-        results = {CHECK_RESULTS: self.gate.check_results(), STATUSES: self.gate.table_statuses()}
-        run_time = self.gate.run_time
-        run = run_time.isoformat().replace(":", "")
+        raw = {feed: self.gate.rows(feed.table, feed.table) for feed in FEEDS}
+        rejects = stack(self.gate.warehouse.read(MODELS[feed.table].quarantine) for feed in FEEDS)
+        results = {
+            LOAD_LOG: load_log(self.files, raw, rejects),
+            CHECK_RESULTS: self.gate.check_results(),
+            STATUSES: self.gate.table_statuses(),
+        }
+        run_time, run = self.gate.run_time, run_label(self.gate.run_time)
         tags = {"run_time": stamp(run_time), "run": F.lit(run)}
         tables = [self.gate.warehouse.table(name, partition_by="run") for name in results]
         writes = [
-            partial(table.draft, rows.withColumns(tags).coalesce(1))
+            partial(table.draft, rows.withColumns(tags).hint("rebalance"))
             for table, rows in zip(tables, results.values())
         ]
         for table, draft in zip(tables, in_parallel(self.spark, *writes)):

@@ -1,6 +1,15 @@
-"""The times that jobs use when the caller names none. No job reads the clock."""
+"""The times that jobs use when the caller names none.
 
-from datetime import datetime
+The Python functions of batch jobs default to fixed times, so that their results can be repeated.
+The command line and the entry points for schedulers default to the present.
+"""
+
+from datetime import UTC, datetime
 
 RUN_TIME = datetime(2025, 4, 1, 6)
 CHECK_TIME = datetime(2025, 4, 2, 12)
+
+
+def now() -> datetime:
+    """The present second, in UTC without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)

@@ -19,7 +19,7 @@ def csv_rejects(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Validate every delivered line against its feed and quarantine bad ones with the reason."""
-    lines = landing.of_feeds(read_lines(spark, data_dir), *FEEDS)
+    lines = read_lines(spark, data_dir, *FEEDS)
     laid_out = landing.with_layout(lines, landing.list_files(lines))
     rejects = stack(landing.rejected(landing.parse_records(laid_out, feed)) for feed in FEEDS)
     return Warehouse(spark, warehouse_dir).store("quarantine.csv_rejects", rejects)
@@ -27,7 +27,7 @@ def csv_rejects(
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the columns that are missing, added or moved in each delivery's headers."""
-    files = landing.list_files(landing.of_feeds(read_lines(spark, data_dir), *FEEDS))
+    files = landing.list_files(read_lines(spark, data_dir, *FEEDS, outline_suffices=True))
     names = files.withColumn("expected", landing.expected_header()).withColumn(
         "column_name", F.explode(F.array_union("expected", "header"))
     )
@@ -52,7 +52,7 @@ def missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     Every feed is expected from every tenant on each day on which anything was delivered.
     """
     deliveries = checkpoint(
-        read_lines(spark, data_dir)
+        read_lines(spark, data_dir, outline_suffices=True)
         .groupBy(*DELIVERY)
         .agg(F.bool_or(landing.is_data_line()).alias("has_data"))
         .withColumn("delivery_day", F.to_date("delivered_at"))
@@ -90,7 +90,7 @@ def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     Every row counts for its own delivery and against the next one, so a single aggregation
     gives all differences and no delivery is joined to another.
     """
-    lines = landing.of_feeds(read_lines(spark, data_dir), *AD_FEEDS)
+    lines = read_lines(spark, data_dir, *AD_FEEDS)
     files = checkpoint(landing.list_files(lines))
     in_order = Window.partitionBy("tenant", "feed").orderBy("delivered_at")
     sequence = successors(files, "delivered_at", ["tenant", "feed"]).withColumn(

@@ -50,7 +50,7 @@ def tenant_freshness(
         )
 
     feeds = F.array(*map(of_feed, FEEDS)).alias("feeds")
-    tenants = read_lines(spark, data_dir).groupBy("tenant").agg(feeds)
+    tenants = read_lines(spark, data_dir, outline_suffices=True).groupBy("tenant").agg(feeds)
     return tenants.select("tenant", F.inline("feeds"))
 
 

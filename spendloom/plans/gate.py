@@ -24,6 +24,8 @@ from spendloom.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _PLAIN_TENANT = "[a-z][a-z0-9_]{0,63}"
+# Marks a tenant's second partition, for rows that never change again. It is only added to.
+_FINAL = "-final"
 
 
 def tenant_folder(tenant: str) -> str:
@@ -66,6 +68,14 @@ class Gate:
         inputs = MODELS[name].inputs
         return [t for t in self.tenants if all(self.status(i, t) == "passed" for i in inputs)]
 
+    def published_for(self, name: str) -> list[str]:
+        """The tenants for which any run has published the table, with or without rows."""
+        return self._table(name).progress("published") or []
+
+    def version(self, name: str) -> Version | None:
+        """The published state of a table."""
+        return self._table(name).current()
+
     def rows(self, source: str, building: str) -> DataFrame | None:
         """The published rows of ``source`` for the tenants that are ready for ``building``."""
         version = self._table(source).current()
@@ -77,9 +87,26 @@ class Gate:
         """The published rows of all tenants, or those of a draft."""
         return self._table(name).read(version).drop("tenant_folder")
 
-    def draft(self, name: str, rows: DataFrame) -> Version:
-        """Write a table's new rows, unseen as yet."""
-        return self._table(name).draft(rows.withColumn("tenant_folder", _tenant_folder_column()))
+    def draft(self, name: str, rows: DataFrame, final: Column | None = None) -> Version:
+        """Write a table's new rows, unseen as yet. ``rows`` will not return the ``final`` ones."""
+        folder = _tenant_folder_column()
+        if final is not None:
+            folder = F.concat_ws("", folder, F.when(final, _FINAL))
+        return self._table(name).draft(rows.withColumn("tenant_folder", folder))
+
+    def draft_where(
+        self, name: str, rows: DataFrame, wanted: Column, columns: Sequence[str]
+    ) -> tuple[Version, DataFrame]:
+        """``Table.draft_where``, divided by tenant."""
+        divided = rows.withColumn("tenant_folder", _tenant_folder_column())
+        return self._table(name).draft_where(divided, wanted, columns)
+
+    def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace what this run's tenants have in a table's quarantine, and return it."""
+        table = self.warehouse.table(MODELS[name].quarantine, partition_by="sender")
+        draft = table.draft(rows.withColumn("sender", _tenant_folder_column()))
+        table.publish(draft, replacing=map(tenant_folder, self.tenants))
+        return table.read(draft)
 
     def publish(
         self,
@@ -87,14 +114,16 @@ class Gate:
         draft: Version,
         extra_checks: Sequence[Check] = (),
         related: Tables | None = None,
+        blocking: bool = True,
     ) -> None:
-        """Check a draft and publish it for the tenants that pass.
+        """Check a draft and publish it for the tenants that pass, or if not ``blocking`` for all.
 
-        A raw table shows what was delivered, so it is replaced whatever the checks say.
+        Tenants that are not part of the run keep their files.
         """
-        model = MODELS[name]
-        checks = [*model.checks, *extra_checks]
-        counted = count_failures(self.read(name, draft), checks, related or {}, by=["tenant"])
+        checks, checked = [*MODELS[name].checks, *extra_checks], draft
+        if stored := self.version(name):
+            checked = draft.plus(stored.only(tenant_folder(t) + _FINAL for t in self.ready(name)))
+        counted = count_failures(self.read(name, checked), checks, related or {}, by=["tenant"])
         found = {row.tenant: row[1:] for row in control_rows(counted, "tenants")}
         results = {}
         for tenant in self.ready(name):
@@ -105,12 +134,12 @@ class Gate:
                 failed = [outcome for outcome in outcomes if outcome[-1]]
                 log.warning("%s failed for tenant %r: %s", name, tenant, failed)
 
-        progress = {"run_time": str(self.run_time), "results": results}
-        if model.layer == "raw":
-            self._table(name).publish(draft, progress=progress)
-        else:
-            passed = [tenant_folder(t) for t, result in results.items() if _is_clean(result)]
-            self._table(name).publish(draft.only(passed), replacing=passed, progress=progress)
+        shown = [tenant for tenant, result in results.items() if _is_clean(result) or not blocking]
+        published = sorted({*self.published_for(name), *shown})
+        progress = {"run_time": str(self.run_time), "results": results, "published": published}
+        folders = [tenant_folder(tenant) for tenant in shown]
+        added = draft.only([*folders, *(folder + _FINAL for folder in folders)])
+        self._table(name).publish(added, replacing=folders, progress=progress)
         self._results[name] = results
 
     def table_statuses(self) -> DataFrame:

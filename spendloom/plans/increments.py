@@ -1,5 +1,10 @@
-"""Feed a stored table in increments that can be repeated or resumed safely."""
+"""Feed a stored table in increments that can be repeated or resumed safely.
 
+A table remembers the last moment it took in, and how many rows it took from each day. Rows that
+turn up behind that mark would never be read, so they fail the job instead.
+"""
+
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
@@ -7,11 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import stamp
+from spendloom.operators.frames import control_rows
 from spendloom.storage.table import Table
 
 THROUGH = "through"
 
 
+class LateInput(ValueError):
+    """The input changed at a point that a stored table has already passed."""
+
+
 def beyond_progress(column: str, table: Table, mark: str = THROUGH) -> Column:
     """True where a time column is later than the mark that the table has reached."""
     done = table.progress(mark)
@@ -28,11 +38,36 @@ def pending_increments(
     """
     if not ends and not table.exists():
         yield rows, {}
-    for end in ends:
-        done = table.progress(THROUGH)
-        if done is None or datetime.fromisoformat(done) < end:
-            due = beyond_progress(column, table) & (F.col(column) <= stamp(end))
-            yield rows.where(due), {THROUGH: str(end)}
+    done = table.progress(THROUGH)
+    ends = [end for end in ends if done is None or datetime.fromisoformat(done) < end]
+    for end, progress in zip(ends, progress_at(rows, column, ends, table)):
+        yield rows.where(beyond_progress(column, table) & (F.col(column) <= stamp(end))), progress
+
+
+def progress_at(
+    rows: DataFrame, column: str, ends: Sequence[datetime], table: Table, mark: str = THROUGH
+) -> list[dict]:
+    """What the table must remember on reaching each end. The mark never passes the newest row.
+
+    Raises ``LateInput`` if a day behind the mark has other rows than were taken from it. Days that
+    are gone altogether are no fault, so old input may be archived.
+    """
+    done, taken = table.progress(mark), Counter(table.progress(f"{mark}_rows"))
+    step = sum(((F.col(column) > stamp(end)).cast("int") for end in ends), F.lit(0))
+    step = F.when(beyond_progress(column, table, mark), step).otherwise(-1)
+    days = rows.where(F.isnotnull(column)).groupBy(step, F.to_date(column).cast("string"))
+    days = control_rows(days.agg(F.count("*"), F.max(column)), "days of input")
+    if late := sorted(day for at, day, count, _ in days if at < 0 and count != taken[day]):
+        raise LateInput(
+            f"the input of {', '.join(late)} is not what {table.path} took in on its way to {done}:"
+            " deliver the new rows as a later load, or build the table in a new warehouse"
+        )
+    progress = []
+    for number in range(len(ends)):
+        for _, day, count, newest in sorted(row for row in days if row[0] == number):
+            taken[day], done = taken[day] + count, str(newest)
+        progress.append({mark: done, f"{mark}_rows": dict(taken)})
+    return progress
 
 
 def even_ends(rows: DataFrame, column: str, count: int) -> list[datetime]:

@@ -1,12 +1,15 @@
 """Load each tenant's newest CSV delivery of a feed into its raw table."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import stamp
+from spendloom.functions.numbers import total
 from spendloom.models.catalog import MODELS
+from spendloom.operators.frames import stack
 from spendloom.plans.defaults import RUN_TIME
 from spendloom.session import in_parallel
 from spendloom.sources import landing
@@ -51,28 +54,69 @@ def load_customers(
 def load_feed(data_dir: str, feed: Feed, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Replace the feed's raw table, its quarantine of rejected lines and its load figures."""
     model = MODELS[feed.table]
-    lines = landing.of_feeds(read_lines(warehouse.spark, data_dir, latest_suffices=True), feed)
-    newest = landing.latest_delivery(landing.list_files(lines))
-    records = landing.parse_records(landing.with_layout(lines, newest), feed)
-
-    def load() -> DataFrame:
-        raw = warehouse.store(model.table, raw_rows(records, feed, run_time))
-        figures = _load_figures(raw, feed).withColumn("run_time", stamp(run_time))
-        warehouse.table(f"audit.{feed.table}_load").replace(figures)
-        return raw
-
-    raw, _ = in_parallel(
+    lines = read_lines(warehouse.spark, data_dir, feed, latest_suffices=True)
+    newest = landing.with_layout(lines, landing.latest_delivery(landing.list_files(lines)))
+    table, (rows, columns) = warehouse.table(model.table), raw_or_rejected(newest, feed, run_time)
+    draft, others = table.draft_where(rows, F.isnull("reason"), columns)
+    table.publish(draft)
+    raw = table.read(draft)
+    figures = _load_figures(raw, feed).withColumn("run_time", stamp(run_time))
+    in_parallel(
         warehouse.spark,
-        load,
-        lambda: warehouse.table(model.quarantine).replace(landing.rejected(records)),
+        lambda: warehouse.table(f"audit.{feed.table}_load").replace(figures),
+        lambda: warehouse.table(model.quarantine).replace(landing.rejected(others)),
     )
     return raw
 
 
-def raw_rows(records: DataFrame, feed: Feed, run_time: datetime) -> DataFrame:
-    """The accepted records as raw rows. A feed without a stamp of its own gets the run time."""
-    rows = landing.accepted(records).select("tenant", *feed.columns)
-    return rows if "_loaded_at" in feed.columns else rows.withColumn("_loaded_at", stamp(run_time))
+def raw_or_rejected(
+    laid_out: DataFrame, feed: Feed, run_time: datetime
+) -> tuple[DataFrame, list[str]]:
+    """Each line as a raw row or, if it has a ``reason``, as a rejected one; and the raw columns.
+
+    A feed without a stamp of its own gets the run time.
+    """
+    records = landing.parse_records(laid_out, feed)
+    columns = ["tenant", *feed.columns]
+    if "_loaded_at" not in columns:
+        records = records.withColumn("_loaded_at", stamp(run_time))
+        columns.append("_loaded_at")
+    origin = ["feed", "delivered_at", "file_name", "line_no", "line_text"]
+    if_rejected = [F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in origin]
+    return records.select(*columns, *if_rejected, "reason"), columns
+
+
+def load_log(files: DataFrame, raw: Mapping[Feed, DataFrame], rejects: DataFrame) -> DataFrame:
+    """For each tenant's delivery of a feed: its files, rows, rejects, distinct ids and tiers."""
+    keys = ["tenant", "feed"]
+    ids = stack(
+        rows.selectExpr("tenant", f"'{feed.name}' AS feed", f"string({feed.id_column}) AS id")
+        for feed, rows in raw.items()
+    )
+    counts = F.count("*").alias("rows"), F.count_distinct("id").alias("ids")
+    tiers = raw[CUSTOMERS].where(F.isnotnull("plan_tier")).groupBy("tenant", "plan_tier").count()
+    tier = F.struct((-F.col("count")).alias("fewer"), "plan_tier", "count").alias("tier")
+    facts = [
+        files.select(*landing.FILE),
+        ids.groupBy(*keys).agg(*counts),
+        rejects.select(*keys, "reason"),
+        tiers.select("tenant", F.lit(CUSTOMERS.name).alias("feed"), tier),
+    ]
+    ranked = F.sort_array(F.collect_list("tier"))
+    return (
+        stack(facts)
+        .groupBy(*keys)
+        .agg(
+            F.max("delivered_at").alias("delivered_at"),
+            F.sort_array(F.collect_set("file_name")).alias("source_files"),
+            total("rows").alias("row_count"),
+            F.count("reason").alias("rejected_lines"),
+            total("ids").alias("distinct_ids"),
+            ranked["plan_tier"].alias("plan_tiers"),
+            ranked["count"].alias("plan_rows"),
+        )
+        .where(F.isnotnull("delivered_at"))
+    )
 
 
 def _load_figures(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -1,9 +1,11 @@
 """Run the data checks, and list the rows and values behind their failures.
 
-These jobs derive the checked tables from the raw ones, so they need no earlier build.
+These jobs check the tables that the warehouse holds, as they are. One that it lacks is derived
+from the input, so they also work before the first build.
 """
 
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,37 +13,78 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import stamp
 from spendloom.functions.numbers import usd
 from spendloom.models import star
-from spendloom.models.calendar import date_dimension
+from spendloom.models.calendar import date_dimension, in_calendar
 from spendloom.models.catalog import MODELS
 from spendloom.models.customers import staged_customers
-from spendloom.models.spend import STAGED_COLUMNS, raw_where, spend_rows
-from spendloom.operators.checks import AcceptedValues, NotNull, Relationship, Unique, check_report
+from spendloom.models.spend import STAGED_COLUMNS, raw_where, spend_rows, with_cents
+from spendloom.operators.checks import (
+    AcceptedValues,
+    NoRows,
+    NotNull,
+    Relationship,
+    Tables,
+    Unique,
+    check_report,
+)
 from spendloom.operators.conform import failed_values
 from spendloom.operators.frames import stack
+from spendloom.session import in_parallel
 from spendloom.sources.tables import (
+    MissingInput,
     read_ads,
     read_channels,
     read_raw_tables,
     read_snapshots,
     read_sources,
 )
-from spendloom.storage.scratch import checkpoint
+from spendloom.storage.scratch import materialize
 from spendloom.storage.warehouse import Warehouse
 
 REPORT = "audit.quality_report"
+AUDIT_REPORT = "audit.warehouse_audit"
+MART = "agg_channel_performance"
+
+# The day and spend columns of the tables that must agree, each built from the one before.
+_DAILY_SPEND = {
+    "stg_spend": ("spend_date", "spend_usd"),
+    "fct_daily_spend": ("date_key", "spend_usd"),
+    MART: ("date_day", "total_spend_usd"),
+}
 
 
 def quality_report(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Run all 36 checks on the raw, staged and reporting tables and count each one's failures."""
-    tables = read_raw_tables(spark, data_dir) | _derived_tables(spark, data_dir)
-    tables["dim_campaign"] = checkpoint(tables["dim_campaign"].drop("campaign_name"))
-    tables["agg_channel_performance"] = star.channel_mart(
-        star.as_mart_detail(tables["stg_spend"]), tables["dim_date"], read_channels(spark, data_dir)
-    )
+    warehouse = Warehouse(spark, warehouse_dir)
+    tables = read_raw_tables(spark, data_dir) | _checked_tables(data_dir, warehouse, reused=True)
+    if MART not in tables:
+        detail, channels = star.as_mart_detail(tables["stg_spend"]), read_channels(spark, data_dir)
+        tables[MART] = star.channel_mart(detail, tables["dim_date"], channels)
     report = check_report({name: model.checks for name, model in MODELS.items()}, tables)
-    return Warehouse(spark, warehouse_dir).store(REPORT, report)
+    return warehouse.store(REPORT, report)
+
+
+def audit_warehouse(warehouse: Warehouse) -> DataFrame:
+    """Check every stored table, reading no input and rebuilding nothing, and store the report.
+
+    Beside the declared checks, ``reconciled`` counts the platform days on which the spend of the
+    fact or the mart differs from that of the table it is built from. The tables of the daily job
+    are reported per tenant.
+    """
+    tables = _stored_tables(warehouse)
+    if not tables:
+        raise MissingInput(f"no table to audit under {warehouse.root}")
+    by = ["tenant"] if all("tenant" in rows.columns for rows in tables.values()) else []
+    checks = {
+        name: [check for check in MODELS[name].checks if getattr(check, "parent", name) in tables]
+        for name in tables
+    }
+    for source, name in pairwise(_DAILY_SPEND):
+        if source in tables and name in tables:
+            tables[f"{name} differences"] = _differing_days(tables, name, source, by)
+            checks[name].append(NoRows(f"{name} differences", "reconciled", _DAILY_SPEND[name][1]))
+    return warehouse.store(AUDIT_REPORT, check_report(checks, tables, by))
 
 
 def dq_null_rows(
@@ -55,45 +98,45 @@ def dq_null_rows(
         feed: rows.where(" OR ".join(f"{name} IS NULL" for name in feed.columns))
         for feed, rows in read_ads(spark, data_dir).items()
     }
-    failing = (
-        spend_rows(incomplete)
-        .select(*STAGED_COLUMNS, at_fault.alias("null_columns"))
-        .where("null_columns != ''")
-    )
-    return Warehouse(spark, warehouse_dir).store("audit.null_rows", failing)
+    warehouse = Warehouse(spark, warehouse_dir)
+    staged = _stored_or("stg_spend", warehouse, spend_rows(incomplete))
+    failing = staged.select(*STAGED_COLUMNS, at_fault.alias("null_columns"))
+    return warehouse.store("audit.null_rows", failing.where("null_columns != ''"))
 
 
 def dq_duplicate_keys(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """List the keys that break a uniqueness check, with how often each occurs."""
+    warehouse = Warehouse(spark, warehouse_dir)
     failing = stack(
         check.violations(rows).select(
             F.lit(name).alias("table_name"),
             F.col(check.column).cast("string").alias("key_value"),
             "row_count",
         )
-        for name, rows in _derived_tables(spark, data_dir).items()
+        for name, rows in _checked_tables(data_dir, warehouse).items()
         for check in MODELS[name].checks_of(Unique)
     )
-    return Warehouse(spark, warehouse_dir).store("audit.duplicate_keys", failing)
+    return warehouse.store("audit.duplicate_keys", failing)
 
 
 def dq_unaccepted_values(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """List the plan tiers and platforms outside their accepted lists, with their row counts."""
+    warehouse = Warehouse(spark, warehouse_dir)
     failing = stack(
         rows.where(check.broken()).select(
             F.lit(name).alias("table_name"),
             F.lit(check.column).alias("column_name"),
             F.col(check.column).alias("bad_value"),
         )
-        for name, rows in _derived_tables(spark, data_dir).items()
+        for name, rows in _checked_tables(data_dir, warehouse).items()
         for check in MODELS[name].checks_of(AcceptedValues)
     )
     counted = failing.groupBy(*failing.columns).agg(F.count("*").alias("row_count"))
-    return Warehouse(spark, warehouse_dir).store("audit.unaccepted_values", counted)
+    return warehouse.store("audit.unaccepted_values", counted)
 
 
 def dq_orphan_facts(
@@ -103,14 +146,17 @@ def dq_orphan_facts(
     warehouse_dir: str | None = None,
     dimension_built_at: datetime = datetime(2025, 3, 1),
 ) -> DataFrame:
-    """Find the keys of a fresh fact that the calendar or an older campaign dimension lacks."""
-    raw = read_ads(spark, data_dir)
+    """Find the keys of a fresh fact that the calendar or an older campaign dimension lacks.
+
+    Where no dimension is stored, it is derived from the rows loaded before ``dimension_built_at``.
+    """
+    raw, warehouse = read_ads(spark, data_dir), Warehouse(spark, warehouse_dir)
     known_then = spend_rows(raw_where(raw, F.col("_loaded_at") < stamp(dimension_built_at)))
     parents = {
-        "dim_campaign": star.campaign_dimension(known_then),
-        "dim_date": date_dimension(spark),
+        "dim_campaign": _stored_or("dim_campaign", warehouse, star.campaign_dimension(known_then)),
+        "dim_date": _stored_or("dim_date", warehouse, date_dimension(spark)),
     }
-    fact = star.daily_fact(spend_rows(raw), keep=["spend_cents"])
+    fact = with_cents(_stored_or("fct_daily_spend", warehouse, star.daily_fact(spend_rows(raw))))
     failing = stack(
         check.violations(fact, parents, sums=["spend_cents"]).select(
             F.lit(check.column).alias("column_name"),
@@ -120,7 +166,7 @@ def dq_orphan_facts(
         )
         for check in MODELS["fct_daily_spend"].checks_of(Relationship)
     )
-    return Warehouse(spark, warehouse_dir).store("audit.orphan_facts", failing)
+    return warehouse.store("audit.orphan_facts", failing)
 
 
 def dq_negative_spend(
@@ -131,8 +177,9 @@ def dq_negative_spend(
         feed: rows.where(F.col(feed.source_of("spend_cents")) < 0)
         for feed, rows in read_ads(spark, data_dir).items()
     }
-    failing = star.daily_fact(spend_rows(credits).where("spend_cents < 0"))
     warehouse = Warehouse(spark, warehouse_dir)
+    fact = _stored_or("fct_daily_spend", warehouse, star.daily_fact(spend_rows(credits)))
+    failing = fact.where("spend_usd < 0")
     return warehouse.store("audit.negative_spend", failing.select("spend_key", "spend_usd"))
 
 
@@ -154,12 +201,50 @@ def cast_quarantine(
     return Warehouse(spark, warehouse_dir).store("quarantine.failed_values", failing)
 
 
-def _derived_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    spend = spend_rows(read_ads(spark, data_dir))
-    return {
-        "stg_spend": spend,
-        "stg_customers": staged_customers(read_snapshots(spark, data_dir)),
-        "dim_campaign": star.campaign_dimension(spend),
+def _stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    tables = {name: model.stored_in(warehouse).read_if_exists() for name, model in MODELS.items()}
+    return {name: rows for name, rows in tables.items() if rows is not None}
+
+
+def _stored_or(name: str, warehouse: Warehouse, derived: DataFrame) -> DataFrame:
+    table = MODELS[name].stored_in(warehouse)
+    return table.read() if table.exists() else derived
+
+
+def _checked_tables(
+    data_dir: str, warehouse: Warehouse, reused: bool = False
+) -> dict[str, DataFrame]:
+    """The stored tables, and those derived in place of missing ones.
+
+    If many checks will read them, as ``reused`` says, the ad feeds are conformed only once.
+    """
+    spark, tables = warehouse.spark, _stored_tables(warehouse)
+
+    def spend() -> DataFrame:
+        if "stg_spend" in tables:
+            return with_cents(tables["stg_spend"])
+        rows = spend_rows(read_ads(spark, data_dir))
+        return with_cents(materialize(rows.select(*STAGED_COLUMNS))) if reused else rows
+
+    def customers() -> DataFrame:
+        if "stg_customers" in tables:
+            return tables["stg_customers"]
+        return staged_customers(read_snapshots(spark, data_dir))
+
+    tables["stg_spend"], tables["stg_customers"] = in_parallel(spark, spend, customers)
+    derived = {
+        "dim_campaign": star.campaign_dimension(tables["stg_spend"]),
         "dim_date": date_dimension(spark),
-        "fct_daily_spend": star.daily_fact(spend),
+        "fct_daily_spend": star.daily_fact(tables["stg_spend"]),
     }
+    return derived | tables
+
+
+def _differing_days(tables: Tables, name: str, source: str, by: list[str]) -> DataFrame:
+    def signed(table: str, sign: int) -> DataFrame:
+        day, spend = map(F.col, _DAILY_SPEND[table])
+        rows = tables[table].where(in_calendar(day))
+        return rows.select(*by, "platform", day.alias("day"), (spend * sign).alias("spend"))
+
+    days = stack([signed(name, 1), signed(source, -1)]).groupBy(*by, "platform", "day")
+    return days.agg(F.sum("spend").alias("difference")).where("difference != 0")

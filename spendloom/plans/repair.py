@@ -10,18 +10,11 @@ from spendloom.functions.numbers import total, usd
 from spendloom.models import star
 from spendloom.models.calendar import date_dimension, in_calendar
 from spendloom.models.catalog import MODELS
-from spendloom.models.spend import (
-    CAMPAIGN_DAY,
-    MEASURES,
-    dated_spend,
-    raw_where,
-    spend_rows,
-    with_cents,
-)
+from spendloom.models.spend import CAMPAIGN_DAY, dated_spend, raw_where, spend_rows, with_cents
 from spendloom.operators.checks import require
 from spendloom.operators.frames import stack
 from spendloom.operators.joins import join_lookup
-from spendloom.plans.spend_tables import stage_spend
+from spendloom.plans.spend_tables import fact_by_day, stage_spend
 from spendloom.session import in_parallel
 from spendloom.sources.tables import RawAds, read_ads, read_channels
 from spendloom.storage.table import Table
@@ -41,17 +34,13 @@ def fact_backfill(
 ) -> DataFrame:
     """Recompute a range of days in the stored fact, leaving the files of other days untouched.
 
-    A warehouse without a fact first gets one from the rows loaded before ``initial_cut``. A fact
-    that is not yet divided by day is divided once.
+    A warehouse without a fact first gets one from the rows loaded before ``initial_cut``.
     """
     raw = read_ads(spark, data_dir)
-    table = Warehouse(spark, warehouse_dir).table(FACT.table, partition_by="date_key")
-    stored = table.current()
-    if stored is None:
+    table = FACT.stored_in(Warehouse(spark, warehouse_dir))
+    if not table.exists():
         early = raw_where(raw, F.col("_loaded_at") < stamp(initial_cut))
-        table.replace(_fact_by_day(spend_rows(early)))
-    elif stored.partition_by != table.partition_by:
-        table.replace(_in_day_ranges(table.read(), "date_key"))
+        table.replace(fact_by_day(spend_rows(early)))
     backfill_days(raw, table, first_day, last_day)
     return table.read()
 
@@ -61,7 +50,7 @@ def backfill_days(raw: RawAds, fact: Table, first_day: date, last_day: date) ->
     if last_day < first_day:
         raise ValueError(f"the range ends on {last_day}, before it begins on {first_day}")
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
-    fact.replace_partitions(_fact_by_day(dated_spend(raw, first_day, last_day)), days)
+    fact.replace_partitions(fact_by_day(dated_spend(raw, first_day, last_day)), days)
 
 
 def gold_rebuild_with_quarantine(
@@ -88,7 +77,7 @@ def rebuild_gold(warehouse: Warehouse, channels: DataFrame) -> None:
     spark = warehouse.spark
     labelled = with_outcome(warehouse.read("silver.stg_spend"))
     sound = with_cents(labelled.where("outcome = 'published'"))
-    tables = {name: warehouse.table(model.table) for name, model in MODELS.items()}
+    tables = {name: model.stored_in(warehouse) for name, model in MODELS.items()}
     drafts, rows = {}, {}
 
     def draft(name: str, content: DataFrame) -> None:
@@ -97,7 +86,7 @@ def rebuild_gold(warehouse: Warehouse, channels: DataFrame) -> None:
 
     in_parallel(
         spark,
-        lambda: draft(FACT.name, star.daily_fact(sound)),
+        lambda: draft(FACT.name, fact_by_day(sound)),
         lambda: draft("dim_campaign", star.campaign_dimension(sound)),
         lambda: draft("dim_date", date_dimension(spark)),
         lambda: warehouse.table(FACT.quarantine).replace(labelled.where("outcome != 'published'")),
@@ -126,20 +115,3 @@ def with_outcome(staged: DataFrame) -> DataFrame:
     return join_lookup(staged, repeated, CAMPAIGN_DAY, "left", reused=True).select(
         *staged.columns, F.coalesce(fault, otherwise).alias("outcome")
     )
-
-
-def _fact_by_day(spend: DataFrame) -> DataFrame:
-    """The fact, ready to be written by day. Rows move before their keys triple their size."""
-    moved = _in_day_ranges(spend.select(*CAMPAIGN_DAY, *MEASURES), "spend_date")
-    return star.daily_fact(moved.withColumn("spend_usd", usd("spend_cents", 12)))
-
-
-def _in_day_ranges(scanned: DataFrame, day: str) -> DataFrame:
-    """Give every task equally many rows of consecutive days.
-
-    An ordinary day then makes one file, and a huge day is cut by its rows' positions in the scan,
-    which are the same if a task has to be repeated.
-    """
-    tasks = int(scanned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbered = scanned.withColumn("position", F.monotonically_increasing_id())
-    return numbered.repartitionByRange(tasks, day, "position").drop("position")

@@ -2,8 +2,10 @@
 
 Each table remembers the last load it took in from every feed. A job picks up the later loads, cuts
 them into ``increments`` parts, and after a stop resumes with the first part that is not stored.
+A load that grows after it was taken in fails the job.
 """
 
+from collections import ChainMap
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +22,9 @@ from spendloom.models.spend import (
     spend_rows,
     with_cents,
 )
-from spendloom.operators.frames import control_rows, distinct_values, stack
+from spendloom.operators.frames import distinct_values, stack
 from spendloom.plans.incremental_mart import IncrementalMart
-from spendloom.plans.increments import beyond_progress, even_ends
+from spendloom.plans.increments import beyond_progress, even_ends, progress_at
 from spendloom.sources.tables import RawAds, read_ads, read_channels
 from spendloom.storage.table import Table
 from spendloom.storage.warehouse import Warehouse
@@ -96,11 +98,9 @@ def _pending_loads(raw: RawAds, table: Table, increments: int) -> Iterator[tuple
             for feed, rows in raw.items()
         }
 
-    stamps = stack(rows.withColumn("feed", F.lit(feed.name)) for feed, rows in unseen().items())
-    newest = control_rows(stamps.groupBy("feed").agg(F.max("_loaded_at")), "feeds")
-    if not newest and not table.exists():
+    ends = even_ends(stack(unseen().values()), "_loaded_at", increments)
+    if not ends and not table.exists():
         yield raw, {}
-    marks = {feed.name: table.progress(feed.name) or "" for feed in raw}
-    for end in even_ends(stamps, "_loaded_at", increments):
-        marks = marks | {feed: max(marks[feed], str(min(end, last))) for feed, last in newest}
-        yield raw_where(unseen(), F.col("_loaded_at") <= stamp(end)), marks
+    marks = [progress_at(rows, "_loaded_at", ends, table, feed.name) for feed, rows in raw.items()]
+    for end, *reached in zip(ends, *marks):
+        yield raw_where(unseen(), F.col("_loaded_at") <= stamp(end)), dict(ChainMap(*reached))

@@ -1,15 +1,28 @@
 """Jobs that rebuild one spend table straight from the raw feeds and replace it as a whole."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spendloom.functions.numbers import usd
 from spendloom.models import star
-from spendloom.models.calendar import date_dimension
-from spendloom.models.spend import STAGED_COLUMNS, dated_spend, spend_rows, unconvertible_spend
+from spendloom.models.calendar import FIRST_DAY, LAST_DAY, date_dimension
+from spendloom.models.catalog import MODELS
+from spendloom.models.spend import (
+    CAMPAIGN_DAY,
+    MEASURES,
+    STAGED_COLUMNS,
+    dated_spend,
+    explained_spend,
+    spend_rows,
+)
 from spendloom.operators.checks import Unique, require
-from spendloom.session import in_parallel
 from spendloom.sources.tables import RawAds, read_ads, read_channels
 from spendloom.storage.warehouse import Warehouse
 
+UNCONVERTIBLE_COLUMNS = ("_loaded_at", "failed_columns", "record", "platform")
+
 
 def stg_spend(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Conform all ad feeds and stack them into the staged spend table.
@@ -21,12 +34,11 @@ def stg_spend(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None =
 
 def stage_spend(raw: RawAds, warehouse: Warehouse) -> DataFrame:
     """Replace staged spend and its quarantine, which together hold every raw row."""
-    staged, _ = in_parallel(
-        warehouse.spark,
-        lambda: warehouse.store("silver.stg_spend", spend_rows(raw).select(*STAGED_COLUMNS)),
-        lambda: warehouse.table("quarantine.stg_spend").replace(unconvertible_spend(raw)),
-    )
-    return staged
+    table = warehouse.table("silver.stg_spend")
+    draft, others = table.draft_where(explained_spend(raw), F.isnull("record"), STAGED_COLUMNS)
+    warehouse.table("quarantine.stg_spend").replace(others.select(*UNCONVERTIBLE_COLUMNS))
+    table.publish(draft)
+    return table.read(draft)
 
 
 def dim_campaign(
@@ -56,14 +68,36 @@ def fct_daily_spend(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Build the spend fact: keys, additive measures, cost per click and click-through rate."""
-    fact = star.daily_fact(spend_rows(read_ads(spark, data_dir)))
-    return Warehouse(spark, warehouse_dir).store("gold.fct_daily_spend", fact)
+    table = MODELS["fct_daily_spend"].stored_in(Warehouse(spark, warehouse_dir))
+    return table.replace(fact_by_day(spend_rows(read_ads(spark, data_dir)))).read()
 
 
 def agg_channel_performance(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    calendar: tuple[date, date] = (FIRST_DAY, LAST_DAY),
 ) -> DataFrame:
     """Build the dashboard mart: each channel's campaigns, totals and ratios per calendar day."""
-    detail = star.as_mart_detail(dated_spend(read_ads(spark, data_dir)))
-    mart = star.channel_mart(detail, date_dimension(spark), read_channels(spark, data_dir))
+    detail = star.as_mart_detail(dated_spend(read_ads(spark, data_dir), *calendar))
+    days = date_dimension(spark, *calendar)
+    mart = star.channel_mart(detail, days, read_channels(spark, data_dir))
     return Warehouse(spark, warehouse_dir).store("gold.agg_channel_performance", mart)
+
+
+def fact_by_day(spend: DataFrame) -> DataFrame:
+    """The fact, ready to be written by day. Rows move before their keys triple their size."""
+    moved = _in_day_ranges(spend.select(*CAMPAIGN_DAY, *MEASURES), "spend_date")
+    return star.daily_fact(moved.withColumn("spend_usd", usd("spend_cents", 12)))
+
+
+def _in_day_ranges(scanned: DataFrame, day: str) -> DataFrame:
+    """Give every task equally many rows of consecutive days.
+
+    An ordinary day then makes one file, and a huge day is cut by its rows' positions in the scan,
+    which are the same if a task has to be repeated.
+    """
+    tasks = int(scanned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = scanned.withColumn("position", F.monotonically_increasing_id())
+    return numbered.repartitionByRange(tasks, day, "position").drop("position")

@@ -2,59 +2,153 @@
 
 The folder is laid out as::
 
-    tenant=<tenant>/feed=<feed>/delivery=<YYYYMMDDTHHMMSS>/<file>.csv
+    tenant=<tenant>/feed=<feed>/delivery=<YYYYMMDDTHHMMSS>/<file>
+
+Every entry of a delivery counts, whatever its name, except success markers and checksum files.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from spendloom.operators.frames import distinct_values
+from spendloom.operators.frames import literal_rows
 from spendloom.operators.joins import join_lookup
 from spendloom.sources.landing import FILE
+from spendloom.storage.files import Folder
 from spendloom.storage.scratch import materialize
 
+UNREADABLE = "(not read: a folder, or a file whose name hides it from Spark)"
+
 _FOLDERS = "tenant string, feed string, delivery string"
-_LISTING = f"path string, modificationTime timestamp, length bigint, content binary, {_FOLDERS}"
-_FILE_NAMES = "*.{csv,csv.gz}"
+_MARKER = r"(?i)\A_SUCCESS$|\.(crc|md5|sha1|sha256|sha512)$"
+_HIDDEN = r"\A[_.]|\._COPYING_$"
 
 
-def read_folder(spark: SparkSession, folder: str, latest_suffices: bool = False) -> DataFrame:
-    """The numbered lines of all files. ``latest_suffices`` allows skipping older deliveries."""
-    text = scan_text(spark.read, folder)
-    if latest_suffices:
-        # This source lists the files and, as their content is not selected, opens none.
-        files = spark.read.load(folder, "binaryFile", _LISTING, pathGlobFilter=_FILE_NAMES)
-        latest = files.groupBy("tenant", "feed").agg(F.max("delivery").alias("delivery"))
-        text = text.where(F.col("delivery").isin(distinct_values(latest, "delivery", "deliveries")))
-    return number_lines(text)
+class _Entry(NamedTuple):
+    tenant: str
+    feed: str
+    delivery: str
+    file_name: str
+    is_unreadable: bool = False
+    path: str | None = None
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of all files, each with the byte offset of the split that holds it."""
-    text = reader.schema(f"value string, {_FOLDERS}").text(folder, pathGlobFilter=_FILE_NAMES)
-    return text.select(
-        "tenant",
-        "feed",
-        "delivery",
-        F.to_timestamp_ntz("delivery", F.lit("yyyyMMdd'T'HHmmss")).alias("delivered_at"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+def read_folder(
+    spark: SparkSession,
+    folder: str,
+    feeds: Sequence[str] | None = None,
+    latest_suffices: bool = False,
+    outline_suffices: bool = False,
+) -> DataFrame:
+    """The numbered lines of the files of these feeds, by default of all.
+
+    Files and deliveries are taken from the listing, so none goes unnoticed. A file without lines,
+    or a delivery of nothing but markers, shows as an empty first line. An entry that cannot be
+    read shows as a line without a header, which every load rejects.
+
+    ``latest_suffices`` skips all but each tenant's newest delivery of a feed. ``outline_suffices``
+    gives only each file's header and a stand-in for its data, and so needs no copy of the lines.
+    """
+    entries = _list_entries(spark, folder, feeds, latest_suffices)
+    listed = literal_rows(spark, entries, f"{_FOLDERS}, file_name string, is_unreadable boolean")
+    stand_ins = listed.withColumn("delivered_at", _delivered_at()).select(
+        *FILE,
+        F.when(F.col("is_unreadable"), 2).otherwise(1).cast("bigint").alias("line_no"),
+        F.when(F.col("is_unreadable"), UNREADABLE).otherwise("").alias("line_text"),
     )
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", entry.path) for entry in entries if entry.path]
+    if not paths:
+        return stand_ins
+    reader = spark.read.schema(f"value string, {_FOLDERS}").option("basePath", folder)
+    text = _with_origin(reader.text(paths))
+    lines = _outline(text) if outline_suffices else number_lines(text)
+    return lines.unionByName(stand_ins.join(lines.where("line_no = 1"), list(FILE), "left_anti"))
+
 
+def stream_text(reader: DataStreamReader, folder: str) -> DataFrame:
+    """The lines of files as they land. A hidden file is an upload that is not yet complete."""
+    text = _with_origin(reader.schema(f"value string, {_FOLDERS}").text(folder))
+    return text.where(~F.col("file_name").rlike(_MARKER))
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give the unshuffled output of ``scan_text`` a ``line_no`` that counts from 1 in each file.
+
+def number_lines(text: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Give unshuffled lines of text a ``line_no`` that counts from 1 in each file.
 
     A large file is read by many tasks. Each numbers its own split, and only the splits' line
     counts are brought together to find where each split begins.
     """
     split = [*FILE, "split_start"]
-    lines = materialize(text.withColumn("position", F.monotonically_increasing_id()))
+    lines = materialize(text.withColumn("position", F.monotonically_increasing_id()), scratch)
     sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("position").alias("end"))
     last_line_no = F.sum("lines").over(Window.partitionBy(*FILE).orderBy("split_start"))
     shifts = sizes.select(*split, (last_line_no - F.col("end")).alias("shift"))
     return join_lookup(lines, shifts, split).select(
         *FILE, (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
     )
+
+
+def _list_entries(
+    spark: SparkSession, folder: str, feeds: Sequence[str] | None, latest_only: bool
+) -> list[_Entry]:
+    def values(parent: str, name: str) -> list[tuple[str, str]]:
+        found = Folder(spark, parent).names(f"{name}=*")
+        return [(unquote(child.partition("=")[2]), f"{parent}/{child}") for child in found]
+
+    deliveries = [
+        ((tenant, feed, delivery), path)
+        for tenant, tenant_path in values(folder, "tenant")
+        for feed, feed_path in values(tenant_path, "feed")
+        if feeds is None or feed in feeds
+        for delivery, path in reversed(values(feed_path, "delivery"))
+    ]
+    entries: list[_Entry] = []
+    for delivery, path in deliveries:
+        if latest_only and entries and entries[-1][:2] == delivery[:2]:
+            continue
+        found = Folder(spark, path).entries()
+        data = {name: is_file for name, is_file in found.items() if not re.search(_MARKER, name)}
+        for name, is_file in data.items():
+            if is_file and not re.search(_HIDDEN, name):
+                entries.append(_Entry(*delivery, name, path=f"{path}/{name}"))
+            else:
+                entries.append(_Entry(*delivery, name, is_unreadable=True))
+        if found and not data:
+            entries.append(_Entry(*delivery, max(found)))
+    return entries
+
+
+def _delivered_at() -> Column:
+    return F.to_timestamp_ntz("delivery", F.lit("yyyyMMdd'T'HHmmss"))
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    """Each line with its file, and the byte offset of the split that holds it."""
+    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return text.select(
+        "tenant",
+        "feed",
+        _delivered_at().alias("delivered_at"),
+        F.url_decode(escaped_name).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def _outline(text: DataFrame) -> DataFrame:
+    placed = text.withColumn("position", F.monotonically_increasing_id())
+    files = placed.groupBy(*FILE).agg(
+        F.min(F.struct("split_start", "position", "line_text"))["line_text"].alias("header"),
+        F.count_if(F.col("line_text") != "").alias("filled"),
+    )
+    has_data = F.col("filled") > (F.col("header") != "").cast("int")
+    lines = F.posexplode(F.array_compact(F.array("header", F.when(has_data, "(data)"))))
+    return (
+        materialize(files)
+        .select(*FILE, lines.alias("index", "line_text"))
+        .select(*FILE, (F.col("index") + 1).cast("bigint").alias("line_no"), "line_text")
+    )

@@ -63,7 +63,11 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw customer table as the latest run saw it."""
-    snapshots = read_snapshots(spark, data_dir)
+    return latest_snapshot(read_snapshots(spark, data_dir))
+
+
+def latest_snapshot(snapshots: DataFrame) -> DataFrame:
+    """The rows of the latest run, without its ``run_ts``."""
     latest_run = snapshots.agg(F.max("run_ts")).scalar()
     return snapshots.where(F.col("run_ts") == latest_run).drop("run_ts")
 
@@ -83,16 +87,23 @@ def read_sources(spark: SparkSession, data_dir: str) -> list[Source]:
     ]
 
 
-def read_lines(spark: SparkSession, data_dir: str, latest_suffices: bool = False) -> DataFrame:
-    """The delivered CSV files, one row per line.
+def read_lines(
+    spark: SparkSession,
+    data_dir: str,
+    *feeds: Feed,
+    latest_suffices: bool = False,
+    outline_suffices: bool = False,
+) -> DataFrame:
+    """The delivered CSV files of these feeds, by default of all, one row per line.
 
     They come from the folder ``landing`` if there is one, otherwise from a Parquet archive.
-    A caller that needs only the latest deliveries can say so and spare reading the others.
+    A caller that needs less can say so and spare work; see ``read_folder``.
     """
-    folder = f"{data_dir}/landing"
+    folder, names = f"{data_dir}/landing", [feed.name for feed in feeds] or None
     if Folder(spark, folder).exists():
-        return read_folder(spark, folder, latest_suffices)
-    return read_parquet(spark, f"{data_dir}/landing_lines.parquet", LINE_SCHEMA)
+        return read_folder(spark, folder, names, latest_suffices, outline_suffices)
+    lines = read_parquet(spark, f"{data_dir}/landing_lines.parquet", LINE_SCHEMA)
+    return lines.where(F.col("feed").isin(names)) if names else lines
 
 
 def read_channels(spark: SparkSession, data_dir: str) -> DataFrame:

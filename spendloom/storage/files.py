@@ -1,15 +1,19 @@
 """Small file operations on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fnmatch import fnmatchcase
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write rows into a folder that must not exist yet. No reader needs a success marker."""
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: str | list[str] | None = None, mode: str = "error"
+) -> None:
+    """Write rows, by default into a folder that must not exist yet, without a success marker."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(path, partitionBy=partition_by)
+    writer.parquet(path, mode, partitionBy=partition_by)
 
 
 class Folder:
@@ -36,6 +40,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if fnmatchcase(name, pattern))
 
+    def entries(self) -> dict[str, bool]:
+        """For each entry's name, whether it is a file."""
+        listed = self._files.listStatus(self._root)
+        return {entry.getPath().getName(): entry.isFile() for entry in listed}
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))
@@ -70,5 +79,15 @@ class Folder:
         self._files.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def passing_child(self, prefix: str) -> Iterator[str]:
+        """A ``temporary_child`` that is removed as soon as the block ends."""
+        path = self.temporary_child(prefix)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._new_path(path), True)
+            self._files.cancelDeleteOnExit(self._new_path(path))
+
     def _child(self, name: str):
         return self._new_path(self._root, name)

@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, _shared_root(spark)).temporary_child(f"spendloom-{purpose}")
 
 
+def passing_scratch(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new scratch folder that is removed when its block ends, for jobs that never exit."""
+    return Folder(spark, _shared_root(spark)).passing_child("spendloom-batch")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a summary once and cut its lineage."""
     context, root = rows.sparkSession.sparkContext, _shared_root(rows.sparkSession)
@@ -21,10 +27,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Like ``checkpoint``, for bulky rows: Parquet is smaller and is read column by column."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
+    path = f"{scratch or scratch_folder(spark, 'rows')}/data"
     write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 

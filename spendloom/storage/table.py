@@ -15,11 +15,11 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,7 +63,7 @@ class Version:
 
 
 class Table:
-    """A stored table. Partition values must be dates, booleans or plain ASCII names."""
+    """A stored table. Partition values must be dates, booleans, integers or plain ASCII names."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
@@ -121,13 +121,19 @@ class Table:
     def draft(self, rows: DataFrame) -> Version:
         """Write rows without showing them to readers, so that they can be checked first."""
         folder = f"write=w{uuid4().hex}"
-        target = f"{self.path}/data/{folder}"
-        write_parquet(rows, target, self.partition_by)
-        folders = [folder]
-        if self.partition_by:
-            partitions = Folder(self.spark, target).names(f"{self.partition_by}=*")
-            folders = [f"{folder}/{partition}" for partition in partitions]
-        return Version(rows.schema.jsonValue()["fields"], folders, self.partition_by)
+        write_parquet(rows, f"{self.path}/data/{folder}", self.partition_by)
+        return self._version_of(folder, rows.schema)
+
+    def draft_where(
+        self, rows: DataFrame, wanted: Column, columns: Sequence[str]
+    ) -> tuple[Version, DataFrame]:
+        """A draft of some columns of the wanted rows, and all other rows, from a single pass."""
+        kept, other = f"w{uuid4().hex}", f"w{uuid4().hex}"
+        layout = ["write", self.partition_by] if self.partition_by else ["write"]
+        divided = rows.withColumn("write", F.when(wanted, kept).otherwise(other))
+        write_parquet(divided, f"{self.path}/data", layout, mode="append")
+        draft = self._version_of(f"write={kept}", rows.select(*columns, *layout[1:]).schema)
+        return draft, self.read(self._version_of(f"write={other}", rows.schema))
 
     def publish(
         self,
@@ -166,6 +172,14 @@ class Table:
         same_layout = Table(self.spark, self.path, version.partition_by)
         return same_layout.replace(rows.hint("rebalance", *layout), version.progress)
 
+    def _version_of(self, name: str, schema: StructType) -> Version:
+        written = Folder(self.spark, f"{self.path}/data/{name}")
+        if self.partition_by:
+            folders = [f"{name}/{part}" for part in written.names(f"{self.partition_by}=*")]
+        else:
+            folders = [name] if written.exists() else []
+        return Version(schema.jsonValue()["fields"], folders, self.partition_by)
+
     def _last_number(self) -> int:
         """The newest version's number, found in doubling steps.
 

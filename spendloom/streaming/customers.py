@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spendloom.models.customers import HISTORY, identified_customers, newest_customers
+from spendloom.operators.frames import distinct_values
 from spendloom.plans.customer_tables import extend_history, history_table
 from spendloom.plans.increments import THROUGH
 from spendloom.sources.feeds import CUSTOMERS
@@ -15,6 +16,8 @@ from spendloom.streaming.replay import WAVES, replay_snapshots
 
 LIVE_CUSTOMERS = "silver.live_customers"
 LIVE_HISTORY = "snapshots.live_customer_history"
+MIN_BUCKETS = 16
+BUCKET_ROWS = 2_000_000
 
 
 def stream_customer_upsert(
@@ -23,7 +26,7 @@ def stream_customer_upsert(
     """Replay all snapshots through ``upsert_customers`` and return the table it keeps."""
     warehouse = Warehouse(spark, warehouse_dir)
     replay_snapshots(upsert_customers, data_dir, warehouse, waves)
-    return warehouse.read(LIVE_CUSTOMERS).drop("run_ts")
+    return warehouse.read(LIVE_CUSTOMERS).drop("run_ts", "bucket")
 
 
 def stream_customer_history(
@@ -36,17 +39,25 @@ def stream_customer_history(
 
 
 def upsert_customers(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep each customer's newest row, and a count of their rows, whatever order they come in."""
-    table = warehouse.table(LIVE_CUSTOMERS)
+    """Keep each customer's newest row, and a count of their rows, whatever order they come in.
+
+    The table is divided into buckets of ids, and a batch rewrites only those that it touches. Their
+    number is fixed by the first batch, so that each starts with about ``BUCKET_ROWS`` of its rows.
+    """
+    table = warehouse.table(LIVE_CUSTOMERS, partition_by="bucket")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if not lacks_batch(table, batch_id):
             return
-        rows = batch.withColumn("rows_seen", F.lit(1))
-        if table.exists():
-            rows = rows.unionByName(table.read())
+        buckets = table.progress("buckets") or max(MIN_BUCKETS, batch.count() // BUCKET_ROWS)
+        bucket = F.pmod(F.xxhash64("customer_id"), buckets)
+        rows, touched = batch.withColumn("rows_seen", F.lit(1)), []
+        if stored := table.current():
+            touched = distinct_values(batch, bucket, "buckets")
+            rows = rows.unionByName(table.read(stored.only(touched)).drop("bucket"))
         newest = newest_customers(rows, F.sum("rows_seen").alias("rows_seen"))
-        table.replace(newest, {"batch": batch_id})
+        divided = newest.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        table.replace_partitions(divided, touched, {"batch": batch_id, "buckets": buckets})
 
     snapshots = read_stream(warehouse.spark, inbox, SNAPSHOT_TABLE, SNAPSHOT_SCHEMA)
     return write_batches(identified_customers(snapshots), warehouse, "upsert_customers", write)

@@ -1,8 +1,7 @@
 """Watch the ad feeds as they stream in.
 
-Both monitors are streaming aggregations with at most one row of state per load, so they need no
-watermark and drop no late row. Each batch replaces the small result as a whole, which makes a
-repeated batch harmless.
+Both monitors keep one row of state per feed and day of loading, so they need no watermark and drop
+no late row. Each batch replaces the small result as a whole, which makes a repeated batch harmless.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,11 +15,12 @@ from spendloom.operators.frames import stack
 from spendloom.plans.freshness import freshness_status
 from spendloom.sources.feeds import AD_FEEDS, Feed
 from spendloom.storage.warehouse import Warehouse
-from spendloom.streaming.inbox import ad_streams, write_batches
+from spendloom.streaming.inbox import ad_streams, lacks_batch, write_batches
 from spendloom.streaming.replay import WAVES, replay_ads
 
 FEED_QUALITY = "audit.feed_quality"
 FEED_OUTAGES = "audit.feed_outages"
+LOAD_DAYS = "audit.feed_load_days"
 STATE_PARTITIONS = 2
 
 
@@ -59,38 +59,61 @@ def monitor_quality(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def monitor_outages(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
-    """Record each silence between two loads of a feed that broke its freshness limits."""
-    streams = ad_streams(_small_state_session(warehouse.spark), inbox)
-    stamps = stack(rows.withColumn("platform", F.lit(feed.name)) for feed, rows in streams.items())
-    loads = stamps.groupBy("platform", "_loaded_at").agg(F.count("*").alias("row_count"))
+    """Record each silence between two loads of a feed that broke its freshness limits.
+
+    No limit is under a day, so such a silence runs from one day's last load to another's first.
+    Only those are kept, however many stamps a feed has.
+    """
+    table = warehouse.table(LOAD_DAYS)
+    stamps = stack(
+        rows.select(F.lit(feed.name).alias("platform"), F.col("_loaded_at").alias("first_load"))
+        for feed, rows in ad_streams(warehouse.spark, inbox).items()
+    )
 
-    def write(all_loads: DataFrame, batch_id: int) -> None:
-        warehouse.table(FEED_OUTAGES).replace(outages(all_loads), {"batch": batch_id})
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if lacks_batch(table, batch_id):
+            loads = batch.selectExpr("*", "1L AS first_rows", "first_load AS last_load")
+            if table.exists():
+                loads = loads.unionByName(table.read())
+            table.replace(_load_days(loads), {"batch": batch_id})
+        warehouse.table(FEED_OUTAGES).replace(outages(table.read()), {"batch": batch_id})
 
-    return write_batches(loads, warehouse, "monitor_outages", write).outputMode("complete")
+    return write_batches(stamps, warehouse, "monitor_outages", write)
 
 
-def outages(loads: DataFrame) -> DataFrame:
-    """The overlong gaps in a table with one row, and its ``row_count``, per platform and load."""
-    in_order = Window.partitionBy("platform").orderBy("_loaded_at")
-    gap = hours_between(F.col("silent_from"), F.col("_loaded_at"))
+def outages(load_days: DataFrame) -> DataFrame:
+    """The overlong gaps between the days on which each platform loaded."""
+    in_order = Window.partitionBy("platform").orderBy("first_load")
+    gap = hours_between(F.col("silent_from"), F.col("first_load"))
     severity = F.coalesce(
         *[F.when(F.col("platform") == feed.name, freshness_status(gap, feed)) for feed in AD_FEEDS]
     )
     return (
-        loads.withColumn("silent_from", F.lag("_loaded_at").over(in_order))
+        load_days.withColumn("silent_from", F.lag("last_load").over(in_order))
         .select(
             "platform",
             "silent_from",
-            F.col("_loaded_at").alias("resumed_at"),
+            F.col("first_load").alias("resumed_at"),
             gap.alias("gap_hours"),
             severity.alias("severity"),
-            F.col("row_count").alias("catch_up_rows"),
+            F.col("first_rows").alias("catch_up_rows"),
         )
         .where("silent_from IS NOT NULL AND severity != 'pass'")
     )
 
 
+def _load_days(loads: DataFrame) -> DataFrame:
+    """For each platform and day: its first load, the rows of that load, and its last load."""
+    last_load = F.max("last_load").alias("last_load")
+    return (
+        loads.groupBy("platform", "first_load")
+        .agg(F.sum("first_rows").alias("first_rows"), last_load)
+        .groupBy("platform", F.to_date("first_load"))
+        .agg(F.min(F.struct("first_load", "first_rows")).alias("first"), last_load)
+        .select("platform", "first.*", "last_load")
+    )
+
+
 def _with_raw_faults(raw: DataFrame, feed: Feed) -> DataFrame:
     impressions, clicks, amount = (F.col(feed.source_of(name)) for name in MEASURES)
     return raw.withColumns(

@@ -2,12 +2,14 @@
 
 The archive is copied once and moved into ``<warehouse>/inbox`` in waves, which keeps the batches
 to a chosen size. The job takes in a wave, stops, and resumes from its checkpoint for the next.
-An interrupted replay goes on with the waves still waiting. Afterwards the job can be run live
-on the same inbox.
+An interrupted replay goes on with the waves still waiting, and a repeated one delivers what the
+archive has gained since. Afterwards the job can be run live on the same inbox.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +17,12 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import stamp
 from spendloom.operators.frames import stack
+from spendloom.operators.joins import join_lookup
 from spendloom.plans.increments import even_ends
 from spendloom.session import in_parallel
 from spendloom.sources.tables import SNAPSHOT_TABLE, read_ads, read_snapshots
 from spendloom.storage.files import Folder, write_parquet
+from spendloom.storage.scratch import checkpoint, materialize
 from spendloom.storage.warehouse import Warehouse
 from spendloom.streaming.inbox import StreamingJob
 
@@ -26,24 +30,51 @@ WAVES = 3
 
 
 def replay(
-    job: StreamingJob, tables: Mapping[str, DataFrame], wave: Column, warehouse: Warehouse
+    job: StreamingJob,
+    tables: Mapping[str, DataFrame],
+    part: Sequence[str],
+    wave: Column,
+    warehouse: Warehouse,
 ) -> Warehouse:
-    """Deliver whole tables to a job. ``wave`` numbers each row's wave from 0."""
+    """Deliver to a job the rows of these tables that its inbox has not had yet.
+
+    ``wave`` numbers each row's wave from 0. The columns in ``part`` name a load or a file; only
+    those whose number of rows has changed are compared row by row with what was delivered.
+    """
     spark = warehouse.spark
     inbox = Folder(spark, f"{warehouse.root}/inbox")
-    preparations = [partial(_waiting_waves, inbox, *table, wave) for table in tables.items()]
-    waiting = dict(zip(tables, in_parallel(spark, *preparations)))
-    for number in sorted(set().union(*waiting.values())) or [None]:
-        for table in (name for name, waves in waiting.items() if number in waves):
-            inbox.rename(f"waiting/{table}/wave={number}", f"{table}.parquet/archive-{number}")
+
+    def catch_up() -> None:
         job(inbox.path, warehouse).trigger(availableNow=True).start().awaitTermination()
+
+    def deliver_waiting() -> bool:
+        waiting = sorted(
+            (int(name.removeprefix("wave=")), table, copy)
+            for table in tables
+            for copy in Folder(spark, f"{inbox.path}/waiting/{table}").names("archive-*")
+            for name in Folder(spark, f"{inbox.path}/waiting/{table}/{copy}").names("wave=*")
+        )
+        for number, due in groupby(waiting, key=itemgetter(0)):
+            for _, table, copy in due:
+                target = f"{table}.parquet/{copy}-{number}"
+                inbox.rename(f"waiting/{table}/{copy}/wave={number}", target)
+            catch_up()
+        return bool(waiting)
+
+    for table in tables:
+        Folder(spark, f"{inbox.path}/{table}.parquet").create()
+    deliver_waiting()
+    in_parallel(spark, *[partial(_copy_rest, inbox, *it, part, wave) for it in tables.items()])
+    if not deliver_waiting():
+        catch_up()
     return warehouse
 
 
 def replay_ads(job: StreamingJob, data_dir: str, warehouse: Warehouse, waves: int) -> Warehouse:
     """Replay the loads of all ad feeds, whole and in order."""
     tables = {feed.table: rows for feed, rows in read_ads(warehouse.spark, data_dir).items()}
-    return replay(job, tables, _wave_by_time(tables, "_loaded_at", waves), warehouse)
+    wave = _wave_by_time(tables, "_loaded_at", waves)
+    return replay(job, tables, ["_loaded_at"], wave, warehouse)
 
 
 def replay_snapshots(
@@ -51,7 +82,7 @@ def replay_snapshots(
 ) -> Warehouse:
     """Replay the customer runs, whole and in order."""
     tables = {SNAPSHOT_TABLE: read_snapshots(warehouse.spark, data_dir)}
-    return replay(job, tables, _wave_by_time(tables, "run_ts", waves), warehouse)
+    return replay(job, tables, ["run_ts"], _wave_by_time(tables, "run_ts", waves), warehouse)
 
 
 def _wave_by_time(tables: Mapping[str, DataFrame], column: str, waves: int) -> Column:
@@ -59,18 +90,23 @@ def _wave_by_time(tables: Mapping[str, DataFrame], column: str, waves: int) -> C
     return sum(((F.col(column) > stamp(end)).cast("int") for end in ends), F.lit(0))
 
 
-def _waiting_waves(inbox: Folder, table: str, rows: DataFrame, wave: Column) -> set[int]:
+def _copy_rest(
+    inbox: Folder, table: str, rows: DataFrame, part: Sequence[str], wave: Column
+) -> None:
+    """Make the rows that the inbox lacks wait in waves. The copy appears whole or not at all."""
     spark = rows.sparkSession
-    waiting = Folder(spark, f"{inbox.path}/waiting/{table}")
-    if not waiting.exists():
-        Folder(spark, f"{inbox.path}/{table}.parquet").create()
-        name = f"waiting/{table}-{uuid4().hex}"
-        copy = Folder(spark, f"{inbox.path}/{name}")
-        write_parquet(rows.withColumn("wave", wave), copy.path, partition_by="wave")
-        if not copy.names("wave=*"):
-            # An empty archive still gives a batch, so that the job creates its tables.
-            write_parquet(rows, f"{copy.path}/wave=0")
-        # This file keeps the folder in existence on object stores once its waves are gone.
-        copy.create_text("copied", "")
-        inbox.rename(name, f"waiting/{table}")
-    return {int(name.removeprefix("wave=")) for name in waiting.names("wave=*")}
+    delivered = Folder(spark, f"{inbox.path}/{table}.parquet")
+    if earlier := [f"{delivered.path}/{name}" for name in delivered.names("archive-*")]:
+        copied = spark.read.schema(rows.schema).parquet(*earlier)
+        changed = checkpoint(rows.groupBy(*part).count().subtract(copied.groupBy(*part).count()))
+        rows, copied = (join_lookup(side, changed, part, "left_semi") for side in (rows, copied))
+        rows = materialize(rows.exceptAll(copied))
+        if rows.isEmpty():
+            return
+    name = uuid4().hex
+    copy = Folder(spark, f"{inbox.path}/waiting/{table}/unfinished-{name}")
+    write_parquet(rows.withColumn("wave", wave), copy.path, partition_by="wave")
+    if not copy.names("wave=*"):
+        # An empty archive still gives a batch, so that the job creates its tables.
+        write_parquet(rows, f"{copy.path}/wave=0")
+    inbox.rename(f"waiting/{table}/unfinished-{name}", f"waiting/{table}/archive-{name}")

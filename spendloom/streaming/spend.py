@@ -14,10 +14,11 @@ from spendloom.models.spend import STAGED_COLUMNS, dated_spend, flagged_spend, s
 from spendloom.plans.incremental_mart import IncrementalMart
 from spendloom.session import in_parallel
 from spendloom.sources import landing
-from spendloom.sources.csv_folder import number_lines, scan_text
+from spendloom.sources.csv_folder import number_lines, stream_text
 from spendloom.sources.feeds import AD_FEEDS
 from spendloom.sources.tables import LINE_SCHEMA, read_channels, read_lines
 from spendloom.storage.files import Folder
+from spendloom.storage.scratch import passing_scratch
 from spendloom.storage.warehouse import Warehouse
 from spendloom.streaming.inbox import (
     ad_streams,
@@ -41,10 +42,11 @@ def stream_file_ingest(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, waves: int = WAVES
 ) -> DataFrame:
     """Replay all delivered ad files through ``ingest_files`` and return the table it fills."""
-    lines = landing.of_feeds(read_lines(spark, data_dir), *AD_FEEDS)
+    lines = read_lines(spark, data_dir, *AD_FEEDS)
     wave = F.pmod(F.xxhash64(*landing.FILE), F.lit(waves))
     warehouse = Warehouse(spark, warehouse_dir)
-    return replay(ingest_files, {"landing_lines": lines}, wave, warehouse).read(DELIVERED_SPEND)
+    replay(ingest_files, {"landing_lines": lines}, landing.FILE, wave, warehouse)
+    return warehouse.read(DELIVERED_SPEND)
 
 
 def stream_spend_dedup(
@@ -75,12 +77,15 @@ def ingest_files(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
     table, set_aside = warehouse.table(DELIVERED_SPEND), warehouse.table(SET_ASIDE_LINES)
     from_csv = Folder(spark, f"{inbox}/landing").exists()
     if from_csv:
-        stream = scan_text(file_reader(spark), f"{inbox}/landing")
+        stream = stream_text(file_reader(spark), f"{inbox}/landing")
     else:
         stream = read_stream(spark, inbox, "landing_lines", LINE_SCHEMA, keep_together=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch) if from_csv else batch
+        with passing_scratch(spark) as scratch:
+            append(number_lines(batch, scratch) if from_csv else batch, batch_id)
+
+    def append(lines: DataFrame, batch_id: int) -> None:
         laid_out = landing.with_layout(lines, landing.list_files(lines))
         records = {feed: landing.parse_records(laid_out, feed) for feed in AD_FEEDS}
         good = spend_rows({feed: landing.accepted(rows) for feed, rows in records.items()})

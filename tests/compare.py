@@ -13,7 +13,13 @@ INPUT_TABLES = (
     "landing_lines",
     "channel_mapping",
 )
-SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+SPARK_TYPE_NAMES = {
+    "varchar": "string",
+    "integer": "int",
+    "timestamp": "timestamp_ntz",
+    "varchar[]": "array<string>",
+    "bigint[]": "array<bigint>",
+}
 
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:

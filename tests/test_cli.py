@@ -1,9 +1,12 @@
 """The command line."""
 
+from datetime import timedelta
+
 import pytest
 
 from spendloom import jobs
 from spendloom.cli import main
+from spendloom.plans.defaults import now
 from tests.inputs import ad, customer, write_table
 
 
@@ -49,3 +52,8 @@ def test_missing_input_is_reported_without_a_traceback(tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         main(["load_metrics", str(tmp_path)])
     assert stop.value.code == 2 and "no input at" in capsys.readouterr().err
+
+
+def test_times_default_to_the_present(inputs):
+    data_dir = inputs(meta_ads_spend=[ad("2025-03-01", loaded=now() - timedelta(hours=30))])
+    assert main(["source_freshness", data_dir, "--fail-if", "status = 'warn'"]) == 1

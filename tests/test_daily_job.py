@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from spendloom import jobs
+from spendloom.plans.increments import LateInput
 from spendloom.storage.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.inputs import delivery, march
@@ -84,3 +85,59 @@ def test_catching_up_runs_only_the_new_days(spark, inputs, warehouse):
         data_dir = inputs(landing_lines=lines)
         summary = jobs.daily_refresh_restart(spark, data_dir, warehouse_dir=warehouse.root)
     assert_same_rows(summary, [("acme", 1, 1, date(2025, 3, 1), 1, 1)])
+
+
+def test_a_delivery_that_lands_during_a_run_waits_for_the_next(
+    refresh, tables, crash_before_publishing
+):
+    first = deliveries("acme", 1, 100)
+    more = first + deliveries("acme", 2, 900, "growth") + deliveries("bolt", 2, 200)
+    with pytest.raises(crash_before_publishing("raw.meta_ads_spend")):
+        refresh(1, first)
+    assert_same_rows(refresh(1, more), [("acme", 1)])
+    with pytest.raises(LateInput, match="later run time"):
+        refresh(1, more)
+    assert_same_rows(refresh(2, more), [("acme", 9), ("bolt", 2)])
+
+    def settled_files() -> set[str]:
+        closed = {f for f in tables.read("snapshots.snap_customers").inputFiles() if "final" in f}
+        return closed and closed | set(tables.read("gold.dim_date").inputFiles())
+
+    before = settled_files()
+    refresh(3, more)
+    assert before and settled_files() == before
+
+
+def test_a_longer_calendar_lets_later_spend_publish(spark, inputs):
+    lines = delivery("acme", "meta", 1, "2027-01-05,c1,N,9,1,500") + delivery("acme", "google", 1)
+    calendar = date(2024, 1, 1), date(2027, 12, 31)
+    mart = jobs.daily_refresh(spark, inputs(landing_lines=lines), calendar=calendar)
+    assert_same_rows(mart.select("date_day", "total_spend_usd"), [(date(2027, 1, 5), 5)])
+
+
+def test_the_watch_refreshes_only_the_tenants_whose_stored_data_is_stale(
+    spark, inputs, warehouse, tables
+):
+    def all_feeds(tenant: str, day: int) -> list[tuple]:
+        more = delivery(tenant, "google", day, "2025-02-01,g1,N,9,1,1", file="more.csv")
+        return deliveries(tenant, day, 100) + more
+
+    data_dir = inputs(
+        landing_lines=all_feeds("acme", 1) + deliveries("bolt", 1, 100) + all_feeds("bolt", 2)
+    )
+
+    def watch(*times):
+        options = {"schedule_stops_on": date(2025, 3, 2), "check_times": times}
+        rows = jobs.warehouse_freshness_watch(
+            spark, data_dir, warehouse_dir=warehouse.root, **options
+        )
+        return rows.where("source_name = 'google_ads_spend'").drop("checked_at", "source_name")
+
+    found = [("acme", march(1), 26.0, "warn", False), ("bolt", None, None, "error", True)]
+    assert_same_rows(watch(march(2, 8), march(2, 8)), found * 2)
+    runs = tables.read("audit.load_log").select("tenant", "run_time").distinct()
+    assert_same_rows(runs, [("acme", march(1)), ("bolt", march(1)), ("bolt", march(2, 8))])
+    assert_same_rows(
+        watch(march(3, 8)),
+        [("acme", march(1), 50.0, "error", True), ("bolt", march(2, 8), 24.0, "pass", False)],
+    )

@@ -75,3 +75,33 @@ def test_channel_labels_may_be_kept_in_a_csv_file(spark, tmp_path):
     labels.write_text("platform,channel_name,channel_group\nmeta,A,\nmeta,B,\n")
     with pytest.raises(ChecksFailed, match="unique"):
         read_channels(spark, str(tmp_path))
+
+
+def test_every_entry_of_a_real_delivery_is_loaded_or_rejected(spark, tmp_path, warehouse):
+    names = ["a.csv", "B.CSV", "odd [1] + 100%.txt", "_c.csv", "inner/d.csv", "a.csv.md5"]
+    for cents, name in enumerate([*names, "_SUCCESS"]):
+        lines = delivery("acme", "meta", 1, f"x,c1,N,1,1,{cents}", file=name)
+        write_csv_files(tmp_path / "landing", lines)
+    raw = jobs.load_meta_ads(spark, str(tmp_path), warehouse_dir=warehouse.root)
+    assert_same_rows(raw.select("spend_cents"), [(0,), (1,), (2,)])
+    rejects = warehouse.read("quarantine.meta_ads_spend").select("file_name", "reason")
+    assert_same_rows(rejects, [("_c.csv", "header"), ("inner", "header")])
+    read = read_lines(spark, str(tmp_path), outline_suffices=True).where("line_no = 1")
+    assert_same_rows(read.select("file_name"), [(name,) for name in names[:3]])
+
+
+def test_a_real_delivery_of_zero_bytes_is_an_empty_one(spark, tmp_path):
+    write_csv_files(tmp_path / "landing", delivery("acme", "meta", 1, "x,c1,N,1,1,1"))
+    latest = tmp_path / "landing/tenant=acme/feed=meta/delivery=20250302T050000"
+    latest.mkdir()
+    (latest / "export.csv").touch()
+    assert jobs.load_meta_ads(spark, str(tmp_path)).count() == 0
+    missing = jobs.missing_deliveries(spark, str(tmp_path)).where("feed = 'meta'")
+    assert_same_rows(missing, [("acme", "meta", march(2).date(), "empty", march(1, 5))])
+
+
+def test_a_load_opens_no_file_of_another_feed(spark, tmp_path):
+    # Plain text under this name is a corrupt archive, so reading it would fail.
+    other = delivery("acme", "google", 1, file="export.csv.gz")
+    write_csv_files(tmp_path / "landing", delivery("acme", "meta", 1, "x,c1,N,1,1,1") + other)
+    assert jobs.load_meta_ads(spark, str(tmp_path)).count() == 1

@@ -6,10 +6,16 @@ import pytest
 
 from spendloom import jobs
 from spendloom.models import star
+from spendloom.models.calendar import date_dimension
+from spendloom.models.catalog import MODELS
 from spendloom.models.spend import spend_rows
+from spendloom.operators.checks import count_failures
+from spendloom.plans.loads import raw_or_rejected
 from spendloom.sources import landing
 from spendloom.sources.feeds import META
 from spendloom.sources.tables import read_ads, read_lines
+from spendloom.storage.scratch import materialize
+from tests.inputs import march
 
 REPORTS = [
     name
@@ -75,3 +81,18 @@ def test_rank_limits_apply_before_the_shuffle(spark, hostile_dir, plan):
 )
 def test_all_windows_share_the_shuffle_that_follows_the_aggregation(spark, hostile_dir, plan, name):
     assert shuffles(plan(getattr(jobs, name)(spark, hostile_dir))) == 2
+
+
+def test_the_fact_is_checked_and_accounted_for_in_two_scans(spark, hostile_dir, plan):
+    fact = materialize(star.daily_fact(spend_rows(read_ads(spark, hostile_dir))))
+    campaigns = spark.range(1).selectExpr("'' AS campaign_key")
+    parents = {"dim_campaign": campaigns, "dim_date": date_dimension(spark)}
+    checks = MODELS["fct_daily_spend"].checks
+    text = plan(count_failures(fact, checks, parents, key="spend_key", amount="spend_usd"))
+    assert (text.count("ReadSchema"), text.count("hashpartitioning(spend_key")) == (2, 1)
+
+
+def test_good_and_rejected_lines_come_from_one_parse(spark, hostile_dir, plan):
+    lines = read_lines(spark, hostile_dir)
+    rows, _ = raw_or_rejected(landing.with_layout(lines, landing.list_files(lines)), META, march(1))
+    assert plan(rows).count("split(") == 1

@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from spendloom.definitions import sql_definition
 from spendloom.models.catalog import CHANNELS
 from spendloom.sources.tables import read_channels
+from spendloom.storage.files import Folder, write_parquet
 from spendloom.streaming import customers, monitors, spend
 from tests.compare import assert_same_rows, run_sql
-from tests.inputs import customer, delivery, read_table, write_csv_files, write_table
+from tests.inputs import ad, customer, delivery, march, read_table, write_csv_files, write_table
 
 ADS = ["meta_ads_spend", "google_ads_spend"]
 SNAPSHOTS = ["customer_snapshots"]
@@ -142,3 +143,26 @@ def test_real_csv_files_are_picked_up_as_they_land(tmp_path, warehouse):
     assert_same_rows(stored, [("acme", 3, 2), ("bolt", 2, 3)])
     set_aside = warehouse.read(spend.SET_ASIDE_LINES).select("tenant", "line_no", "reason")
     assert_same_rows(set_aside, [("acme", 2, "shape"), ("bolt", 3, "conversion")])
+
+
+def test_a_batch_of_real_files_leaves_no_copy_behind(tmp_path, warehouse, monkeypatch):
+    copies = []
+
+    def write_and_note(rows, path):
+        write_parquet(rows, path)
+        copies.append(Folder(warehouse.spark, path))
+
+    monkeypatch.setattr("spendloom.storage.scratch.write_parquet", write_and_note)
+    write_csv_files(tmp_path / "landing", delivery("acme", "meta", 1, "2025-02-01,c1,N,1,1,200"))
+    catch_up(spend.ingest_files, tmp_path, warehouse)
+    assert copies and not any(copy.exists() for copy in copies)
+
+
+def test_outage_state_holds_one_row_a_day_even_if_every_row_has_its_own_stamp(tmp_path, warehouse):
+    stamps = [march(day, 6, minute) for day in (1, 4) for minute in [0, *range(60)]]
+    drop(tmp_path, ADS[0], [ad(None, loaded=stamp) for stamp in stamps])
+    drop(tmp_path, ADS[1], [])
+    catch_up(monitors.monitor_outages, tmp_path, warehouse)
+    assert warehouse.read(monitors.LOAD_DAYS).count() == 2
+    outages = warehouse.read(monitors.FEED_OUTAGES).drop("gap_hours")
+    assert_same_rows(outages, [("meta", march(1, 6, 59), march(4), "error", 2)])
