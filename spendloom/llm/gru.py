@@ -125,7 +125,8 @@ class Network:
         states = self._run(embedded, inputs.windows, trace)
         logits, attention, votes = self._pool(states)
         d_votes = slopes * attention
-        d_outputs = np.stack([d_votes * (votes + self.bias - logits), d_votes], axis=-1)[:, None]
+        d_outputs = np.stack([d_votes * (votes + self.bias - logits), d_votes], axis=-1)
+        d_outputs = np.stack([d_outputs, d_outputs[::-1]], axis=1)
         d_states = d_outputs @ self.heads.mT
 
         d_entered = np.empty((WINDOW_WORDS, 3, *states.shape[1:]), states.dtype)
