@@ -77,17 +77,17 @@ class DailyJob:
 
         The choice of files is stored first. A resumed run keeps to it, whatever has landed since.
         """
-        finished = self.last_finished_run()
-        if finished and finished > run_time:
-            raise ValueError(f"the last run was at {finished}, later than {run_time}")
         chosen = self.warehouse.table(RUN_FILES)
-        if chosen.progress("run_time") != str(run_time):
+        begun = chosen.progress("run_time") or ""
+        if begun > str(run_time):
+            raise ValueError(f"the last run was at {begun}, later than {run_time}")
+        if begun < str(run_time):
             files = self._latest_files(F.col("delivered_at") <= stamp(delivered_through))
             if tenants is not None:
                 files = files.where(F.col("tenant").isin(list(tenants)))
             names = self.tenants if tenants is None else sorted(tenants)
             chosen.replace(files, {"run_time": str(run_time), "tenants": names})
-        elif finished != run_time and _has_others(chosen.read(), self.files):
+        elif self.last_finished_run() != run_time and _has_others(chosen.read(), self.files):
             raise MissingInput(f"files of the run of {run_time} are gone: start a later run")
         return DailyRun(self, chosen, run_time)
 

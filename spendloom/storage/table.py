@@ -131,6 +131,7 @@ class Table:
         kept, other = f"w{uuid4().hex}", f"w{uuid4().hex}"
         layout = ["write", self.partition_by] if self.partition_by else ["write"]
         divided = rows.withColumn("write", F.when(wanted, kept).otherwise(other))
+        divided = divided.withColumns({name: F.when(wanted, F.col(name)) for name in layout[1:]})
         write_parquet(divided, f"{self.path}/data", layout, mode="append")
         draft = self._version_of(f"write={kept}", rows.select(*columns, *layout[1:]).schema)
         return draft, self.read(self._version_of(f"write={other}", rows.schema))
