@@ -46,7 +46,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the rows' columns has."""
+    """A name for a working column that, with any prefix, none of the rows' columns has."""
     taken = {column.lower() for column in rows.columns}
     while any(column.endswith(name.lower()) for column in taken):
         name += "_"
