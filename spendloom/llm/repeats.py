@@ -24,7 +24,7 @@ from spendloom.llm.corpus import content_key, join_by_key, let, unused_name, who
 from spendloom.llm.hashing import SpanHasher, minimizer_runs
 from spendloom.llm.induced_sort import permuted_prefixes, suffix_array
 from spendloom.llm.spans import splice, with_run_numbers
-from spendloom.operators.joins import join_lookup
+from spendloom.operators.joins import join_large, join_lookup
 from spendloom.storage.scratch import checkpoint, materialize
 
 MIN_LENGTH = 400
@@ -69,7 +69,7 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int) -> DataFrame:
     """
     excerpts = materialize(texts.mapInArrow(partial(_cut, length, slack), _EXCERPT_SCHEMA))
     shared = excerpts.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where("total > 1")
-    excerpts = join_lookup(excerpts, shared, ["anchor"], "left_semi", rows_per_key="total")
+    excerpts = join_large(excerpts, shared, ["anchor"], "left_semi", rows_per_key="total")
     places = materialize(excerpts.groupBy("key", "start", "end", "anchor", "digest").count())
     contents = materialize(_fetch(texts, places))
 
@@ -89,7 +89,7 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int) -> DataFrame:
 
     spans = F.collect_set(F.struct("start", "end")).alias("spans")
     inside = found.groupBy(F.col("key").alias("digest")).agg(spans)
-    placed = join_lookup(places, inside, ["digest"]).withColumn("span", F.explode("spans"))
+    placed = join_large(places, inside, ["digest"]).withColumn("span", F.explode("spans"))
     return placed.selectExpr("key", "start + span.start AS start", "start + span.end AS end")
 
 
@@ -110,7 +110,7 @@ def _fetch(texts: DataFrame, places: DataFrame) -> DataFrame:
             .withField("content", F.substr(content, it["start"] + 1, it["end"] - it["start"])),
         ),
     )
-    return join_lookup(texts, wanted, ["key"]).select(F.inline(excerpts)).distinct()
+    return join_large(texts, wanted, ["key"]).select(F.inline(excerpts)).distinct()
 
 
 def _cut(length: int, slack: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
