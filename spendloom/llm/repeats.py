@@ -6,8 +6,9 @@ anchors, and neighbouring windows mostly share one, so they travel together as a
 then build the suffix array of whole groups of excerpts and read the repeats off its common
 prefixes. An anchor that occurs once can hold no repeat, so most clean text never moves.
 
-Two things bound a group. Of many equal excerpts only two enter the array, and their result goes
-to all. And the excerpts of an anchor that is still crowded are searched again with longer anchors.
+Two things bound a group. Equal excerpts are counted and enter the array once; a group in which
+every excerpt has such a copy has nothing left to decide. And the excerpts of an anchor that is
+still crowded are searched again with longer anchors.
 """
 
 from collections.abc import Iterator
@@ -24,8 +25,9 @@ from spendloom.llm.corpus import content_key, join_by_key, let, unused_name, who
 from spendloom.llm.hashing import SpanHasher, minimizer_runs
 from spendloom.llm.induced_sort import permuted_prefixes, suffix_array
 from spendloom.llm.spans import splice, with_run_numbers
-from spendloom.operators.joins import join_large, join_lookup
-from spendloom.storage.scratch import checkpoint, materialize
+from spendloom.operators.frames import stack
+from spendloom.operators.joins import join_large
+from spendloom.storage.scratch import materialize
 
 MIN_LENGTH = 400
 SHARD_BYTES = 2 * 2**20
@@ -71,46 +73,55 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int) -> DataFrame:
     shared = excerpts.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where("total > 1")
     excerpts = join_large(excerpts, shared, ["anchor"], "left_semi", rows_per_key="total")
     places = materialize(excerpts.groupBy("key", "start", "end", "anchor", "digest").count())
-    contents = materialize(_fetch(texts, places))
-
-    sizes = contents.groupBy("anchor").agg(F.sum(F.col("size") * F.col("copies")).alias("size"))
-    crowded = checkpoint(sizes.where((F.col("size") > CROWDED_BYTES) & F.lit(slack > 0)))
-    copies = F.explode(F.sequence(F.lit(1), "copies"))
-    calm = join_lookup(contents, crowded, ["anchor"], "left_anti")
-    shards = calm.repartition("anchor").sortWithinPartitions("anchor")
-    found = shards.select("anchor", "digest", "content", copies).mapInArrow(
-        partial(_search_shards, length), "key binary, start int, end int"
+    distinct = places.groupBy("digest", "anchor").agg(
+        F.min(F.struct("key", "start", "end", "count")).alias("place"),
+        F.sum("count").alias("copies"),
     )
+    distinct = materialize(distinct.selectExpr("*", "place.end - place.start AS size"))
+    groups = distinct.groupBy("anchor").agg(
+        F.count("*").alias("excerpts"),
+        F.min("copies").alias("fewest"),
+        ((F.sum("size") > CROWDED_BYTES) & F.lit(slack > 0)).alias("crowded"),
+    ).where("fewest = 1")
+    undecided = join_large(distinct, groups, ["anchor"], rows_per_key="excerpts")
+    contents = materialize(_fetch(texts, undecided))
+
+    shards = contents.where("NOT crowded").repartition("anchor").sortWithinPartitions("anchor")
+    copied = distinct.where("copies > 1")
+    found = [
+        shards.mapInArrow(partial(_search_shards, length), "key binary, start int, end int"),
+        copied.selectExpr("digest AS key", "0 AS start", "size AS end", "copies"),
+    ]
+    crowded = contents.where("crowded").selectExpr("digest AS key", "content")
     if not crowded.isEmpty():
-        again = join_lookup(contents, crowded, ["anchor"], "left_semi")
-        again = again.select(F.col("digest").alias("key"), "content", copies)
-        again = materialize(again.select("key", "content").repartition("key"))
-        found = found.union(_repeated_spans(again, length, slack // 4))
+        found.append(_repeated_spans(crowded, length, slack // 4))
 
-    spans = F.collect_set(F.struct("start", "end")).alias("spans")
-    inside = found.groupBy(F.col("key").alias("digest")).agg(spans)
-    placed = join_large(places, inside, ["digest"]).withColumn("span", F.explode("spans"))
-    return placed.selectExpr("key", "start + span.start AS start", "start + span.end AS end")
+    inside = stack(found).groupBy(F.col("key").alias("digest")).agg(
+        F.collect_set(F.struct("start", "end")).alias("spans"), F.max("copies").alias("copies")
+    )
+    placed = join_large(places, inside, ["digest"], rows_per_key="copies")
+    return placed.withColumn("span", F.explode("spans")).selectExpr(
+        "key", "start + span.start AS start", "start + span.end AS end"
+    )
 
 
-def _fetch(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The bytes of each distinct excerpt, read from one of its places, and its copies up to 2."""
-    distinct = places.groupBy("digest", "anchor").agg(
-        F.min(F.struct("key", "start", "end")).alias("place"),
-        F.least(F.sum("count"), F.lit(2)).cast("int").alias("copies"),
+def _fetch(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The bytes of each distinct excerpt, read from one of its places."""
+    request = F.struct("place.start", "place.end", "digest", "anchor", "crowded")
+    wanted = distinct.groupBy("place.key").agg(
+        F.collect_list(request).alias("wanted"), F.max("place.count").alias("rows")
     )
-    request = F.struct("place.start", "place.end", "digest", "anchor", "copies")
-    wanted = distinct.groupBy("place.key").agg(F.collect_list(request).alias("wanted"))
     excerpts = let(
         F.col("content"),
         lambda content: F.transform(
             "wanted",
-            lambda it: it.dropFields("start", "end")
-            .withField("size", it["end"] - it["start"])
-            .withField("content", F.substr(content, it["start"] + 1, it["end"] - it["start"])),
+            lambda it: it.dropFields("start", "end").withField(
+                "content", F.substr(content, it["start"] + 1, it["end"] - it["start"])
+            ),
         ),
     )
-    return join_large(texts, wanted, ["key"]).select(F.inline(excerpts)).distinct()
+    requested = join_large(texts, wanted, ["key"], rows_per_key="rows")
+    return requested.select(F.inline(excerpts)).distinct()
 
 
 def _cut(length: int, slack: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
