@@ -81,9 +81,10 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
     matches = materialize(_matched_with_first(materialize(seeds)))
     found = materialize(_aligned(texts, matches, rules, rules.seed_words))
 
-    contested = matches.where("holders > 2").groupBy("doc_id").agg(F.collect_set("position"))
+    contested = F.collect_set(F.when(F.col("holders") > 2, F.col("position"))).alias("contested")
+    marks = matches.groupBy("doc_id").agg(F.collect_set("position").alias("shared"), contested)
     covered = found.groupBy("doc_id").agg(F.collect_list(F.array("word_start", "word_end")))
-    open_places = contested.toDF("doc_id", "contested").where(F.size("contested") > 1)
+    open_places = marks.where("size(shared) > 1 AND size(contested) > 0")
     open_places = open_places.join(covered.toDF("doc_id", "covered"), "doc_id", "left")
     windows = join_large(texts.drop("key"), open_places, ["doc_id"], bulky=True).mapInArrow(
         partial(_window_seeds, rules), _SEED_SCHEMA
@@ -201,25 +202,33 @@ def _minimizer_seeds(rules: PassageRules, batches: Iterator) -> Iterator[pa.Reco
 
 
 def _window_seeds(rules: PassageRules, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    """The windows of ``min_words`` that no passage touches and whose seeds are all contested."""
+    """The windows of ``min_words`` that may still hide a repeat.
+
+    No passage touches them, and all their seeds are shared, at least one by three or more.
+    """
     hasher, size = SpanHasher(), rules.min_words
     runs_per_window = size - rules.seed_words - rules.seed_window + 2
     for batch, words, firsts in _hashed_words(batches, hasher):
-        is_contested, is_covered = np.zeros((2, len(words)), bool)
-        marks = zip(batch["contested"].to_pylist(), batch["covered"].to_pylist())
-        for first, stop, (contested, covered) in zip(firsts, firsts[1:], marks):
-            is_contested[first:stop][[at for at in contested if first + at < stop]] = True
-            for start, end in covered or ():
+        is_shared, is_contested, is_covered = np.zeros((3, len(words)), bool)
+        rows = batch.select(["shared", "contested", "covered"]).to_pylist()
+        for first, stop, row in zip(firsts.tolist(), firsts[1:].tolist(), rows):
+            for marks, places in ((is_shared, row["shared"]), (is_contested, row["contested"])):
+                marks[first:stop][[at for at in places if first + at < stop]] = True
+            for start, end in row["covered"] or ():
                 is_covered[first:stop][start:end] = True
         chosen = minimizers(hasher.kmers(words, rules.seed_words), rules.seed_window)
-        settled = np.cumulative_sum(~is_contested[chosen], include_initial=True)
-        touched = np.cumulative_sum(is_covered, include_initial=True)
         starts = ranges(firsts[:-1], np.maximum(np.diff(firsts) - size + 1, 0))
-        starts = starts[settled[starts + runs_per_window] == settled[starts]]
-        starts = starts[touched[starts + size] == touched[starts]]
+        starts = starts[~_any_within(~is_shared[chosen], starts, runs_per_window)]
+        starts = starts[_any_within(is_contested[chosen], starts, runs_per_window)]
+        starts = starts[~_any_within(is_covered, starts, size)]
         yield _seed_batch(batch, firsts, starts, hasher.spans(words, starts, starts + size))
 
 
+def _any_within(marks: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    so_far = np.cumulative_sum(marks, include_initial=True)
+    return so_far[starts + width] > so_far[starts]
+
+
 def _seed_batch(batch: pa.RecordBatch, firsts: np.ndarray, at: np.ndarray, seeds: np.ndarray):
     rows = np.searchsorted(firsts, at, "right") - 1
     return pa.record_batch(

@@ -105,3 +105,14 @@ def test_no_fifty_words_are_left_in_two_documents(planted):
         for start in range(len(words) - 49):
             holders[tuple(words[start : start + 50])].add(row.doc_id)
     assert max(map(len, holders.values())) == 1
+
+
+def test_a_repeat_is_found_however_much_of_it_an_earlier_text_holds(spark):
+    rng, texts = random.Random(6), []
+    for held in [*range(20, 50)] * 2:
+        passage = prose(rng, 50)
+        parts = passage[:held], passage, passage
+        texts += [prose(rng, 30) + part + prose(rng, 9) for part in parts]
+    found = find_passages(documents(spark, list(enumerate(map(" ".join, texts)))))
+    expected = [(n + 2, n + 1, 30, 80) for n in range(0, len(texts), 3)]
+    assert_same_rows(found.select("doc_id", "source_id", "word_start", "word_end"), expected)
