@@ -17,6 +17,7 @@ from spendloom.operators.frames import stack
 from spendloom.sources.feeds import PLATFORMS
 from spendloom.sources.tables import read_ads, read_parquet
 
+MAX_PAUSE_DAYS = 90
 MARKET_SCHEMA = "market_id bigint, platform string, campaign_id string"
 SIGNUP_SCHEMA = "signup_id bigint, market_id bigint, signup_date date"
 _FITTED = {
@@ -38,8 +39,9 @@ def market_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each market's signups to each platform's spend there, to show where it pays.
 
     One row per market and platform, with the estimates of ``media_mix_attribution``. A market's
-    period runs from its first to its last day of spend. A signup counts once however often it is
-    listed. Signups and campaigns without a market are left out.
+    period is its longest run of spend without a pause of over ``MAX_PAUSE_DAYS``, so that a stray
+    date adds no years without data. A signup counts once however often it is listed. Signups and
+    campaigns without a market are left out.
     """
     markets = read_parquet(spark, f"{data_dir}/campaign_markets.parquet", MARKET_SCHEMA)
     signups = read_parquet(spark, f"{data_dir}/market_signups.parquet", SIGNUP_SCHEMA)
@@ -65,8 +67,9 @@ def market_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(days: pd.DataFrame) -> pd.DataFrame:
-    reported = days.day[days.spend_rows > 0]
-    period = range(reported.min(), reported.max() + 1) if len(reported) else ()
+    reported = np.sort(days.day[days.spend_rows > 0])
+    run = max(np.split(reported, np.flatnonzero(np.diff(reported) > MAX_PAUSE_DAYS) + 1), key=len)
+    period = range(run[0], run[-1] + 1) if len(run) else ()
     series = days.set_index("day").reindex(period, fill_value=0)
     joined, cents = series.signups.to_numpy(float), series[list(PLATFORMS)].to_numpy()
     lack = shortfall(joined)

@@ -189,7 +189,7 @@ def test_each_market_gets_its_own_effective_channel(spark, inputs):
 
     data_dir = inputs(
         meta_ads_spend=campaigns(0, lambda usd: round(usd * 100)),
-        google_ads_spend=campaigns(1, float),
+        google_ads_spend=[*campaigns(1, float), ad("2026-12-30", "c0", 1.0)],
     )
     markets = [(market, name, f"c{market}") for market in (0, 1) for name in ("meta", "google")]
     signups = [(market, day) for market in (0, 1, 2) for day in np.repeat(days, joined)]
