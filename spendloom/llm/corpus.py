@@ -53,6 +53,16 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def hash_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """The ``size`` rows with the least ``draw``, a 64-bit hash of what makes them distinct.
+
+    A plain top-k would send ``size`` rows from every partition to one task. A threshold on the
+    draw first leaves about twice ``size`` in all. The rows are counted, so they should be stored.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
+
+
 def join_by_key(rows: DataFrame, key: Column, lookup: DataFrame, how: str) -> DataFrame:
     """Join rows on a computed key to a lookup that has one row for each ``key``."""
     name = unused_name(rows, "key")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.batches import flat_lists, offsets_of
+from spendloom.llm.corpus import hash_sample
 from spendloom.llm.multi_index import MultiIndex
 from spendloom.llm.neighbours import Forest, in_tiles, tile_batches, with_components
 from spendloom.operators.frames import control_rows, literal_rows, stack
@@ -81,7 +82,7 @@ def embedding_components(embeddings: DataFrame, search: VectorSearch = VectorSea
 
 def _link(nodes: DataFrame, length: int, count: int, search: VectorSearch) -> DataFrame:
     """Search among ``count`` distinct vectors of one length."""
-    sampled = nodes.orderBy("key0", "key1").limit(max(2, search.sample_values // length))
+    sampled = hash_sample(nodes, F.col("key0"), max(2, search.sample_values // length))
     sample = _unit_vectors(sampled.select("embedding").toArrow()["embedding"].combine_chunks())
     codewords = math.ceil(math.sqrt(count / search.cell_rows))
     index = MultiIndex.fit(sample, codewords, np.random.default_rng(search.seed))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.batches import text_slices
-from spendloom.llm.corpus import content_key, whole_text
+from spendloom.llm.corpus import content_key, hash_sample, whole_text
 from spendloom.llm.gru import Network, read_inputs, sigmoid, worst_windows
 from spendloom.llm.gru_training import train
 from spendloom.llm.hashing import SpanHasher
@@ -40,11 +40,11 @@ def train_toxicity(
     labelled = join_lookup(sizes, marks, ["doc_id"]).groupBy("key", "size")
     labelled = checkpoint(labelled.agg(F.max("toxic").alias("toxic")))
 
-    chosen = []
+    chosen, draw = [], F.xxhash64(F.lit(seed), "key")
     for toxic in (True, False):
         room = max_bytes // 2
-        drawn = labelled.where(F.col("toxic") == toxic).orderBy(F.xxhash64(F.lit(seed), "key"))
-        for key, size, _ in drawn.take(max_texts // 2):
+        drawn = hash_sample(labelled.where(F.col("toxic") == toxic), draw, max_texts // 2)
+        for key, size, _ in drawn.collect():
             if size <= room:
                 chosen.append((bytes(key), toxic))
                 room -= size
