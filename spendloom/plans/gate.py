@@ -88,11 +88,18 @@ class Gate:
         return self._table(name).read(version).drop("tenant_folder")
 
     def draft(self, name: str, rows: DataFrame, final: Column | None = None) -> Version:
-        """Write a table's new rows, unseen as yet. ``rows`` will not return the ``final`` ones."""
+        """Write a table's new rows, unseen as yet. ``rows`` will not return the ``final`` ones.
+
+        A table that is declared as divided by day is kept in that order within a tenant's files,
+        so a read of some days skips the other row groups without a folder per tenant and day.
+        """
         folder = _tenant_folder_column()
         if final is not None:
             folder = F.concat_ws("", folder, F.when(final, _FINAL))
-        return self._table(name).draft(rows.withColumn("tenant_folder", folder))
+        rows = rows.withColumn("tenant_folder", folder)
+        if day := MODELS[name].partition_by:
+            rows = rows.sortWithinPartitions("tenant_folder", day)
+        return self._table(name).draft(rows)
 
     def draft_where(
         self, name: str, rows: DataFrame, wanted: Column, columns: Sequence[str]

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from spendloom import jobs
@@ -40,6 +41,14 @@ def versions(tables: Warehouse, *names: str) -> list:
     return [tables.table(name).current() for name in names]
 
 
+def test_a_tenants_fact_is_stored_in_order_of_day(refresh, tmp_path):
+    days = [date(2025, 2, day) for day in (9, 2, 7, 1, 8, 3)]
+    meta = delivery("acme", "meta", 1, *[f"{day},c1,Spring,100,5,100" for day in days])
+    refresh(1, [*meta, *delivery("acme", "google", 1)])
+    (stored,) = tmp_path.rglob("fct_daily_spend/data/*/tenant_folder=acme/*.parquet")
+    assert pq.ParquetFile(stored).read()["date_key"].to_pylist() == sorted(days)
+
+
 def test_a_blocked_tenant_keeps_its_last_good_tables(refresh, tables):
     refresh(1, deliveries("acme", 1, 100) + deliveries("bolt", 1, 200))
     mart = refresh(2, deliveries("acme", 2, 300, "platinum") + deliveries("bolt", 2, -1, "growth"))
