@@ -9,11 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.corpus import SPACE, WORD, content_key, join_by_key, let, whole_text, words
+from spendloom.llm.corpus import SPACE, WORD, hash_sample, let, whole_text, words
 from spendloom.llm.decision_list import DecisionList, learn_decision_list
 from spendloom.operators.frames import computed_once
-from spendloom.operators.joins import join_lookup
-from spendloom.storage.scratch import materialize
+from spendloom.storage.scratch import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +20,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 SYMBOLS = "#*$%&|<>"
+MAX_EXAMPLES = 100_000
 
 # What rules may test: each feature with the counts of which it is the ratio.
 FEATURES = {
@@ -34,8 +34,8 @@ FEATURES = {
 }
 
 
-def text_statistics(documents: DataFrame) -> DataFrame:
-    """For each row: ``doc_id``, the ``key`` of its text, counts, ``FEATURES`` and ``base_failed``.
+def text_statistics(documents: DataFrame, *carried: Column) -> DataFrame:
+    """For each row: ``doc_id``, the ``carried`` columns, counts, ``FEATURES`` and ``base_failed``.
 
     ``word_chars`` counts the code points in words. ``n_lines`` counts the lines that hold a word,
     and ``n_dup_lines`` those of them that equal an earlier one. ``n_repeat_words`` counts the
@@ -55,10 +55,10 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         "n_capitals": _characters_in(text, r"\p{Lu}"),
         "n_letters": F.length(characters) - F.regexp_count(text, F.lit(rf"[^\p{{L}}{SPACE}]")),
     }
-    counted = documents.select("doc_id", computed_once(parts)).select(
-        "doc_id",
-        content_key(text).alias("key"),
-        computed_once({name: count.cast("long") for name, count in counts.items()}),
+    counted = (
+        documents.select("doc_id", *carried, computed_once(parts))
+        .select("*", computed_once({name: count.cast("long") for name, count in counts.items()}))
+        .drop(*parts)
     )
     ratios = {
         name: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
@@ -69,15 +69,24 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     return counted.withColumns(ratios | {"base_failed": (n_words < MIN_WORDS) | repetitive})
 
 
-def learn_rules(statistics: DataFrame, labels: DataFrame, **options) -> DecisionList:
-    """Rules for the texts that pass the fixed limits although ``labels`` gives ``quality`` 0.
+def labelled_sample(rows: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The rows of a hash sample of at most ``max_examples`` labelled ids, with the flag ``bad``.
 
-    Null labels are ignored, and of several labels for one ``doc_id`` the lowest counts. The
-    options are those of ``learn_decision_list``.
+    An id is bad if ``labels`` gives it the ``quality`` 0. Null labels and ids that no row has are
+    ignored, and of several labels for one ``doc_id`` the lowest counts.
     """
-    verdicts = labels.groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
-    examples = join_lookup(statistics.where(~F.col("base_failed")), verdicts, ["doc_id"])
-    rules = learn_decision_list(examples, list(FEATURES), **options)
+    marks = labels.groupBy("doc_id").agg((F.min("quality") == 0).alias("bad")).dropna()
+    marks = checkpoint(marks.join(rows.select("doc_id").distinct(), "doc_id", "left_semi"))
+    sample = checkpoint(hash_sample(marks, F.xxhash64("doc_id"), max_examples))
+    return rows.join(F.broadcast(sample), "doc_id")
+
+
+def learn_rules(examples: DataFrame, **options) -> DecisionList:
+    """Rules for the texts that pass the fixed limits although their statistics are marked ``bad``.
+
+    The options are those of ``learn_decision_list``.
+    """
+    rules = learn_decision_list(examples.where(~F.col("base_failed")), list(FEATURES), **options)
     for rule in rules.rules:
         log.info("reject where %s", " AND ".join(map(str, rule)))
     return rules
@@ -89,16 +98,28 @@ def apply_rules(statistics: DataFrame, rules: DecisionList) -> DataFrame:
     return judged.withColumn("kept", ~F.col("base_failed") & F.isnull("rejected_by"))
 
 
-def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The statistics and verdict of each row. Without labels only the fixed limits apply."""
+def judge_quality(
+    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """The statistics and verdict of each row. Without labels only the fixed limits apply.
+
+    The rules are learned from the ``labelled_sample`` of at most ``max_examples`` ids.
+    """
     statistics = materialize(text_statistics(documents))
-    return apply_rules(statistics, learn_rules(statistics, labels))
+    return apply_rules(statistics, learn_rules(labelled_sample(statistics, labels, max_examples)))
 
 
-def drop_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with their columns unchanged."""
-    rejected = judge_quality(documents, labels).where(~F.col("kept")).select("key").distinct()
-    return join_by_key(documents, content_key(whole_text()), rejected, "left_anti")
+def drop_low_quality(
+    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with their columns unchanged.
+
+    The rules are one expression over a row, so the texts are filtered where they lie.
+    """
+    examples = labelled_sample(documents.select("doc_id", "text"), labels, max_examples)
+    rules = learn_rules(text_statistics(examples, F.col("bad")))
+    judged = apply_rules(text_statistics(documents, F.struct("*").alias("row")), rules)
+    return judged.where("kept").select("row.*")
 
 
 def _characters_in(text: Column, character_class: str) -> Column:
