@@ -3,6 +3,8 @@
 Only documents longer than a sequence are cut, and no id is lost. The parts are dealt into shards
 by hash and each shard is packed on its own: longest part first, each into the sequence that it
 fills best. See Ding et al., "Fewer truncations improve language modeling", ICML 2024.
+
+Ids travel as the bytes that are finally written, so Spark copies a part as a whole, not id by id.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,7 +27,7 @@ from spendloom.llm.batches import (
 )
 from spendloom.llm.corpus import whole_text
 from spendloom.llm.piece_model import PieceModel
-from spendloom.llm.pieces import encode
+from spendloom.llm.pieces import encode_as_bytes
 
 SHARD_TEXT_BYTES = 4 * 2**20
 # A shard with more ids than this, as one with a very repeated id, is packed in several goes.
@@ -80,18 +82,15 @@ def pack(tokenized: DataFrame, layout: Layout, shards: int) -> DataFrame:
     packed again. Equally long parts go in order of id, so the result does not depend on how the
     input is partitioned. An id outside the vocabulary is an error.
     """
-    length = layout.length
-    starts = F.sequence(F.lit(0), F.size("ids") - 1, F.lit(length))
-    cut = tokenized.select("doc_id", "ids", F.explode(F.when(F.size("ids") > 0, starts)))
-    parts = cut.toDF("doc_id", "ids", "start").select(
-        F.col("doc_id").cast("long"),
-        "start",
-        F.slice("ids", F.col("start") + 1, length).alias("ids"),
-        F.pmod(F.xxhash64("doc_id", "start"), shards).cast("int").alias("shard"),
-    )
-    order = ["shard", F.size("ids").desc(), "doc_id", "start", "ids"]
-    ordered = parts.repartition(shards, "shard").sortWithinPartitions(*order)
-    return ordered.mapInArrow(partial(_pack_shards, layout), SEQUENCE_SCHEMA)
+
+    @F.arrow_udf("binary")
+    def id_bytes(id_lists: pa.Array) -> pa.Array:
+        ids, offsets = flat_lists(id_lists)
+        if ids.min(initial=0) < 0 or ids.max(initial=0) >= layout.vocabulary_size:
+            raise ValueError(f"ids must lie between 0 and {layout.vocabulary_size - 1}")
+        return binary_array(ids.astype(layout.id_type), offsets)
+
+    return _pack_bytes(tokenized.select("doc_id", id_bytes("ids").alias("ids")), layout, shards)
 
 
 def pack_documents(documents: DataFrame, model: PieceModel, length: int = 2048) -> DataFrame:
@@ -100,11 +99,12 @@ def pack_documents(documents: DataFrame, model: PieceModel, length: int = 2048)
     An empty or null text becomes its end id alone, so every row is accounted for.
     """
     (size,) = documents.agg(F.sum(F.octet_length(whole_text()) + 1)).first()
-    tokenized = encode(documents.select("doc_id", "text"), model)
+    layout = Layout(length, len(model.pieces))
+    tokenized = encode_as_bytes(documents.select("doc_id", "text"), model, layout.id_type)
     if model.end_id is not None:
-        tokenized = tokenized.withColumn("ids", F.array_append("ids", model.end_id))
-    shards = (size or 0) // SHARD_TEXT_BYTES + 1
-    return pack(tokenized, Layout(length, len(model.pieces)), shards)
+        end = np.array(model.end_id, layout.id_type).tobytes()
+        tokenized = tokenized.withColumn("ids", F.concat("ids", F.lit(end)))
+    return _pack_bytes(tokenized, layout, shards=(size or 0) // SHARD_TEXT_BYTES + 1)
 
 
 def write_sequences(sequences: DataFrame, path: str) -> DataFrame:
@@ -180,14 +180,30 @@ def best_fit(sizes: Iterable[int], capacity: int) -> list[int]:
     return chosen
 
 
+def _pack_bytes(tokenized: DataFrame, layout: Layout, shards: int) -> DataFrame:
+    """``pack`` for ``ids`` that are already bytes of the layout's ``id_type``."""
+    length, width = layout.length, np.dtype(layout.id_type).itemsize
+    count, start = (F.length("ids") / width).cast("int"), F.col("start")
+    starts = F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(length)))
+    parts = tokenized.select("doc_id", "ids", F.explode(starts).alias("start")).select(
+        F.col("doc_id").cast("long"),
+        start,
+        F.least(count - start, F.lit(length)).alias("size"),
+        F.substring("ids", start * width + 1, length * width).alias("ids"),
+        F.pmod(F.xxhash64("doc_id", start), shards).cast("int").alias("shard"),
+    )
+    order = ["shard", F.desc("size"), "doc_id", "start", "ids"]
+    ordered = parts.repartition(shards, "shard").sortWithinPartitions(*order)
+    return ordered.mapInArrow(partial(_pack_shards, layout), SEQUENCE_SCHEMA)
+
+
 def _pack_shards(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     last_shard, written = None, 0
     for pool in _pools(batches):
         shard = pool["shard"][0].as_py()
         if shard != last_shard:
             last_shard, written = shard, 0
-        sizes = pool["ids"].value_lengths().to_numpy()
-        numbers = np.array(best_fit(sizes.tolist(), layout.length))
+        numbers = np.array(best_fit(pool["size"].to_numpy().tolist(), layout.length))
         order = np.argsort(numbers, kind="stable")
         bounds = offsets_of(np.bincount(numbers))
         step = max(1, OUTPUT_IDS // layout.length)
@@ -208,7 +224,7 @@ def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.concat_batches(held)
                 held, size = [], 0
             held.append(batch.slice(start, end - start))
-            size += len(held[-1]["ids"].flatten())
+            size += int(held[-1]["size"].to_numpy().sum())
     if held:
         yield pa.concat_batches(held)
 
@@ -217,9 +233,8 @@ def _sequences(
     layout: Layout, segments: pa.RecordBatch, bounds: np.ndarray, shard: int, first: int
 ) -> pa.RecordBatch:
     """Lay out consecutive sequences, whose segments are divided at ``bounds``."""
-    ids, offsets = flat_lists(segments["ids"])
-    if ids.min() < 0 or ids.max() >= layout.vocabulary_size:
-        raise ValueError(f"ids must lie between 0 and {layout.vocabulary_size - 1}")
+    ids = flat_bytes(segments["ids"])[0].view(layout.id_type)
+    offsets = offsets_of(segments["size"].to_numpy())
     count, per_sequence, filled = len(bounds) - 1, np.diff(bounds), np.diff(offsets[bounds])
     used = np.arange(layout.length) < filled[:, None]
     input_ids = np.full(used.shape, layout.pad_id, layout.id_type)

@@ -52,6 +52,18 @@ def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     return documents.withColumn("ids", piece_ids(_normalized(model)))
 
 
+def encode_as_bytes(documents: DataFrame, model: PieceModel, id_type: str) -> DataFrame:
+    """``encode``, with the ``ids`` as the bytes of integers of this NumPy type."""
+    encoder = _per_worker(documents, model)
+
+    @F.arrow_udf("binary")
+    def piece_id_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids, offsets in map(flat_lists, encoder().encode_all(batches)):
+            yield binary_array(ids.astype(id_type), offsets)
+
+    return documents.withColumn("ids", piece_id_bytes(_normalized(model)))
+
+
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``decoded`` text of each list of ``ids``.
 
