@@ -6,14 +6,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import day_of_week, is_weekend
+from spendloom.storage.warehouse import Warehouse
 
 FIRST_DAY = date(2024, 1, 1)
 LAST_DAY = date(2026, 12, 30)
 
 
-def in_calendar(day: Column) -> Column:
+def in_calendar(day: Column, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> Column:
     """True for a day of the reporting calendar."""
-    return day.between(FIRST_DAY, LAST_DAY)
+    return day.between(first_day, last_day)
+
+
+def stored_calendar(warehouse: Warehouse) -> tuple[date, date]:
+    """The first and last day of a warehouse's date dimension; the defaults if it has none."""
+    days = warehouse.table("gold.dim_date").read_if_exists()
+    if days is None:
+        return FIRST_DAY, LAST_DAY
+    first_day, last_day = days.agg(F.min("date_key"), F.max("date_key")).first()
+    return first_day or FIRST_DAY, last_day or LAST_DAY
 
 
 def date_dimension(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import among_days, month_start
-from spendloom.models.calendar import date_dimension, in_calendar
+from spendloom.models.calendar import date_dimension, in_calendar, stored_calendar
 from spendloom.models.spend import with_cents
 from spendloom.models.star import channel_mart
 from spendloom.operators.frames import distinct_values
@@ -20,6 +20,9 @@ class IncrementalMart:
     Distinct campaigns cannot be added up, so a day that gains rows is recomputed from all its
     rows. The fact is published with the list of those days and the mart copies that note once
     it is refreshed, so a stop between the two is made good by the next ``catch_up``.
+
+    The mart covers the warehouse's calendar. The fact keeps the rows of all days, so when that
+    calendar changes the mart is recomputed from it once.
     """
 
     def __init__(
@@ -34,12 +37,13 @@ class IncrementalMart:
         self.mart = warehouse.table(mart)
         self.channels = channels
         self.latest = latest
+        self.calendar = stored_calendar(warehouse)
 
     def add(self, rows: DataFrame, progress: dict) -> None:
         """Append rows to the fact, without a shuffle, and refresh the days that they touch."""
         self.catch_up()
         draft = self.fact.draft(rows.withColumn("month", month_start("date_key")))
-        reported = self.fact.read(draft).where(in_calendar(F.col("date_key")))
+        reported = self.fact.read(draft).where(in_calendar(F.col("date_key"), *self.calendar))
         days = [str(day) for day in distinct_values(reported, "date_key", "calendar days")]
         self.fact.publish(draft, replacing=(), progress={**progress, "touched_days": days})
         self.catch_up()
@@ -47,17 +51,22 @@ class IncrementalMart:
     def catch_up(self) -> None:
         """Refresh the days of the fact's last addition, unless the mart already reflects it."""
         fact, mart = self.fact.current(), self.mart.current()
-        if fact is None or (mart and mart.progress == fact.progress):
+        span = [str(day) for day in self.calendar]
+        if fact is None or (mart and mart.progress == {**fact.progress, "calendar": span}):
             return
-        days = [date.fromisoformat(day) for day in fact.progress["touched_days"]]
-        months = self.fact.read(fact.only(day.replace(day=1) for day in days))
-        rows = channel_mart(
-            with_cents(months.where(among_days("date_key", days))),
-            date_dimension(self.mart.spark),
-            self.channels,
-            latest=self.latest,
-        )
-        if mart:
-            rows = rows.unionByName(self.mart.read(mart).where(~among_days("date_day", days)))
+        if mart and mart.progress.get("calendar") == span:
+            days = [date.fromisoformat(day) for day in fact.progress["touched_days"]]
+            months = self.fact.read(fact.only(day.replace(day=1) for day in days))
+            untouched = self.mart.read(mart).where(~among_days("date_day", days))
+            rows = self._totals(months.where(among_days("date_key", days))).unionByName(untouched)
+        else:
+            rows = self._totals(self.fact.read(fact))
         # The mart has at most one row per calendar day and platform.
-        self.mart.replace(rows.repartition(1), fact.progress)
+        self.mart.replace(rows.repartition(1), {**fact.progress, "calendar": span})
+
+    def _totals(self, detail: DataFrame) -> DataFrame:
+        """Campaigns are counted by id, because a null id shares its hashed key with one text."""
+        reported = detail.where(in_calendar(F.col("date_key"), *self.calendar))
+        reported = with_cents(reported).withColumn("campaign_key", F.col("campaign_id"))
+        days = date_dimension(self.mart.spark, *self.calendar)
+        return channel_mart(reported, days, self.channels, latest=self.latest)

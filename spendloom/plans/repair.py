@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import stamp
 from spendloom.functions.numbers import total, usd
 from spendloom.models import star
-from spendloom.models.calendar import date_dimension, in_calendar
+from spendloom.models.calendar import date_dimension, in_calendar, stored_calendar
 from spendloom.models.catalog import MODELS
 from spendloom.models.spend import CAMPAIGN_DAY, dated_spend, raw_where, spend_rows, with_cents
 from spendloom.operators.checks import require
@@ -73,9 +73,12 @@ def gold_rebuild_with_quarantine(
 
 
 def rebuild_gold(warehouse: Warehouse, channels: DataFrame) -> None:
-    """Rebuild dimensions, fact and mart. None is published unless the fact passes its checks."""
-    spark = warehouse.spark
-    labelled = with_outcome(warehouse.read("silver.stg_spend"))
+    """Rebuild dimensions, fact and mart. None is published unless the fact passes its checks.
+
+    The calendar keeps the span that the warehouse was built with.
+    """
+    spark, calendar = warehouse.spark, stored_calendar(warehouse)
+    labelled = with_outcome(warehouse.read("silver.stg_spend"), calendar)
     sound = with_cents(labelled.where("outcome = 'published'"))
     tables = {name: model.stored_in(warehouse) for name, model in MODELS.items()}
     drafts, rows = {}, {}
@@ -88,7 +91,7 @@ def rebuild_gold(warehouse: Warehouse, channels: DataFrame) -> None:
         spark,
         lambda: draft(FACT.name, fact_by_day(sound)),
         lambda: draft("dim_campaign", star.campaign_dimension(sound)),
-        lambda: draft("dim_date", date_dimension(spark)),
+        lambda: draft("dim_date", date_dimension(spark, *calendar)),
         lambda: warehouse.table(FACT.quarantine).replace(labelled.where("outcome != 'published'")),
     )
     mart = star.channel_mart(with_cents(rows[FACT.name]), rows["dim_date"], channels)
@@ -102,13 +105,13 @@ def rebuild_gold(warehouse: Warehouse, channels: DataFrame) -> None:
             tables[name].publish(drafts[name])
 
 
-def with_outcome(staged: DataFrame) -> DataFrame:
+def with_outcome(staged: DataFrame, calendar: tuple[date, date]) -> DataFrame:
     """Staged spend with each row's ``outcome``: its first fault, or ``published``."""
     required = [*CAMPAIGN_DAY, "impressions", "clicks", "spend_usd"]
     fault = (
         F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in required)), "null_value")
         .when(F.col("spend_usd") < 0, "negative_spend")
-        .when(~in_calendar(F.col("spend_date")), "off_calendar")
+        .when(~in_calendar(F.col("spend_date"), *calendar), "off_calendar")
     )
     repeated = staged.where(fault.isNull()).groupBy(*CAMPAIGN_DAY).count().where("count > 1")
     otherwise = F.when(F.isnotnull("count"), "repeated_key").otherwise("published")

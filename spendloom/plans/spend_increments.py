@@ -82,7 +82,7 @@ def mart_incremental_refresh(
     )
     tables.catch_up()
     for loads, progress in _pending_loads(raw, tables.fact, increments):
-        tables.add(star.daily_fact(spend_rows(loads), keep=["_loaded_at"]), progress)
+        tables.add(star.daily_fact(spend_rows(loads), keep=["_loaded_at", "campaign_id"]), progress)
     return tables.mart.read().withColumnRenamed("_loaded_at", "last_loaded_at")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from spendloom.functions.dates import month_start, stamp
 from spendloom.models import star
 from spendloom.models.catalog import CHANNELS
-from spendloom.models.spend import STAGED_COLUMNS, dated_spend, flagged_spend, spend_rows
+from spendloom.models.spend import STAGED_COLUMNS, flagged_spend, spend_rows
 from spendloom.plans.incremental_mart import IncrementalMart
 from spendloom.session import in_parallel
 from spendloom.sources import landing
@@ -144,16 +144,15 @@ def append_distinct_facts(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
 def maintain_mart(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the channel mart live. A row updates the day it reports on, however old that is.
 
-    The channel labels are those stored in the warehouse when the job starts.
+    The channel labels and the calendar are those stored in the warehouse when the job starts.
     """
     tables = IncrementalMart(warehouse, "silver.live_spend", LIVE_MART, warehouse.read(CHANNELS))
+    tables.catch_up()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(tables.fact, batch_id):
             tables.add(batch, {"batch": batch_id})
-        else:
-            tables.catch_up()
 
-    detail = star.as_mart_detail(dated_spend(ad_streams(warehouse.spark, inbox)))
-    columns = ["date_key", "platform", "campaign_key", "impressions", "clicks", "spend_usd"]
+    detail = star.as_mart_detail(spend_rows(ad_streams(warehouse.spark, inbox)))
+    columns = ["date_key", "platform", "campaign_id", "impressions", "clicks", "spend_usd"]
     return write_batches(detail.select(*columns), warehouse, "maintain_mart", write)

@@ -123,7 +123,7 @@ def test_gold_is_rebuilt_from_staged_spend_alone(spark, inputs, empty_dir, wareh
 
 
 def test_gold_is_not_published_if_the_fact_fails_a_check(spark, inputs, warehouse, monkeypatch):
-    def let_everything_through(staged):
+    def let_everything_through(staged, calendar):
         return staged.withColumn("outcome", F.lit("published"))
 
     monkeypatch.setattr(repair, "with_outcome", let_everything_through)
