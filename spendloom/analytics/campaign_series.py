@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import month_start
 from spendloom.functions.numbers import ratio, usd
+from spendloom.models.calendar import DEFAULT_CALENDAR, Calendar
 from spendloom.models.spend import CAMPAIGN, CAMPAIGN_DAY, campaign_days, campaign_spend
 from spendloom.operators.frames import computed_once
 from spendloom.sources.tables import read_ads
 
 
-def campaign_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_rolling_metrics(
+    spark: SparkSession, data_dir: str, *, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Track every campaign's trailing 7- and 28-day spend, month-to-date spend and ratios."""
     this_month = Window.partitionBy(*CAMPAIGN, month_start("spend_date")).orderBy("day_no")
-    sums = _series(spark, data_dir).withColumns(
+    sums = _series(spark, data_dir, calendar).withColumns(
         {
             "cents_7d": _trailing("spend_cents", 7),
             "cents_28d": _trailing("spend_cents", 28),
@@ -36,14 +39,16 @@ def campaign_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rolling_active_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_campaigns(
+    spark: SparkSession, data_dir: str, *, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Count exactly the campaigns that are new, and active per day, week and four weeks.
 
     A campaign's active days are packed as bits, 32 days to a block. A block and the one before it
     fit in one 64-bit number, which answers every trailing window that ends in the block.
     """
     blocks = (
-        campaign_spend(read_ads(spark, data_dir))
+        campaign_spend(read_ads(spark, data_dir), *calendar)
         .withColumn("day_no", F.unix_date("spend_date"))
         .groupBy(*CAMPAIGN, F.expr("day_no - day_no % 32").alias("block"))
         .agg(F.expr("bit_or(1L << (day_no % 32))").alias("days"))
@@ -75,12 +80,14 @@ def rolling_active_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def campaign_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_calendar_fill(
+    spark: SparkSession, data_dir: str, *, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Give every campaign a gapless daily series, with zeros on days that were not reported."""
     day = F.col("day_no")
     silent_days = F.coalesce(F.lead(day).over(_timeline()) - day - 1, F.lit(0))
     filled = (
-        _series(spark, data_dir)
+        _series(spark, data_dir, calendar)
         .withColumn("silent_days", silent_days)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), "silent_days")))
     )
@@ -100,12 +107,14 @@ def campaign_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def campaign_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_flights(
+    spark: SparkSession, data_dir: str, *, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Split each campaign into flights of consecutive spending days, with the pauses between."""
     # Over consecutive days the day and its row number rise together, so their difference is fixed.
     flight = F.col("day_no") - F.row_number().over(_timeline())
     flights = (
-        _series(spark, data_dir)
+        _series(spark, data_dir, calendar)
         .where("spend_cents > 0")
         .withColumn("flight", flight)
         .groupBy(*CAMPAIGN, "flight")
@@ -137,6 +146,7 @@ def spend_anomalies(
     window_days: int = 28,
     min_baseline_days: int = 7,
     factor: int = 3,
+    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Flag campaign days whose spend spikes or drops against the campaign's recent median."""
     earlier = F.collect_list("spend_cents").over(_timeline().rangeBetween(-window_days, -1))
@@ -144,7 +154,7 @@ def spend_anomalies(
     lower, upper = F.shiftright(count - 1, 1), F.shiftright(count, 1)
     # Twice the median is a whole number of cents, which keeps the comparisons exact.
     compared = (
-        _series(spark, data_dir)
+        _series(spark, data_dir, calendar)
         .withColumn("earlier", earlier)
         .select("*", computed_once({"baseline": F.sort_array("earlier")}))
         .withColumn("twice_median", F.get("baseline", lower) + F.get("baseline", upper))
@@ -161,8 +171,8 @@ def spend_anomalies(
     )
 
 
-def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    days = campaign_days(campaign_spend(read_ads(spark, data_dir)))
+def _series(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
+    days = campaign_days(campaign_spend(read_ads(spark, data_dir), *calendar))
     return days.withColumn("day_no", F.unix_date("spend_date"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import month_start
 from spendloom.functions.numbers import total, usd
+from spendloom.models.calendar import DEFAULT_CALENDAR, Calendar
 from spendloom.models.spend import (
     CAMPAIGN,
     campaign_spend,
@@ -22,7 +23,9 @@ NAME_HISTORY = History(
 )
 
 
-def top_campaigns_monthly(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
+def top_campaigns_monthly(
+    spark: SparkSession, data_dir: str, *, top: int = 10, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Rank each platform's highest-spending campaigns per month, under their latest names.
 
     Spark applies the rank limit before the shuffle, so no task sorts a whole month.
@@ -31,7 +34,7 @@ def top_campaigns_monthly(spark: SparkSession, data_dir: str, *, top: int = 10)
     month = Window.partitionBy("platform", "month_start")
     spend_rank = F.row_number().over(month.orderBy(F.desc("spend_cents"), "campaign_id"))
     leaders = (
-        campaign_spend(raw)
+        campaign_spend(raw, *calendar)
         .groupBy(*CAMPAIGN, month_start("spend_date").alias("month_start"))
         .agg(*measure_totals())
         .withColumn("spend_rank", spend_rank)
@@ -47,10 +50,16 @@ def top_campaigns_monthly(spark: SparkSession, data_dir: str, *, top: int = 10)
     )
 
 
-def spend_concentration(spark: SparkSession, data_dir: str, *, core_percent: int = 80) -> DataFrame:
+def spend_concentration(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    core_percent: int = 80,
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> DataFrame:
     """Rank all campaigns by lifetime spend and mark the few that make up most of the budget."""
     lifetime = (
-        campaign_spend(read_ads(spark, data_dir))
+        campaign_spend(read_ads(spark, data_dir), *calendar)
         .groupBy(*CAMPAIGN)
         .agg(total("spend_cents").alias("cents"))
         .where("cents > 0")

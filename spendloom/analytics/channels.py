@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from spendloom.analytics.customers import signups
 from spendloom.functions import dates
 from spendloom.functions.numbers import ratio, total, usd
-from spendloom.models.calendar import in_calendar
+from spendloom.models.calendar import DEFAULT_CALENDAR, Calendar, in_calendar
 from spendloom.models.spend import CAMPAIGN, dated_spend, measure_totals, performance_columns
 from spendloom.operators.frames import stack
 from spendloom.sources.tables import read_ads, read_channels, read_snapshots
 
 
-def channel_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_period_rollup(
+    spark: SparkSession, data_dir: str, *, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Roll channel performance up to months, quarters, years and all time, with subtotals.
 
     Rows are reduced to campaign months before they are copied into the longer periods. A
@@ -27,7 +29,7 @@ def channel_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     period = ["period_type", "period_label"]
     return (
-        dated_spend(read_ads(spark, data_dir))
+        dated_spend(read_ads(spark, data_dir), *calendar)
         .groupBy(*CAMPAIGN, dates.month_start("spend_date").alias("month"))
         .agg(*measure_totals())
         .select("*", F.explode(periods).alias(*period))
@@ -40,11 +42,13 @@ def channel_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def channel_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_weekly_trend(
+    spark: SparkSession, data_dir: str, *, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Report each channel's spend per ISO week, its share of the week and its weekly change."""
     monday = F.date_sub("spend_date", F.weekday("spend_date"))
     weeks = (
-        dated_spend(read_ads(spark, data_dir))
+        dated_spend(read_ads(spark, data_dir), *calendar)
         .groupBy("platform", monday.alias("week_start"))
         .agg(total("spend_cents").alias("cents"))
     )
@@ -64,10 +68,12 @@ def channel_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weekday_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_performance(
+    spark: SparkSession, data_dir: str, *, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Compare spend, click-through rate and cost per click across the days of the week."""
     return (
-        dated_spend(read_ads(spark, data_dir))
+        dated_spend(read_ads(spark, data_dir), *calendar)
         .groupBy("platform", "spend_date")
         .agg(*measure_totals())
         .groupBy(
@@ -80,12 +86,14 @@ def weekday_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cost_per_signup(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_per_signup(
+    spark: SparkSession, data_dir: str, *, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Set each month's ad spend against its signups, and against those who now pay."""
-    spend = dated_spend(read_ads(spark, data_dir)).select(
+    spend = dated_spend(read_ads(spark, data_dir), *calendar).select(
         F.col("spend_date").alias("day"), "spend_cents"
     )
-    joiners = signups(read_snapshots(spark, data_dir)).where(in_calendar(F.col("day")))
+    joiners = signups(read_snapshots(spark, data_dir)).where(in_calendar(F.col("day"), *calendar))
     dollars = F.col("cents") / 100
     return (
         stack([spend, joiners])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.analytics.channels import platform_and_all
 from spendloom.functions.dates import month_label, month_start, quarter_label
+from spendloom.models.calendar import DEFAULT_CALENDAR, Calendar
 from spendloom.models.spend import CAMPAIGN, campaign_spend, dated_spend
 from spendloom.operators.frames import stack
 from spendloom.sources.tables import read_ads
@@ -19,10 +20,14 @@ FREQUENCY_COUNTERS = 4096
 
 
 def approx_active_campaigns(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Estimate distinct campaigns per month, quarter and all time from stored daily sketches."""
-    sketches = daily_campaign_sketches(campaign_spend(read_ads(spark, data_dir)))
+    sketches = daily_campaign_sketches(campaign_spend(read_ads(spark, data_dir), *calendar))
     stored = Warehouse(spark, warehouse_dir).store("gold.daily_campaign_sketches", sketches)
     return campaigns_per_period(stored)
 
@@ -50,13 +55,15 @@ def campaigns_per_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_cpc_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cpc_quantiles(
+    spark: SparkSession, data_dir: str, *, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of cost per click per platform and month."""
     percents = (50, 90, 99)
     cpc = F.col("spend_cents") / 100 / F.col("clicks")
     quantiles = F.percentile_approx(cpc, [p / 100 for p in percents], QUANTILE_ACCURACY)
     return (
-        dated_spend(read_ads(spark, data_dir))
+        dated_spend(read_ads(spark, data_dir), *calendar)
         .where("clicks > 0 AND spend_cents >= 0")
         .groupBy("platform", month_start("spend_date").alias("month_start"))
         .agg(

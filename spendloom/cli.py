@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom import jobs
-from spendloom.models.calendar import FIRST_DAY, LAST_DAY
+from spendloom.models.calendar import DEFAULT_CALENDAR
 from spendloom.plans.build import INPUTS, read_inputs, refresh_downstream
 from spendloom.plans.daily import daily_job
 from spendloom.plans.defaults import now
@@ -130,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("warehouse_dir")
     watch.add_argument("--checked-at", type=datetime.fromisoformat, help="default: the present")
     watch.add_argument("--calendar", type=date.fromisoformat, nargs=2)
-    watch.set_defaults(command=_watch, calendar=(FIRST_DAY, LAST_DAY))
+    watch.set_defaults(command=_watch, calendar=DEFAULT_CALENDAR)
     return parser
 
 

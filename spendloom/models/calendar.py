@@ -11,17 +11,21 @@ from spendloom.storage.warehouse import Warehouse
 FIRST_DAY = date(2024, 1, 1)
 LAST_DAY = date(2026, 12, 30)
 
+# The first and the last day that are reported on.
+Calendar = tuple[date, date]
+DEFAULT_CALENDAR: Calendar = (FIRST_DAY, LAST_DAY)
+
 
 def in_calendar(day: Column, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> Column:
     """True for a day of the reporting calendar."""
     return day.between(first_day, last_day)
 
 
-def stored_calendar(warehouse: Warehouse) -> tuple[date, date]:
+def stored_calendar(warehouse: Warehouse) -> Calendar:
     """The first and last day of a warehouse's date dimension; the defaults if it has none."""
     days = warehouse.table("gold.dim_date").read_if_exists()
     if days is None:
-        return FIRST_DAY, LAST_DAY
+        return DEFAULT_CALENDAR
     first_day, last_day = days.agg(F.min("date_key"), F.max("date_key")).first()
     return first_day or FIRST_DAY, last_day or LAST_DAY
 

@@ -83,9 +83,8 @@ def dated_spend(raw: RawAds, first_day: date = FIRST_DAY, last_day: date = LAST_
 def campaign_spend(
     raw: RawAds, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
-    """The calendar's spend rows that name a campaign, optionally of fewer days."""
-    rows = dated_spend(raw, max(first_day, FIRST_DAY), min(last_day, LAST_DAY))
-    return rows.where(F.isnotnull("campaign_id"))
+    """The ``dated_spend`` rows that name a campaign."""
+    return dated_spend(raw, first_day, last_day).where(F.isnotnull("campaign_id"))
 
 
 def campaign_days(spend: DataFrame) -> DataFrame:

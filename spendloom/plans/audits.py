@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import month_start
 from spendloom.functions.numbers import total, usd
 from spendloom.models import customers, star
-from spendloom.models.calendar import in_calendar
+from spendloom.models.calendar import DEFAULT_CALENDAR, Calendar, in_calendar
 from spendloom.models.spend import (
     CAMPAIGN,
     CAMPAIGN_DAY,
@@ -54,19 +54,21 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(
+    spark: SparkSession, data_dir: str, *, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Account for every ad row and dollar between the raw feeds and the mart.
 
     ``fanned_spend_usd`` is what a report would show if it joined the fact to the campaign
     dimension, where a renamed campaign has several rows.
     """
     staged, day, cents = F.col("convertible"), F.col("spend_date"), F.col("spend_cents")
-    reported = staged & in_calendar(day)
+    reported = staged & in_calendar(day, *calendar)
     counts = {
         "raw_rows": F.count("*"),
         "unconverted_rows": F.count_if(~staged),
         "undated_rows": F.count_if(staged & day.isNull()),
-        "off_calendar_rows": F.count_if(staged & ~in_calendar(day)),
+        "off_calendar_rows": F.count_if(staged & ~in_calendar(day, *calendar)),
         "reported_rows": F.count_if(reported),
     }
     amounts = {"staged": total(F.when(staged, cents)), "reported": total(F.when(reported, cents))}
@@ -91,13 +93,15 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def restatement_impact(
+    spark: SparkSession, data_dir: str, *, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Measure how much of the mart's monthly spend has been superseded by later loads.
 
     The mart adds up every load that reports a campaign day, although only the last one holds.
     """
     loads = (
-        campaign_spend(read_ads(spark, data_dir))
+        campaign_spend(read_ads(spark, data_dir), *calendar)
         .groupBy(*CAMPAIGN_DAY, "_loaded_at")
         .agg(total("spend_cents").alias("cents"))
     )
@@ -115,14 +119,16 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_lag(
+    spark: SparkSession, data_dir: str, *, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Measure how many days late ad rows arrive, to choose how far back a backfill must reach.
 
     The percentiles are exact. They are read off a histogram with one row per lag.
     """
     group = ["platform", "month_start"]
     histogram = (
-        dated_spend(read_ads(spark, data_dir))
+        dated_spend(read_ads(spark, data_dir), *calendar)
         .groupBy(
             "platform",
             month_start("spend_date").alias("month_start"),

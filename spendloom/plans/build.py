@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import datetime
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.numbers import total
 from spendloom.models import star
-from spendloom.models.calendar import FIRST_DAY, LAST_DAY, date_dimension
+from spendloom.models.calendar import DEFAULT_CALENDAR, Calendar, date_dimension
 from spendloom.models.catalog import CHANNELS, LOOKUP, MODELS, downstream_of
 from spendloom.models.spend import with_cents
 from spendloom.operators.checks import Relationship, count_failures, report_rows
@@ -50,7 +50,7 @@ def warehouse_build(
     warehouse_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     tables: tuple[str, ...] = tuple(ACCOUNTED),
-    calendar: tuple[date, date] = (FIRST_DAY, LAST_DAY),
+    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Build and store all tables, or the chosen ones, and account for their rows, keys and spend.
 
@@ -89,7 +89,7 @@ def refresh_downstream(warehouse: Warehouse, changed: Inputs) -> DataFrame:
     chosen = [name for name in ACCOUNTED if name in stale or before[name] is None]
     load_raw(warehouse, changed)
     if chosen:
-        _build_and_check(chosen, changed, warehouse, (FIRST_DAY, LAST_DAY))
+        _build_and_check(chosen, changed, warehouse, DEFAULT_CALENDAR)
     return stack(_change(name, name in chosen, before[name], warehouse) for name in ACCOUNTED)
 
 
@@ -117,7 +117,7 @@ def _raw_tables(inputs: Inputs) -> dict[str, DataFrame]:
 
 
 def _build_and_check(
-    chosen: Collection[str], inputs: Inputs, warehouse: Warehouse, calendar: tuple[date, date]
+    chosen: Collection[str], inputs: Inputs, warehouse: Warehouse, calendar: Calendar
 ) -> DataFrame:
     spark = warehouse.spark
 

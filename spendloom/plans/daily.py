@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import stamp
-from spendloom.models.calendar import FIRST_DAY, LAST_DAY
+from spendloom.models.calendar import DEFAULT_CALENDAR, Calendar
 from spendloom.models.catalog import MODELS
 from spendloom.operators.frames import stack
 from spendloom.plans.daily_run import (
@@ -34,7 +34,7 @@ def daily_refresh(
     *,
     warehouse_dir: str | None = None,
     run_time: datetime = RUN_TIME,
-    calendar: tuple[date, date] = (FIRST_DAY, LAST_DAY),
+    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Load, build and check every tenant's tables, and return the published channel marts.
 
@@ -50,7 +50,7 @@ def daily_refresh_gate(
     *,
     warehouse_dir: str | None = None,
     run_time: datetime = RUN_TIME,
-    calendar: tuple[date, date] = (FIRST_DAY, LAST_DAY),
+    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Run the daily job and report which of each tenant's tables passed, failed or were skipped."""
     warehouse = run_daily_job(spark, data_dir, warehouse_dir, run_time, calendar)
@@ -63,7 +63,7 @@ def daily_refresh_failures(
     *,
     warehouse_dir: str | None = None,
     run_time: datetime = RUN_TIME,
-    calendar: tuple[date, date] = (FIRST_DAY, LAST_DAY),
+    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Run the daily job and list the checks that each tenant failed, to tell it what to fix."""
     results = run_daily_job(spark, data_dir, warehouse_dir, run_time, calendar).read(CHECK_RESULTS)
@@ -77,7 +77,7 @@ def daily_refresh_restart(
     warehouse_dir: str | None = None,
     run_at: time = RUN_TIME.time(),
     rehearse_stop: bool = True,
-    calendar: tuple[date, date] = (FIRST_DAY, LAST_DAY),
+    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Run the daily job for every delivery day not yet done, and sum up what each tenant sees.
 
@@ -139,7 +139,7 @@ def run_daily_job(
     data_dir: str,
     warehouse_dir: str | None,
     run_time: datetime | None = None,
-    calendar: tuple[date, date] = (FIRST_DAY, LAST_DAY),
+    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> Warehouse:
     """Make or finish one run over the latest deliveries, by default at the present time.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import stamp
 from spendloom.models import customers, star
-from spendloom.models.calendar import FIRST_DAY, LAST_DAY, calendar_of_each
+from spendloom.models.calendar import DEFAULT_CALENDAR, Calendar, calendar_of_each
 from spendloom.models.catalog import CHANNELS, MODELS
 from spendloom.models.spend import STAGED_COLUMNS, explained_spend, with_cents
 from spendloom.operators.checks import NoRows
@@ -56,7 +56,7 @@ class DailyJob:
         lines: DataFrame,
         channels: DataFrame,
         warehouse: Warehouse,
-        calendar: tuple[date, date] = (FIRST_DAY, LAST_DAY),
+        calendar: Calendar = DEFAULT_CALENDAR,
         gate_customers: bool = True,
     ):
         self.lines = lines

@@ -241,10 +241,15 @@ def _checked_tables(
 
 
 def _differing_days(tables: Tables, name: str, source: str, by: list[str]) -> DataFrame:
+    """The platform days of the stored calendar, or else the default one, whose spend differs."""
+
     def signed(table: str, sign: int) -> DataFrame:
         day, spend = map(F.col, _DAILY_SPEND[table])
-        rows = tables[table].where(in_calendar(day))
-        return rows.select(*by, "platform", day.alias("day"), (spend * sign).alias("spend"))
-
-    days = stack([signed(name, 1), signed(source, -1)]).groupBy(*by, "platform", "day")
-    return days.agg(F.sum("spend").alias("difference")).where("difference != 0")
+        columns = day.alias("date_key"), (spend * sign).alias("spend")
+        return tables[table].select(*by, "platform", *columns)
+
+    days = stack([signed(name, 1), signed(source, -1)]).groupBy(*by, "platform", "date_key")
+    differing = days.agg(F.sum("spend").alias("difference")).where("difference != 0")
+    if "dim_date" not in tables:
+        return differing.where(in_calendar(F.col("date_key")))
+    return differing.join(tables["dim_date"], [*by, "date_key"], "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import stamp
 from spendloom.functions.numbers import total, usd
 from spendloom.models import star
-from spendloom.models.calendar import date_dimension, in_calendar, stored_calendar
+from spendloom.models.calendar import Calendar, date_dimension, in_calendar, stored_calendar
 from spendloom.models.catalog import MODELS
 from spendloom.models.spend import CAMPAIGN_DAY, dated_spend, raw_where, spend_rows, with_cents
 from spendloom.operators.checks import require
@@ -105,7 +105,7 @@ def rebuild_gold(warehouse: Warehouse, channels: DataFrame) -> None:
             tables[name].publish(drafts[name])
 
 
-def with_outcome(staged: DataFrame, calendar: tuple[date, date]) -> DataFrame:
+def with_outcome(staged: DataFrame, calendar: Calendar) -> DataFrame:
     """Staged spend with each row's ``outcome``: its first fault, or ``published``."""
     required = [*CAMPAIGN_DAY, "impressions", "clicks", "spend_usd"]
     fault = (

@@ -1,13 +1,11 @@
 """Jobs that rebuild one spend table straight from the raw feeds and replace it as a whole."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.numbers import usd
 from spendloom.models import star
-from spendloom.models.calendar import FIRST_DAY, LAST_DAY, date_dimension
+from spendloom.models.calendar import DEFAULT_CALENDAR, Calendar, date_dimension
 from spendloom.models.catalog import MODELS
 from spendloom.models.spend import (
     CAMPAIGN_DAY,
@@ -77,7 +75,7 @@ def agg_channel_performance(
     data_dir: str,
     *,
     warehouse_dir: str | None = None,
-    calendar: tuple[date, date] = (FIRST_DAY, LAST_DAY),
+    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Build the dashboard mart: each channel's campaigns, totals and ratios per calendar day."""
     detail = star.as_mart_detail(dated_spend(read_ads(spark, data_dir), *calendar))

@@ -1,4 +1,4 @@
-"""Jobs that continue a warehouse follow the calendar stored in it."""
+"""Reports cover the calendar that they are given, or the one stored in their warehouse."""
 
 from datetime import date
 
@@ -6,8 +6,9 @@ import pytest
 
 from spendloom import jobs
 from spendloom.functions.keys import NULL_KEY_PART
+from spendloom.plans.quality import audit_warehouse
 from tests.compare import assert_same_rows
-from tests.inputs import ad
+from tests.inputs import ad, customer
 
 USUAL, LATER = date(2025, 3, 1), date(2027, 1, 5)
 
@@ -32,3 +33,39 @@ def test_a_mart_counts_ids_and_gains_the_days_that_the_calendar_gains(call, job)
     assert_same_rows(call(job).select("date_day", "active_campaigns"), [(USUAL, 2)])
     call(jobs.warehouse_build, tables=("dim_date",), calendar=(USUAL, LATER))
     assert_same_rows(call(job).select("date_day", "active_campaigns"), [(USUAL, 2), (LATER, 1)])
+
+
+def test_the_audit_reconciles_every_day_of_a_longer_calendar(call, warehouse):
+    mart = "gold.agg_channel_performance"
+    call(jobs.warehouse_build, tables=("agg_channel_performance",), calendar=(USUAL, LATER))
+    warehouse.store(mart, warehouse.read(mart).where("year < 2027"))
+    checks = audit_warehouse(warehouse).where("check_name = 'reconciled'")
+    expected = [("fct_daily_spend", 0), ("agg_channel_performance", 1)]
+    assert_same_rows(checks.select("table_name", "failures"), expected)
+
+
+@pytest.mark.parametrize(
+    "report, figure, expected",
+    [
+        (jobs.campaign_rolling_metrics, "max(spend_7d_usd)", 7),
+        (jobs.rolling_active_campaigns, "min(date_day)", LATER),
+        (jobs.campaign_calendar_fill, "sum(spend_usd)", 7),
+        (jobs.campaign_flights, "sum(spend_usd)", 7),
+        (jobs.top_campaigns_monthly, "sum(spend_usd)", 7),
+        (jobs.spend_concentration, "sum(spend_usd)", 7),
+        (jobs.channel_period_rollup, "max(spend_usd)", 7),
+        (jobs.channel_weekly_trend, "sum(spend_usd)", 7),
+        (jobs.weekday_performance, "sum(spend_usd)", 7),
+        (jobs.cost_per_signup, "sum(usd_per_signup)", 7),
+        (jobs.approx_active_campaigns, "min(period_label)", "2027-01"),
+        (jobs.approx_cpc_quantiles, "sum(cpc_p50)", 3.5),
+        (jobs.layer_reconciliation, "sum(reported_spend_usd)", 7),
+    ],
+)
+def test_a_report_covers_the_given_days_and_no_others(spark, inputs, report, figure, expected):
+    data_dir = inputs(
+        meta_ads_spend=[ad(str(USUAL)), ad(str(LATER), amount=700)],
+        customer_snapshots=[customer(1, 1, signup=str(LATER))],
+    )
+    result = report(spark, data_dir, calendar=(LATER, LATER))
+    assert result.selectExpr(figure).first()[0] == expected
