@@ -8,7 +8,11 @@
 A seed's first occurrence may lie in a document that has only a part of the passage, and so hide
 two later documents from each other. Where seeds are that contested, the steps are repeated with
 every window of ``min_words`` as a seed. Hence no run of ``min_words`` words is left whole in two
-documents. A passage with edits is found if it shares seeds that span three times their length.
+documents.
+
+Those steps clear away the bulk of the repeats cheaply. In the text that they leave, every shingle
+is a seed, and is tried with one earlier holder after another until it gives a passage or no holder
+is left. That is quadratic in the holders of a phrase that is part of no passage.
 """
 
 from collections.abc import Iterator
@@ -22,33 +26,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spendloom.llm.batches import flat_bytes, flat_lists, ranges, text_slices, word_bounds
-from spendloom.llm.chaining import Anchor, align, chains, merge_seeds
+from spendloom.llm.batches import (
+    binary_array,
+    flat_bytes,
+    flat_lists,
+    ranges,
+    text_slices,
+    whole_groups,
+    word_bounds,
+)
+from spendloom.llm.chaining import Alignment, Anchor, align, chains, merge_seeds
+from spendloom.llm.contexts import PAIRS_AT_ONCE, best_passages, may_match
 from spendloom.llm.corpus import join_by_key, row_key, unused_name, whole_text
 from spendloom.llm.hashing import SpanHasher, minimizer_runs, minimizers
 from spendloom.llm.spans import splice, with_run_numbers
 from spendloom.operators.frames import stack
-from spendloom.operators.joins import join_large
+from spendloom.operators.joins import join_large, join_lookup
 from spendloom.storage.scratch import materialize
 
 BATCH_BYTES = 2**19
 # Words are fetched for an alignment in whole blocks, with at least one block to spare each side.
 BLOCK_WORDS = 64
+# A seed's holders go to tasks in tiles of about this many a side, and are compared in squares.
+TILE_HOLDERS = 4096
+SQUARE_HOLDERS = 256
 _SEED_SCHEMA = "doc_id long, position int, seed long"
+_SHINGLE_SCHEMA = f"{_SEED_SCHEMA}, before int, open boolean"
+_CONTEXT_SCHEMA = f"{_SHINGLE_SCHEMA}, key binary, context binary"
 _PLACE = "struct<doc_id: long, start: long, end: long>"
 _EXCERPT_SCHEMA = (
     f"request struct<at: {_PLACE}, source: {_PLACE}, anchors: array<array<int>>, uses: long>,"
     " key binary, offset long, content binary"
 )
-_PASSAGE_SCHEMA = (
-    "doc_id long, key binary, start int, end int, word_start int, word_end int,"
+_SPANS_SCHEMA = (
+    "word_start int, word_end int,"
     " source_id long, source_word_start int, source_word_end int, similarity double"
 )
+_PASSAGE_SCHEMA = f"doc_id long, key binary, start int, end int, {_SPANS_SCHEMA}"
 
 
 @dataclass(frozen=True)
 class PassageRules:
-    """What counts as a passage. One seed is taken from every ``seed_window`` shingles."""
+    """What counts as a passage. The first search takes one seed in ``seed_window`` shingles."""
 
     min_words: int = 50
     min_similarity: float = 0.8
@@ -64,6 +83,16 @@ class PassageRules:
         """A shorter chain is not aligned. The seeds of an exact repeat always span this much."""
         return min(3 * self.seed_words, self.min_words - 2 * (self.seed_window - 1))
 
+    @property
+    def reach_words(self) -> int:
+        """A longer passage has one of at most this length within it."""
+        return int(2 * self.min_words / self.min_similarity)
+
+    @property
+    def shingle_words(self) -> int:
+        """The length of the seeds of the last search."""
+        return self.seed_words
+
 
 def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """One row for each passage that a document shares with a ``source_id`` below its ``doc_id``.
@@ -83,16 +112,15 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
 
     contested = F.collect_set(F.when(F.col("holders") > 2, F.col("position"))).alias("contested")
     marks = matches.groupBy("doc_id").agg(F.collect_set("position").alias("shared"), contested)
-    covered = found.groupBy("doc_id").agg(F.collect_list(F.array("word_start", "word_end")))
     open_places = marks.where("size(shared) > 1 AND size(contested) > 0")
-    open_places = open_places.join(covered.toDF("doc_id", "covered"), "doc_id", "left")
+    open_places = open_places.join(_covered(found, "doc_id"), "doc_id", "left")
     windows = join_large(texts.drop("key"), open_places, ["doc_id"], bulky=True).mapInArrow(
         partial(_window_seeds, rules), _SEED_SCHEMA
     )
     hidden = _matched_with_first(materialize(windows))
-    if hidden.isEmpty():
-        return found
-    return found.union(materialize(_aligned(texts, hidden, rules, rules.min_words)))
+    if not hidden.isEmpty():
+        found = found.union(materialize(_aligned(texts, hidden, rules, rules.min_words)))
+    return found.union(materialize(_remaining(texts, found, rules)))
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -157,6 +185,62 @@ def _aligned(texts: DataFrame, matches: DataFrame, rules: PassageRules, length:
     return _map_rows(both, partial(_passage_rows, rules), _PASSAGE_SCHEMA).distinct()
 
 
+def _covered(found: DataFrame, by: str) -> DataFrame:
+    return found.groupBy(by).agg(F.collect_list(F.array("word_start", "word_end")).alias("covered"))
+
+
+def _remaining(texts: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages through shingles that none of those found touches, each from its first source.
+
+    Two texts that share a run of shingles are compared at the first of them only. So a shingle
+    that follows the same word in all its holders needs no comparing.
+    """
+    marked = join_lookup(texts, _covered(found, "key"), ["key"], "left")
+    shingles = marked.mapInArrow(partial(_all_shingles, rules), _SHINGLE_SCHEMA)
+    has_source = F.min("doc_id") < F.max(F.when(F.col("open"), F.col("doc_id")))
+    starts_run = (F.min("before") != F.max("before")) | (F.min("before") == 0)
+    shared = shingles.groupBy("seed").agg((has_source & starts_run).alias("shared"))
+    held = join_lookup(shingles, shared.where("shared").select("seed"), ["seed"], "left_semi")
+    places = held.groupBy("doc_id").agg(F.collect_set("position").alias("places"))
+    holders = join_large(marked, places, ["doc_id"], bulky=True)
+    holders = materialize(holders.mapInArrow(partial(_contexts, rules), _CONTEXT_SCHEMA))
+
+    schema = f"key binary, position int, source_position int, spans struct<{_SPANS_SCHEMA}>"
+    fields = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+    tried = _tiles(holders).mapInArrow(partial(_tile_passages, rules, fields), schema)
+    first = F.min(F.struct("spans.source_id", "source_position", "spans"))["spans"]
+    spans = tried.groupBy("key", "position").agg(first.alias("spans"))
+    spans = spans.groupBy("key").agg(F.collect_set("spans").alias("spans"))
+    return _map_rows(join_lookup(texts, spans, ["key"]), _located_rows, _PASSAGE_SCHEMA).distinct()
+
+
+def _tiles(holders: DataFrame) -> DataFrame:
+    """Deal out each seed's holders so that every open one meets every other in just one tile."""
+    first = F.min(F.struct("doc_id", "position", "before", "open", "key")).alias("first")
+    copies = holders.where("NOT open").groupBy("seed", "context").agg(first)
+    sizes = holders.groupBy("seed").agg(
+        F.greatest(F.ceil(F.count_if("open") / TILE_HOLDERS), F.lit(1)).alias("height"),
+        F.ceil(F.count("*") / TILE_HOLDERS).alias("width"),
+    )
+    holders = holders.where("open").unionByName(copies.select("seed", "context", "first.*"))
+    holders = join_lookup(holders, sizes.where("width > 1"), ["seed"], "left")
+    holders = holders.fillna(1, ["height", "width"]).selectExpr(
+        "*",
+        "pmod(xxhash64(doc_id, position), height) AS down",
+        "pmod(xxhash64(doc_id, position), width) AS across",
+    )
+    as_source = "sequence(across, height * width - 1, width)"
+    as_target = "sequence(down * width, (down + 1) * width - 1)"
+    cells = F.expr(f"explode(if(open, array_union({as_source}, {as_target}), {as_source}))")
+    tiles = holders.withColumn("tile", cells).selectExpr(
+        *("seed", "tile", "doc_id", "position", "before", "key", "context"),
+        "open AND tile DIV width = down AS is_target",
+        "tile % width = across AS is_source",
+    )
+    order = "seed", "tile", "doc_id", "position", "key"
+    return tiles.repartition("seed", "tile").sortWithinPartitions(*order)
+
+
 def _place(id_column: str, side: int) -> Column:
     """The ``target`` or ``source`` of a chain: a document and the span of words around it."""
     first, last = F.col("anchors")[0], F.element_at("anchors", -1)
@@ -304,3 +388,109 @@ def _passage_rows(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]
                     s + found.source_end,
                     found.similarity,
                 )
+
+
+def _shingles(rules: PassageRules, batches: Iterator) -> Iterator[tuple]:
+    """``_hashed_words``, with where each shingle starts and a row for each.
+
+    A shingle is ``open`` if no passage touches it. It has the hash of the word ``before`` it, or 0
+    if it is the first of its text or of an open stretch.
+    """
+    hasher, size = SpanHasher(), rules.shingle_words
+    for batch, words, firsts in _hashed_words(batches, hasher):
+        is_covered = np.zeros(len(words), bool)
+        for first, spans in zip(firsts.tolist(), batch["covered"].to_pylist()):
+            for start, end in spans or ():
+                is_covered[first + start : first + end] = True
+        at = ranges(firsts[:-1], np.maximum(np.diff(firsts) - size + 1, 0))
+        rows = _seed_batch(batch, firsts, at, hasher.spans(words, at, at + size))
+        words = np.maximum(words >> np.uint64(32), 1).astype(np.uint32)
+        is_open = ~_any_within(is_covered, at, size)
+        before = words[at - 1].view(np.int32)
+        before[(rows["position"].to_numpy() == 0) | (is_open & is_covered[at - 1])] = 0
+        rows = rows.append_column("before", pa.array(before))
+        yield batch, words, firsts, at, rows.append_column("open", pa.array(is_open))
+
+
+def _all_shingles(rules: PassageRules, batches: Iterator) -> Iterator[pa.RecordBatch]:
+    return (rows for *_, rows in _shingles(rules, batches))
+
+
+def _contexts(rules: PassageRules, batches: Iterator) -> Iterator[pa.RecordBatch]:
+    """The shingles at each text's ``places``, with the words around them."""
+    around = np.arange(rules.shingle_words - rules.reach_words, rules.reach_words)
+    for batch, words, firsts, at, rows in _shingles(rules, batches):
+        places, offsets = flat_lists(batch["places"])
+        owners = np.repeat(np.arange(len(batch)), np.diff(offsets))
+        places = firsts[owners] + places
+        wanted = np.flatnonzero(np.isin(at, places[places < firsts[owners + 1]]))
+        for part in _parts(wanted, TILE_HOLDERS):
+            owners = np.searchsorted(firsts, at[part], "right") - 1
+            spots = at[part, None] + around
+            inside = (spots >= firsts[owners, None]) & (spots < firsts[owners + 1, None])
+            contexts = (words.take(spots, mode="clip") * inside).ravel()
+            contexts = binary_array(contexts, np.arange(len(part) + 1) * len(around))
+            keyed = rows.take(part).append_column("key", batch["key"].take(owners))
+            yield keyed.append_column("context", contexts)
+
+
+def _parts(items: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (items[start : start + size] for start in range(0, len(items), size))
+
+
+def _tile_passages(rules: PassageRules, fields: pa.StructType, batches: Iterator) -> Iterator:
+    for batch in whole_groups(batches, ["seed", "tile"], 8 * BATCH_BYTES):
+        yield pa.RecordBatch.from_struct_array(pa.array(_first_passages(rules, batch), fields))
+
+
+def _first_passages(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
+    """For each target of whole tiles, its passage with the first source that gives one."""
+    contexts = flat_bytes(batch["context"])[0].view(np.uint32).reshape(len(batch), -1)
+    ids, positions, keys = (batch[name].to_pylist() for name in ("doc_id", "position", "key"))
+    limits = rules.shingle_words, rules.min_words, rules.min_similarity
+    waiting = np.array(batch["is_target"])
+    for pairs in _candidates(batch, contexts, waiting, limits):
+        while len(pairs := pairs[waiting[pairs[:, 0]]]):
+            now, pairs = pairs[:PAIRS_AT_ONCE], pairs[PAIRS_AT_ONCE:]
+            found, passages = best_passages(contexts[now[:, 0]], contexts[now[:, 1]], *limits)
+            for (target, source), passage in zip(now[found].tolist(), passages[found].tolist()):
+                if waiting[target]:
+                    waiting[target] = False
+                    t, s, it = positions[target], positions[source], Alignment(*passage)
+                    origin = ids[source], s + it.source_start, s + it.source_end
+                    spans = t + it.target_start, t + it.target_end, *origin, it.similarity
+                    yield keys[target], t, s, spans
+
+
+def _candidates(
+    batch: pa.RecordBatch, contexts: np.ndarray, waiting: np.ndarray, limits: tuple
+) -> Iterator[np.ndarray]:
+    """Pairs of rows that may hold a passage: each target, while it waits, with its next sources."""
+    names = "seed", "tile", "doc_id", "before", "is_source"
+    seeds, tiles, ids, before, is_source = (np.array(batch[name]) for name in names)
+    group = np.cumsum(np.append(True, (seeds[1:] != seeds[:-1]) | (tiles[1:] != tiles[:-1])))
+    for targets in _parts(np.flatnonzero(waiting), SQUARE_HOLDERS):
+        earlier = np.arange(np.searchsorted(group, group[targets[0]]), targets[-1])
+        for sources in _parts(earlier[is_source[earlier]], SQUARE_HOLDERS):
+            t = targets[waiting[targets], None]
+            due = (group[t] == group[sources]) & (ids[t] > ids[sources])
+            due &= (before[t] != before[sources]) | (before[t] == 0)
+            rows, columns = due.any(axis=1), due.any(axis=0)
+            if rows.any():
+                t, s = t[rows, 0], sources[columns]
+                due = due[rows][:, columns] & may_match(contexts[t], contexts[s], *limits)
+                rows, columns = np.nonzero(due)
+                turns = np.arange(len(rows)) - np.searchsorted(rows, rows)
+                yield np.column_stack([t[rows], s[columns]])[np.argsort(turns, kind="stable")]
+
+
+def _located_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Each text's ``spans`` of words as passages, with the bytes at which they start and end."""
+    for part in _small_batches([batch]):
+        data, offsets = flat_bytes(part["text"])
+        starts, ends, firsts = word_bounds(data, offsets)
+        for n, row in enumerate(part.select(["doc_id", "key", "spans"]).to_pylist()):
+            for spans in row["spans"]:
+                start = starts[firsts[n] + spans["word_start"]] - offsets[n]
+                end = ends[firsts[n] + spans["word_end"] - 1] - offsets[n]
+                yield row["doc_id"], row["key"], start, end, *spans.values()

@@ -116,3 +116,26 @@ def test_a_repeat_is_found_however_much_of_it_an_earlier_text_holds(spark):
     found = find_passages(documents(spark, list(enumerate(map(" ".join, texts)))))
     expected = [(n + 2, n + 1, 30, 80) for n in range(0, len(texts), 3)]
     assert_same_rows(found.select("doc_id", "source_id", "word_start", "word_end"), expected)
+
+
+def replaced(rng: random.Random, words: list[str], places) -> list[str]:
+    """A copy with other words at these places. The damage is made up for the tests."""
+    return [prose(rng, 1)[0] if at in places else word for at, word in enumerate(words)]
+
+
+def spans_among(spark, rng: random.Random, parts: list[list[str]]):
+    """The passages of texts that each hold one of the parts, from their word 30 on."""
+    texts = [" ".join(prose(rng, 30) + part + prose(rng, 30)) for part in parts]
+    found = find_passages(documents(spark, list(enumerate(texts))))
+    return found.select("doc_id", "source_id", "word_start", "word_end")
+
+
+@pytest.mark.parametrize("tile_holders", [4096, 8])
+def test_an_edited_repeat_is_found_behind_earlier_fragments(spark, monkeypatch, tile_holders):
+    monkeypatch.setattr("spendloom.llm.passages.TILE_HOLDERS", tile_holders, raising=False)
+    rng, parts, expected = random.Random(7), [], []
+    for quotes in (1, 3, 20):
+        passage = prose(rng, 52)
+        parts += [passage[:40], passage[12:]] * quotes + [passage, replaced(rng, passage, {26})]
+        expected.append((len(parts) - 1, len(parts) - 2, 30, 82))
+    assert_same_rows(spans_among(spark, rng, parts), expected)
