@@ -12,9 +12,11 @@ documents.
 
 Those steps clear away the bulk of the repeats cheaply. In the text that they leave, every shingle
 is a seed, and is tried with one earlier holder after another until it gives a passage or no holder
-is left. That is quadratic in the holders of a phrase that is part of no passage.
+is left. These shingles are so short that every passage has one unedited, and one is enough to
+align from. The work is quadratic in the holders of a phrase that is part of no passage.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -90,8 +92,12 @@ class PassageRules:
 
     @property
     def shingle_words(self) -> int:
-        """The length of the seeds of the last search."""
-        return self.seed_words
+        """However its edits are spread, a passage keeps so many words in a row unchanged."""
+        runs = [self.seed_words]
+        for words in range(self.min_words, 2 * self.reach_words):
+            edits = int(words * (1 - self.min_similarity) + 1e-9)
+            runs.append(math.ceil((words - edits) / (edits + 1)))
+        return min(runs)
 
 
 def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -99,6 +105,7 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
 
     ``start`` and ``end`` count bytes and the other positions words; ends are exclusive. ``key``
     stands for the row's id and text. Words compare exactly, whatever white space divides them.
+    A passage begins and ends with a word that its source has too.
     Passages of one document may overlap. Rows that share an id are one document, and are not
     compared with each other. Rows without an id, like texts that are too short, take no part.
     """

@@ -139,3 +139,19 @@ def test_an_edited_repeat_is_found_behind_earlier_fragments(spark, monkeypatch,
         parts += [passage[:40], passage[12:]] * quotes + [passage, replaced(rng, passage, {26})]
         expected.append((len(parts) - 1, len(parts) - 2, 30, 82))
     assert_same_rows(spans_among(spark, rng, parts), expected)
+
+
+def test_short_passages_are_found_down_to_the_least_similarity(spark):
+    rng, parts, expected = random.Random(8), [], []
+    edits = [(n, rng.sample(range(1, n - 1), n // 5)) for n in [50, 60, 100] * 10]
+    # The first keeps no five words in a row, the second only one run of more than three.
+    edits += [(50, range(3, 50, 5)), (50, range(3, 40, 4))]
+    for length, places in edits:
+        passage = prose(rng, length)
+        parts += [passage, replaced(rng, passage, places)]
+        expected.append((len(parts) - 1, len(parts) - 2))
+    too_far = prose(rng, 50)
+    parts += [too_far, replaced(rng, too_far, range(4, 48, 4))]
+    found = spans_among(spark, rng, parts).collect()
+    assert sorted({row[:2] for row in found}) == expected
+    assert all(30 <= start <= end - 50 <= len(parts[n]) - 20 for n, _, start, end in found)
