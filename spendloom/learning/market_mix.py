@@ -28,6 +28,8 @@ _FITTED = {
     "signups": "bigint",
     **dict.fromkeys(Attribution._fields, "double"),
     "no_estimate_because": "string",
+    "stray_day_count": "int",
+    "stray_cents": "bigint",
 }
 
 # The fit travels with the job, so executors need not have this package installed.
@@ -39,9 +41,11 @@ def market_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each market's signups to each platform's spend there, to show where it pays.
 
     One row per market and platform, with the estimates of ``media_mix_attribution``. A market's
-    period is its longest run of spend without a pause of over ``MAX_PAUSE_DAYS``, so that a stray
-    date adds no years without data. A signup counts once however often it is listed. Signups and
-    campaigns without a market are left out.
+    period runs from its first day of spend to its last, apart from stray days: those with no other
+    within ``MAX_PAUSE_DAYS``, unless all are like that. ``stray_day_count`` is the market's number
+    of them, and ``stray_spend_usd`` what the platform spent on them. A longer pause in which nobody
+    signed up holds no data, and is not fitted. A signup counts once however often it is listed.
+    Signups and campaigns without a market are left out.
     """
     markets = read_parquet(spark, f"{data_dir}/campaign_markets.parquet", MARKET_SCHEMA)
     signups = read_parquet(spark, f"{data_dir}/market_signups.parquet", SIGNUP_SCHEMA)
@@ -61,22 +65,34 @@ def market_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = ", ".join(f"{name} {kind}" for name, kind in _FITTED.items())
     fitted = days.repartition(tasks, "market_id").groupBy("market_id").applyInPandas(_fit, schema)
     share = ratio(F.col("attributed_signups"), F.col("signups"))
-    return fitted.withColumns({"cents": usd("cents"), "attributed_share": share}).withColumnRenamed(
-        "cents", "spend_usd"
-    )
+    amounts = {"cents": "spend_usd", "stray_cents": "stray_spend_usd"}
+    fitted = fitted.withColumns({name: usd(name) for name in amounts}).withColumnsRenamed(amounts)
+    strays = "stray_day_count", "stray_spend_usd"
+    return fitted.select(*fitted.drop(*strays).columns, share.alias("attributed_share"), *strays)
+
+
+def _period(reported: np.ndarray, signup_days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The days to fit, and the stray ones among the sorted days with spend."""
+    runs = np.split(reported, np.flatnonzero(np.diff(reported) > MAX_PAUSE_DAYS) + 1)
+    kept = np.concatenate([run for run in runs if len(run) > 1] or runs)
+    pauses = [np.arange(kept[n] + 1, kept[n + 1]) for n in np.flatnonzero(np.diff(kept) > 1)]
+    pauses = [it for it in pauses if len(it) < MAX_PAUSE_DAYS or np.isin(it, signup_days).any()]
+    stray = np.setdiff1d(reported, kept)
+    return np.setdiff1d(np.concatenate([kept, *pauses]), stray), stray
 
 
 def _fit(days: pd.DataFrame) -> pd.DataFrame:
     reported = np.sort(days.day[days.spend_rows > 0])
-    run = max(np.split(reported, np.flatnonzero(np.diff(reported) > MAX_PAUSE_DAYS) + 1), key=len)
-    period = range(run[0], run[-1] + 1) if len(run) else ()
+    period, stray = _period(reported, days.day[days.signups > 0].to_numpy())
     series = days.set_index("day").reindex(period, fill_value=0)
     joined, cents = series.signups.to_numpy(float), series[list(PLATFORMS)].to_numpy()
     lack = shortfall(joined)
     unknown = [[np.nan] * len(Attribution._fields)] * len(PLATFORMS)
-    estimates = unknown if lack else attribute(joined, cents / 100)
+    estimates = unknown if lack else attribute(joined, cents / 100, period - period[0])
     rows = [
         (days.market_id.iloc[0], platform, len(series), spent, int(joined.sum()), *estimate, lack)
         for platform, spent, estimate in zip(PLATFORMS, cents.sum(axis=0), estimates)
     ]
+    left_out = days.loc[days.day.isin(stray), list(PLATFORMS)].sum()
+    rows = [(*row, len(stray), spent) for row, spent in zip(rows, left_out)]
     return pd.DataFrame(rows, columns=list(_FITTED))

@@ -125,13 +125,19 @@ def shortfall(joined: np.ndarray) -> str | None:
     return None if joined.any() else "no signups"
 
 
-def attribute(joined: np.ndarray, spend: np.ndarray) -> list[Attribution]:
-    """Each channel's estimates, from daily signups and a days-by-channels matrix of spend."""
-    fit = _Fit(joined, spend)
+def attribute(
+    joined: np.ndarray, spend: np.ndarray, day: np.ndarray | None = None
+) -> list[Attribution]:
+    """Each channel's estimates, from daily signups and a days-by-channels matrix of spend.
+
+    For a series with gaps, ``day`` gives each row's number of days since the first.
+    """
+    day = np.arange(len(spend)) if day is None else day
+    fit = _Fit(joined, spend, day)
     shares = np.quantile(fit.plausible_shares(), [0.5, 0.05, 0.95], axis=0)
     counts = (shares * joined.sum()).round(2)
     errors = [
-        np.abs(_Fit(joined[:-HOLDOUT_DAYS], media).expected - joined)[-HOLDOUT_DAYS:].mean()
+        np.abs(_Fit(joined[:-HOLDOUT_DAYS], media, day).expected - joined)[-HOLDOUT_DAYS:].mean()
         for media in (spend, spend[:, :0])
     ]
     typical = spend.clip(min=0).mean(axis=0)
@@ -148,10 +154,10 @@ class _Fit:
     before the spend does; ``expected`` then goes on as a prediction.
     """
 
-    def __init__(self, joined: np.ndarray, spend: np.ndarray):
-        responses = [_response(daily, *shape) for daily in spend.T for shape in SHAPES]
+    def __init__(self, joined: np.ndarray, spend: np.ndarray, day: np.ndarray):
+        responses = [_response(daily, day, *shape) for daily in spend.T for shape in SHAPES]
         self.joined = joined
-        self.terms = np.column_stack([*responses, _baseline_terms(len(spend))])
+        self.terms = np.column_stack([*responses, _baseline_terms(day)])
         self.baseline = list(range(len(responses), self.terms.shape[1]))
         self.choices = (0,) * spend.shape[1]
         self.expected = (joined + max(joined.mean(), 0.01)) / 2
@@ -214,15 +220,16 @@ def _alternatives(choices: tuple[int, ...], channel: int) -> list[tuple[int, ...
     return [(*choices[:channel], shape, *choices[channel + 1 :]) for shape in range(len(SHAPES))]
 
 
-def _response(spend: np.ndarray, carry_over: float, half_saturation: float) -> np.ndarray:
+def _response(
+    spend: np.ndarray, day: np.ndarray, carry_over: float, half_saturation: float
+) -> np.ndarray:
     spend = spend.clip(min=0)
-    decay = carry_over ** np.arange(len(spend))
-    pressure = np.convolve(spend, decay)[: len(spend)] / decay.cumsum()
+    decay = carry_over ** np.arange(day[-1] + 1)
+    pressure = np.convolve(np.bincount(day, spend), decay)[day] / decay.cumsum()[day]
     return pressure / (pressure + half_saturation * (spend.mean() or 1.0))
 
 
-def _baseline_terms(days: int) -> np.ndarray:
-    day = np.arange(days)
+def _baseline_terms(day: np.ndarray) -> np.ndarray:
     years = day / 365.25
     weekdays = [day % 7 == weekday for weekday in range(7)]
     season = [wave(2 * np.pi * n * years) for n in CYCLES_PER_YEAR for wave in (np.sin, np.cos)]

@@ -207,3 +207,20 @@ def test_each_market_gets_its_own_effective_channel(spark, inputs):
         assert result.attributed_signups[market, effective] == pytest.approx(caused, rel=0.3)
         assert result.attributed_signups[market, idle] < 0.15 * caused
     assert result.no_estimate_because[2, "meta"] == "fewer than 56 days"
+
+
+def test_a_market_keeps_both_its_seasons_and_reports_a_stray_day(spark, inputs):
+    spend, joined, caused = simulated_market(400)
+    days = [date(2024, 1, 1) + timedelta(offset) for offset in [*range(220), *range(340, 520)]]
+    cents = [round(usd * 100) for usd in spend[:, 0]]
+    ads = [ad(day.isoformat(), "c0", amount) for day, amount in zip(days, cents)]
+    data_dir = inputs(meta_ads_spend=[*ads, ad("2026-12-30", "c0", 700)])
+    markets = pd.DataFrame({"market_id": [0], "platform": "meta", "campaign_id": "c0"})
+    markets.to_parquet(f"{data_dir}/campaign_markets.parquet")
+    signups = pd.DataFrame({"market_id": 0, "signup_date": np.repeat(days, joined)})
+    signups.reset_index(names="signup_id").to_parquet(f"{data_dir}/market_signups.parquet")
+
+    (meta,) = jobs.market_attribution(spark, data_dir).where("platform = 'meta'").collect()
+    assert (meta.day_count, meta.signups, meta.spend_usd * 100) == (400, joined.sum(), sum(cents))
+    assert (meta.stray_day_count, meta.stray_spend_usd) == (1, 7)
+    assert meta.attributed_signups == pytest.approx(caused, rel=0.3)
