@@ -10,8 +10,8 @@ Spark reduces all spend and customers to one row per calendar day. Only that ser
 does not depend on the size of the data, is fitted with NumPy.
 """
 
-from functools import cache
-from itertools import product
+from collections.abc import Sequence
+from itertools import combinations, product
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +40,9 @@ MIN_DAYS = 56
 HOLDOUT_DAYS = 28
 REWEIGHTINGS = 8
 DRAWS = 500
+DRAWS_AT_ONCE = 25
+# A plain dictionary, because a function under ``functools.cache`` is not pickled by value.
+_NOISE: dict[tuple[int, ...], tuple[np.ndarray, ...]] = {}
 
 
 def media_mix_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,13 +136,12 @@ def attribute(
     For a series with gaps, ``day`` gives each row's number of days since the first.
     """
     day = np.arange(len(spend)) if day is None else day
-    fit = _Fit(joined, spend, day)
+    responses, baseline = _responses(spend, day), _baseline_terms(day)
+    fit = _Fit(joined, responses, baseline)
     shares = np.quantile(fit.plausible_shares(), [0.5, 0.05, 0.95], axis=0)
     counts = (shares * joined.sum()).round(2)
-    errors = [
-        np.abs(_Fit(joined[:-HOLDOUT_DAYS], media, day).expected - joined)[-HOLDOUT_DAYS:].mean()
-        for media in (spend, spend[:, :0])
-    ]
+    early = [_Fit(joined[:-HOLDOUT_DAYS], media, baseline) for media in (responses, responses[:0])]
+    errors = [np.abs(it.expected - joined)[-HOLDOUT_DAYS:].mean() for it in early]
     typical = spend.clip(min=0).mean(axis=0)
     return [
         Attribution(*counts[:, channel], carry_over, half * typical[channel], *errors)
@@ -150,51 +152,126 @@ def attribute(
 class _Fit:
     """A fit by reweighted least squares that also picks each channel's shape.
 
-    The terms are every shape of every channel, followed by the baseline. ``joined`` may stop
-    before the spend does; ``expected`` then goes on as a prediction.
+    The baseline is solved for once in each reweighting. That leaves one equation per channel, so
+    many shapes can be tried at once. ``joined`` may stop before the spend does; ``expected`` then
+    goes on as a prediction.
     """
 
-    def __init__(self, joined: np.ndarray, spend: np.ndarray, day: np.ndarray):
-        responses = [_response(daily, day, *shape) for daily in spend.T for shape in SHAPES]
-        self.joined = joined
-        self.terms = np.column_stack([*responses, _baseline_terms(day)])
-        self.baseline = list(range(len(responses), self.terms.shape[1]))
-        self.choices = (0,) * spend.shape[1]
+    def __init__(self, joined: np.ndarray, responses: np.ndarray, baseline: np.ndarray):
+        self.joined, self.responses, self.baseline = joined, responses, baseline
+        self.known = np.ascontiguousarray(responses[..., : len(joined)])
+        self.squares = self.known**2
+        self.channels = np.arange(len(responses))
+        self.choices = np.zeros(len(responses), int)
         self.expected = (joined + max(joined.mean(), 0.01)) / 2
         season = [SEASON_PENALTY] * 2 * len(CYCLES_PER_YEAR)
-        free = [1e-3] * (len(self.baseline) - len(season))
-        penalty = np.diag([LIFT_PENALTY] * len(responses) + free + season)
-        known = self.terms[: len(joined)]
+        self.penalty = np.diag([1e-3] * (baseline.shape[1] - len(season)) + season)
         for _ in range(REWEIGHTINGS):
-            mean = self.expected[: len(joined)]
-            self.gram = (known.T * mean) @ known + penalty
-            self.moments = known.T @ (mean * np.log(mean) + joined - mean)
-            for channel in range(len(self.choices)):
-                self.choices = max(_alternatives(self.choices, channel), key=self._explained)
-            self.expected = self._predict(self._weights(self.choices))
-
-    def plausible_shares(self) -> list[np.ndarray]:
+            self._reweight()
+            weights = np.zeros(0)
+            for channel in self.channels:
+                explained, options = self._try_shapes(self.choices, [channel])
+                self.choices[channel] = explained.argmax()
+                weights = options[:, self.choices[channel]]
+            chosen = self.channels, self.choices
+            own = self.baseline_weights - weights @ self.displaced[chosen]
+            self.expected = np.exp((weights @ responses[chosen] + baseline @ own).clip(-30, 30))
+
+    def plausible_shares(self) -> np.ndarray:
         """Draws of each channel's share of all signups.
 
         Quite different shapes often fit almost equally well, and that is most of the doubt. So
         the shapes are drawn by their likelihood, and then the weights around their best values.
         """
-        rng, dispersion = np.random.default_rng(0), self._dispersion()
-        explained, choices, draws = cache(self._explained), self.choices, []
-        for _ in range(DRAWS):
-            for channel in range(len(choices)):
-                options = _alternatives(choices, channel)
-                likelihood = np.array([explained(option) for option in options]) / (2 * dispersion)
-                choices = options[np.argmax(likelihood + rng.gumbel(size=len(options)))]
-            media, weights = _media_terms(choices), self._weights(choices)
-            used = media + self.baseline
-            root = np.linalg.cholesky(self.gram[np.ix_(used, used)] / dispersion)
-            weights[used] += np.linalg.solve(root.T, rng.normal(size=len(used)))
-            lifts = self.terms[:, media] * weights[media].clip(min=0)
-            lift = lifts.sum(axis=1).clip(min=1e-12)
+        dispersion = self._dispersion()
+        gumbels, normals = _noise(DRAWS, len(self.channels), self.baseline.shape[1])
+        choices, weights = self._draw_shapes(gumbels * (2 * dispersion))
+        weights = (weights + self._deviations(choices, normals) * dispersion**0.5).clip(min=0)
+        draws = []
+        for start in range(0, DRAWS, DRAWS_AT_ONCE):
+            part = slice(start, start + DRAWS_AT_ONCE)
+            responses = self.responses[self.channels, choices[part]]
+            lift = np.maximum(weights[part, None] @ responses, 1e-12)
             # What would be lost without any spend is shared out in proportion to the lifts.
-            draws.append((self.expected * -np.expm1(-lift) / lift) @ lifts / self.expected.sum())
-        return draws
+            lost = np.expm1(-lift) / lift * -self.expected
+            draws.append((lost @ responses.swapaxes(1, 2))[:, 0] * weights[part])
+        return np.concatenate(draws) / self.expected.sum()
+
+    def _reweight(self) -> None:
+        """Fit the baseline alone, and find what each shape has to add to it."""
+        mean = self.mean = self.expected[: len(self.joined)]
+        baseline, target = self.baseline[: len(mean)], mean * np.log(mean) + self.joined - mean
+        weighted, moments = baseline * mean[:, None], target @ baseline
+        self.baseline_gram = weighted.T @ baseline + self.penalty
+        whiten = np.linalg.inv(np.linalg.cholesky(self.baseline_gram))
+        self.baseline_weights = whiten @ moments @ whiten
+        self.baseline_explained = self.baseline_weights @ moments
+        self.overlap = self.known @ weighted
+        self.whitened = self.overlap @ whiten.T
+        self.displaced = self.whitened @ whiten
+        self.diagonal = self.squares @ mean + LIFT_PENALTY - (self.whitened**2).sum(axis=2)
+        self.moments = self.known @ (target - weighted @ self.baseline_weights)
+
+    def _try_shapes(
+        self, choices: Sequence[int], free: Sequence[int]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """What is explained, and each channel's weight, with an axis of shapes per free channel."""
+        count = len(choices)
+        tried = [(n, slice(None) if n in free else shape) for n, shape in enumerate(choices)]
+
+        def along(values: np.ndarray, *channels: int) -> np.ndarray:
+            return values.reshape([len(SHAPES) if n in channels else 1 for n in free])
+
+        system = np.empty((count, count + 1, *[len(SHAPES)] * len(free)))
+        for n, own in enumerate(tried):
+            system[n, n], system[n, -1] = along(self.diagonal[own], n), along(self.moments[own], n)
+        for a, b in combinations(sorted(tried, key=lambda own: own[0] in free), 2):
+            gram = (self.known[a] * self.mean) @ self.known[b].T
+            gram = gram - self.whitened[a] @ self.whitened[b].T
+            system[a[0], b[0]] = system[b[0], a[0]] = along(gram, a[0], b[0])
+        weights = _least_squares(system)
+        return (self.baseline_explained + (weights * system[:, -1]).sum(axis=0)).round(6), weights
+
+    def _draw_shapes(self, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Draw each channel's shape in turn. Returns every draw's shapes and their best weights.
+
+        Channels are tabulated in pairs, so that two channels need one table for all draws.
+        """
+        choices, tables, drawn, best = self.choices.tolist(), {}, [], []
+        pairs = [range(n, min(n + 2, len(choices))) for n in range(0, len(choices), 2)]
+        for gumbels in noise:
+            for pair in pairs:
+                first, last = pair[0], pair[-1]
+                key = first, *choices[:first], *choices[last + 1 :]
+                if key not in tables:
+                    tables[key] = self._try_shapes(choices, pair)
+                explained, weights = tables[key]
+                if first != last:
+                    shape = choices[first] = (explained[:, choices[last]] + gumbels[first]).argmax()
+                    explained, weights = explained[shape], weights[:, shape]
+                choices[last] = (explained + gumbels[last]).argmax()
+            drawn.append(tuple(choices))
+            best.append(weights[:, choices[-1]])
+        return np.array(drawn), np.array(best)
+
+    def _deviations(self, choices: np.ndarray, normals: np.ndarray) -> np.ndarray:
+        """Turn standard normal draws into deviations of the channels' weights."""
+        distinct, drawn = np.unique(choices, axis=0, return_inverse=True)
+        count, size = len(self.channels), normals.shape[1]
+        gram = np.zeros((len(distinct), size, size))
+        # The factorization reads the lower triangle only.
+        gram[:, count:, count:] = self.baseline_gram
+        gram[:, count:, :count] = self.overlap[self.channels, distinct].swapaxes(1, 2)
+        diagonal = self.squares @ self.mean + LIFT_PENALTY
+        gram[:, self.channels, self.channels] = diagonal[self.channels, distinct]
+        for a, b in combinations(self.channels, 2):
+            products = (self.known[a] * self.mean) @ self.known[b].T
+            gram[:, b, a] = products[distinct[:, a], distinct[:, b]]
+        roots, solved = np.linalg.cholesky(gram)[drawn.ravel()], normals.copy()
+        for n in reversed(range(size)):
+            solved[:, n] /= roots[:, n, n]
+            solved[:, :n] -= roots[:, n, :n] * solved[:, n, None]
+        return solved[:, :count]
 
     def _dispersion(self) -> float:
         """How much more than Poisson noise is left, taken by week because days move together."""
@@ -202,31 +279,31 @@ class _Fit:
         seen, due = (np.add.reduceat(daily, weeks) for daily in (self.joined, self.expected))
         return max(1.0, ((seen - due) ** 2).sum() / due.sum())
 
-    def _weights(self, choices: tuple[int, ...]) -> np.ndarray:
-        return _least_squares(self.gram, self.moments, _media_terms(choices), self.baseline)
-
-    def _explained(self, choices: tuple[int, ...]) -> float:
-        return round(self._weights(choices) @ self.moments, 6)
-
-    def _predict(self, weights: np.ndarray) -> np.ndarray:
-        return np.exp((self.terms @ weights).clip(-30, 30))
-
-
-def _media_terms(choices: tuple[int, ...]) -> list[int]:
-    return [channel * len(SHAPES) + choice for channel, choice in enumerate(choices)]
 
-
-def _alternatives(choices: tuple[int, ...], channel: int) -> list[tuple[int, ...]]:
-    return [(*choices[:channel], shape, *choices[channel + 1 :]) for shape in range(len(SHAPES))]
-
-
-def _response(
-    spend: np.ndarray, day: np.ndarray, carry_over: float, half_saturation: float
-) -> np.ndarray:
-    spend = spend.clip(min=0)
-    decay = carry_over ** np.arange(day[-1] + 1)
-    pressure = np.convolve(np.bincount(day, spend), decay)[day] / decay.cumsum()[day]
-    return pressure / (pressure + half_saturation * (spend.mean() or 1.0))
+def _noise(draws: int, channels: int, baseline_terms: int) -> tuple[np.ndarray, ...]:
+    """The random numbers for every draw's shapes and weights. All series use the same ones."""
+    key = draws, channels, baseline_terms
+    if key not in _NOISE:
+        rng = np.random.default_rng(0)
+        sizes = (channels, len(SHAPES)), channels + baseline_terms
+        drawn = [(rng.gumbel(size=sizes[0]), rng.normal(size=sizes[1])) for _ in range(draws)]
+        _NOISE[key] = tuple(map(np.array, zip(*drawn)))
+    return _NOISE[key]
+
+
+def _responses(spend: np.ndarray, day: np.ndarray) -> np.ndarray:
+    """The response to the spend, by channel, shape and day."""
+    decays = np.vander(CARRY_OVERS, day[-1] + 1, increasing=True)
+    # Products that underflow are slow to compute, and add nothing.
+    lags, totals = (decays > 1e-100).sum(axis=1), decays.cumsum(axis=1)[:, day]
+    responses = []
+    for daily in spend.clip(min=0).T:
+        dated = np.bincount(day, daily)
+        carried = [np.convolve(dated, decay[:lag])[day] for decay, lag in zip(decays, lags)]
+        pressure = (carried / totals)[:, None]
+        halves = np.array(HALF_SATURATIONS)[:, None] * (daily.mean() or 1.0)
+        responses.append((pressure / (pressure + halves)).reshape(len(SHAPES), -1))
+    return np.array(responses)
 
 
 def _baseline_terms(day: np.ndarray) -> np.ndarray:
@@ -236,14 +313,21 @@ def _baseline_terms(day: np.ndarray) -> np.ndarray:
     return np.column_stack([*weekdays, years, years**2, *season])
 
 
-def _least_squares(
-    gram: np.ndarray, moments: np.ndarray, media: list[int], baseline: list[int]
-) -> np.ndarray:
-    """The weights of all terms. A channel that would lower signups is given no effect instead."""
-    used = media + baseline
-    weights = np.zeros(len(moments))
-    weights[used] = np.linalg.solve(gram[np.ix_(used, used)], moments[used])
-    if (weights[media] >= 0).all():
-        return weights
-    worst = min(media, key=weights.__getitem__)
-    return _least_squares(gram, moments, [term for term in media if term != worst], baseline)
+def _least_squares(system: np.ndarray) -> np.ndarray:
+    """The channels' weights. A channel that would lower signups is given no effect instead.
+
+    The first two axes hold the normal equations with their right side, the others count systems.
+    """
+    count = len(system)
+    used = np.ones(system[:, -1].shape, bool)
+    while True:
+        rows = system.copy()
+        for n in range(count):
+            pivot = rows[n] / rows[n, n] * used[n]
+            rows -= rows[:, n, None] * pivot
+            rows[n] = pivot
+        weights = rows[:, -1]
+        lowering = weights < 0
+        if not lowering.any():
+            return weights
+        used &= ~(lowering & np.equal.outer(np.arange(count), weights.argmin(axis=0)))

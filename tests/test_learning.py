@@ -224,3 +224,17 @@ def test_a_market_keeps_both_its_seasons_and_reports_a_stray_day(spark, inputs):
     assert (meta.day_count, meta.signups, meta.spend_usd * 100) == (400, joined.sum(), sum(cents))
     assert (meta.stray_day_count, meta.stray_spend_usd) == (1, 7)
     assert meta.attributed_signups == pytest.approx(caused, rel=0.3)
+
+
+def test_a_fit_does_not_solve_one_system_for_every_shape_and_draw(monkeypatch):
+    calls = []
+
+    def counted(solver):
+        return lambda *matrices: calls.append(solver) or solver(*matrices)
+
+    for name in ("solve", "cholesky", "inv"):
+        monkeypatch.setattr(np.linalg, name, counted(getattr(np.linalg, name)))
+    spend, joined, caused = simulated_market(400)
+    effective, _ = attribute(joined.astype(float), spend)
+    assert effective.attributed_signups == pytest.approx(caused, rel=0.3)
+    assert len(calls) < 100
