@@ -14,6 +14,7 @@ from spendloom.models.calendar import DEFAULT_CALENDAR, Calendar, date_dimension
 from spendloom.models.catalog import CHANNELS, LOOKUP, MODELS, downstream_of
 from spendloom.models.spend import with_cents
 from spendloom.operators.checks import Relationship, count_failures, report_rows
+from spendloom.operators.difference import surplus
 from spendloom.operators.frames import stack
 from spendloom.plans.customer_tables import merge_ends, record_history, stage_customers
 from spendloom.plans.defaults import RUN_TIME
@@ -24,6 +25,7 @@ from spendloom.session import in_parallel
 from spendloom.sources.feeds import AD_FEEDS, CUSTOMERS, FEEDS
 from spendloom.sources.tables import latest_snapshot, read_ads, read_channels, read_snapshots
 from spendloom.storage.scratch import checkpoint
+from spendloom.storage.sizing import small_shuffles, task_count
 from spendloom.storage.table import Version
 from spendloom.storage.warehouse import Warehouse
 
@@ -37,6 +39,8 @@ ACCOUNTED = {
     "fct_daily_spend": ("spend_key", "spend_usd"),
     "agg_channel_performance": (None, "total_spend_usd"),
 }
+# The day column of the tables that have a row for every ad row.
+_DAYS = {"stg_spend": "spend_date", "fct_daily_spend": "date_key"}
 INPUTS = (*(feed.table for feed in FEEDS), LOOKUP)
 
 # Rows by the names in ``INPUTS``. Those of ``customers`` are snapshots with their ``run_ts``.
@@ -163,9 +167,12 @@ def _build_and_check(
             snap_customers=lambda: record_history(snapshots, ends, warehouse),
         )
 
-    in_parallel(spark, spend_tables, customer_tables)
-    checked = _raw_tables(inputs) | {name: stored(name) for name in chosen}
-    return _check(checked, stored, warehouse).where(F.col("table_name").isin(*chosen))
+    earlier = MODELS["stg_spend"].stored_in(warehouse)
+    sources = [*inputs.values(), *([earlier.read()] if earlier.exists() else [])]
+    with small_shuffles(spark, task_count(spark, *sources)):
+        in_parallel(spark, spend_tables, customer_tables)
+        checked = _raw_tables(inputs) | {name: stored(name) for name in chosen}
+        return _check(checked, stored, warehouse).where(F.col("table_name").isin(*chosen))
 
 
 def _check(
@@ -200,11 +207,11 @@ def _change(name: str, refreshed: bool, before: Version | None, warehouse: Wareh
     after = table.current()
     old, new = set(before.folders if before else ()), set(after.folders)
     sides = [
-        table.read(replace(after, folders=sorted(folders))).drop("state").withColumn("sign", sign)
-        for folders, sign in ((new - old, F.lit(1)), (old - new, F.lit(-1)))
+        table.read(replace(after, folders=sorted(folders))).drop("state")
+        for folders in (new - old, old - new)
     ]
-    surplus = stack(sides).groupBy(*sides[0].columns[:-1]).agg(F.sum("sign").alias("surplus"))
-    counted = [surplus.select("surplus"), table.read(after).select(F.lit(1).alias("stored"))]
+    differing = surplus(*sides, _DAYS.get(name) if old - new else None)
+    counted = [differing.select("surplus"), table.read(after).select(F.lit(1).alias("stored"))]
     return stack(counted).agg(
         F.lit(name).alias("table_name"),
         F.lit(refreshed).alias("refreshed"),

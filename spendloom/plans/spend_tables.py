@@ -17,6 +17,7 @@ from spendloom.models.spend import (
 )
 from spendloom.operators.checks import Unique, require
 from spendloom.sources.tables import RawAds, read_ads, read_channels
+from spendloom.storage.sizing import task_count
 from spendloom.storage.warehouse import Warehouse
 
 UNCONVERTIBLE_COLUMNS = ("_loaded_at", "failed_columns", "record", "platform")
@@ -96,6 +97,6 @@ def _in_day_ranges(scanned: DataFrame, day: str) -> DataFrame:
     An ordinary day then makes one file, and a huge day is cut by its rows' positions in the scan,
     which are the same if a task has to be repeated.
     """
-    tasks = int(scanned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = task_count(scanned.sparkSession, scanned)
     numbered = scanned.withColumn("position", F.monotonically_increasing_id())
     return numbered.repartitionByRange(tasks, day, "position").drop("position")
