@@ -38,6 +38,7 @@ from spendloom.sources.tables import (
     read_sources,
 )
 from spendloom.storage.scratch import materialize
+from spendloom.storage.sizing import small_tasks
 from spendloom.storage.warehouse import Warehouse
 
 REPORT = "audit.quality_report"
@@ -109,16 +110,18 @@ def dq_duplicate_keys(
 ) -> DataFrame:
     """List the keys that break a uniqueness check, with how often each occurs."""
     warehouse = Warehouse(spark, warehouse_dir)
+    tables = _checked_tables(data_dir, warehouse)
     failing = stack(
         check.violations(rows).select(
             F.lit(name).alias("table_name"),
             F.col(check.column).cast("string").alias("key_value"),
             "row_count",
         )
-        for name, rows in _checked_tables(data_dir, warehouse).items()
+        for name, rows in tables.items()
         for check in MODELS[name].checks_of(Unique)
     )
-    return warehouse.store("audit.duplicate_keys", failing)
+    with small_tasks(spark, *tables.values()):
+        return warehouse.store("audit.duplicate_keys", failing)
 
 
 def dq_unaccepted_values(
