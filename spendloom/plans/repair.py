@@ -10,13 +10,22 @@ from spendloom.functions.numbers import total, usd
 from spendloom.models import star
 from spendloom.models.calendar import Calendar, date_dimension, in_calendar, stored_calendar
 from spendloom.models.catalog import MODELS
-from spendloom.models.spend import CAMPAIGN_DAY, dated_spend, raw_where, spend_rows, with_cents
+from spendloom.models.spend import (
+    CAMPAIGN,
+    CAMPAIGN_DAY,
+    dated_spend,
+    raw_where,
+    spend_rows,
+    with_cents,
+)
+from spendloom.operators import joins
 from spendloom.operators.checks import require
 from spendloom.operators.frames import stack
-from spendloom.operators.joins import join_lookup
 from spendloom.plans.spend_tables import fact_by_day, stage_spend
 from spendloom.session import in_parallel
 from spendloom.sources.tables import RawAds, read_ads, read_channels
+from spendloom.storage.scratch import materialize
+from spendloom.storage.sizing import small_scans, small_shuffles, task_count
 from spendloom.storage.table import Table
 from spendloom.storage.warehouse import Warehouse
 
@@ -77,8 +86,14 @@ def rebuild_gold(warehouse: Warehouse, channels: DataFrame) -> None:
 
     The calendar keeps the span that the warehouse was built with.
     """
+    staged = warehouse.read("silver.stg_spend")
+    with small_shuffles(warehouse.spark, task_count(warehouse.spark, staged)):
+        _rebuild_from(staged, warehouse, channels)
+
+
+def _rebuild_from(staged: DataFrame, warehouse: Warehouse, channels: DataFrame) -> None:
     spark, calendar = warehouse.spark, stored_calendar(warehouse)
-    labelled = with_outcome(warehouse.read("silver.stg_spend"), calendar)
+    labelled = with_outcome(staged, calendar)
     sound = with_cents(labelled.where("outcome = 'published'"))
     tables = {name: model.stored_in(warehouse) for name, model in MODELS.items()}
     drafts, rows = {}, {}
@@ -106,15 +121,25 @@ def rebuild_gold(warehouse: Warehouse, channels: DataFrame) -> None:
 
 
 def with_outcome(staged: DataFrame, calendar: Calendar) -> DataFrame:
-    """Staged spend with each row's ``outcome``: its first fault, or ``published``."""
+    """Staged spend with each row's ``outcome``: its first fault, or ``published``.
+
+    Repeated days are looked up by campaign, which has at most the calendar's. If the rows have to
+    move, a campaign's thus stay together, where its id and name compress and its days add up.
+    """
     required = [*CAMPAIGN_DAY, "impressions", "clicks", "spend_usd"]
     fault = (
         F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in required)), "null_value")
         .when(F.col("spend_usd") < 0, "negative_spend")
         .when(~in_calendar(F.col("spend_date"), *calendar), "off_calendar")
     )
-    repeated = staged.where(fault.isNull()).groupBy(*CAMPAIGN_DAY).count().where("count > 1")
-    otherwise = F.when(F.isnotnull("count"), "repeated_key").otherwise("published")
-    return join_lookup(staged, repeated, CAMPAIGN_DAY, "left", reused=True).select(
+    days = staged.where(fault.isNull()).groupBy(*CAMPAIGN_DAY).count().where("count > 1")
+    repeated = days.groupBy(*CAMPAIGN).agg(F.collect_list("spend_date").alias("repeated_days"))
+    with small_scans(staged.sparkSession):
+        repeated, size = joins.measured(repeated)
+    is_repeated = F.array_contains("repeated_days", F.col("spend_date"))
+    otherwise = F.when(is_repeated, "repeated_key").otherwise("published")
+    labelled = joins.join_measured(staged, repeated, size, CAMPAIGN, "left").select(
         *staged.columns, F.coalesce(fault, otherwise).alias("outcome")
     )
+    with small_scans(staged.sparkSession):
+        return materialize(labelled) if size > joins.BROADCAST_BYTES else labelled
