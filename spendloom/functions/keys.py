@@ -21,3 +21,9 @@ def surrogate_key(*columns: str) -> Column:
 def version_id(key: str, valid_from: str) -> Column:
     """The hex MD5 of a key and the second at which its version opened, joined by ``|``."""
     return F.md5(F.concat_ws("|", F.col(key).cast("string"), stamp_text(F.col(valid_from))))
+
+
+def packed_key(key: Column) -> Column:
+    """A text as bytes that no other text has: 16 for a hex MD5, and more for anything else."""
+    is_md5 = (F.octet_length(key) == 32) & (F.lower(F.hex(F.unhex(key))) == key)
+    return F.when(is_md5, F.unhex(key)).otherwise(F.concat(F.lit(bytes(17)), key.cast("binary")))

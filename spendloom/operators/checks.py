@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions.keys import packed_key
 from spendloom.functions.numbers import total
-from spendloom.operators.frames import stack
+from spendloom.operators.frames import computed_once, stack
 
 Tables = Mapping[str, DataFrame]
 
@@ -126,7 +127,7 @@ def count_failures(
         repeated = (F.col("row_count") > 1).cast("int")
         own = [slot for slot, check in of_kind(Unique).items() if check.column == column]
         counts = [*map(repeated.alias, own), F.lit(int(column == key)).alias("key_count")]
-        parts.append(_count_values(rows, column, by).select(*by, *counts))
+        parts.append(_count_values(_packed(rows, column, by), column, by).select(*by, *counts))
     for slot, check in of_kind(NoRows).items():
         parts.append(tables[check.table].select(*by, F.lit(1).alias(slot)))
     figures = [total(name).alias(name) for name in [*summed, *(["key_count"] if key else [])]]
@@ -185,20 +186,26 @@ def _row_counts(
 ) -> DataFrame:
     """Rows that add up to the flags' totals and to each relationship's orphans, from one scan."""
     columns = list(dict.fromkeys(check.column for check in related.values()))
-    flagged = rows.select(*by, *columns, *[flag.alias(name) for name, flag in flags.items()])
+    texts = {name for name, kind in rows.dtypes if kind == "string"}
+    packed = [packed_key(F.col(name)).alias(name) if name in texts else name for name in columns]
+    flagged = rows.select(*by, *packed, *[flag.alias(name) for name, flag in flags.items()])
     if not related:
         return flagged
 
+    def as_value(column: str) -> Column:
+        return packed_key(F.col(column).cast("string"))
+
     # Each grouping set sums all rows, so the flags are taken from the first one only.
     grouped_by = F.coalesce(*[F.when(F.grouping(column) == 0, column) for column in columns])
     values = flagged.groupingSets([[*by, column] for column in columns], *by, *columns).agg(
         grouped_by.alias("_column"), *[F.sum(name).alias(name) for name in flags]
     )
-    values = values.withColumn("_value", F.coalesce(*[F.col(c).cast("string") for c in columns]))
+    value = F.coalesce(*[name if name in texts else as_value(name) for name in columns])
+    values = values.withColumn("_value", value)
     keys = [*by, "_column", "_value"]
     parents = stack(
         tables[check.parent]
-        .select(*by, F.lit(check.column), F.col(check.column).cast("string"), F.lit(True))
+        .select(*by, F.lit(check.column), as_value(check.column), F.lit(True))
         .toDF(*keys, slot)
         for slot, check in related.items()
     )
@@ -212,6 +219,13 @@ def _row_counts(
     return values.join(parents, keys, "left").select(*by, *once, *map(orphans, related))
 
 
+def _packed(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """The rows with a text key in its shortest form, for when only the counts are wanted."""
+    if dict(rows.dtypes)[column] != "string" or column in by:
+        return rows
+    return rows.select(*by, computed_once({column: packed_key(F.col(column))}))
+
+
 def _count_values(
     rows: DataFrame, column: str, by: Sequence[str], sums: Sequence[str] = ()
 ) -> DataFrame:

@@ -38,7 +38,7 @@ from spendloom.sources.tables import (
     read_sources,
 )
 from spendloom.storage.scratch import materialize
-from spendloom.storage.sizing import small_tasks
+from spendloom.storage.sizing import small_shuffles, small_tasks, task_count
 from spendloom.storage.warehouse import Warehouse
 
 REPORT = "audit.quality_report"
@@ -76,6 +76,7 @@ def audit_warehouse(warehouse: Warehouse) -> DataFrame:
     tables = _stored_tables(warehouse)
     if not tables:
         raise MissingInput(f"no table to audit under {warehouse.root}")
+    tasks = task_count(warehouse.spark, *tables.values())
     by = ["tenant"] if all("tenant" in rows.columns for rows in tables.values()) else []
     checks = {
         name: [check for check in MODELS[name].checks if getattr(check, "parent", name) in tables]
@@ -85,7 +86,8 @@ def audit_warehouse(warehouse: Warehouse) -> DataFrame:
         if source in tables and name in tables:
             tables[f"{name} differences"] = _differing_days(tables, name, source, by)
             checks[name].append(NoRows(f"{name} differences", "reconciled", _DAILY_SPEND[name][1]))
-    return warehouse.store(AUDIT_REPORT, check_report(checks, tables, by))
+    with small_shuffles(warehouse.spark, tasks):
+        return warehouse.store(AUDIT_REPORT, check_report(checks, tables, by))
 
 
 def dq_null_rows(
