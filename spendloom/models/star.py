@@ -9,9 +9,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.keys import surrogate_key
+from spendloom.functions.keys import packed_key, surrogate_key
 from spendloom.functions.numbers import rounded_cpc, rounded_ctr, usd
 from spendloom.models.spend import CAMPAIGN, CAMPAIGN_DAY, MEASURES
+from spendloom.operators.frames import stack
 
 
 def campaign_key() -> Column:
@@ -92,16 +93,17 @@ def channel_mart(
 ) -> DataFrame:
     """One row per calendar day and platform, with the greatest value of each ``latest`` column.
 
-    The fact needs ``spend_cents``. For the distinct count Spark first sums it per campaign,
-    which spreads a busy day over all tasks. The calendar and the labels are joined only to the
-    daily totals. The fact carries its platform, so it is not joined to the campaign dimension,
-    where a renamed campaign would double its spend.
+    The fact needs ``spend_cents``. Its measures are summed where they lie, and only the campaigns
+    move. The calendar and the labels are joined only to the daily totals. The fact carries its
+    platform, so it is not joined to the campaign dimension, where a renamed campaign would double
+    its spend.
     """
-    campaigns = F.count_distinct("campaign_key") + F.max(F.isnull("campaign_key").cast("int"))
+    measures = fact.select(*by, "date_key", "platform", *MEASURES, *latest)
     days = (
-        fact.groupBy(*by, "date_key", "platform")
+        stack([measures, _active_campaigns(fact, by)])
+        .groupBy(*by, "date_key", "platform")
         .agg(
-            campaigns.alias("active_campaigns"),
+            F.count("active").alias("active_campaigns"),
             *[F.sum(name).alias(name) for name in MEASURES],
             *[F.max(name).alias(name) for name in latest],
         )
@@ -129,3 +131,23 @@ def channel_mart(
         rounded_cpc(shown_cents, clicks, wide=True).alias("cpc_usd"),
         *latest,
     )
+
+
+def _active_campaigns(fact: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One ``active`` row for each campaign of a day, a null one included.
+
+    A campaign moves once for 64 days, with a bit for each. A busy day spreads over all tasks.
+    """
+    day = F.unix_date("date_key")
+    block = F.shiftright(day, 6).alias("block")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), day.bitwiseAND(63))
+    campaign = packed_key(F.col("campaign_key").cast("string")).alias("campaign")
+    blocks = fact.groupBy(*by, "platform", campaign, block).agg(F.bit_or(bit).alias("bits"))
+    offsets = F.explode(F.sequence(F.lit(0), F.lit(63))).alias("offset")
+    days = blocks.select(*by, "platform", "block", "bits", offsets)
+    return days.where(F.bit_get("bits", "offset") == 1).select(
+        *by,
+        F.date_from_unix_date(F.col("block") * 64 + F.col("offset")).alias("date_key"),
+        "platform",
+        F.lit(True).alias("active"),
+    )
