@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendloom.storage.files import Folder, write_parquet
+from spendloom.storage.sizing import small_scans
 
 log = logging.getLogger(__name__)
 
@@ -132,7 +133,9 @@ class Table:
         layout = ["write", self.partition_by] if self.partition_by else ["write"]
         divided = rows.withColumn("write", F.when(wanted, kept).otherwise(other))
         divided = divided.withColumns({name: F.when(wanted, F.col(name)) for name in layout[1:]})
-        write_parquet(divided, f"{self.path}/data", layout, mode="append")
+        # Each task sorts all its rows to divide them.
+        with small_scans(self.spark):
+            write_parquet(divided, f"{self.path}/data", layout, mode="append")
         draft = self._version_of(f"write={kept}", rows.select(*columns, *layout[1:]).schema)
         return draft, self.read(self._version_of(f"write={other}", rows.schema))
 
