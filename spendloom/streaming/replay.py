@@ -23,6 +23,7 @@ from spendloom.session import in_parallel
 from spendloom.sources.tables import SNAPSHOT_TABLE, read_ads, read_snapshots
 from spendloom.storage.files import Folder, write_parquet
 from spendloom.storage.scratch import checkpoint, materialize
+from spendloom.storage.sizing import small_scans
 from spendloom.storage.warehouse import Warehouse
 from spendloom.streaming.inbox import StreamingJob
 
@@ -63,10 +64,11 @@ def replay(
 
     for table in tables:
         Folder(spark, f"{inbox.path}/{table}.parquet").create()
-    deliver_waiting()
-    in_parallel(spark, *[partial(_copy_rest, inbox, *it, part, wave) for it in tables.items()])
-    if not deliver_waiting():
-        catch_up()
+    with small_scans(spark):
+        deliver_waiting()
+        in_parallel(spark, *[partial(_copy_rest, inbox, *it, part, wave) for it in tables.items()])
+        if not deliver_waiting():
+            catch_up()
     return warehouse
 
 

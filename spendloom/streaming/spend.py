@@ -19,6 +19,7 @@ from spendloom.sources.feeds import AD_FEEDS
 from spendloom.sources.tables import LINE_SCHEMA, read_channels, read_lines
 from spendloom.storage.files import Folder
 from spendloom.storage.scratch import passing_scratch
+from spendloom.storage.sizing import small_shuffles
 from spendloom.storage.warehouse import Warehouse
 from spendloom.streaming.inbox import (
     ad_streams,
@@ -131,6 +132,10 @@ def append_distinct_facts(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
     def write(batch: DataFrame, batch_id: int) -> None:
         if not lacks_batch(fact, batch_id):
             return
+        with small_shuffles(batch.sparkSession, batch.rdd.getNumPartitions()):
+            append(batch, batch_id)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
         rows = batch.distinct()
         if fact.exists():
             first_load, last_load = batch.agg(F.min("_loaded_at"), F.max("_loaded_at")).first()

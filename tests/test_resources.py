@@ -16,6 +16,7 @@ from spendloom.operators.checks import Unique, count_failures
 from spendloom.plans.repair import with_outcome
 from spendloom.sources.tables import read_ads, read_channels
 from spendloom.storage import sizing
+from spendloom.storage.table import Table
 from tests.compare import assert_same_rows
 from tests.inputs import ad
 
@@ -125,3 +126,12 @@ def test_the_mart_does_not_move_a_campaign_once_for_every_day(spark, inputs, cap
 def test_spend_is_staged_by_more_tasks_as_the_input_grows(spark, many_ads, widest_stage):
     rows, tasks = widest_stage(lambda: jobs.stg_spend(spark, many_ads))
     assert len(rows) == 20_001 and tasks > 50
+
+
+def test_a_large_batch_is_deduplicated_by_more_tasks(spark, many_ads, monkeypatch, capsys):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 2048)
+    draft = Table.draft
+    monkeypatch.setattr(Table, "draft", lambda table, rows: rows.explain() or draft(table, rows))
+    assert jobs.stream_spend_dedup(spark, many_ads, waves=1).count() == 20_000
+    (tasks,) = re.findall(r"hashpartitioning\(.*, (\d+)\), ENSURE", capsys.readouterr().out)
+    assert int(tasks) > 20
