@@ -11,6 +11,7 @@ from spendloom.models.calendar import date_dimension, in_calendar, stored_calend
 from spendloom.models.spend import with_cents
 from spendloom.models.star import channel_mart
 from spendloom.operators.frames import distinct_values
+from spendloom.storage.sizing import small_tasks
 from spendloom.storage.warehouse import Warehouse
 
 
@@ -61,8 +62,9 @@ class IncrementalMart:
             rows = self._totals(months.where(among_days("date_key", days))).unionByName(untouched)
         else:
             rows = self._totals(self.fact.read(fact))
-        # The mart has at most one row per calendar day and platform.
-        self.mart.replace(rows.repartition(1), {**fact.progress, "calendar": span})
+        with small_tasks(self.mart.spark, rows):
+            # The mart has at most one row per calendar day and platform.
+            self.mart.replace(rows.repartition(1), {**fact.progress, "calendar": span})
 
     def _totals(self, detail: DataFrame) -> DataFrame:
         """Campaigns are counted by id, because a null id shares its hashed key with one text."""
