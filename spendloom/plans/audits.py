@@ -19,6 +19,8 @@ from spendloom.operators.frames import literal_rows, stack
 from spendloom.operators.profile import profile_columns
 from spendloom.sources.feeds import CUSTOMERS, PLATFORMS
 from spendloom.sources.tables import read_ads, read_snapshots, read_sources
+from spendloom.storage.scratch import checkpoint
+from spendloom.storage.sizing import small_tasks
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,13 +112,15 @@ def restatement_impact(
         F.sum("cents").alias("reported"),
         F.max_by("cents", "_loaded_at").alias("final"),
     )
-    return days.groupBy("platform", month_start("spend_date").alias("month_start")).agg(
+    months = days.groupBy("platform", month_start("spend_date").alias("month_start")).agg(
         F.count("*").alias("campaign_days"),
         F.count_if(F.col("loads") > 1).alias("restated_days"),
         usd(F.sum("reported")).alias("reported_spend_usd"),
         usd(F.sum("final")).alias("final_spend_usd"),
         usd(F.sum("reported") - F.sum("final")).alias("superseded_spend_usd"),
     )
+    with small_tasks(spark, months):
+        return checkpoint(months)
 
 
 def reporting_lag(
