@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from spendloom.llm.chaining import Alignment
-from spendloom.llm.contexts import best_passages, may_match
+from spendloom.llm.contexts import best_passages, first_passages, may_match
 from tests.llm.test_passages import edit_distance
 
 SEED, REACH, MIN_WORDS = [7, 8, 9], 30, 14
@@ -46,3 +46,21 @@ def test_the_filter_and_the_alignment_agree_with_brute_force(similarity):
         it = Alignment(*passages[n, :4] + REACH, passages[n, 4])
         assert edit_distance(targets[n][slice(*it[:2])], sources[n][slice(*it[2:4])]) <= it.edits
         assert it.target_end - it.target_start >= MIN_WORDS and it.similarity >= similarity
+
+
+def test_ruling_out_many_sources_at_once_finds_the_first_that_trying_each_finds():
+    rng = np.random.default_rng(2)
+    contexts = rng.integers(1, 2**32, (5000, 2 * REACH + len(SEED)), np.uint32)
+    contexts[:, REACH : REACH + 6] = [*SEED, 1, 2, 3]
+    targets, limits = np.arange(4988, 5000), (len(SEED), MIN_WORDS, 0.8)
+    for target in np.repeat(targets[1:], 8):
+        kept = rng.random(contexts.shape[1]) < 0.55
+        contexts[rng.integers(4988), kept] = contexts[target, kept]
+    before, expected = contexts[:, REACH - 1], []
+    wanted = np.column_stack([targets, np.arange(12) * 380, np.full(12, 4988)])
+    for target, low, high in wanted.tolist():
+        found, passages = best_passages(contexts[[target] * high], contexts[:high], *limits)
+        sources = low + np.flatnonzero((found & (before[:high] != before[target]))[low:])
+        expected += [[target, source, *passages[source]] for source in sources[:1]]
+    assert sorted(first_passages(contexts, wanted, np.arange(4988), before, limits)) == expected
+    assert 2 < len(expected) < len(targets)

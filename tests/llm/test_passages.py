@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from spendloom.llm.chaining import GAP_COST, align, chain_scores, chains, merge_seeds
-from spendloom.llm.passages import find_passages, remove_passages
+from spendloom.llm.passages import _tiles, find_passages, remove_passages
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, passes_on_other_columns, prose
 
@@ -155,3 +155,16 @@ def test_short_passages_are_found_down_to_the_least_similarity(spark):
     found = spans_among(spark, rng, parts).collect()
     assert sorted({row[:2] for row in found}) == expected
     assert all(30 <= start <= end - 50 <= len(parts[n]) - 20 for n, _, start, end in found)
+
+
+def test_a_common_phrase_travels_once_for_each_holder_and_a_chance_match_never(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("spendloom.llm.passages._tiles", lambda it: stored.append(it) or _tiles(it))
+    rng = random.Random(9)
+    phrase, chance = prose(rng, 30), prose(rng, 4)
+    passage = phrase + prose(rng, 20)
+    parts = [phrase, *(replaced(rng, phrase, {n % 30}) for n in range(300))]
+    # Outside the common phrase, the copy keeps no two words in a row.
+    parts += [passage, replaced(rng, passage, range(30, 50, 2)), *[chance] * 50]
+    assert_same_rows(spans_among(spark, rng, parts), [(302, 301, 30, 80)])
+    assert_same_rows(stored[0].select("doc_id"), [(n,) for n in range(303)])
